@@ -1,0 +1,46 @@
+"""Small control files on whichever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._hadoop_path(str(path))
+        self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri = self._files.makeQualified(root).toString()
+
+    def _path(self, name: str):
+        return self._hadoop_path(f"{self.uri}/{name}")
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or ())
+
+    def find(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern."""
+        matches = self._files.globStatus(self._path(pattern)) or ()
+        return [match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches]
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file. It is an error if one exists."""
+        stream = self._files.create(self._path(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename_if_absent(self, name: str, new_name: str) -> bool:
+        """Give a file a new name unless that is taken, and say whether it worked."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        return not self._files.exists(target) and self._files.rename(self._path(name), target)

@@ -23,7 +23,6 @@ def with_date_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def numbered_days(market_days: DataFrame) -> DataFrame:
-    """The trading calendar as ``date``, its running number ``day`` and the ``next_date``."""
-    return market_days.select(F.col("trade_date").alias("date")).withColumns(
-        {"day": F.row_number().over(along_calendar()), "next_date": F.lead("date").over(along_calendar())}
-    )
+    """The trading calendar as ``date`` and its running number ``day``."""
+    dates = market_days.select(F.col("trade_date").alias("date"))
+    return dates.withColumn("day", F.row_number().over(along_calendar()))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import round_cents, rounded_mean, rounded_pct, to_cents
 from candlemill.operators.bars import so_far, trailing, valid_closes, with_finite_numbers
-from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
 from candlemill.operators.calendar import with_date_aggregates
 from candlemill.schema import METRICS
 
@@ -40,27 +39,26 @@ STANDARD_WINDOWS = Windows()
 
 
 def add_metrics(
-    bars: DataFrame,
-    entity: str = "company",
-    scope: Sequence[str] = (),
-    windows: Windows = STANDARD_WINDOWS,
-    global_order: Blocks | None = None,
+    bars: DataFrame, entity: str = "company", scope: Sequence[str] = (), windows: Windows = STANDARD_WINDOWS
 ) -> DataFrame:
     """Drop bars without a valid close and append the twelve metrics. All other columns pass through.
 
     ``bars`` holds one row per ``scope``, ``entity`` and ``date``, with the five bar fields. ``scope`` names
     columns that identify one download of a ticker list; each download is then computed on its own.
-
-    ``global_order`` is for comparing with tables whose previous close was taken from the preceding row of
-    one ordering of all companies, whichever company that row belonged to.
     """
     series = Window.partitionBy(*scope, entity).orderBy("date")
-    rows = with_finite_numbers(valid_closes(bars))
-    rows = with_global_previous_close(rows, global_order) if global_order else with_previous_close(rows, series)
-    rows = with_close_metrics(rows, series, windows)
-    rows = with_volume_metrics(rows, series, windows)
-    rows = with_peer_metrics(with_session_metrics(rows), scope)
-    return windows.name_columns(rows.select(*bars.columns, *METRICS))
+    rows = with_series_metrics(with_finite_numbers(valid_closes(bars)), series, windows)
+    return windows.name_columns(with_peer_metrics(rows, scope).select(*bars.columns, *METRICS))
+
+
+def with_series_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
+    """Add the ten metrics that depend on the bar's own series only. They share one shuffle and one sort."""
+    return (
+        bars.transform(with_previous_close, series)
+        .transform(with_close_metrics, series, windows)
+        .transform(with_volume_metrics, series, windows)
+        .transform(with_session_metrics)
+    )
 
 
 def with_previous_close(bars: DataFrame, series: WindowSpec) -> DataFrame:
@@ -68,12 +66,6 @@ def with_previous_close(bars: DataFrame, series: WindowSpec) -> DataFrame:
     return bars.withColumn("previous_close", F.lag("close_price").over(series))
 
 
-def with_global_previous_close(bars: DataFrame, order: Blocks) -> DataFrame:
-    """Add the close of the preceding row in one ordering of all bars, without sorting them in one task."""
-    lagged = with_previous_close(order.with_lead_in(order.assign(bars), 1), order.window)
-    return without_lead_in(lagged).drop(BLOCK)
-
-
 def with_close_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Add the daily and cumulative return, the moving average and the volatility to bars with a previous close."""
     returns = bars.withColumn("daily_return_pct", rounded_pct("close_price", "previous_close"))

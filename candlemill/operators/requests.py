@@ -1,10 +1,16 @@
 """What each download run asked for."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.keys import lookup
 
+# A failed run is tried twice more, five minutes apart.
+RETRIES = 2
+RETRY_DELAY = timedelta(minutes=5)
+
 
 def ticker_set() -> Column:
     """A run's distinct tickers, sorted and without nulls."""

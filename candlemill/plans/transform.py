@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import company_bars, usable_rows, valid_closes
-from candlemill.operators.blocks import Blocks, without_lead_in
-from candlemill.operators.metrics import STANDARD_WINDOWS, Windows, add_metrics, with_close_metrics, with_previous_close
+from candlemill.functions.numbers import rounded_pct
+from candlemill.operators.bars import company_bars, valid_closes
+from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
+from candlemill.operators.metrics import (
+    STANDARD_WINDOWS,
+    Windows,
+    add_metrics,
+    with_close_metrics,
+    with_peer_metrics,
+    with_previous_close,
+)
 from candlemill.schema import BAR_FIELDS, BAR_KEY, CORPORATE_ACTIONS
+from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
-
-
-def listed_bars(spark: SparkSession, data_dir: str, columns: Sequence[str] = BAR_FIELDS) -> DataFrame:
-    """The current bar of every listed company and date in a data folder."""
-    return company_bars(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"), columns)
+from candlemill.workspace import staged
 
 
 def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -23,10 +28,12 @@ def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
     return add_metrics(company_bars(landed, listings, [*BAR_FIELDS, *actions]))
 
 
-def transform_in_global_order(landed: DataFrame, listings: DataFrame, blocks: int | None = None) -> DataFrame:
-    """The metrics with each previous close taken from the preceding bar by date and symbol, of any company."""
-    order = Blocks(usable_rows(landed), series=[], order=["date", "symbol"], count=blocks)
-    return add_metrics(company_bars(landed, listings, ["symbol", *BAR_FIELDS]), global_order=order)
+def with_global_previous_close(bars: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Add the close of the preceding bar by date and symbol, of any company, without sorting in one task."""
+    bars = staged(bars)
+    order = Blocks(bars, series=[], order=["date", "symbol"], count=blocks)
+    lagged = with_previous_close(order.with_lead_in(order.assign(bars), 1), order.window)
+    return without_lead_in(lagged).drop(BLOCK)
 
 
 def series_metrics(
@@ -66,14 +73,15 @@ def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that differ when the previous close ignores the company, to check tables loaded that way."""
-    rows = transform_in_global_order(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
-    return rows.select(
+    bars = with_global_previous_close(read_company_bars(spark, data_dir, ["symbol", "open_price", "close_price"]))
+    rows = with_close_metrics(bars, Window.partitionBy("company").orderBy("date"))
+    return with_peer_metrics(rows).select(
         *BAR_KEY,
         "symbol",
         "close_price",
         "previous_close",
         "daily_return_pct",
-        "gap_pct",
+        rounded_pct("open_price", "previous_close").alias("gap_pct"),
         "volatility_7d",
         "sector_avg_return",
         "relative_performance",

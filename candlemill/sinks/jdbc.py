@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.calendar import along_calendar
-from candlemill.workspace import is_single_process
+from candlemill.sinks.parquet import ParquetTable
+from candlemill.workspace import is_single_process, staged
 
 COMPANY_LENGTH = 50
 DEFAULT_TABLE = "bar_metrics"
@@ -20,22 +21,37 @@ SETTING_PREFIX = "spark.candlemill.jdbc."
 class JdbcTable:
     """A table with a ``date`` timestamp and a ``company``, reached over at most ``connections`` connections.
 
-    ``properties`` holds ``user``, ``password`` and any other of Spark's JDBC options.
+    ``properties`` holds ``user``, ``password`` and any other of Spark's JDBC options. Rows whose company
+    is too long for its column go to ``quarantine``; without one they fail the load before it starts.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     name: str = DEFAULT_TABLE
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    quarantine: ParquetTable | None = None
     batch_size: int = 10_000
     connections: int = 8
 
     def create_if_absent(self, like: DataFrame) -> None:
         """Make an empty table with the columns of ``like``, unless the table exists."""
-        self.append(like.limit(0))
+        self._insert(like.limit(0))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Insert rows in batches, one transaction per task, creating the table if absent."""
+        """Insert rows in batches, creating the table if absent, and return the inserted ones.
+
+        The rows are computed first, so that the few connections do not limit the work before them.
+        """
+        rows = staged(rows)
+        too_long = F.coalesce(F.char_length("company") > COMPANY_LENGTH, F.lit(False))
+        if self.quarantine:
+            self.quarantine.append(rows.where(too_long).withColumn("reason", F.lit("company_too_long")))
+        elif not rows.where(too_long).isEmpty():
+            raise ValueError(f"some companies have more than {COMPANY_LENGTH} characters, and there is no quarantine")
+        self._insert(rows.where(~too_long))
+        return rows.where(~too_long)
+
+    def _insert(self, rows: DataFrame) -> None:
         # Derby measures text in UTF-16 units, of which one character can take two.
         width = COMPANY_LENGTH * 2 if self.url.startswith("jdbc:derby:") else COMPANY_LENGTH
         options = {
@@ -43,8 +59,8 @@ class JdbcTable:
             "numPartitions": str(self.connections),
             "createTableColumnTypes": f"company VARCHAR({width})",
         }
-        rows.write.jdbc(self.url, self.name, "append", {**options, **self.properties})
-        return rows
+        at_midnight = rows.withColumn("date", F.col("date").cast("timestamp_ntz"))
+        at_midnight.write.jdbc(self.url, self.name, "append", {**options, **self.properties})
 
     def read(self) -> DataFrame:
         """The table, read in parallel over date ranges of about equal size."""
@@ -74,7 +90,7 @@ class JdbcTable:
         return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
 
-def configured_table(spark: SparkSession) -> JdbcTable:
+def configured_table(spark: SparkSession, quarantine: ParquetTable | None = None) -> JdbcTable:
     """The table named by the settings ``spark.candlemill.jdbc.{url,table,user,password}``.
 
     Without a URL, a local session gets a new in-memory Derby database. That one lives inside the
@@ -85,7 +101,8 @@ def configured_table(spark: SparkSession) -> JdbcTable:
         return spark.conf.get(SETTING_PREFIX + name, None)
 
     credentials = {name: setting(name) for name in ("user", "password") if setting(name)}
-    return JdbcTable(spark, setting("url") or embedded_database(spark), setting("table") or DEFAULT_TABLE, credentials)
+    url = setting("url") or embedded_database(spark)
+    return JdbcTable(spark, url, setting("table") or DEFAULT_TABLE, credentials, quarantine)
 
 
 def embedded_database(spark: SparkSession) -> str:

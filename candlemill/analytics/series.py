@@ -81,8 +81,8 @@ def adjust_for_actions(landed: DataFrame) -> DataFrame:
         usable_rows(landed, "close_price", "volume", *CORPORATE_ACTIONS),
         ["symbol", "date"],
         LANDING_ORDER,
-        last_reported("dividends", 0.0).alias("dividend"),
-        last_reported("stock_splits", 1.0).alias("split"),
+        dividend=last_reported("dividends", 0.0),
+        split=last_reported("stock_splits", 1.0),
     )
     close, factor = F.col("close_price"), F.col("split_factor")
     later_bars = before(Window.partitionBy("symbol").orderBy(F.desc("date")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import finite, is_positive, pct_change, round_cents
-from candlemill.operators.keys import fits_broadcast, latest
+from candlemill.operators.keys import fits_broadcast, latest, lookup
 from candlemill.schema import BAR_FIELDS, CORPORATE_ACTIONS, LANDING_ORDER, SOURCE_NAMES
 
 
@@ -35,6 +35,11 @@ def valid_closes(rows: DataFrame) -> DataFrame:
     return rows.where(is_positive("close_price"))
 
 
+def with_company(rows: DataFrame, listings: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each symbol's ``company``. Unlisted symbols are dropped, or get null in a ``left`` join."""
+    return lookup(rows, listings.select("symbol", "company"), ["symbol"], how).select(*rows.columns, "company")
+
+
 def usable_rows(landed: DataFrame, *columns: str) -> DataFrame:
     """Landed rows with a valid close, cut down to symbol, ``date``, landing order and ``columns``."""
     narrow = valid_closes(landed).select("symbol", F.col("trade_date").alias("date"), *LANDING_ORDER, *columns)

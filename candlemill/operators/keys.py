@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 SALTS = 32
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """Each key's last row in ``order``, with any further aggregates over all the key's rows.
 
     This is an aggregate rather than a window, so each task sends on one row per key however often a
     key was landed.
     """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    reduced = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_last"), *also)
-    return reduced.select("*", "_last.*").drop("_last")
+    others = [name for name in rows.columns if name not in (*keys, *order, *also)]
+    last = F.max(F.struct(*order, *others)).alias("_last")
+    reduced = rows.groupBy(*keys).agg(last, *(aggregate.alias(name) for name, aggregate in also.items()))
+    return reduced.select(*keys, "_last.*", *also)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

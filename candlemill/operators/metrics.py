@@ -24,6 +24,11 @@ class Windows:
     volatility: int = 7
     volume: int = 7
 
+    @property
+    def reach(self) -> int:
+        """How many earlier bars a bar's rolling metrics depend on."""
+        return max(self.average - 1, self.volatility, self.volume - 1)
+
     def name_columns(self, rows: DataFrame) -> DataFrame:
         """Rename the rolling metrics from their standard names to those of these sizes."""
         return rows.withColumnsRenamed(

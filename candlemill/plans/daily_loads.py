@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
-from candlemill.operators.bars import valid_closes
-from candlemill.operators.keys import lookup
+from candlemill.operators.bars import valid_closes, with_company
 from candlemill.operators.requests import RETRIES, RETRY_DELAY
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.tables import read_table
@@ -32,8 +31,7 @@ def fetch_day_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def loadable_rows(landed: DataFrame, listings: DataFrame) -> DataFrame:
     """The landed rows with a valid close and a listed symbol, with their ``company`` and ``fetch_day``."""
-    listed = lookup(valid_closes(landed), listings.select("symbol", "company"), ["symbol"])
-    return listed.withColumn("fetch_day", day_of("fetched_at"))
+    return with_company(valid_closes(landed), listings).withColumn("fetch_day", day_of("fetched_at"))
 
 
 def unfinished_days(rows: DataFrame, target: ParquetTable) -> list[date]:

@@ -79,8 +79,8 @@ def compact_stored(stored: DataFrame, target: ParquetTable, quarantine: ParquetT
         by_calendar_day(valid_closes(stored).where(F.col("company").isNotNull())),
         ["company", "date"],
         ["row_id"],
-        F.min("created_at").alias("first_created_at"),
-        F.count("*").alias("copies"),
+        first_created_at=F.min("created_at"),
+        copies=F.count("*"),
     )
 
     def adds_up(written: DataFrame) -> None:

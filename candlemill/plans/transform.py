@@ -53,7 +53,7 @@ def series_metrics(
     keys = [entity, time, *tie_breakers]
     points = valid_closes(rows.select(*keys, F.col(value).cast("double").alias("close_price"))).dropna()
     order = Blocks(points, [entity], [time, *tie_breakers, "close_price"], blocks)
-    extended = order.with_lead_in(order.assign(points.distinct()), max(windows.average - 1, windows.volatility))
+    extended = order.with_lead_in(order.assign(points.distinct()), windows.reach)
     measured = with_close_metrics(with_previous_close(extended, order.window), order.window, windows)
     return without_lead_in(measured).select(
         *keys,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import finite
-from candlemill.operators.keys import lookup
+from candlemill.operators.bars import with_company
 from candlemill.schema import BAR_FIELDS
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.tables import read_table
@@ -43,7 +43,7 @@ def flag_rows(landed: DataFrame, listings: DataFrame, market_days: DataFrame) ->
     """Add the company, the ``FLAGS``, and whether the row is ``quarantined`` because the transform cannot use it."""
     calendar = F.broadcast(market_days.select("trade_date", F.lit(True).alias("_market_day")))
     return (
-        lookup(landed, listings.select("symbol", "company"), ["symbol"], "left")
+        with_company(landed, listings, "left")
         .join(calendar, "trade_date", "left")
         .withColumns({flag: failed.eqNullSafe(True) for flag, failed in _checks().items()})
         .withColumn("quarantined", F.col("invalid_close") | F.col("unknown_symbol"))

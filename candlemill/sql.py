@@ -9,8 +9,8 @@ from string import Template
 _PACKAGE = Path(__file__).parent
 
 
-def statement(name: str) -> str:
-    """The text of ``<name>.sql``, with each ``$other`` replaced by the text of ``other.sql``."""
+def statement(name: str, **values: str) -> str:
+    """The text of ``<name>.sql``, with each ``$other`` replaced by a given value or by the text of ``other.sql``."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
     template = Template(path.read_text(encoding="utf-8"))
-    return template.substitute({other: statement(other) for other in template.get_identifiers()})
+    return template.substitute({other: values.get(other) or statement(other) for other in template.get_identifiers()})

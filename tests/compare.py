@@ -38,8 +38,8 @@ def assert_same_rows(actual, expected):
     assert not wrong, f"{len(wrong)} of {len(actual)} rows differ, such as\n{wrong[0][0]}, expected\n{wrong[0][1]}"
 
 
-def assert_matches_sql(result, data_dir, name):
+def assert_matches_sql(result, data_dir, name, **values):
     """The DataFrame has the columns and rows of the library's statement ``name``."""
-    columns, rows = run_sql(data_dir, statement(name))
+    columns, rows = run_sql(data_dir, statement(name, **values))
     assert result.columns == columns, f"{result.columns}, expected {columns}"
     assert_same_rows(result.collect(), rows)

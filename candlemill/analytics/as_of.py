@@ -15,7 +15,6 @@ from candlemill.operators.keys import latest
 from candlemill.operators.requests import requested_symbols
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import staged
 
 _SPAN = ("symbol", "after", "until")
 _BEFORE_ALL_DAYS = -(2**31)
@@ -85,10 +84,10 @@ def known_closes(landed: DataFrame, runs: DataFrame, blocks: int | None = None)
         F.struct("date", "fetched_at", "close_price").alias("bar"),
     )
     requests = requested_symbols(runs, F.col("started_at").alias("at"), F.lit(False).alias("is_fetch"))
-    timeline = staged(requests.unionByName(fetches, allowMissingColumns=True))
+    timeline = requests.unionByName(fetches, allowMissingColumns=True)
     # A request comes before a fetch of the same instant, and so does not see it.
-    order = Blocks(timeline, ["symbol"], ["at", "is_fetch", "run_id"], blocks)
-    answered = order.with_running(order.assign(timeline), "known", F.col("bar"), F.max, F.greatest)
+    order = Blocks(["symbol"], ["at", "is_fetch", "run_id"])
+    answered = order.with_running(order.split(timeline, blocks), "known", F.col("bar"), F.max, F.greatest)
     return answered.where(~F.col("is_fetch")).select(
         "run_id",
         "symbol",

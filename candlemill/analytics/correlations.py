@@ -11,12 +11,11 @@ from candlemill.operators.keys import lookup
 from candlemill.operators.requests import ticker_set
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import staged
 
 # A long ticker list is paired in slices of this many first members, each of which can go to another task.
 _SLICE = 32
 
-# A symbol's dates are dealt into this many hands, so that one with very many partners takes as many tasks.
+# A symbol's quarters are dealt into this many hands, so that one with very many partners takes as many tasks.
 _HANDS = 16
 
 
@@ -39,16 +38,20 @@ def requested_pairs(runs: DataFrame) -> DataFrame:
 
 def correlate_pairs(bars: DataFrame, pairs: DataFrame, min_days: int = MIN_RETURNS) -> DataFrame:
     """Add ``common_days`` and the ``correlation`` of returns to the pairs that have ``min_days`` in common."""
-    returns = returns_of(bars)
-
-    def side(name: str) -> DataFrame:
-        return returns.select(F.col("symbol").alias(f"symbol_{name}"), "date", F.col("return_pct").alias(name))
-
-    dealt = side("a").withColumn("hand", F.pmod(F.unix_date("date"), F.lit(_HANDS)))
+    # Returns meet their partners' a quarter at a time, which shuffles far fewer rows than a day at a time.
+    quarters = (
+        returns_of(bars)
+        .groupBy("symbol", (F.year("date") * 4 + F.quarter("date")).alias("quarter"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "return_pct"))).alias("returns"))
+    )
+    first = quarters.toDF("symbol_a", "quarter", "returns_a").withColumn("hand", F.pmod("quarter", F.lit(_HANDS)))
     return (
         pairs.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(_HANDS - 1))))
-        .join(dealt, ["symbol_a", "hand"])
-        .join(side("b"), ["symbol_b", "date"])
+        .join(first, ["symbol_a", "hand"])
+        .join(quarters.toDF("symbol_b", "quarter", "returns_b"), ["symbol_b", "quarter"])
+        .select(*pairs.columns, "returns_b", F.explode("returns_a").alias("date", "a"))
+        .withColumn("b", F.try_element_at("returns_b", F.col("date")))
+        .where(F.col("b").isNotNull())
         .groupBy(*pairs.columns)
         .agg(F.count("*").alias("common_days"), correlation("a", "b").alias("correlation"))
         .where(F.col("common_days") >= min_days)

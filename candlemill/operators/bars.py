@@ -57,16 +57,16 @@ def company_bars(
     """The current bar of every company and date, as ``scope``, ``date``, ``company`` and ``columns``.
 
     Rows of unlisted symbols are left out, and a company's symbols compete for each date. ``scope`` names
-    columns of both inputs, such as a run, within which all this happens separately.
+    columns of ``landed``, such as the run, within which all this happens separately.
     """
     rows = usable_rows(landed, *scope, *(name for name in columns if name not in ("symbol", *LANDING_ORDER)))
-    companies = listings.select(*scope, "symbol", "company")
+    companies = listings.select("symbol", "company")
     if fits_broadcast(companies):
         companies = F.broadcast(companies)
     else:
         # The join will shuffle by symbol, so first reduce the hot symbols to one row per date.
         rows = latest(rows, [*scope, "symbol", "date"], LANDING_ORDER)
-    named = rows.join(companies, [*scope, "symbol"])
+    named = rows.join(companies, "symbol")
     if "symbol" not in columns:
         named = named.drop("symbol")
     return latest(named, [*scope, "company", "date"], LANDING_ORDER).select(*scope, "date", "company", *columns)

@@ -8,62 +8,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from candlemill.operators.bars import before, so_far, trailing
+from candlemill.workspace import checkpointed
 
 BLOCK = "_block"
 LEAD_IN = "_lead_in"
 
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 20
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-class Blocks:
-    """A division into ``count`` ranges of (``series``, ``order``) that hold about equally many of ``rows``.
 
-    ``order`` must tell all rows of a series apart. ``rows`` only guides where the cuts fall, so a cheap
-    stand-in for the real rows will do: poor cuts make uneven blocks, never wrong results.
-    """
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(_shuffle_partitions(rows), BLOCK)
+
+
+class Blocks:
+    """Series, told apart by the columns ``series``, in an ``order`` that has no ties."""
 
-    def __init__(self, rows: DataFrame, series: Sequence[str], order: Sequence[str], count: int | None = None):
+    def __init__(self, series: Sequence[str], order: Sequence[str]):
         self.series, self.order = list(series), list(order)
         self.window = Window.partitionBy(BLOCK, *series).orderBy(*order)
-        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._count = count or self._partitions * _BLOCKS_PER_PARTITION
-        self._cuts = self._choose_cuts(rows.select(*series, *order))
-
-    def _choose_cuts(self, keys: DataFrame) -> Column:
-        """A constant, sorted array of keys. Being constant, it divides the rows alike on every retry."""
-        share = min(1.0, self._count * _SAMPLES_PER_BLOCK / max(keys.count(), 1))
-        drawn = keys.sample(share, seed=0).agg(F.sort_array(F.collect_set(F.struct("*"))).alias("keys"))
-        stride = F.ceil(F.size("keys") / self._count)
-        cuts = F.filter("keys", lambda _, index: (index > 0) & (F.pmod(index, stride) == 0))
-        text = drawn.select(F.to_json(cuts, _MICROSECONDS)).first()[0]
-        return F.from_json(F.lit(text), ArrayType(keys.schema), _MICROSECONDS)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Number each row's block by binary search among the cuts, and bring each block together."""
-        key = F.struct(*self.series, *self.order)
-        steps = F.lit([1 << bit for bit in reversed(range(self._count.bit_length()))])
-        block = F.aggregate(
-            steps,
-            F.lit(0),
-            lambda passed, step: F.when(key >= F.get(self._cuts, passed + step - 1), passed + step).otherwise(passed),
-        )
-        return self._together(rows.withColumn(BLOCK, block))
 
-    def _together(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._partitions, BLOCK)
+    def split(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Add ``BLOCK``, which numbers ``count`` ranges of about equal size: by default one per shuffle partition.
 
-    def _of_split_series(self, rows: DataFrame) -> DataFrame:
-        """The rows of the series that a cut falls into. No other series needs a handover."""
-        if not self.series:
-            return rows
-        ends = (F.get(self._cuts, F.col(BLOCK) - 1), F.get(self._cuts, F.col(BLOCK)))
-        cut_series = [F.struct(*(cut[name].alias(name) for name in self.series)) for cut in ends]
-        return rows.where(F.struct(*self.series).isin(*cut_series))
+        The ranges are checkpointed, because Spark may cut them elsewhere each time it computes them.
+        """
+        ranges = rows.repartitionByRange(count or _shuffle_partitions(rows), *self.series, *self.order)
+        return _by_block(checkpointed(ranges.withColumn(BLOCK, F.spark_partition_id())))
 
     def with_lead_in(self, rows: DataFrame, size: int) -> DataFrame:
         """Start each block with copies of its series' first row and of the ``size`` rows before the block.
@@ -73,7 +47,7 @@ class Blocks:
         """
         row = F.struct(*(name for name in rows.columns if name != BLOCK))
         at_edge = (F.row_number().over(self.window) == 1) | F.lead(BLOCK, size).over(self.window).isNull()
-        edges = self._of_split_series(rows).withColumn("_edge", at_edge).where("_edge")
+        edges = rows.withColumn("_edge", at_edge).where("_edge")
         # A series has at most size + 1 edge rows per block.
         along_edges = Window.partitionBy(*self.series).orderBy(*self.order)
         handovers = edges.select(
@@ -85,9 +59,7 @@ class Blocks:
         copies = handovers.select(
             F.inline(F.array_union(F.array("first_row"), "last_rows")), F.col("next_block").alias(BLOCK)
         )
-        return rows.withColumn(LEAD_IN, F.lit(False)).unionByName(
-            self._together(copies).withColumn(LEAD_IN, F.lit(True))
-        )
+        return rows.withColumn(LEAD_IN, F.lit(False)).unionByName(_by_block(copies).withColumn(LEAD_IN, F.lit(True)))
 
     def with_running(
         self,
@@ -98,7 +70,7 @@ class Blocks:
         merge: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """Add the ``aggregate`` of ``value`` from the start of the series. ``merge`` joins two partial results."""
-        totals = self._of_split_series(rows).groupBy(BLOCK, *self.series).agg(aggregate(value).alias("total"))
+        totals = rows.groupBy(BLOCK, *self.series).agg(aggregate(value).alias("total"))
         earlier_blocks = before(Window.partitionBy(*self.series).orderBy(BLOCK))
         # Only the series that a block starts in has earlier blocks, so this is one row per block at most.
         carried = totals.select(

@@ -22,6 +22,6 @@ def requested_symbols(runs: DataFrame, *columns: Column | str) -> DataFrame:
     return runs.select("run_id", F.explode(ticker_set()).alias("symbol"), *columns)
 
 
-def requested_listings(runs: DataFrame, listings: DataFrame) -> DataFrame:
-    """Each run's own map from ``symbol`` to ``company``: its tickers that are listed."""
-    return lookup(requested_symbols(runs), listings.select("symbol", "company"), ["symbol"])
+def requested_rows(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The landed rows whose symbol their own run asked for."""
+    return lookup(landed, requested_symbols(runs), ["run_id", "symbol"], "left_semi")

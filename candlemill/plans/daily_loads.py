@@ -56,7 +56,7 @@ def load_days(
     for due in batched(days, days_per_write):
         # The range is what reaches the scan.
         chosen = rows.where(F.col("fetch_day").between(due[0], due[-1]) & F.col("fetch_day").isin(*due))
-        retrying(partial(target.replace_partitions, chosen.distinct().hint("rebalance", "fetch_day")), retry_seconds)
+        retrying(partial(target.replace_partitions, chosen.distinct()), retry_seconds)
         log.info("loaded the fetch days from %s to %s", due[0], due[-1])
     return days
 

@@ -1,20 +1,20 @@
 """Updating a stored metric table with newly landed rows.
 
-A new, late or corrected bar changes the later metrics of its company and, through the changed returns,
-the peer metrics of every company on those dates. Only such companies and dates are recomputed, and only
-rows that come out differently are written.
+A new, late or corrected bar changes the metrics of its company's next few bars, or of all of them if it is
+the company's first. Their returns in turn change the peer metrics of every company on those dates. Only
+these rows are recomputed, and only those that come out differently are written.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
-from candlemill.operators.bars import company_bars
-from candlemill.operators.metrics import add_metrics, with_peer_metrics, with_series_metrics
+from candlemill.operators.bars import company_bars, so_far
+from candlemill.operators.metrics import STANDARD_WINDOWS, add_metrics, with_peer_metrics, with_series_metrics
 from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE, METRICS
 from candlemill.sinks.parquet import KeyedTable
 from candlemill.sources.tables import read_table
-from candlemill.workspace import cached, new_folder
+from candlemill.workspace import checkpointed, new_folder
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
 _STORED_ROW = (*_LANDED_BAR, *METRICS)
@@ -34,50 +34,56 @@ def refresh_metrics(table: KeyedTable, landed: DataFrame, listings: DataFrame, i
     arrivals = company_bars(landed, listings, _LANDED_BAR)
     if not table.exists():
         return table.merge(add_metrics(arrivals).withColumn("action", F.lit("new")))
-    with cached(arrivals):
-        companies = arrivals.select("company").distinct()
-        with cached(_recompute_series(table.read(matching=companies), arrivals)) as series:
-            return table.merge(_differences(_recompute_peers(series, companies, table), in_order))
+    restated = checkpointed(_restate_series(_lay_over_history(arrivals, table)))
+    rows = with_peer_metrics(restated.unionByName(_same_date_peers(restated, table)))
+    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *METRICS), "changed")
+    if not in_order:
+        action = action.when(_differs(*LANDING_ORDER), "refetched")
+    return table.merge(rows.select(*BAR_KEY, *_STORED_ROW, action.alias("action")).where(F.col("action").isNotNull()))
 
 
 def _with_stored_row(stored: DataFrame) -> DataFrame:
     return stored.withColumn("stored", F.struct(*_STORED_ROW))
 
 
-def _recompute_series(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The companies' own metrics with the arrivals in place. ``stored`` is each row as the table has it."""
-    bars = (
-        _with_stored_row(history)
+def _differs(*names: str) -> Column:
+    return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
+
+
+def _lay_over_history(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
+    """All current bars of the arrivals' companies. ``stored`` is each bar's row in the table, if it has one."""
+    return (
+        _with_stored_row(table.read(matching=arrivals.select("company").distinct()))
         .unionByName(arrivals, allowMissingColumns=True)
         .repartition("company")
         .groupBy("company", "date")
         .agg(F.max(F.struct(*_LANDED_BAR)).alias("bar"), F.max("stored").alias("stored"))
         .select(*BAR_KEY, "bar.*", "stored")
     )
-    return with_series_metrics(bars, Window.partitionBy("company").orderBy("date"))
 
 
-def _recompute_peers(series: DataFrame, companies: DataFrame, table: KeyedTable) -> DataFrame:
-    """Complete the recomputed series with peer metrics, and add the other companies' rows that share them."""
-    moved = F.col("stored").isNull() | ~F.col("daily_return_pct").eqNullSafe(F.col("stored.daily_return_pct"))
-    # One row per date.
-    dates = F.broadcast(series.where(moved).select("date").distinct())
-    others = _with_stored_row(table.read(matching=dates)).join(companies, "company", "left_anti")
-    on_moved_dates = series.join(dates, "date", "left_semi").unionByName(others.select(*series.columns))
-    on_other_dates = series.join(dates, "date", "left_anti")
-    return with_peer_metrics(on_moved_dates).unionByName(
-        on_other_dates.select("*", "stored.sector_avg_return", "stored.relative_performance")
+def _restate_series(bars: DataFrame) -> DataFrame:
+    """The series metrics of the replaced bars and of the bars that depend on one."""
+    series, reach = Window.partitionBy("company").orderBy("date"), STANDARD_WINDOWS.reach
+    marked = bars.withColumns({"replaced": _differs(*LANDING_ORDER), "other_close": _differs("close_price")})
+    flagged = marked.withColumns(
+        {
+            "rebased": F.first("other_close").over(so_far(series)),
+            "follows": F.max("replaced").over(series.rowsBetween(-reach, 0)),
+            "is_near": F.max("replaced").over(series.rowsBetween(-reach, reach)),
+            "is_first": F.row_number().over(series) == 1,
+        }
     )
+    measured = with_series_metrics(flagged.where("rebased OR is_near OR is_first"), series).where("rebased OR follows")
+    return measured.select(*bars.columns, *(name for name in METRICS if name in measured.columns))
 
 
-def _differences(rows: DataFrame, in_order: bool) -> DataFrame:
-    def differs(*names: str):
-        return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
-
-    action = F.when(F.col("stored").isNull(), "new").when(differs(*BAR_FIELDS, *METRICS), "changed")
-    if not in_order:
-        action = action.when(differs(*LANDING_ORDER), "refetched")
-    return rows.select(*BAR_KEY, *_STORED_ROW, action.alias("action")).where(F.col("action").isNotNull())
+def _same_date_peers(restated: DataFrame, table: KeyedTable) -> DataFrame:
+    """The stored rows that share a date with a restated one."""
+    # One row per date.
+    dates = F.broadcast(restated.select("date").distinct())
+    others = table.read(matching=dates).join(restated.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+    return _with_stored_row(others).select(*restated.columns)
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,13 @@ def refresh_touched_years(target: ParquetTable, landed: DataFrame, listings: Dat
     listed = lookup(fresh, listings.select("symbol"), ["symbol"], "left_semi")
     years = sorted(listed.agg(F.collect_set(F.year("trade_date"))).first()[0])
     bars = company_bars(landed.where(F.year("trade_date").isin(years)), listings)
-    target.replace_partitions(in_year_folders(_as_stored(bars)))
+    target.replace_partitions(with_year(_as_stored(bars)))
     return years
 
 
-def in_year_folders(stored: DataFrame) -> DataFrame:
-    """Add ``year`` and arrange the rows so that a year makes few files, yet a large one takes many tasks."""
-    return stored.withColumn("year", F.year("trade_date")).hint("rebalance", "year")
+def with_year(stored: DataFrame) -> DataFrame:
+    """Add the column that a table with folders by year is partitioned on."""
+    return stored.withColumn("year", F.year("trade_date"))
 
 
 def compact_stored(stored: DataFrame, target: ParquetTable, quarantine: ParquetTable) -> DataFrame:
@@ -125,7 +125,7 @@ def upsert_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the stored table by year and describe each year of the result."""
     target = ParquetTable(spark, new_folder(spark, "bars-by-year"), partition_by="year")
-    target.append(in_year_folders(read_table(spark, data_dir, "stored_bars").drop("row_id")))
+    target.append(with_year(read_table(spark, data_dir, "stored_bars").drop("row_id")))
     years = refresh_touched_years(
         target, read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     )

@@ -19,7 +19,7 @@ from candlemill.operators.metrics import (
 from candlemill.schema import BAR_FIELDS, BAR_KEY, CORPORATE_ACTIONS
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import staged
+from candlemill.workspace import checkpointed
 
 
 def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -30,9 +30,8 @@ def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 def with_global_previous_close(bars: DataFrame, blocks: int | None = None) -> DataFrame:
     """Add the close of the preceding bar by date and symbol, of any company, without sorting in one task."""
-    bars = staged(bars)
-    order = Blocks(bars, series=[], order=["date", "symbol"], count=blocks)
-    lagged = with_previous_close(order.with_lead_in(order.assign(bars), 1), order.window)
+    order = Blocks(series=[], order=["date", "symbol"])
+    lagged = with_previous_close(order.with_lead_in(order.split(bars, blocks), 1), order.window)
     return without_lead_in(lagged).drop(BLOCK)
 
 
@@ -52,8 +51,8 @@ def series_metrics(
     """
     keys = [entity, time, *tie_breakers]
     points = valid_closes(rows.select(*keys, F.col(value).cast("double").alias("close_price"))).dropna()
-    order = Blocks(points, [entity], [time, *tie_breakers, "close_price"], blocks)
-    extended = order.with_lead_in(order.assign(points.distinct()), windows.reach)
+    order = Blocks([entity], [time, *tie_breakers, "close_price"])
+    extended = order.with_lead_in(order.split(points.distinct(), blocks), windows.reach)
     measured = with_close_metrics(with_previous_close(extended, order.window), order.window, windows)
     return without_lead_in(measured).select(
         *keys,
@@ -74,7 +73,7 @@ def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that differ when the previous close ignores the company, to check tables loaded that way."""
     bars = with_global_previous_close(read_company_bars(spark, data_dir, ["symbol", "open_price", "close_price"]))
-    rows = with_close_metrics(bars, Window.partitionBy("company").orderBy("date"))
+    rows = with_close_metrics(checkpointed(bars), Window.partitionBy("company").orderBy("date"))
     return with_peer_metrics(rows).select(
         *BAR_KEY,
         "symbol",

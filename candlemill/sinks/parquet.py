@@ -97,7 +97,9 @@ class ParquetTable:
         before = self._current()
         number = before.number + 1
         name = f"{WRITE}={number:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self._root.uri}/{name}", partitionBy=self.partition_by)
+        # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        arranged.write.parquet(f"{self._root.uri}/{name}", partitionBy=self.partition_by)
         new = self._folders_of(name)
         kept = keep(before.folders, new)
         if kept and dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in before.schema}:

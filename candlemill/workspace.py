@@ -33,8 +33,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and cut their lineage. Best for rows that are read whole."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back, which cuts their lineage."""
+    """Like ``checkpointed``, but as Parquet: readers can skip columns and rows, and joins know its size."""
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)

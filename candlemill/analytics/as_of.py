@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import DEFAULT_PERIOD, day_before_period, day_of, is_period
 from candlemill.functions.numbers import pct_change
-from candlemill.operators.bars import so_far, usable_rows
+from candlemill.functions.windows import so_far
+from candlemill.operators.bars import usable_rows
 from candlemill.operators.blocks import Blocks
 from candlemill.operators.keys import latest
 from candlemill.operators.requests import requested_symbols

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.analytics.market import MIN_RETURNS
 from candlemill.functions.numbers import correlation
-from candlemill.operators.bars import returns_of
+from candlemill.operators.bars import MIN_RETURNS, returns_of
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.keys import lookup
 from candlemill.operators.requests import ticker_set

@@ -1,16 +1,21 @@
-"""Trading days on which a symbol has no bar: finding them, and filling them for charts."""
+"""Trading days on which a symbol has no bar: finding them, planning their refetch, and filling them for charts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import along_symbol, usable_rows
-from candlemill.operators.calendar import along_calendar, numbered_days
+from candlemill.functions.dates import DEFAULT_PERIOD, day_before_period
+from candlemill.functions.windows import along_calendar, along_symbol
+from candlemill.operators.bars import usable_rows
+from candlemill.operators.calendar import numbered_days
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
 
+# The periods that quote sources offer besides the whole history, shortest first.
+OFFERED_PERIODS = ("5d", "1mo", "3mo", "6mo", "1y", "2y", "5y", "10y", "20y")
 
-def find_holes(landed: DataFrame, market_days: DataFrame) -> DataFrame:
-    """One row per run of market days without a usable row, from a symbol's first day to the calendar's end."""
+
+def _gaps_after_covered_days(landed: DataFrame, market_days: DataFrame) -> DataFrame:
+    """For each market day with a usable row, the run of days without one that follows it, be it empty."""
     backwards = along_calendar(F.desc("date"))
     calendar = numbered_days(market_days).withColumns(
         {
@@ -21,16 +26,37 @@ def find_holes(landed: DataFrame, market_days: DataFrame) -> DataFrame:
     )
     covered = usable_rows(landed).select("symbol", "date").distinct().join(F.broadcast(calendar), "date")
     end = F.coalesce("until", "last_day")
+    return covered.withColumn("until", F.lead("day_before").over(along_symbol())).select(
+        "symbol",
+        F.col("next_date").alias("gap_start"),
+        end["date"].alias("gap_end"),
+        (end["day"] - F.col("day")).alias("missing_days"),
+        F.col("until").isNull().alias("open_ended"),
+    )
+
+
+def find_holes(landed: DataFrame, market_days: DataFrame) -> DataFrame:
+    """One row per run of market days without a usable row, from a symbol's first day to the calendar's end."""
+    return _gaps_after_covered_days(landed, market_days).where(F.col("missing_days") > 0)
+
+
+def plan_refetch(landed: DataFrame, listings: DataFrame, market_days: DataFrame) -> DataFrame:
+    """For each listed symbol that lacks days, the shortest ``period`` up to the calendar's end that covers them.
+
+    A symbol that never landed has no ``first_missing`` day and gets the default period.
+    """
+    gaps = _gaps_after_covered_days(landed, market_days)
+    lacking = F.when(F.col("missing_days") > 0, F.col("gap_start"))
+    symbols = gaps.groupBy("symbol").agg(
+        F.min(lacking).alias("first_missing"), F.sum("missing_days").alias("missing_days")
+    )
+    first, last_day = F.col("first_missing"), F.lit(market_days.agg(F.max("trade_date")).first()[0]).cast("date")
+    covering = (F.when(first > day_before_period(F.lit(period), last_day), period) for period in OFFERED_PERIODS)
+    period = F.when(first.isNull(), DEFAULT_PERIOD).otherwise(F.coalesce(*covering, F.lit("max")))
     return (
-        covered.withColumn("until", F.lead("day_before").over(along_symbol()))
-        .select(
-            "symbol",
-            F.col("next_date").alias("gap_start"),
-            end["date"].alias("gap_end"),
-            (end["day"] - F.col("day")).alias("missing_days"),
-            F.col("until").isNull().alias("open_ended"),
-        )
-        .where(F.col("missing_days") > 0)
+        listings.join(symbols, "symbol", "left")
+        .where(~F.col("missing_days").eqNullSafe(0))
+        .select("symbol", "company", first, "missing_days", period.alias("period"))
     )
 
 
@@ -53,6 +79,12 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_holes(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "market_days"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next download has to ask for, in place of 20 years of every symbol."""
+    landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
+    return plan_refetch(landed, listings, read_table(spark, data_dir, "market_days"))
+
+
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols' closes, aligned on the trading calendar."""
     return fill_holes(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "market_days"))

@@ -2,19 +2,20 @@
 
 import operator
 import string
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
 from candlemill.functions.numbers import pct_change, varies
+from candlemill.functions.windows import along_calendar
 from candlemill.operators.bars import usable_rows
 from candlemill.operators.blocks import Blocks, without_lead_in
-from candlemill.operators.calendar import along_calendar
 from candlemill.operators.keys import lookup
 from candlemill.operators.metrics import with_previous_close
 from candlemill.schema import LANDING_ORDER
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import KeyedTable, ParquetTable
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, staged
 
@@ -77,10 +78,7 @@ def close_versions(landed: DataFrame, blocks: int | None = None) -> DataFrame:
 
 
 def day_summaries(landed: DataFrame) -> DataFrame:
-    """Per fetch day, the row count and HyperLogLog sketches of the symbols and of the bars.
-
-    Summaries of different rows add up, so new or late rows only need their own appended to a table.
-    """
+    """Per fetch day, the row count and HyperLogLog sketches of the symbols and of the bars."""
     return landed.groupBy(day_of("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
@@ -88,12 +86,19 @@ def day_summaries(landed: DataFrame) -> DataFrame:
     )
 
 
-def coverage(summaries: DataFrame) -> DataFrame:
-    """The estimated distinct symbols and bars of each fetch day, and of all days up to it."""
+def summarise_new_days(landed: DataFrame, summaries: KeyedTable, since: date | None = None) -> None:
+    """Store the summaries of the fetch days from ``since`` on, without reading earlier rows.
+
+    By default that is the last stored day, which may have been incomplete. An earlier day picks up late rows.
+    """
+    if since is None and summaries.exists():
+        since = summaries.read().agg(F.max("fetch_day")).first()[0]
+    summaries.merge(day_summaries(landed.where(day_of("fetched_at") >= since) if since else landed))
+
+
+def coverage(days: DataFrame) -> DataFrame:
+    """From ``day_summaries``, the estimated distinct symbols and bars of each fetch day and of all days up to it."""
     sketches = ("symbols", "bars")
-    days = summaries.groupBy("fetch_day").agg(
-        F.sum("records").alias("records"), *(F.hll_union_agg(name).alias(name) for name in sketches)
-    )
     up_to_day = along_calendar("fetch_day")
     return days.select(
         "fetch_day",
@@ -108,14 +113,14 @@ def unmapped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_symbols(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
 
 
-def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of revised closes to a new table and return it."""
-    history = ParquetTable(spark, new_folder(spark, "close-versions"))
+def bar_revision_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the history of the closes that the source changed between downloads, and return it."""
+    history = ParquetTable(spark, f"{target or new_folder(spark, 'revisions')}/versions")
     return history.replace(close_versions(read_table(spark, data_dir, "daily_bars")))
 
 
-def approx_landed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each fetch day's summary in a new table and report the coverage from that."""
-    summaries = ParquetTable(spark, new_folder(spark, "day-summaries"))
-    summaries.append(day_summaries(read_table(spark, data_dir, "daily_bars")))
+def approx_landed_coverage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Summarise the new fetch days, and report how many symbols and bars landed on each day and up to it."""
+    summaries = KeyedTable(spark, f"{target or new_folder(spark, 'coverage')}/summaries", ["fetch_day"])
+    summarise_new_days(read_table(spark, data_dir, "daily_bars"), summaries)
     return coverage(summaries.read())

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import correlation, rounded_mean, varies
-from candlemill.operators.bars import along_symbol, before, returns_of, trailing
-from candlemill.operators.calendar import along_calendar, with_date_aggregates
+from candlemill.functions.numbers import correlation, varies
+from candlemill.functions.windows import along_calendar, along_symbol, before
+from candlemill.operators.bars import MIN_RETURNS, returns_of
+from candlemill.operators.calendar import with_date_aggregates
 from candlemill.operators.metrics import STANDARD_WINDOWS, with_peer_metrics
+from candlemill.operators.rolling import with_rounded_mean
 from candlemill.sources.history import read_symbol_bars
 
-# Fewer returns than this say too little about how a symbol moves.
-MIN_RETURNS = 30
-
 
 def biggest_moves(bars: DataFrame, count: int = 10) -> DataFrame:
     """Each date's ``count`` largest gains and losses. Each task shuffles only its own top rows per date."""
@@ -30,13 +29,8 @@ def biggest_moves(bars: DataFrame, count: int = 10) -> DataFrame:
 def breadth(bars: DataFrame) -> DataFrame:
     """Per date, how many symbols rose, fell, closed above their moving average and set a record."""
     series, close = along_symbol(), F.col("close_price")
-    compared = bars.withColumns(
-        {
-            "previous": F.lag(close).over(series),
-            "average": rounded_mean(F.collect_list(close).over(trailing(series, STANDARD_WINDOWS.average))),
-            "record": F.max(close).over(before(series)),
-        }
-    )
+    earlier = bars.withColumns({"previous": F.lag(close).over(series), "record": F.max(close).over(before(series))})
+    compared = with_rounded_mean(earlier, "average", "close_price", series, STANDARD_WINDOWS.average)
     days = compared.groupBy("date").agg(
         F.count("*").alias("symbols"),
         F.count_if(close > F.col("previous")).alias("advancers"),

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import pct_change, rounded_pct
-from candlemill.operators.bars import along_symbol, so_far, with_returns
+from candlemill.functions.windows import along_symbol, so_far, throughout
+from candlemill.operators.bars import with_returns
 from candlemill.operators.ranking import with_standing
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.history import read_company_bars, read_symbol_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import new_folder, staged
+from candlemill.workspace import new_folder, scratch_space, staged
 
 
 def company_snapshot(bars: DataFrame, listings: DataFrame) -> DataFrame:
@@ -68,11 +69,10 @@ def yearly_scores(bars: DataFrame) -> DataFrame:
 def drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, when it began and ended, and the fall as of now."""
     date, close = F.col("date"), F.col("close_price")
-    whole_series = along_symbol().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     falls = (
         bars.withColumn("peak", F.max(close).over(so_far(along_symbol())))
         .withColumn("drawdown", pct_change(close, "peak"))
-        .withColumn("worst", F.min(F.struct("drawdown", "date", "peak")).over(whole_series))
+        .withColumn("worst", F.min(F.struct("drawdown", "date", "peak")).over(throughout(along_symbol())))
     )
     trough, peak, fell = F.col("worst.date"), F.col("worst.peak"), F.col("worst.drawdown") < 0
     return falls.groupBy("symbol").agg(
@@ -84,11 +84,12 @@ def drawdowns(bars: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the table that dashboards refresh from, as a whole, and return it."""
+def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the table that dashboards refresh from, replacing the earlier one as a whole, and return it."""
+    table = ParquetTable(spark, f"{target or new_folder(spark, 'dashboard')}/snapshot")
     bars = read_company_bars(spark, data_dir, ["symbol", "close_price"])
-    snapshot = company_snapshot(bars, read_table(spark, data_dir, "listings"))
-    return ParquetTable(spark, new_folder(spark, "dashboard")).replace(snapshot)
+    with scratch_space(spark):
+        return table.replace(company_snapshot(bars, read_table(spark, data_dir, "listings")))
 
 
 def yearly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import round_cents
-from candlemill.operators.bars import returns_of, so_far
+from candlemill.functions.windows import so_far
+from candlemill.operators.bars import returns_of
 from candlemill.operators.ranking import with_standing
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table

@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import pct_change
 from candlemill.functions.recurrences import exponential_mean
+from candlemill.functions.windows import along_symbol, before, so_far, trailing
 from candlemill.operators.arrays import as_arrays, from_lists, to_lists
-from candlemill.operators.bars import along_symbol, before, so_far, trailing, usable_rows, with_returns
-from candlemill.operators.keys import latest
+from candlemill.operators.bars import symbol_bars_with_actions, with_returns
 from candlemill.operators.rolling import rolling_max, rolling_min, rolling_sum, with_rolling
-from candlemill.schema import BAR_FIELDS, CORPORATE_ACTIONS, LANDING_ORDER
+from candlemill.schema import BAR_FIELDS
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
 
@@ -68,22 +68,8 @@ def exponential_statistics(bars: DataFrame, average_span: int = 14, volatility_s
 
 
 def adjust_for_actions(landed: DataFrame) -> DataFrame:
-    """Closes and volumes in today's shares, and an index of the return with dividends reinvested.
-
-    A refetch may lack dividends and splits, so each is taken from the last row that reported it.
-    """
-
-    def last_reported(action: str, otherwise: float) -> Column:
-        value = F.max_by(action, F.when(F.col(action).isNotNull(), F.struct(*LANDING_ORDER)))
-        return F.when(value > 0, value).otherwise(otherwise)
-
-    bars = latest(
-        usable_rows(landed, "close_price", "volume", *CORPORATE_ACTIONS),
-        ["symbol", "date"],
-        LANDING_ORDER,
-        dividend=last_reported("dividends", 0.0),
-        split=last_reported("stock_splits", 1.0),
-    )
+    """Closes and volumes in today's shares, and an index of the return with dividends reinvested."""
+    bars = symbol_bars_with_actions(landed, ["close_price", "volume"])
     close, factor = F.col("close_price"), F.col("split_factor")
     later_bars = before(Window.partitionBy("symbol").orderBy(F.desc("date")))
     growth = (close + F.col("dividend")) * F.col("split") / F.lag(close).over(along_symbol())

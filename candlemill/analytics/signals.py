@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import pct_change, rounded_mean, rounded_pct, to_cents
-from candlemill.operators.bars import along_symbol, before, returns_of, so_far, trailing
+from candlemill.functions.numbers import pct_change, rounded_pct, to_cents
+from candlemill.functions.windows import along_symbol, before, so_far
+from candlemill.operators.bars import returns_of
 from candlemill.operators.metrics import STANDARD_WINDOWS, with_peer_metrics, with_volume_metrics
+from candlemill.operators.rolling import with_rounded_mean
 from candlemill.sources.history import read_symbol_bars
 
 # Gaps of this many percent and more share one size class.
@@ -58,10 +60,9 @@ def crossings(bars: DataFrame, size: int = STANDARD_WINDOWS.average) -> DataFram
     """The bars that close on the other side of their full moving average, with the return to the next such bar."""
     series, close, average = along_symbol(), F.col("close_price"), f"mov_avg_{size}d"
     side = F.when(close > F.col(average), "above").when(close < F.col(average), "below")
+    numbered = bars.withColumn("n", F.row_number().over(series))
     crossed = (
-        bars.withColumns(
-            {average: rounded_mean(F.collect_list(close).over(trailing(series, size))), "n": F.row_number().over(series)}
-        )
+        with_rounded_mean(numbered, average, "close_price", series, size)
         .withColumn("side", F.when(F.col("n") >= size, side))
         .withColumn("earlier_side", F.last("side", ignorenulls=True).over(before(series)))
         .where(F.col("side") != F.col("earlier_side"))

@@ -55,27 +55,16 @@ def rounded_pct(value: Column | str, base: Column | str) -> Column:
     return round_cents(pct_change(value, base))
 
 
-def rounded_mean(values: Column) -> Column:
-    """The mean of an array without nulls, to two places, as if the values were added in decimal.
+def rounded_mean(estimate: str, values: str) -> Column:
+    """The mean of an array column without nulls, to two places, as if its values were added in decimal.
 
-    Decimal addition is slow, so it is done only where the error of a double sum could change the
-    result: near half a cent, or when negative values may have cancelled large ones.
+    Decimal addition is slow, so it is done only where the error of ``estimate``, the mean in doubles, could
+    change the result: near half a cent, or when negative values may have cancelled large ones.
     """
-
-    def mean_of(items: Column) -> Column:
-        count = F.size(items)
-        exact_total = F.aggregate(
-            items, F.lit(0).cast(_EXACT), lambda total, item: F.try_add(total, item.try_cast(_EXACT)).try_cast(_EXACT)
-        )
-
-        def finish(total: Column) -> Column:
-            exact = F.try_divide(F.coalesce(exact_total.cast("double"), total), count)
-            return F.when(F.array_min(items) >= 0, _round_estimate(total / count, exact)).otherwise(F.round(exact, 2))
-
-        return F.aggregate(items, F.lit(0.0), lambda total, item: total + item, finish)
-
-    # The one-element array names ``values``, so that a window expression is evaluated only once.
-    return F.transform(F.array(values), mean_of)[0]
+    add = f"(total, item) -> try_cast(try_add(total, try_cast(item AS {_EXACT})) AS {_EXACT})"
+    total = f"aggregate({values}, cast(0 AS {_EXACT}), {add})"
+    exact = F.expr(f"coalesce(try_divide(double({total}), size({values})), {estimate})")
+    return _round_estimate(F.expr(f"if(array_min({values}) >= 0, {estimate}, NULL)"), exact)
 
 
 def to_cents(value: Column | str) -> Column:

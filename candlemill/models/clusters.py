@@ -7,11 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.analytics.market import MIN_RETURNS
 from candlemill.functions.numbers import pct_change
-from candlemill.operators.bars import with_returns
+from candlemill.models.store import new_model_path
+from candlemill.operators.bars import MIN_RETURNS, with_returns
 from candlemill.sources.history import read_symbol_bars
-from candlemill.workspace import new_folder, staged
+from candlemill.workspace import staged
 
 FEATURES = ["typical_move", "typical_range", "log_volume"]
 
@@ -41,10 +41,12 @@ def behaviour(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 def _k_means(scaled: DataFrame, clusters: int) -> KMeansModel:
     """The first good start, or else the best. k-means can end with empty clusters or in a poor optimum."""
     usable = scaled.select(*FEATURES).distinct().limit(clusters).count()
-    total_spread = scaled.agg(F.sum(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, x: a + x * x))).first()[0]
+    squared_length = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, value: total + value * value)
+    total_spread = scaled.agg(F.sum(squared_length)).first()[0]
+    learner = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
     tried = []
     for start in range(_STARTS):
-        model = KMeans(k=clusters, seed=start, initSteps=2 + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(scaled)
+        model = learner.setSeed(start).setInitSteps(2 + start).fit(scaled)
         unused = usable - sum(size > 0 for size in model.summary.clusterSizes)
         if not unused and model.summary.trainingCost <= _GOOD_SPREAD * total_spread:
             return model
@@ -68,7 +70,7 @@ def cluster_symbols(bars: DataFrame, model_path: str, clusters: int = 6) -> Data
     return model.transform(symbols).select("symbol", *FEATURES, "cluster")
 
 
-def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Sort the symbols into six groups by behaviour, and save the model."""
     bars = read_symbol_bars(spark, data_dir, ["high_price", "low_price", "close_price", "volume"])
-    return cluster_symbols(bars, new_folder(spark, "behaviour-model"))
+    return cluster_symbols(bars, new_model_path(spark, target, "behaviour"))

@@ -32,7 +32,8 @@ def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
 def _leading_eigenpair(vectors: ReturnVectors) -> tuple[float, np.ndarray]:
     """The largest eigenvalue of V' V and its eigenvector, by a block Krylov search with restarts."""
     size = len(vectors.axis)
-    candidates = np.column_stack([vectors.total, np.random.default_rng(0).normal(size=(size, _DIRECTIONS_PER_PASS - 1))])
+    guesses = np.random.default_rng(0).normal(size=(size, _DIRECTIONS_PER_PASS - 1))
+    candidates = np.column_stack([vectors.total, guesses])
     basis = images = np.empty((size, 0))
     while True:
         fresh = _new_directions(candidates, basis)

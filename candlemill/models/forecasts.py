@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import pct_change
-from candlemill.operators.bars import along_symbol, so_far, trailing, with_returns
+from candlemill.functions.windows import along_symbol, so_far, trailing
+from candlemill.models.store import new_model_path, report_scores
+from candlemill.operators.bars import with_returns
 from candlemill.operators.calendar import with_date_aggregates
 from candlemill.sources.history import read_symbol_bars
-from candlemill.workspace import new_folder, staged
+from candlemill.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +92,17 @@ def forecast_volatility(bars: DataFrame, model_path: str) -> Forecast:
         .withColumn("actual", F.lead("current_volatility", HORIZON).over(series))
     )
     features, columns = ("size", "week", "month", "ever"), ("symbol", "date", "current_volatility", "actual")
-    examples = windowed.select(
-        *columns, "known", F.log1p(_tamed(F.col("actual"))).alias("label"), *(F.log1p(name).alias(name) for name in features)
-    )
+    label = F.log1p(_tamed(F.col("actual"))).alias("label")
+    examples = windowed.select(*columns, "known", label, *(F.log1p(name).alias(name) for name in features))
     model, held_out = _train(examples, features, LinearRegression(solver="normal", regParam=_RIDGE), model_path)
 
     predicted = _clamp(F.expm1("prediction"), 0.0, _WILD_MOVE) if model else F.col("current_volatility")
     rows = held_out.select(*columns, predicted.alias("predicted"))
     errors = {"error": "predicted", "baseline_error": "current_volatility"}
-    scores = rows.agg(*(F.avg(F.abs(F.log1p(guess) - F.log1p("actual"))).alias(name) for name, guess in errors.items()))
-    return _reported("volatility", Forecast(rows, scores.first().asDict(), model))
+    means = (F.avg(F.abs(F.log1p(guess) - F.log1p("actual"))).alias(name) for name, guess in errors.items())
+    scores = rows.agg(*means).first().asDict()
+    report_scores(bars.sparkSession, model_path, scores)
+    return Forecast(rows, scores, model)
 
 
 def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
@@ -150,20 +153,17 @@ def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
         "area_under_curve": BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled),
         "log_loss": rows.agg(F.avg(-F.log(likelihood))).first()[0],
     }
-    return _reported("direction", Forecast(rows, scores, model))
-
-
-def _reported(subject: str, forecast: Forecast) -> Forecast:
-    log.info("held-out scores of the %s forecast: %s", subject, forecast.scores)
-    return forecast
+    report_scores(bars.sparkSession, model_path, scores)
+    return Forecast(rows, scores, model)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Train and save the volatility model, and return its forecasts for the held-out days."""
-    return forecast_volatility(read_symbol_bars(spark, data_dir), new_folder(spark, "volatility-model")).rows
+    bars = read_symbol_bars(spark, data_dir)
+    return forecast_volatility(bars, new_model_path(spark, target, "volatility")).rows
 
 
-def next_bar_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_bar_direction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Train and save the direction model, and return its estimates for the held-out days."""
     bars = read_symbol_bars(spark, data_dir, ["open_price", "close_price", "volume"])
-    return forecast_direction(bars, new_folder(spark, "direction-model")).rows
+    return forecast_direction(bars, new_model_path(spark, target, "direction")).rows

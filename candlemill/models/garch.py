@@ -43,7 +43,8 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in _FITTED))
     def fit(returns: pa.Array) -> pa.Array:
-        return pa.array([_fit(series) for series in from_lists(returns)], pa.struct(dict.fromkeys(_FITTED, pa.float64())))
+        fitted = pa.struct(dict.fromkeys(_FITTED, pa.float64()))
+        return pa.array([_fit(series) for series in from_lists(returns)], fitted)
 
     return (
         as_arrays(returns_of(bars), "return_pct")
@@ -53,6 +54,7 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     )
 
 
-def volatility_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every symbol's model, write the parameters to a new table and return them."""
-    return ParquetTable(spark, new_folder(spark, "garch-models")).replace(fit_garch(read_symbol_bars(spark, data_dir)))
+def volatility_model_per_symbol(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fit a volatility model to every symbol, write the parameters and return them."""
+    parameters = ParquetTable(spark, f"{target or new_folder(spark, 'garch')}/parameters")
+    return parameters.replace(fit_garch(read_symbol_bars(spark, data_dir)))

@@ -15,7 +15,7 @@ from candlemill.operators.calendar import with_date_aggregates
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import new_folder, staged
+from candlemill.workspace import new_folder, scratch_space, staged
 
 log = logging.getLogger(__name__)
 
@@ -98,10 +98,12 @@ def fill_listings(listings: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def infer_missing_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict all sectors, write the completed listings to a new table, and return the predictions."""
-    listings = read_table(spark, data_dir, "listings")
-    predictions = staged(predict_sectors(read_symbol_bars(spark, data_dir), listings))
+def infer_missing_sectors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Predict all sectors from the returns, write the completed listings, and return the predictions."""
+    folder, listings = target or new_folder(spark, "sectors"), read_table(spark, data_dir, "listings")
+    table = ParquetTable(spark, f"{folder}/predictions")
+    with scratch_space(spark):
+        predictions = table.replace(predict_sectors(read_symbol_bars(spark, data_dir), listings))
     log.info("held-out accuracy of the sector predictions: %s", held_out_accuracy(predictions))
-    ParquetTable(spark, new_folder(spark, "completed-listings")).replace(fill_listings(listings, predictions))
+    ParquetTable(spark, f"{folder}/listings").replace(fill_listings(listings, predictions))
     return predictions

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import pct_change
+from candlemill.functions.windows import along_company
 from candlemill.operators.metrics import add_metrics
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.history import read_company_bars
@@ -28,7 +29,7 @@ _OUTER_BIN = 12
 
 def _traits() -> dict[str, Column]:
     close, high, low = F.col("close_price"), F.col("high_price"), F.col("low_price")
-    following = F.lead(close).over(Window.partitionBy("company").orderBy("date"))
+    following = F.lead(close).over(along_company())
     before, after = F.log(close / F.col("previous_close")), F.log(close / following)
     return {
         # How far the close stands out from both of its neighbours. After a split, the next close agrees with it.
@@ -52,14 +53,15 @@ def with_bins(metrics: DataFrame) -> DataFrame:
         return F.when(F.col(name).isNotNull(), number.cast("int")).alias(name)
 
     traits = _traits()
-    return metrics.withColumns(traits).select("date", "company", "close_price", F.struct(*map(bin_of, traits)).alias("bins"))
+    bins = F.struct(*map(bin_of, traits)).alias("bins")
+    return metrics.withColumns(traits).select("date", "company", "close_price", bins)
 
 
 def learn_histograms(binned: DataFrame) -> DataFrame:
     """The model: ``bars`` and ``surprise`` per ``trait`` and ``bin``, a few hundred rows at most."""
     counts = binned.select("bins.*").unpivot([], None, "trait", "bin").dropna().groupBy("trait", "bin").count()
-    fullest = F.max("count").over(Window.partitionBy("trait"))
-    return counts.select("trait", "bin", F.col("count").alias("bars"), F.log(fullest / F.col("count")).alias("surprise"))
+    surprise = F.log(F.max("count").over(Window.partitionBy("trait")) / F.col("count"))
+    return counts.select("trait", "bin", F.col("count").alias("bars"), surprise.alias("surprise"))
 
 
 def score_bars(binned: DataFrame, histograms: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
@@ -88,8 +90,8 @@ def score_bars(binned: DataFrame, histograms: DataFrame, suspect_score: float =
     )
 
 
-def suspect_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the histograms from all listed companies' bars, save them, and score every bar."""
+def suspect_bar_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Learn what normal bars look like from all listed companies, save that, and score every bar."""
+    model = ParquetTable(spark, f"{target or new_folder(spark, 'suspect-bars')}/histograms")
     binned = staged(with_bins(add_metrics(read_company_bars(spark, data_dir))))
-    histograms = ParquetTable(spark, new_folder(spark, "bar-histograms")).replace(learn_histograms(binned))
-    return score_bars(binned, histograms)
+    return score_bars(binned, model.replace(learn_histograms(binned)))

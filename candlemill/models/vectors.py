@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.analytics.market import MIN_RETURNS
 from candlemill.operators.arrays import as_arrays, from_lists, to_lists
-from candlemill.operators.bars import returns_of
+from candlemill.operators.bars import MIN_RETURNS, returns_of
 from candlemill.workspace import staged
 
 # Vectors are made dense this many at a time.

@@ -6,18 +6,22 @@ it has one bar per date at most, so windows and arrays over one series are bound
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.dates import day_of
 from candlemill.functions.numbers import finite, is_positive, pct_change, round_cents
+from candlemill.functions.windows import along_symbol
 from candlemill.operators.keys import fits_broadcast, latest, lookup
-from candlemill.schema import BAR_FIELDS, CORPORATE_ACTIONS, LANDING_ORDER, SOURCE_NAMES
+from candlemill.schema import BAR_FIELDS, CORPORATE_ACTIONS, LANDING_ORDER, standard_name
+
+# Fewer returns than this say too little about how a symbol moves.
+MIN_RETURNS = 30
 
 
 def normalise_columns(download: DataFrame) -> DataFrame:
     """Give a source's columns (``Open``, ``Stock Splits``, ...) their names here, and numbers as doubles."""
-    names = [name.strip().lower() for name in download.columns]
-    renamed = download.toDF(*(SOURCE_NAMES.get(name, name) for name in names))
+    renamed = download.toDF(*map(standard_name, download.columns))
     return renamed.withColumns({name: F.col(name).cast("double") for name in _number_columns(renamed)})
 
 
@@ -46,11 +50,31 @@ def usable_rows(landed: DataFrame, *columns: str) -> DataFrame:
     return with_finite_numbers(narrow)
 
 
+def latest_fetch_day(landed: DataFrame) -> Column:
+    """The calendar day of the newest fetch, as a constant, so that filters on it reach the scan."""
+    return F.lit(landed.agg(F.max(day_of("fetched_at"))).first()[0]).cast("date")
+
+
 def symbol_bars(landed: DataFrame, fields: Sequence[str] = ("close_price",)) -> DataFrame:
     """The current bar of every symbol and date: the last landed row with a valid close."""
     return latest(usable_rows(landed, *fields), ["symbol", "date"], LANDING_ORDER).drop(*LANDING_ORDER)
 
 
+def symbol_bars_with_actions(landed: DataFrame, fields: Sequence[str] = ("close_price",)) -> DataFrame:
+    """Like ``symbol_bars``, with the day's ``dividend`` (else 0) and ``split`` (else 1).
+
+    A refetch may lack dividends and splits, so each is taken from the last row that reported it.
+    """
+
+    def last_reported(action: str, otherwise: float) -> Column:
+        value = F.max_by(action, F.when(F.col(action).isNotNull(), F.struct(*LANDING_ORDER)))
+        return F.when(value > 0, value).otherwise(otherwise)
+
+    actions = {"dividend": last_reported("dividends", 0.0), "split": last_reported("stock_splits", 1.0)}
+    rows = usable_rows(landed, *fields, *CORPORATE_ACTIONS)
+    return latest(rows, ["symbol", "date"], LANDING_ORDER, **actions).select("symbol", "date", *fields, *actions)
+
+
 def company_bars(
     landed: DataFrame, listings: DataFrame, columns: Sequence[str] = BAR_FIELDS, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -72,28 +96,6 @@ def company_bars(
     return latest(named, [*scope, "company", "date"], LANDING_ORDER).select(*scope, "date", "company", *columns)
 
 
-def along_symbol() -> WindowSpec:
-    """One symbol's bars in date order."""
-    return Window.partitionBy("symbol").orderBy("date")
-
-
-def trailing(series: WindowSpec, size: int) -> WindowSpec:
-    """The frame of up to ``size`` rows that ends at the current one."""
-    if size < 1:
-        raise ValueError(f"a window needs at least one row, not {size}")
-    return series.rowsBetween(1 - size, Window.currentRow)
-
-
-def so_far(series: WindowSpec) -> WindowSpec:
-    """The frame from the start of the series to the current row."""
-    return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before(series: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return series.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add to symbol bars ``previous_close``, the exact ``return_pct`` and the rounded ``daily_return_pct``."""
     return (

@@ -4,13 +4,10 @@ Their size is set by the calendar and not by the data: a century is 36,525 rows.
 safe to broadcast them and to order them as a whole.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def along_calendar(date: Column | str = "date") -> WindowSpec:
-    """A running window over a table that has one row per date."""
-    return Window.orderBy(date)
+from candlemill.functions.windows import along_calendar
 
 
 def with_date_aggregates(rows: DataFrame, *aggregates: Column) -> DataFrame:

@@ -10,10 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import round_cents, rounded_mean, rounded_pct, to_cents
-from candlemill.operators.bars import so_far, trailing, valid_closes, with_finite_numbers
+from candlemill.functions.numbers import round_cents, rounded_pct, to_cents
+from candlemill.functions.windows import so_far, trailing
+from candlemill.operators.bars import valid_closes, with_finite_numbers
+from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
 from candlemill.operators.calendar import with_date_aggregates
-from candlemill.schema import METRICS
+from candlemill.operators.rolling import with_rounded_mean
+from candlemill.schema import BAR_FIELDS, METRICS
+from candlemill.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -44,56 +48,78 @@ STANDARD_WINDOWS = Windows()
 
 
 def add_metrics(
-    bars: DataFrame, entity: str = "company", scope: Sequence[str] = (), windows: Windows = STANDARD_WINDOWS
+    bars: DataFrame,
+    entity: str = "company",
+    scope: Sequence[str] = (),
+    windows: Windows = STANDARD_WINDOWS,
+    global_lag: bool = False,
 ) -> DataFrame:
     """Drop bars without a valid close and append the twelve metrics. All other columns pass through.
 
-    ``bars`` holds one row per ``scope``, ``entity`` and ``date``, with the five bar fields. ``scope`` names
-    columns that identify one download of a ticker list; each download is then computed on its own.
+    ``bars`` holds one row per ``scope``, ``entity`` and ``date``. Of the bar fields it needs the close; metrics
+    of absent fields are null. ``scope`` names columns that identify one download of a ticker list; each download
+    is then computed on its own. ``global_lag`` takes the previous close as ``with_global_previous_close`` does.
     """
     series = Window.partitionBy(*scope, entity).orderBy("date")
-    rows = with_series_metrics(with_finite_numbers(valid_closes(bars)), series, windows)
-    return windows.name_columns(with_peer_metrics(rows, scope).select(*bars.columns, *METRICS))
+    rows = with_finite_numbers(valid_closes(bars))
+    if global_lag:
+        rows = checkpointed(with_global_previous_close(rows, "symbol" if "symbol" in bars.columns else entity, scope))
+    else:
+        rows = with_previous_close(rows, series)
+    absent = {name: F.lit(None).cast("double") for name in BAR_FIELDS if name not in bars.columns}
+    rows = with_peer_metrics(with_series_metrics(rows.withColumns(absent), series, windows), scope)
+    return windows.name_columns(rows.select(*bars.columns, *METRICS))
+
+
+def with_previous_close(bars: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add the close of the series' preceding bar."""
+    return bars.withColumn("previous_close", F.lag("close_price").over(series))
+
+
+def with_global_previous_close(
+    bars: DataFrame, tie_breaker: str = "symbol", scope: Sequence[str] = (), blocks: int | None = None
+) -> DataFrame:
+    """Add the close of the preceding bar by date and ``tie_breaker``, whichever company it belongs to.
+
+    That is rarely what one wants, but some existing tables were loaded this way. No task sorts all bars.
+    """
+    order = Blocks(scope, ["date", tie_breaker])
+    lagged = with_previous_close(order.with_lead_in(order.split(bars, blocks), 1), order.window)
+    return without_lead_in(lagged).drop(BLOCK)
 
 
 def with_series_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
-    """Add the ten metrics that depend on the bar's own series only. They share one shuffle and one sort."""
+    """Add the nine metrics that follow from a series with its previous closes. They share one shuffle and sort."""
     return (
-        bars.transform(with_previous_close, series)
-        .transform(with_close_metrics, series, windows)
+        bars.transform(with_close_metrics, series, windows)
         .transform(with_volume_metrics, series, windows)
         .transform(with_session_metrics)
     )
 
 
-def with_previous_close(bars: DataFrame, series: WindowSpec) -> DataFrame:
-    """Add the close of the series' preceding bar."""
-    return bars.withColumn("previous_close", F.lag("close_price").over(series))
-
-
 def with_close_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Add the daily and cumulative return, the moving average and the volatility to bars with a previous close."""
-    returns = bars.withColumn("daily_return_pct", rounded_pct("close_price", "previous_close"))
-    framed = returns.withColumns(
+    framed = bars.withColumn("daily_return_pct", rounded_pct("close_price", "previous_close")).withColumns(
         {
-            "_closes": F.collect_list("close_price").over(trailing(series, windows.average)),
             "_deviation": F.stddev_samp("daily_return_pct").over(trailing(series, windows.volatility)),
             "_first_close": F.first("close_price").over(so_far(series)),
         }
     )
-    return framed.withColumns(
-        {
-            "mov_avg_14d": rounded_mean(F.col("_closes")),
-            "volatility_7d": round_cents(F.col("_deviation")),
-            "cumulative_return": rounded_pct("close_price", "_first_close"),
-        }
-    ).drop("_closes", "_deviation", "_first_close")
+    return (
+        with_rounded_mean(framed, "mov_avg_14d", "close_price", series, windows.average)
+        .withColumns(
+            {
+                "volatility_7d": round_cents(F.col("_deviation")),
+                "cumulative_return": rounded_pct("close_price", "_first_close"),
+            }
+        )
+        .drop("_deviation", "_first_close")
+    )
 
 
 def with_volume_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Add the mean volume and the ratio of the bar's volume to it."""
-    volumes = F.collect_list("volume").over(trailing(series, windows.volume))
-    averaged = bars.withColumn("avg_volume_7d", rounded_mean(volumes))
+    averaged = with_rounded_mean(bars, "avg_volume_7d", "volume", series, windows.volume)
     return averaged.withColumn("volume_ratio", round_cents(F.try_divide("volume", "avg_volume_7d")))
 
 

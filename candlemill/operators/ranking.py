@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import to_cents
-from candlemill.operators.bars import so_far
+from candlemill.functions.windows import so_far, throughout
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -17,7 +17,7 @@ def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     """
     levels = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
     downwards = Window.partitionBy(*group).orderBy(F.desc(value))
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = throughout(downwards)
     standings = levels.select(
         *group,
         value,

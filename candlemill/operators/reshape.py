@@ -1,15 +1,36 @@
 """Between wide downloads, with symbols side by side, and long rows of one symbol each."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.bars import with_finite_numbers
 from candlemill.operators.keys import latest
 from candlemill.operators.requests import ticker_set
-from candlemill.schema import BAR_FIELDS, LANDING_ORDER, quoted
+from candlemill.schema import BAR_FIELDS, LANDING_ORDER, SOURCE_NAMES, quoted, standard_name
 from candlemill.sources.tables import read_table, read_wide_bars, symbol_columns
 
 
+def group_flat_columns(flat: DataFrame) -> DataFrame:
+    """Gather columns such as ``AAPL_Open`` and ``AAPL_Close`` into one struct per symbol. Others pass through."""
+    groups, others = defaultdict(list), []
+    for name in flat.columns:
+        symbol, _, heading = name.rpartition("_")
+        if symbol and heading.lower() in SOURCE_NAMES:
+            groups[symbol].append(F.col(quoted(name)).alias(standard_name(heading)))
+        else:
+            others.append(quoted(name))
+    return flat.select(*others, *(F.struct(*fields).alias(symbol) for symbol, fields in groups.items()))
+
+
+def _bar_fields(wide: DataFrame, column: str) -> list[Column]:
+    """The bar fields of one symbol's struct, under whichever names it has them; null where it has not."""
+    group = F.col(quoted(column))
+    present = {standard_name(field): group[field] for field in wide.schema[column].dataType.names}
+    return [present.get(field, F.lit(None)).cast("double").alias(field) for field in BAR_FIELDS]
+
+
 def unstack_symbols(wide: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per wide row and symbol that has any value, with the symbol's company if it is listed.
 
@@ -18,13 +39,7 @@ def unstack_symbols(wide: DataFrame, listings: DataFrame) -> DataFrame:
     symbols = {name: name.upper() for name in symbol_columns(wide)}
     if not symbols:
         raise ValueError("the download has no symbol columns")
-    groups = [
-        F.struct(
-            F.lit(symbol).alias("symbol"),
-            *(F.col(f"{quoted(name)}.{field}").cast("double").alias(field) for field in BAR_FIELDS),
-        )
-        for name, symbol in symbols.items()
-    ]
+    groups = [F.struct(F.lit(symbol).alias("symbol"), *_bar_fields(wide, name)) for name, symbol in symbols.items()]
     rows = wide.select("download_id", F.col("trade_date").alias("date"), F.inline(F.array(*groups)))
     # At most one listing per column of the download.
     companies = listings.where(F.col("symbol").isin(*symbols.values())).select("symbol", "company")

@@ -1,9 +1,9 @@
-"""Sums and extremes over long trailing windows.
+"""Means, sums and extremes over trailing windows.
 
 Spark evaluates a sliding frame afresh for every row, so a window of 252 rows costs 252 steps per row.
-Here a window is put together from about sqrt(size) short frames, each computed once and reused by ``lag``.
-Unlike a difference of running totals, that works for extremes too, and one huge value cannot spoil the
-sums of later windows.
+A long window is therefore put together from about sqrt(size) short frames, each computed once and reused
+by ``lag``. Unlike a difference of running totals, that works for extremes too, and one huge value cannot
+spoil the sums of later windows.
 """
 
 import math
@@ -15,7 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import trailing
+from candlemill.functions.numbers import rounded_mean
+from candlemill.functions.windows import trailing
+
+
+def with_rounded_mean(rows: DataFrame, name: str, value: str, series: WindowSpec, size: int) -> DataFrame:
+    """Add the mean of the non-null values in the last ``size`` rows, to two places and exact on ties."""
+    frame = trailing(series, size)
+    framed = rows.withColumns({"_mean": F.avg(value).over(frame), "_values": F.collect_list(value).over(frame)})
+    return framed.withColumn(name, rounded_mean("_mean", "_values")).drop("_mean", "_values")
 
 
 @dataclass(frozen=True)
@@ -34,10 +42,12 @@ def rolling_sum(value: Column | str, size: int) -> Rolling:
 
 
 def rolling_max(value: Column | str, size: int) -> Rolling:
+    """The largest non-null value."""
     return Rolling(value, size, F.max, lambda *parts: F.array_max(F.array(*parts)))
 
 
 def rolling_min(value: Column | str, size: int) -> Rolling:
+    """The smallest non-null value."""
     return Rolling(value, size, F.min, lambda *parts: F.array_min(F.array(*parts)))
 
 

@@ -73,26 +73,35 @@ def retrying(step: Callable[[], object], delay_seconds: float, retries: int = RE
     step()
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earlier half of the fetch days, let a fresh job finish the rest, and describe each day."""
-    rows = loadable_rows(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
-    path = new_folder(spark, "bars-by-fetch-day")
-    stopped = fetch_day_table(spark, path)
-    stopped.create_if_absent(rows)
-    days = unfinished_days(rows, stopped)
-    load_days(rows, stopped, days[: len(days) // 2])
-
-    resumed = fetch_day_table(spark, path)
-    load_days(rows, resumed)
-    return (
-        resumed.read()
-        .groupBy("fetch_day")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("bar_id").alias("distinct_ids"),
-            F.count_distinct("company").alias("companies"),
-            F.min("trade_date").alias("earliest_date"),
-            F.max("trade_date").alias("latest_date"),
-            F.sum("close_price").alias("close_sum"),
-        )
+def describe_days(loaded: DataFrame) -> DataFrame:
+    """Per fetch day, what a table holds. ``records`` above ``distinct_ids`` would show a repeated load."""
+    return loaded.groupBy("fetch_day").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("bar_id").alias("distinct_ids"),
+        F.count_distinct("company").alias("companies"),
+        F.min("trade_date").alias("earliest_date"),
+        F.max("trade_date").alias("latest_date"),
+        F.sum("close_price").alias("close_sum"),
     )
+
+
+def _run_loads(spark: SparkSession, data_dir: str, folder: str, share: float = 1.0) -> ParquetTable:
+    """Load the oldest ``share`` of the unfinished days. All that it knows of earlier runs is in ``folder``."""
+    rows = loadable_rows(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
+    table = fetch_day_table(spark, f"{folder}/bars")
+    table.create_if_absent(rows)
+    days = unfinished_days(rows, table)
+    load_days(rows, table, days[: int(len(days) * share)])
+    return table
+
+
+def load_fetch_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the fetch days that the table does not hold yet, and describe each day that it then holds."""
+    return describe_days(_run_loads(spark, data_dir, target or new_folder(spark, "bars-by-fetch-day")).read())
+
+
+def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A recovery drill: stop after half of the fetch days, then let a fresh job finish and describe the table."""
+    folder = target or new_folder(spark, "bars-by-fetch-day")
+    _run_loads(spark, data_dir, folder, share=0.5)
+    return load_fetch_days(spark, data_dir, folder)

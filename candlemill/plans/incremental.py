@@ -5,16 +5,23 @@ the company's first. Their returns in turn change the peer metrics of every comp
 these rows are recomputed, and only those that come out differently are written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
-from candlemill.operators.bars import company_bars, so_far
-from candlemill.operators.metrics import STANDARD_WINDOWS, add_metrics, with_peer_metrics, with_series_metrics
-from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE, METRICS
+from candlemill.functions.windows import along_company, so_far
+from candlemill.operators.bars import company_bars, latest_fetch_day
+from candlemill.operators.metrics import (
+    STANDARD_WINDOWS,
+    add_metrics,
+    with_peer_metrics,
+    with_previous_close,
+    with_series_metrics,
+)
+from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRICS, METRIC_TABLE
 from candlemill.sinks.parquet import KeyedTable
 from candlemill.sources.tables import read_table
-from candlemill.workspace import checkpointed, new_folder
+from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
 _STORED_ROW = (*_LANDED_BAR, *METRICS)
@@ -34,12 +41,13 @@ def refresh_metrics(table: KeyedTable, landed: DataFrame, listings: DataFrame, i
     arrivals = company_bars(landed, listings, _LANDED_BAR)
     if not table.exists():
         return table.merge(add_metrics(arrivals).withColumn("action", F.lit("new")))
-    restated = checkpointed(_restate_series(_lay_over_history(arrivals, table)))
-    rows = with_peer_metrics(restated.unionByName(_same_date_peers(restated, table)))
     action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *METRICS), "changed")
     if not in_order:
         action = action.when(_differs(*LANDING_ORDER), "refetched")
-    return table.merge(rows.select(*BAR_KEY, *_STORED_ROW, action.alias("action")).where(F.col("action").isNotNull()))
+    with scratch_space(table.spark):
+        restated = staged(_restate_series(_lay_over_history(arrivals, table)))
+        rows = with_peer_metrics(restated.unionByName(_same_date_peers(restated, table)))
+        return table.merge(rows.select(*BAR_KEY, *_STORED_ROW, action.alias("action")).dropna(subset="action"))
 
 
 def _with_stored_row(stored: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def _lay_over_history(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
 
 def _restate_series(bars: DataFrame) -> DataFrame:
     """The series metrics of the replaced bars and of the bars that depend on one."""
-    series, reach = Window.partitionBy("company").orderBy("date"), STANDARD_WINDOWS.reach
+    series, reach = along_company(), STANDARD_WINDOWS.reach
     marked = bars.withColumns({"replaced": _differs(*LANDING_ORDER), "other_close": _differs("close_price")})
     flagged = marked.withColumns(
         {
@@ -74,7 +82,8 @@ def _restate_series(bars: DataFrame) -> DataFrame:
             "is_first": F.row_number().over(series) == 1,
         }
     )
-    measured = with_series_metrics(flagged.where("rebased OR is_near OR is_first"), series).where("rebased OR follows")
+    needed = with_previous_close(flagged.where("rebased OR is_near OR is_first"), series)
+    measured = with_series_metrics(needed, series).where("rebased OR follows")
     return measured.select(*bars.columns, *(name for name in METRICS if name in measured.columns))
 
 
@@ -86,11 +95,14 @@ def _same_date_peers(restated: DataFrame, table: KeyedTable) -> DataFrame:
     return _with_stored_row(others).select(*restated.columns)
 
 
-def incremental_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table as it stood before the latest fetch day, apply that day, and return the rows it changed."""
+def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the latest fetch day to the metric table and return the rows that it added or changed.
+
+    A table that does not exist yet is first built from all earlier days.
+    """
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    latest_day = F.lit(landed.agg(F.max(day_of("fetched_at"))).first()[0])
-    table = metric_table(spark, new_folder(spark, "refreshed-metrics"))
-    refresh_metrics(table, landed.where(day_of("fetched_at") < latest_day), listings)
-    written = refresh_metrics(table, landed.where(day_of("fetched_at") == latest_day), listings)
-    return written.select(*METRIC_TABLE, "action")
+    table = metric_table(spark, f"{target or new_folder(spark, 'refreshed-metrics')}/metrics")
+    day, latest_day = day_of("fetched_at"), latest_fetch_day(landed)
+    if not table.exists():
+        refresh_metrics(table, landed.where(day < latest_day), listings)
+    return refresh_metrics(table, landed.where(day == latest_day), listings).select(*METRIC_TABLE, "action")

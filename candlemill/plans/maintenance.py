@@ -1,12 +1,14 @@
 """Keeping a stored bar table right: idempotent appends, merges, refreshes by year, repair and reconciliation."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.errors import AuditError
 from candlemill.functions.dates import day_of, load_time
 from candlemill.functions.numbers import is_positive
-from candlemill.operators.bars import company_bars, valid_closes
+from candlemill.operators.bars import company_bars, latest_fetch_day, valid_closes
 from candlemill.operators.keys import latest, lookup
 from candlemill.operators.stored import by_calendar_day, last_stored, missing_rows, pair_with_stored
 from candlemill.schema import BAR_FIELDS, BAR_KEY
@@ -54,11 +56,14 @@ def refresh_touched_years(target: ParquetTable, landed: DataFrame, listings: Dat
 
     Returns those years. The files of all other years stay as they are.
     """
-    latest_day = landed.agg(F.max(day_of("fetched_at"))).first()[0]
-    fresh = valid_closes(landed).where(day_of("fetched_at") == F.lit(latest_day))
+    fresh = valid_closes(landed).where(day_of("fetched_at") == latest_fetch_day(landed))
     listed = lookup(fresh, listings.select("symbol"), ["symbol"], "left_semi")
     years = sorted(listed.agg(F.collect_set(F.year("trade_date"))).first()[0])
-    bars = company_bars(landed.where(F.year("trade_date").isin(years)), listings)
+    if not years:
+        return years
+    # The range is what reaches the scan.
+    in_years = (F.col("trade_date") >= date(years[0], 1, 1)) & F.year("trade_date").isin(years)
+    bars = company_bars(landed.where(in_years), listings)
     target.replace_partitions(with_year(_as_stored(bars)))
     return years
 
@@ -73,7 +78,8 @@ def compact_stored(stored: DataFrame, target: ParquetTable, quarantine: ParquetT
 
     ``stored`` may have been read from ``target``. That is only replaced if every row is accounted for.
     """
-    fault = F.when(F.col("company").isNull(), "no_company").when(is_positive("close_price"), None).otherwise("bad_close")
+    bad_close = ~is_positive("close_price").eqNullSafe(True)
+    fault = F.when(F.col("company").isNull(), "no_company").when(bad_close, "bad_close")
     rejected = quarantine.replace(stored.withColumn("reason", fault).where(F.col("reason").isNotNull()))
     kept = latest(
         by_calendar_day(valid_closes(stored).where(F.col("company").isNotNull())),
@@ -108,29 +114,37 @@ def reconcile(bars: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the missing bars to a copy of the stored table and return them."""
-    target = ParquetTable(spark, new_folder(spark, "appended-bars"))
-    target.append(read_table(spark, data_dir, "stored_bars"))
-    return by_calendar_day(append_missing(target, read_company_bars(spark, data_dir))).select(*BAR_KEY, *BAR_FIELDS)
+def load_new_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the bars that the table lacks and return them. A new table starts as a copy of the stored one."""
+    table = ParquetTable(spark, f"{target or new_folder(spark, 'appended-bars')}/bars")
+    if not table.exists():
+        table.append(read_table(spark, data_dir, "stored_bars"))
+    return by_calendar_day(append_missing(table, read_company_bars(spark, data_dir))).select(*BAR_KEY, *BAR_FIELDS)
 
 
-def upsert_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed bars into a keyed copy of the stored table and return what became of each row."""
-    target = KeyedTable(spark, new_folder(spark, "merged-bars"), BAR_KEY)
-    target.merge(last_stored(read_table(spark, data_dir, "stored_bars")))
-    return upsert_bars(target, read_company_bars(spark, data_dir)).drop("created_at")
+def upsert_revised_bars(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed bars into the table and return what became of each row.
 
+    A new table starts with the last stored row of every company and day.
+    """
+    table = KeyedTable(spark, f"{target or new_folder(spark, 'merged-bars')}/bars", BAR_KEY)
+    if not table.exists():
+        table.merge(last_stored(read_table(spark, data_dir, "stored_bars")))
+    return upsert_bars(table, read_company_bars(spark, data_dir)).drop("created_at")
 
-def overwrite_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a copy of the stored table by year and describe each year of the result."""
-    target = ParquetTable(spark, new_folder(spark, "bars-by-year"), partition_by="year")
-    target.append(with_year(read_table(spark, data_dir, "stored_bars").drop("row_id")))
-    years = refresh_touched_years(
-        target, read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    )
+
+def overwrite_year_partitions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the years that the newest downloads touch, and describe each year of the table.
+
+    A new table starts as a copy of the stored one.
+    """
+    table = ParquetTable(spark, f"{target or new_folder(spark, 'bars-by-year')}/bars", partition_by="year")
+    if not table.exists():
+        table.append(with_year(read_table(spark, data_dir, "stored_bars").drop("row_id")))
+    landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
+    years = refresh_touched_years(table, landed, listings)
     return (
-        by_calendar_day(target.read())
+        by_calendar_day(table.read())
         .groupBy("year", F.col("year").isin(years).alias("replaced"))
         .agg(
             F.count("*").alias("records"),
@@ -142,11 +156,11 @@ def overwrite_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the stored table into a new one and return that."""
-    folder = new_folder(spark, "compacted-bars")
-    target, quarantine = ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine")
-    return compact_stored(read_table(spark, data_dir, "stored_bars"), target, quarantine)
+def compact_stored_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the stored table with one row per company and day, and return that."""
+    folder = target or new_folder(spark, "compacted-bars")
+    table, quarantine = ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine")
+    return compact_stored(read_table(spark, data_dir, "stored_bars"), table, quarantine)
 
 
 def reconcile_stored_with_landed(spark: SparkSession, data_dir: str) -> DataFrame:

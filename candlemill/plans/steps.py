@@ -1,15 +1,13 @@
 """Each step of the load and each metric as a query of its own, for looking into one of them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.errors import NoDataError
 from candlemill.operators.bars import valid_closes, with_company
 from candlemill.operators.keys import lookup
-from candlemill.operators.metrics import add_metrics
+from candlemill.operators.metrics import add_metrics, with_global_previous_close
 from candlemill.operators.requests import requested_symbols
-from candlemill.plans.transform import with_global_previous_close
-from candlemill.schema import BAR_FIELDS, BAR_KEY
+from candlemill.schema import BAR_KEY
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
 
@@ -36,9 +34,7 @@ def valid_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_metric(spark: SparkSession, data_dir: str, metric: str, *fields: str) -> DataFrame:
     """One metric of every company and date. Only the close and ``fields`` are read, and only its windows run."""
-    bars = read_company_bars(spark, data_dir, ["close_price", *fields])
-    unread = {name: F.lit(None).cast("double") for name in BAR_FIELDS if name not in bars.columns}
-    return add_metrics(bars.withColumns(unread)).select(*BAR_KEY, metric)
+    return add_metrics(read_company_bars(spark, data_dir, ["close_price", *fields])).select(*BAR_KEY, metric)
 
 
 def previous_close_global(spark: SparkSession, data_dir: str) -> DataFrame:

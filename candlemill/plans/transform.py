@@ -2,24 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import rounded_pct
 from candlemill.operators.bars import company_bars, valid_closes
-from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
-from candlemill.operators.metrics import (
-    STANDARD_WINDOWS,
-    Windows,
-    add_metrics,
-    with_close_metrics,
-    with_peer_metrics,
-    with_previous_close,
-)
+from candlemill.operators.blocks import Blocks, without_lead_in
+from candlemill.operators.metrics import STANDARD_WINDOWS, Windows, add_metrics, with_close_metrics, with_previous_close
 from candlemill.schema import BAR_FIELDS, BAR_KEY, CORPORATE_ACTIONS
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
-from candlemill.workspace import checkpointed
 
 
 def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -28,13 +19,6 @@ def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
     return add_metrics(company_bars(landed, listings, [*BAR_FIELDS, *actions]))
 
 
-def with_global_previous_close(bars: DataFrame, blocks: int | None = None) -> DataFrame:
-    """Add the close of the preceding bar by date and symbol, of any company, without sorting in one task."""
-    order = Blocks(series=[], order=["date", "symbol"])
-    lagged = with_previous_close(order.with_lead_in(order.split(bars, blocks), 1), order.window)
-    return without_lead_in(lagged).drop(BLOCK)
-
-
 def series_metrics(
     rows: DataFrame,
     entity: str,
@@ -72,15 +56,14 @@ def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that differ when the previous close ignores the company, to check tables loaded that way."""
-    bars = with_global_previous_close(read_company_bars(spark, data_dir, ["symbol", "open_price", "close_price"]))
-    rows = with_close_metrics(checkpointed(bars), Window.partitionBy("company").orderBy("date"))
-    return with_peer_metrics(rows).select(
+    bars = read_company_bars(spark, data_dir, ["symbol", "open_price", "close_price"])
+    return add_metrics(bars, global_lag=True).select(
         *BAR_KEY,
         "symbol",
         "close_price",
         "previous_close",
         "daily_return_pct",
-        rounded_pct("open_price", "previous_close").alias("gap_pct"),
+        "gap_pct",
         "volatility_7d",
         "sector_avg_return",
         "relative_performance",

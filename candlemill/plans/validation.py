@@ -54,22 +54,22 @@ def flag_rows(landed: DataFrame, listings: DataFrame, market_days: DataFrame) ->
 def validate(
     landed: DataFrame, listings: DataFrame, market_days: DataFrame, clean: ParquetTable, quarantine: ParquetTable
 ) -> Validation:
-    """Append each distinct landed row, with its flags, to one of the two tables."""
+    """Fill the two tables afresh: each distinct landed row goes, with its flags, to exactly one of them."""
     flagged = flag_rows(landed, listings, market_days)
-    accepted = clean.append(flagged.where(~F.col("quarantined")).distinct())
-    rejected = quarantine.append(flagged.where(F.col("quarantined")).distinct())
+    accepted = clean.replace(flagged.where(~F.col("quarantined")).distinct())
+    rejected = quarantine.replace(flagged.where(F.col("quarantined")).distinct())
     totals = [F.count_if(flag).alias(flag) for flag in (*FLAGS, "quarantined")]
     counts = accepted.unionByName(rejected).agg(F.count("*").alias("rows"), *totals).first().asDict()
     log.info("validated landed rows: %s", counts)
     return Validation(accepted, rejected, counts)
 
 
-def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the landed rows into new tables and return the flags of every row that has any."""
-    folder = new_folder(spark, "validated-bars")
-    landed, listings, calendar = (read_table(spark, data_dir, name) for name in ("daily_bars", "listings", "market_days"))
+def validate_bars(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Sort the landed rows into a clean table and a quarantine, and return the flags of every row that has any."""
+    folder = target or new_folder(spark, "validated-bars")
+    landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     clean, quarantine = ParquetTable(spark, f"{folder}/clean"), ParquetTable(spark, f"{folder}/quarantine")
-    result = validate(landed, listings, calendar, clean, quarantine)
+    result = validate(landed, listings, read_table(spark, data_dir, "market_days"), clean, quarantine)
     return (
         result.accepted.unionByName(result.quarantined)
         .where(F.greatest(*FLAGS))

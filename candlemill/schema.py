@@ -38,6 +38,12 @@ SOURCE_NAMES = {
 }
 
 
+def standard_name(heading: str) -> str:
+    """The name here of what a source calls ``Open``, ``Stock Splits`` and so on. Others are only lower-cased."""
+    name = heading.strip().lower()
+    return SOURCE_NAMES.get(name, name)
+
+
 def _doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 

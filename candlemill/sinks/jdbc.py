@@ -1,14 +1,18 @@
-"""The metric table in a relational database."""
+"""The metric table in a relational database.
+
+Spark commits each task's rows on their own. A failed append would thus leave part of its rows behind, and a
+task that is repeated after the loss of its executor may insert them twice. So the tasks fill a staging table,
+and the database copies that into the target in one statement.
+"""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.calendar import along_calendar
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.workspace import is_single_process, staged
 
@@ -31,40 +35,31 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     quarantine: ParquetTable | None = None
     batch_size: int = 10_000
-    connections: int = 8
+    connections: int = 4
 
     def create_if_absent(self, like: DataFrame) -> None:
         """Make an empty table with the columns of ``like``, unless the table exists."""
-        self._insert(like.limit(0))
+        self._insert(like.limit(0), self.name)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Insert rows in batches, creating the table if absent, and return the inserted ones.
+        """Insert all of some distinct rows or none, creating the table if absent, and return the inserted ones.
 
         The rows are computed first, so that the few connections do not limit the work before them.
         """
         rows = staged(rows)
         too_long = F.coalesce(F.char_length("company") > COMPANY_LENGTH, F.lit(False))
-        if self.quarantine:
-            self.quarantine.append(rows.where(too_long).withColumn("reason", F.lit("company_too_long")))
-        elif not rows.where(too_long).isEmpty():
+        fitting, rejected = rows.where(~too_long), rows.where(too_long)
+        if not self.quarantine and not rejected.isEmpty():
             raise ValueError(f"some companies have more than {COMPANY_LENGTH} characters, and there is no quarantine")
-        self._insert(rows.where(~too_long))
-        return rows.where(~too_long)
-
-    def _insert(self, rows: DataFrame) -> None:
-        # Derby measures text in UTF-16 units, of which one character can take two.
-        width = COMPANY_LENGTH * 2 if self.url.startswith("jdbc:derby:") else COMPANY_LENGTH
-        options = {
-            "batchsize": str(self.batch_size),
-            "numPartitions": str(self.connections),
-            "createTableColumnTypes": f"company VARCHAR({width})",
-        }
-        at_midnight = rows.withColumn("date", F.col("date").cast("timestamp_ntz"))
-        at_midnight.write.jdbc(self.url, self.name, "append", {**options, **self.properties})
+        self.create_if_absent(rows)
+        self._insert_once(fitting)
+        if self.quarantine:
+            self.quarantine.append(rejected.withColumn("reason", F.lit("company_too_long")))
+        return fitting
 
     def read(self) -> DataFrame:
         """The table, read in parallel over date ranges of about equal size."""
-        date = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("date")
+        date = self._column_list(self.name, ["date"])
         cuts = [f"{{ts '{cut}'}}" for cut in self._range_starts(date)[1:]]
         if not cuts:
             return self._query(self.name)
@@ -75,20 +70,61 @@ class JdbcTable:
         ]
         return self._query(self.name, ranges)
 
+    def _insert_once(self, rows: DataFrame) -> None:
+        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        self._insert(rows.limit(0), staging)
+        try:
+            self._insert(rows, staging)
+            arrived = self._query(f"(SELECT COUNT(*) AS arrived FROM {staging}) counted").first()[0]
+            select = "SELECT" if arrived == rows.count() else "SELECT DISTINCT"
+            into, values = (self._column_list(table, rows.columns) for table in (self.name, staging))
+            self._execute(f"INSERT INTO {self.name} ({into}) {select} {values} FROM {staging}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        # Derby measures text in UTF-16 units, of which one character can take two.
+        width = COMPANY_LENGTH * 2 if self.url.startswith("jdbc:derby:") else COMPANY_LENGTH
+        options = {
+            "batchsize": str(self.batch_size),
+            "numPartitions": str(self.connections),
+            "createTableColumnTypes": f"company VARCHAR({width})",
+        }
+        at_midnight = rows.withColumn("date", F.col("date").cast("timestamp_ntz"))
+        at_midnight.write.jdbc(self.url, table, "append", {**options, **self.properties})
+
     def _range_starts(self, date: str) -> list:
         """The first date of each range. Recent dates hold most rows, so equal spans would not do."""
-        per_date = self._query(
-            f"(SELECT {date}, COUNT(*) AS bars FROM {self.name} WHERE {date} IS NOT NULL GROUP BY {date}) per_date"
-        ).toDF("date", "bars")
-        before = F.sum("bars").over(along_calendar()) - F.col("bars")
-        after = F.sum("bars").over(along_calendar(F.desc("date")))
-        numbered = per_date.withColumn("range", F.floor(before * self.connections / (before + after)))
-        return sorted(row.start for row in numbered.groupBy("range").agg(F.min("date").alias("start")).collect())
+        counted = f"SELECT {date}, COUNT(*) AS bars FROM {self.name} WHERE {date} IS NOT NULL GROUP BY {date}"
+        # One row per date.
+        days = sorted(self._query(f"({counted}) per_date").collect())
+        *earlier_bars, total = accumulate((bars for _, bars in days), initial=0)
+        starts = {}
+        for (day, _), earlier in zip(days, earlier_bars):
+            starts.setdefault(earlier * self.connections // total, day)
+        return list(starts.values())
+
+    def _column_list(self, table: str, names: list[str]) -> str:
+        """The columns quoted as ``table`` spells them, since databases differ in how they fold case."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        spelling = {name.lower(): name for name in self._query(table).columns}
+        return ", ".join(dialect.quoteIdentifier(spelling.get(name.lower(), name)) for name in names)
 
     def _query(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": str(self.batch_size), **self.properties}
         return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self.properties.items():
+            properties.setProperty(key, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
 
 def configured_table(spark: SparkSession, quarantine: ParquetTable | None = None) -> JdbcTable:
     """The table named by the settings ``spark.candlemill.jdbc.{url,table,user,password}``.

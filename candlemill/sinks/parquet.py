@@ -5,7 +5,7 @@ cannot read the table it replaces. Here every write goes to a new folder, and a
 the folders that make up the table::
 
     <path>/write=0000000002-5f0c9e1a/year=2025/part-*.parquet
-    <path>/_versions/2.json
+    <path>/_versions/0000000002.json
 
 A write that fails is never listed, so it is never read. Nothing is deleted: ``unused_folders`` tells a
 retention job what may go. A table has one writer at a time.
@@ -15,17 +15,26 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from candlemill.errors import ConcurrentWriteError
+from candlemill.filesystem import Folder
 from candlemill.operators.keys import latest
-from candlemill.sinks.files import Folder
 
 WRITE = "write"
 
 
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -36,9 +45,17 @@ class _Version:
     def writes(self) -> int:
         return len({folder.partition("/")[0] for folder in self.folders})
 
+    @cached_property
+    def partitions(self) -> set[str]:
+        return set(map(_partition_value, self.folders))
 
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def beside(self, earlier: "_Version", kept: Sequence[str]) -> "_Version":
+        """This version with the ``kept`` folders of an earlier one, whose columns it must have."""
+        if not kept:
+            return self
+        if _column_types(self.schema) != _column_types(earlier.schema):
+            raise ValueError(f"the table holds {earlier.schema.simpleString()}, not {self.schema.simpleString()}")
+        return _Version(self.number, earlier.schema, [*kept, *self.folders])
 
 
 class ParquetTable:
@@ -50,6 +67,7 @@ class ParquetTable:
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
+        """Whether anything was ever published here, be it an empty table."""
         return self._current().number > 0
 
     def create_if_absent(self, like: DataFrame) -> None:
@@ -59,11 +77,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        return self._scan(self._existing()).drop(WRITE)
+        return self._rows(self._existing())
 
     def partitions(self) -> set[str]:
         """The values of the partition column that the table holds, as text."""
-        return {_partition_value(folder) for folder in self._current().folders}
+        return self._current().partitions
 
     def folders(self) -> list[str]:
         """The folders of plain Parquet files that make up the table, for readers outside this library."""
@@ -75,40 +93,41 @@ class ParquetTable:
         return [f"{self._root.uri}/{folder}" for folder in sorted(unused)]
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if absent. Like all writes, returns the rows as read back."""
-        return self._write(rows, keep=lambda old, new: old)
+        """Add rows, creating the table if absent, and return them as read back."""
+        before = self._current()
+        written = self._write(rows, before)
+        self._publish(written.beside(before, before.folders))
+        return self._rows(written)
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Swap in new contents. ``verify`` sees the written rows first and may refuse them by raising."""
-        return self._write(rows, keep=lambda old, new: [], verify=verify)
+        """Swap in new contents and return them as read back. ``verify`` sees them first and may refuse by raising."""
+        written = self._write(rows, self._current())
+        read_back = self._rows(written)
+        if verify:
+            verify(read_back)
+        self._publish(written)
+        return read_back
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Swap in the partitions that ``rows`` has, and leave the files of the others alone."""
-
-        def untouched(old: Sequence[str], new: Sequence[str]) -> list[str]:
-            touched = {_partition_value(folder) for folder in new}
-            return [folder for folder in old if _partition_value(folder) not in touched]
-
         if not self.partition_by:
             raise ValueError(f"{self._root.uri} has no partition column")
-        return self._write(rows, keep=untouched)
-
-    def _write(self, rows: DataFrame, keep: Callable, verify: Callable | None = None) -> DataFrame:
         before = self._current()
+        written = self._write(rows, before)
+        untouched = [folder for folder in before.folders if _partition_value(folder) not in written.partitions]
+        self._publish(written.beside(before, untouched))
+
+    def _write(self, rows: DataFrame, before: _Version) -> _Version:
+        """Write rows to a new folder, which is not part of the table yet."""
         number = before.number + 1
         name = f"{WRITE}={number:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
         arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
         arranged.write.parquet(f"{self._root.uri}/{name}", partitionBy=self.partition_by)
-        new = self._folders_of(name)
-        kept = keep(before.folders, new)
-        if kept and dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in before.schema}:
-            raise ValueError(f"{self._root.uri} holds {before.schema.simpleString()}, not {rows.schema.simpleString()}")
-        written = self._scan(_Version(number, rows.schema, new)).drop(WRITE)
-        if verify:
-            verify(written)
-        self._publish(_Version(number, before.schema if kept else rows.schema, [*kept, *new]))
-        return written
+        return _Version(number, rows.schema, self._folders_of(name))
+
+    def _rows(self, version: _Version) -> DataFrame:
+        return self._scan(version).drop(WRITE)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._root.find(f"{write}/{self.partition_by}=*" if self.partition_by else write)
@@ -121,11 +140,11 @@ class ParquetTable:
         return reader.parquet(*(f"{self._root.uri}/{folder}" for folder in version.folders)).select(*schema.names)
 
     def _current(self) -> _Version:
-        number = self._root.count("_versions/*.json")
-        if not number:
+        name = self._root.find_last("_versions/*.json")
+        if not name:
             return _Version()
-        listed = json.loads(self._root.read_text(f"_versions/{number}.json"))
-        return _Version(number, StructType.fromJson(listed["schema"]), listed["folders"])
+        listed = json.loads(self._root.read_text(name))
+        return _Version(listed["number"], StructType.fromJson(listed["schema"]), listed["folders"])
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -134,9 +153,8 @@ class ParquetTable:
         return version
 
     def _publish(self, version: _Version) -> None:
-        draft = f"_versions/{uuid.uuid4().hex}.draft"
-        self._root.write_text(draft, json.dumps({"schema": version.schema.jsonValue(), "folders": version.folders}))
-        if not self._root.rename_if_absent(draft, f"_versions/{version.number}.json"):
+        listed = {"number": version.number, "schema": version.schema.jsonValue(), "folders": version.folders}
+        if not self._root.write_text_if_absent(f"_versions/{version.number:010d}.json", json.dumps(listed)):
             raise ConcurrentWriteError(f"{self._root.uri} changed during the write")
 
 

@@ -27,26 +27,19 @@ _MISSING = r"(?i)\A(?:null|nan|inf)?\z"
 
 @dataclass(frozen=True)
 class Ingestion:
-    """The lines written to each table, and the files that had no data line."""
+    """The lines written to each table, and the downloads that had no data line."""
 
     bars: DataFrame
     quarantined: DataFrame
     empty_files: DataFrame
 
 
-def land_files(downloads: DataFrame, folder: str) -> None:
-    """Write archived downloads out as a landing folder: ``file_id=<id>/symbol=<symbol>/<one file>``."""
-    # The writer ends each file with LF, which must not turn a cut-off file's last CR into a line ending.
-    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\r\z", "\r\r")
-    files = downloads.select("file_id", "symbol", text.alias("text")).distinct()
-    tasks = downloads.sparkSession.sparkContext.defaultParallelism
-    files.repartition(tasks, "file_id").write.partitionBy("file_id", "symbol").text(folder)
-
-
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, as ``file_id``, ``symbol`` and ``text``."""
-    files = spark.read.schema("text string, file_id bigint, symbol string").text(folder, wholetext=True)
-    return files.fillna({"symbol": ""})
+def read_landing_folder(spark: SparkSession, folder: str, downloads: DataFrame) -> DataFrame:
+    """The ``text`` of each download's file ``<file_id>.csv``, which is empty if the file is absent."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    file_id = F.substring_index(F.col("_metadata.file_name"), ".", 1).try_cast("bigint")
+    texts = files.select(file_id.alias("file_id"), F.col("value").alias("text"))
+    return downloads.select("file_id", "symbol").distinct().join(texts, "file_id", "left").fillna({"text": ""})
 
 
 def _cells(line: Column) -> Column:
@@ -56,25 +49,27 @@ def _cells(line: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per data line with its ``line_no``, ``line``, ``status`` and, if that is ``ok``, its values.
 
-    A file without data lines gives one row with the status ``empty_file``.
+    A file without data lines gives one row, for its header, with the status ``empty_file``.
     """
     lines = files.withColumn("lines", F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\r?\n"))
     headed = lines.withColumn("header", _cells(F.lower(F.col("lines")[0])))
-    positions = [(F.array_position("header", heading) - 1).cast("int").alias(name) for heading, name in _HEADINGS.items()]
-    numbered = F.transform("lines", lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")))
-    data_lines = headed.select(
+    positions = [F.array_position("header", heading).cast("int").alias(name) for heading, name in _HEADINGS.items()]
+    filled_lines = F.size(F.array_remove(F.slice("lines", 2, F.size("lines")), ""))
+    layouts = headed.select(
         "file_id",
         "symbol",
+        "lines",
         F.size("header").alias("width"),
         F.struct(*positions).alias("at"),
-        F.filter(numbered, lambda item: (item["line_no"] > 1) & (item["line"] != "")).alias("data"),
-    ).select("file_id", "symbol", "width", "at", F.inline_outer("data"))
-    return _parse_lines(data_lines)
+        (filled_lines == 0).alias("is_empty"),
+    )
+    numbered = layouts.select("*", F.posexplode("lines").alias("index", "line")).drop("lines")
+    return _parse_lines(numbered.where(F.when(F.col("index") == 0, F.col("is_empty")).otherwise(F.col("line") != "")))
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
-    """``at`` holds the position of each column in the line's file, or -1."""
-    cell = {name: F.get("cells", F.col(f"at.{name}")) for name in _HEADINGS.values()}
+    """``at`` holds the position of each column in the line's file, counted from 1, or 0 if it is not named."""
+    cell = {name: F.get("cells", F.col(f"at.{name}") - 1) for name in _HEADINGS.values()}
     parsed = lines.withColumn("cells", _cells(F.col("line"))).withColumns(
         {
             "date": iso_date(cell["date"]),
@@ -83,37 +78,47 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     )
     unreadable = F.greatest(*(F.col(name).isNull() & ~cell[name].rlike(_MISSING) for name in _NUMBERS))
     status = (
-        F.when(F.col("line").isNull(), "empty_file")
-        .when((F.col("at.date") < 0) | (F.col("at.close_price") < 0), "bad_header")
+        F.when(F.col("is_empty"), "empty_file")
+        .when((F.col("at.date") == 0) | (F.col("at.close_price") == 0), "bad_header")
         .when(F.size("cells") != F.col("width"), "bad_width")
         .when(F.col("date").isNull(), "bad_date")
         .when(unreadable, "bad_number")
         .otherwise("ok")
     )
     values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in _HEADINGS.values()]
-    return parsed.withColumn("status", status).select("file_id", "line_no", "symbol", "status", *values, "line")
+    line_no = (F.col("index") + 1).alias("line_no")
+    return parsed.withColumn("status", status).select("file_id", line_no, "symbol", "status", *values, "line")
+
+
+def _append_new_files(table: ParquetTable, lines: DataFrame) -> DataFrame:
+    if table.exists():
+        lines = lines.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    return table.append(lines.hint("rebalance"))
 
 
-def ingest_folder(
-    spark: SparkSession, folder: str, bars: ParquetTable, quarantine: ParquetTable
-) -> Ingestion:
-    """Append the good lines of a landing folder to ``bars``; bad lines and empty files go to ``quarantine``."""
+def ingest_files(files: DataFrame, bars: ParquetTable, quarantine: ParquetTable) -> Ingestion:
+    """Append the good lines to ``bars``, and bad lines and empty files to ``quarantine``.
+
+    Neither table takes a file twice, so the job may be repeated on the same landing folder.
+    """
     status = F.col("status")
-    with cached(parse_files(read_landing_folder(spark, folder))) as lines:
-        good = bars.append(lines.where(status == "ok").drop("status", "line").hint("rebalance"))
-        bad = quarantine.append(
-            lines.where(status != "ok").select("file_id", "line_no", "symbol", "status", "line").hint("rebalance")
-        )
+    with cached(parse_files(files)) as lines:
+        good = _append_new_files(bars, lines.where(status == "ok").drop("status", "line"))
+        bad = _append_new_files(quarantine, lines.where(status != "ok").drop(*_HEADINGS.values()))
     empty_files = bad.where(status == "empty_file").select("file_id", "symbol")
-    log.info("%d files in %s have no data line", empty_files.count(), folder)
+    log.info("%d files have no data line", empty_files.count())
     return Ingestion(good, bad.where(status != "empty_file"), empty_files)
 
 
-def ingest_csv_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived downloads as files, ingest them into new tables, and return what became of each line."""
-    folder = new_folder(spark, "csv-downloads")
-    land_files(read_table(spark, data_dir, "bar_files"), f"{folder}/landing")
-    bars, quarantine = ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine")
-    result = ingest_folder(spark, f"{folder}/landing", bars, quarantine)
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, target: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Ingest the CSV files of the downloads in ``bar_files`` and return what became of each line.
+
+    The files lie in ``landing``, by default the data folder's ``csv``.
+    """
+    folder = target or new_folder(spark, "csv-bars")
+    files = read_landing_folder(spark, landing or f"{data_dir}/csv", read_table(spark, data_dir, "bar_files"))
+    result = ingest_files(files, ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine"))
     lines = result.bars.withColumn("status", F.lit("ok")).unionByName(result.quarantined, allowMissingColumns=True)
     return lines.select("file_id", "line_no", "symbol", "status", *_HEADINGS.values())

@@ -1,5 +1,6 @@
-"""A download that a quote client handed over as a pandas frame."""
+"""Small inputs that a program holds in memory: one download from a quote client, or a short list of tickers."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 import pandas as pd
@@ -7,7 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import NoDataError
-from candlemill.schema import BAR_FIELDS, SOURCE_NAMES, wide_schema
+from candlemill.schema import BAR_FIELDS, TABLE_SCHEMAS, standard_name, wide_schema
+
+
+def listings_from(spark: SparkSession, companies: Mapping[str, str]) -> DataFrame:
+    """Listings, without sectors, from a map of symbol to company."""
+    rows = [(symbol, company, None) for symbol, company in companies.items()]
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["listings"])
 
 
 def wide_from_pandas(spark: SparkSession, frame: pd.DataFrame, download_id: int, fetched_at: datetime) -> DataFrame:
@@ -17,7 +24,7 @@ def wide_from_pandas(spark: SparkSession, frame: pd.DataFrame, download_id: int,
     tickers = list(frame.columns.unique(level=0))
 
     def bars_of(ticker: str) -> pa.StructArray:
-        fields = frame[ticker].rename(columns=lambda name: SOURCE_NAMES.get(name.lower(), name))
+        fields = frame[ticker].rename(columns=standard_name)
         numbers = fields.reindex(columns=BAR_FIELDS).astype("float64")
         return pa.StructArray.from_arrays([pa.array(numbers[name]) for name in BAR_FIELDS], names=BAR_FIELDS)
 

@@ -7,15 +7,26 @@ from pyspark.sql.types import StructType
 
 from candlemill.schema import TABLE_SCHEMAS, wide_schema
 
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False},
+}
+FILE_FORMATS = tuple(_FORMAT_OPTIONS)
 
-def table_path(data_dir: str, name: str) -> str:
+
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps a table."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}.{file_format}"
+
 
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read a table with its declared schema from Parquet, JSON lines or CSV with a header.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Columns that the files lack come back as null."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    Columns that Parquet or JSON files lack come back as null. A CSV header has to match the schema.
+    """
+    reader = spark.read.schema(TABLE_SCHEMAS[name]).options(**_FORMAT_OPTIONS[file_format])
+    return reader.load(table_path(data_dir, name, file_format), file_format)
 
 
 def symbol_columns(wide: DataFrame) -> list[str]:

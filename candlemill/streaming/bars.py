@@ -11,8 +11,8 @@ from candlemill.sinks.parquet import KeyedTable, ParquetTable
 from candlemill.sources.json_messages import parse_messages
 from candlemill.sources.tables import read_table
 from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
-from candlemill.streaming.runner import catch_up, replay
-from candlemill.workspace import cached, new_folder
+from candlemill.streaming.runner import StreamRun
+from candlemill.workspace import cached
 
 _CURRENT_BAR = ("company", "date", "symbol", "bar_id", *BAR_FIELDS, "fetched_at", "first_fetched_at")
 
@@ -47,19 +47,18 @@ def json_ingest_job(messages: DataFrame, bars: ParquetTable, quarantine: Parquet
     return with_month(parse_messages(messages), "sent_at").writeStream.foreachBatch(ingest)
 
 
-def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rows into a new table of current bars and return it."""
-    folder = new_folder(spark, "current-bars")
-    bars = current_bar_table(spark, f"{folder}/bars")
-    job = upsert_job(replay(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"), bars)
-    catch_up(job, f"{folder}/progress")
+def stream_bar_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed rows into the table of current bars and return it."""
+    run = StreamRun(spark, data_dir, target, "current-bars")
+    bars = current_bar_table(spark, f"{run.folder}/bars")
+    run.catch_up(upsert_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), bars))
     return bars.read()
 
 
-def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the JSON records into new tables and return what became of each."""
-    folder = new_folder(spark, "json-bars")
-    bars, quarantine = monthly_table(spark, f"{folder}/bars"), monthly_table(spark, f"{folder}/quarantine")
-    catch_up(json_ingest_job(replay(spark, data_dir, "bar_messages"), bars, quarantine), f"{folder}/progress")
+def stream_json_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the JSON records into a bar table and a quarantine, and return what became of each."""
+    run = StreamRun(spark, data_dir, target, "json-bars")
+    bars, quarantine = monthly_table(spark, f"{run.folder}/bars"), monthly_table(spark, f"{run.folder}/quarantine")
+    run.catch_up(json_ingest_job(run.stream("bar_messages"), bars, quarantine))
     messages = bars.read().withColumn("status", F.lit("ok")).unionByName(quarantine.read(), allowMissingColumns=True)
     return messages.select("message_id", "sent_at", "status", "symbol", "date", *BAR_FIELDS)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.operators.bars import along_symbol, so_far, usable_rows
+from candlemill.functions.windows import along_symbol, throughout
+from candlemill.operators.bars import usable_rows
 from candlemill.operators.keys import latest
 from candlemill.operators.metrics import STANDARD_WINDOWS, with_close_metrics, with_previous_close, with_volume_metrics
 from candlemill.plans.incremental import metric_table, refresh_metrics
 from candlemill.schema import LANDING_ORDER, METRIC_TABLE
 from candlemill.sinks.parquet import KeyedTable
 from candlemill.sources.tables import read_table
-from candlemill.streaming.runner import catch_up, replay
-from candlemill.workspace import new_folder
+from candlemill.streaming.runner import StreamRun
 
 BOARD = (
     "symbol",
@@ -46,8 +46,8 @@ def _board_rows(rows: DataFrame) -> DataFrame:
         .transform(with_close_metrics, series)
         .transform(with_volume_metrics, series)
     )
-    bar = F.struct("date", *LANDING_ORDER, "close_price", "volume")
-    listed = measured.withColumns({"bars": F.collect_list(bar).over(so_far(series)), "next": F.lead("date").over(series)})
+    kept = F.collect_list(F.struct("date", *LANDING_ORDER, "close_price", "volume")).over(throughout(series))
+    listed = measured.withColumns({"bars": kept, "next": F.lead("date").over(series)})
     return listed.where(F.col("next").isNull()).select(*BOARD, "bars")
 
 
@@ -64,18 +64,17 @@ def board_job(landed: DataFrame, board: KeyedTable) -> DataStreamWriter:
     return usable_rows(landed, "close_price", "volume").writeStream.foreachBatch(update)
 
 
-def stream_full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rows into a new metric table and return it."""
-    folder = new_folder(spark, "streamed-metrics")
-    table = metric_table(spark, f"{folder}/metrics")
-    job = full_metrics_job(replay(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"), table)
-    catch_up(job, f"{folder}/progress")
+def stream_full_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed rows into the metric table and return it."""
+    run = StreamRun(spark, data_dir, target, "streamed-metrics")
+    table = metric_table(spark, f"{run.folder}/metrics")
+    run.catch_up(full_metrics_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), table))
     return table.read().select(*METRIC_TABLE)
 
 
-def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rows into a new board of each symbol's newest bar and return it."""
-    folder = new_folder(spark, "live-board")
-    board = board_table(spark, f"{folder}/board")
-    catch_up(board_job(replay(spark, data_dir, "daily_bars"), board), f"{folder}/progress")
+def stream_latest_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed rows into the board of each symbol's newest bar and return it."""
+    run = StreamRun(spark, data_dir, target, "live-board")
+    board = board_table(spark, f"{run.folder}/board")
+    run.catch_up(board_job(run.stream("daily_bars"), board))
     return board.read().select(*BOARD)

@@ -11,8 +11,8 @@ from candlemill.operators.requests import RETRY_DELAY, requested_symbols
 from candlemill.sinks.parquet import KeyedTable, ParquetTable
 from candlemill.sources.tables import read_table
 from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
-from candlemill.streaming.runner import catch_up, replay
-from candlemill.workspace import cached, new_folder
+from candlemill.streaming.runner import StreamRun
+from candlemill.workspace import cached
 
 # A row is backfill if its bar is more than this many days old when it is fetched.
 BACKFILL_DAYS = 7
@@ -40,7 +40,9 @@ def load_audit_job(stored: DataFrame, audit: KeyedTable) -> DataStreamWriter:
     return _publish_changes(companies, audit)
 
 
-def landing_monitor_job(landed: DataFrame, listings: DataFrame, seen: ParquetTable, hours: KeyedTable) -> DataStreamWriter:
+def landing_monitor_job(
+    landed: DataFrame, listings: DataFrame, seen: ParquetTable, hours: KeyedTable
+) -> DataStreamWriter:
     """Keep each fetch hour's counts in a table keyed by ``hour_start``.
 
     ``seen`` is a ``monthly_table`` with each row's flags. The hours of a batch are counted afresh from it
@@ -98,27 +100,25 @@ def open_alerts(requests: KeyedTable) -> DataFrame:
     return requests.read().where(F.col("status") != "answered")
 
 
-def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored rows into a new audit per company and return it."""
-    folder = new_folder(spark, "live-audit")
-    audit = KeyedTable(spark, f"{folder}/audit", ["company"])
-    catch_up(load_audit_job(replay(spark, data_dir, "stored_bars"), audit), f"{folder}/progress")
+def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the stored rows into the audit per company and return it."""
+    run = StreamRun(spark, data_dir, target, "live-audit")
+    audit = KeyedTable(spark, f"{run.folder}/audit", ["company"])
+    run.catch_up(load_audit_job(run.stream("stored_bars"), audit))
     return audit.read()
 
 
-def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed rows into a new table of counts per fetch hour and return it."""
-    folder = new_folder(spark, "landing-monitor")
-    seen, hours = monthly_table(spark, f"{folder}/seen"), KeyedTable(spark, f"{folder}/hours", ["hour_start"])
-    landed, listings = replay(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    catch_up(landing_monitor_job(landed, listings, seen, hours), f"{folder}/progress")
+def stream_landing_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the landed rows into the table of counts per fetch hour and return it."""
+    run = StreamRun(spark, data_dir, target, "landing-monitor")
+    seen, hours = monthly_table(spark, f"{run.folder}/seen"), KeyedTable(spark, f"{run.folder}/hours", ["hour_start"])
+    run.catch_up(landing_monitor_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), seen, hours))
     return hours.read()
 
 
-def stream_missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the runs and the landed rows into a new table of requests and return its open alerts."""
-    folder = new_folder(spark, "ticker-alerts")
-    requests = KeyedTable(spark, f"{folder}/requests", ["run_id", "symbol"])
-    runs, landed = replay(spark, data_dir, "fetch_runs"), replay(spark, data_dir, "daily_bars")
-    catch_up(missing_ticker_job(runs, landed, requests), f"{folder}/progress")
+def stream_missing_tickers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the runs and the landed rows into the table of requests and return its open alerts."""
+    run = StreamRun(spark, data_dir, target, "ticker-alerts")
+    requests = KeyedTable(spark, f"{run.folder}/requests", ["run_id", "symbol"])
+    run.catch_up(missing_ticker_job(run.stream("fetch_runs"), run.stream("daily_bars"), requests))
     return open_alerts(requests)

@@ -14,12 +14,12 @@ from candlemill.schema import TABLE_SCHEMAS
 from candlemill.sources.tables import read_table, table_path
 from candlemill.workspace import new_folder
 
-_FILES_PER_BATCH = 4
+FILES_PER_BATCH = 1000
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream with the declared schema of the table ``name``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch or 1000)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -31,8 +31,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     files = len(table.inputFiles())
     if files <= batches:
         folder = new_folder(spark, f"replayed-{name}")
-        rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        # Several files per batch let several tasks read it.
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (4 * batches))).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, name, math.ceil(files / batches))
 
@@ -40,3 +40,25 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
 def catch_up(job: DataStreamWriter, progress: str) -> None:
     """Process all that has landed since the progress saved under ``progress``, then stop."""
     job.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+
+
+class StreamRun:
+    """One run of a streaming job over a data folder, with its tables and progress in one ``folder``.
+
+    With a ``target``, the run follows the input tables' folders and goes on where the last run stopped.
+    Without one, it replays the input tables from their start into a new folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, target: str | None, label: str):
+        self._spark, self._data_dir, self._follows = spark, data_dir, target is not None
+        self.folder = target or new_folder(spark, label)
+
+    def stream(self, name: str) -> DataFrame:
+        """An input table as a stream."""
+        if self._follows:
+            return read_stream(self._spark, table_path(self._data_dir, name), name)
+        return replay(self._spark, self._data_dir, name)
+
+    def catch_up(self, job: DataStreamWriter) -> None:
+        """Run the job until it has seen all that has landed."""
+        catch_up(job, f"{self.folder}/progress")

@@ -5,11 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -33,6 +38,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what is ``staged`` inside the block when it ends. By then the results must be written out."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage. Best for rows that are read whole."""
     context = rows.sparkSession.sparkContext
@@ -44,7 +60,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers can skip columns and rows, and joins know its size."""
     spark = rows.sparkSession
-    path = new_folder(spark, "staged")
+    path = f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

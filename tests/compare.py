@@ -1,6 +1,9 @@
 """Comparing Spark results with DuckDB statements and with each other."""
 
+import io
 import math
+from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,5 +44,24 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, data_dir, name, **values):
     """The DataFrame has the columns and rows of the library's statement ``name``."""
     columns, rows = run_sql(data_dir, statement(name, **values))
+    assert rows, f"the data gives {name} nothing to return"
     assert result.columns == columns, f"{result.columns}, expected {columns}"
     assert_same_rows(result.collect(), rows)
+
+
+def returns_by_symbol(data_dir):
+    """Each symbol's returns in percent as a map from date, in date order, worked out without Spark."""
+    bars = statement("symbol_bars")
+    text = f"SELECT symbol, date, return_pct FROM ({bars}) WHERE return_pct IS NOT NULL ORDER BY ALL"
+    returns = defaultdict(dict)
+    for symbol, day, value in run_sql(data_dir, text)[1]:
+        returns[symbol][day] = value
+    return returns
+
+
+def plan_of(result):
+    """The text of a DataFrame's physical plan."""
+    text = io.StringIO()
+    with redirect_stdout(text):
+        result.explain("formatted")
+    return text.getvalue()

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -105,6 +104,26 @@ def forecast_volatility(bars: DataFrame, model_path: str) -> Forecast:
     return Forecast(rows, scores, model)
 
 
+def direction_scores(rows: DataFrame) -> dict[str, float | None]:
+    """The area under the ROC curve and the mean log loss of ``probability`` for ``went_up``, in one pass.
+
+    Probabilities that agree to four places count as tied, so only 10,001 levels at most are ranked.
+    """
+    rose, probability = F.col("went_up"), F.col("probability")
+    levels = rows.groupBy(F.rint(probability * 10_000).alias("level")).agg(
+        F.count_if(rose).alias("rises"),
+        F.count_if(~rose).alias("others"),
+        F.sum(-F.log(F.when(rose, probability).otherwise(1 - probability))).alias("loss"),
+    )
+    ranked = levels.toArrow().sort_by("level")
+    rises, others, losses = (ranked[name].to_numpy().astype(float) for name in ("rises", "others", "loss"))
+    pairs, examples = rises.sum() * others.sum(), rises.sum() + others.sum()
+    return {
+        "area_under_curve": float(rises @ (others.cumsum() - others / 2) / pairs) if pairs else None,
+        "log_loss": float(losses.sum() / examples) if examples else None,
+    }
+
+
 def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
     """Estimate how likely the next close is to be higher, by a logistic regression on the bar's own metrics.
 
@@ -147,12 +166,7 @@ def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
 
     probability = _clamp(vector_to_array(F.col("chances"))[1], 0.01, 0.99) if model else F.lit(0.5)
     rows = held_out.select("symbol", "date", "went_up", probability.alias("probability"))
-    likelihood = F.when(F.col("went_up"), F.col("probability")).otherwise(1 - F.col("probability"))
-    labelled = rows.withColumn("label", F.col("went_up").cast("double"))
-    scores = {
-        "area_under_curve": BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled),
-        "log_loss": rows.agg(F.avg(-F.log(likelihood))).first()[0],
-    }
+    scores = direction_scores(rows)
     report_scores(bars.sparkSession, model_path, scores)
     return Forecast(rows, scores, model)
 

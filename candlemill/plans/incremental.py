@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import day_of
 from candlemill.functions.windows import along_company, so_far
 from candlemill.operators.bars import company_bars, latest_fetch_day
+from candlemill.operators.keys import fits_broadcast
 from candlemill.operators.metrics import (
     STANDARD_WINDOWS,
     add_metrics,
@@ -24,7 +25,8 @@ from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
-_STORED_ROW = (*_LANDED_BAR, *METRICS)
+_SERIES_METRICS = tuple(name for name in METRICS if name not in ("sector_avg_return", "relative_performance"))
+_SERIES_ROW = (*BAR_KEY, *_LANDED_BAR, *_SERIES_METRICS)
 
 
 def metric_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -41,17 +43,13 @@ def refresh_metrics(table: KeyedTable, landed: DataFrame, listings: DataFrame, i
     arrivals = company_bars(landed, listings, _LANDED_BAR)
     if not table.exists():
         return table.merge(add_metrics(arrivals).withColumn("action", F.lit("new")))
-    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *METRICS), "changed")
-    if not in_order:
-        action = action.when(_differs(*LANDING_ORDER), "refetched")
     with scratch_space(table.spark):
-        restated = staged(_restate_series(_lay_over_history(arrivals, table)))
+        restated = staged(_restate_series(_lay_over_history(arrivals, table), in_order))
         rows = with_peer_metrics(restated.unionByName(_same_date_peers(restated, table)))
-        return table.merge(rows.select(*BAR_KEY, *_STORED_ROW, action.alias("action")).dropna(subset="action"))
-
-
-def _with_stored_row(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("stored", F.struct(*_STORED_ROW))
+        mean_moved = ~F.col("sector_avg_return").eqNullSafe(F.col("stored_mean"))
+        action = F.when(mean_moved & ~F.col("action").eqNullSafe("new"), "changed").otherwise(F.col("action"))
+        judged = rows.select(*BAR_KEY, *_LANDED_BAR, *METRICS, action.alias("action"))
+        return table.merge(judged.dropna(subset="action"))
 
 
 def _differs(*names: str) -> Column:
@@ -60,18 +58,23 @@ def _differs(*names: str) -> Column:
 
 def _lay_over_history(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
     """All current bars of the arrivals' companies. ``stored`` is each bar's row in the table, if it has one."""
+    companies = staged(arrivals.select("company").distinct())
+    # With more companies than can be broadcast, selecting them would cost a shuffle more than it saves.
+    history = table.read(matching=F.broadcast(companies) if fits_broadcast(companies) else None)
+    stored_bar = F.struct(*(f"stored.{name}" for name in _LANDED_BAR))
     return (
-        _with_stored_row(table.read(matching=arrivals.select("company").distinct()))
-        .unionByName(arrivals, allowMissingColumns=True)
+        history.select(*BAR_KEY, F.struct(*_LANDED_BAR, *_SERIES_METRICS, "sector_avg_return").alias("stored"))
+        .unionByName(arrivals.select(*BAR_KEY, F.struct(*_LANDED_BAR).alias("arrived")), allowMissingColumns=True)
         .repartition("company")
         .groupBy("company", "date")
-        .agg(F.max(F.struct(*_LANDED_BAR)).alias("bar"), F.max("stored").alias("stored"))
+        .agg(F.max("arrived").alias("arrived"), F.max("stored").alias("stored"))
+        .withColumn("bar", F.greatest("arrived", stored_bar))
         .select(*BAR_KEY, "bar.*", "stored")
     )
 
 
-def _restate_series(bars: DataFrame) -> DataFrame:
-    """The series metrics of the replaced bars and of the bars that depend on one."""
+def _restate_series(bars: DataFrame, in_order: bool) -> DataFrame:
+    """The replaced bars and the bars that depend on one, if they or their series metrics are not as stored."""
     series, reach = along_company(), STANDARD_WINDOWS.reach
     marked = bars.withColumns({"replaced": _differs(*LANDING_ORDER), "other_close": _differs("close_price")})
     flagged = marked.withColumns(
@@ -84,7 +87,11 @@ def _restate_series(bars: DataFrame) -> DataFrame:
     )
     needed = with_previous_close(flagged.where("rebased OR is_near OR is_first"), series)
     measured = with_series_metrics(needed, series).where("rebased OR follows")
-    return measured.select(*bars.columns, *(name for name in METRICS if name in measured.columns))
+    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *_SERIES_METRICS), "changed")
+    if not in_order:
+        action = action.when(F.col("replaced"), "refetched")
+    stored_mean = F.col("stored.sector_avg_return").alias("stored_mean")
+    return measured.select(*_SERIES_ROW, stored_mean, action.alias("action")).dropna(subset="action")
 
 
 def _same_date_peers(restated: DataFrame, table: KeyedTable) -> DataFrame:
@@ -92,7 +99,8 @@ def _same_date_peers(restated: DataFrame, table: KeyedTable) -> DataFrame:
     # One row per date.
     dates = F.broadcast(restated.select("date").distinct())
     others = table.read(matching=dates).join(restated.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    return _with_stored_row(others).select(*restated.columns)
+    no_action = F.lit(None).cast("string").alias("action")
+    return others.select(*_SERIES_ROW, F.col("sector_avg_return").alias("stored_mean"), no_action)
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from candlemill.errors import ConcurrentWriteError
 from candlemill.filesystem import Folder
-from candlemill.operators.keys import latest
 
 WRITE = "write"
 
@@ -42,13 +41,17 @@ class _Version:
     folders: Sequence[str] = ()
 
     @property
-    def writes(self) -> int:
-        return len({folder.partition("/")[0] for folder in self.folders})
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
 
     @cached_property
     def partitions(self) -> set[str]:
         return set(map(_partition_value, self.folders))
 
+    def without_first_write(self) -> "_Version":
+        first = min(self.writes)
+        return _Version(self.number, self.schema, [folder for folder in self.folders if not folder.startswith(first)])
+
     def beside(self, earlier: "_Version", kept: Sequence[str]) -> "_Version":
         """This version with the ``kept`` folders of an earlier one, whose columns it must have."""
         if not kept:
@@ -176,22 +179,30 @@ class KeyedTable(ParquetTable):
     ):
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
-        self._combine = combine or (lambda rows: latest(rows, self.keys, [WRITE]))
+        self._combine = combine
         self._compact_after = compact_after
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns and selects rows before they are reduced."""
+
+        def scan(version: _Version) -> DataFrame:
+            rows = self._scan(version)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         version = self._existing()
-        rows = self._scan(version)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if version.writes > 1:
+        rows = scan(version)
+        if len(version.writes) > 1 and self._combine:
             rows = self._combine(rows)
+        elif len(version.writes) > 1:
+            # The first write holds most rows. It is not shuffled while the keys of the later ones are few.
+            later = scan(version.without_first_write())
+            same_key = [rows[key].eqNullSafe(later[key]) for key in self.keys]
+            rows = rows.join(later, [*same_key, later[WRITE] > rows[WRITE]], "left_anti")
         return rows.select(*version.schema.names)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Insert or update ``rows``, which hold each key once. Merging the same rows again changes nothing."""
         written = self.append(rows)
-        if self._current().writes > self._compact_after:
+        if len(self._current().writes) > self._compact_after:
             self.replace(self.read())
         return written

@@ -39,7 +39,9 @@ def read_landing_folder(spark: SparkSession, folder: str, downloads: DataFrame)
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
     file_id = F.substring_index(F.col("_metadata.file_name"), ".", 1).try_cast("bigint")
     texts = files.select(file_id.alias("file_id"), F.col("value").alias("text"))
-    return downloads.select("file_id", "symbol").distinct().join(texts, "file_id", "left").fillna({"text": ""})
+    # Spark takes texts for short and might broadcast them.
+    expected = downloads.select("file_id", "symbol").distinct().hint("shuffle_hash")
+    return expected.join(texts, "file_id", "left").fillna({"text": ""})
 
 
 def _cells(line: Column) -> Column:

@@ -216,7 +216,11 @@ def test_direction_is_learned_without_looking_ahead(spark, tmp_path):
         return forecasts.forecast_direction(bars, str(tmp_path / name / "model"))
 
     real, altered = forecast("real", rows), forecast("altered", other_future)
-    assert real.scores["area_under_curve"] > 0.65 and real.scores["log_loss"] < 0.66
+    held_out = real.rows.toPandas()
+    rises, others = (held_out.probability[held_out.went_up == outcome].to_numpy() for outcome in (True, False))
+    area, loss = (rises[:, None] > others).mean(), -np.log([*rises, *(1 - others)]).mean()
+    assert area > 0.65 and loss < 0.66
+    assert real.scores == pytest.approx({"area_under_curve": area, "log_loss": loss}, abs=1e-3)
     past = [f.rows.where(f.rows.date <= DAYS[170]).drop("went_up").collect() for f in (real, altered)]
     assert len(past[0]) > 300
     assert_same_rows(*past)

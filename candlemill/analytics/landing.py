@@ -53,10 +53,10 @@ def close_versions(landed: DataFrame, blocks: int | None = None) -> DataFrame:
     bar = ["symbol", "date"]
     rows = usable_rows(landed, "close_price")
     revised = staged(rows.groupBy(*bar).agg(varies("close_price").alias("revised")).where("revised"))
-    fetches = rows.join(revised, bar, "left_semi").distinct()
+    fetches = staged(rows.join(revised, bar, "left_semi").distinct())
 
     order = Blocks(bar, LANDING_ORDER)
-    lagged = without_lead_in(with_previous_close(order.with_lead_in(order.split(fetches, blocks), 1), order.window))
+    lagged = without_lead_in(with_previous_close(order.split(fetches, blocks, lead_in=1), order.window))
     opens = ~F.col("close_price").eqNullSafe(F.col("previous_close"))
     numbered = order.with_running(lagged, "number", opens.cast("int"), F.sum, operator.add)
 

@@ -18,6 +18,7 @@ from candlemill.analytics import (
     landing,
     market,
     quality,
+    runs,
     scorecards,
     sectors,
     series,
@@ -25,11 +26,9 @@ from candlemill.analytics import (
 )
 from candlemill.functions.dates import DEFAULT_PERIOD
 from candlemill.models import clusters, factor, forecasts, garch, peers, sector_inference, suspect_bars
-from candlemill.operators import reshape
-from candlemill.plans import audit, daily_loads, etl, incremental, maintenance, transform, validation
+from candlemill.plans import audit, csv_ingest, daily_loads, etl, feeds, incremental, maintenance, transform, validation
 from candlemill.session import build_session
 from candlemill.sinks.parquet import ParquetTable
-from candlemill.sources import csv_downloads
 from candlemill.sources.tables import FILE_FORMATS
 from candlemill.streaming import bars, metrics, monitors
 from candlemill.workspace import scratch_space
@@ -42,7 +41,8 @@ TABLE_JOBS = (
     etl.market_etl_run,
     etl.watchlist_etl_runs,
     etl.relational_append_load,
-    csv_downloads.ingest_csv_files,
+    csv_ingest.ingest_csv_files,
+    feeds.consolidated_bars,
     validation.validate_bars,
     daily_loads.load_fetch_days,
     daily_loads.resume_stopped_load,
@@ -69,10 +69,13 @@ REPORTS = (
     transform.full_metrics,
     transform.global_lag_metrics,
     transform.long_series_metrics,
-    reshape.wide_to_long,
-    reshape.long_to_wide,
+    feeds.wide_to_long,
+    feeds.long_to_wide,
     audit.run_summary,
     audit.load_audit,
+    audit.stored_load_history,
+    runs.retry_outcomes,
+    runs.watchlist_membership,
     maintenance.reconcile_stored_with_landed,
     landing.unmapped_symbols,
     landing.approx_landed_coverage,
@@ -122,6 +125,13 @@ _OPTIONS = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{key} needs a value, as in KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, named after its function."""
     parser = argparse.ArgumentParser("candlemill", description="Load, check and analyse daily price bars on Spark.")
@@ -132,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="the data folder with the input tables")
         command.add_argument("--target", required=True, help="this job's own output folder")
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE")
         for name in inspect.signature(job).parameters:
             if name in _OPTIONS:
                 command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
@@ -154,5 +165,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(settings=dict(arguments.conf)) as spark:
         run(spark, arguments)

@@ -34,6 +34,10 @@ class Folder:
         matches = self._matches(pattern)
         return self._name(matches[len(matches) - 1]) if len(matches) else None
 
+    def is_file(self, name: str) -> bool:
+        """Whether the entry exists and is no folder."""
+        return any(match.isFile() for match in self._matches(name))
+
     def read_text(self, name: str) -> str:
         """The whole text of a file."""
         stream = self._files.open(self._path(name))

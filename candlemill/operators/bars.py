@@ -45,9 +45,9 @@ def with_company(rows: DataFrame, listings: DataFrame, how: str = "inner") -> Da
 
 
 def usable_rows(landed: DataFrame, *columns: str) -> DataFrame:
-    """Landed rows with a valid close, cut down to symbol, ``date``, landing order and ``columns``."""
-    narrow = valid_closes(landed).select("symbol", F.col("trade_date").alias("date"), *LANDING_ORDER, *columns)
-    return with_finite_numbers(narrow)
+    """Landed rows with a key and a valid close, cut down to symbol, ``date``, landing order and ``columns``."""
+    keyed = valid_closes(landed).where("symbol IS NOT NULL AND trade_date IS NOT NULL")
+    return with_finite_numbers(keyed.select("symbol", F.col("trade_date").alias("date"), *LANDING_ORDER, *columns))
 
 
 def latest_fetch_day(landed: DataFrame) -> Column:

@@ -1,7 +1,8 @@
 """Ordered windows over series that are too long for one task.
 
-The rows are cut into blocks of consecutive rows, windows run inside the blocks, and the little that a
-block has to know about earlier ones is handed over to it.
+The rows are cut into blocks of consecutive rows, and windows run inside the blocks. For lags and short frames,
+a block starts with copies of the rows just before it. For running aggregates, it is told the total of the
+blocks before it. Either way the rows are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,13 +16,9 @@ from candlemill.workspace import checkpointed
 BLOCK = "_block"
 LEAD_IN = "_lead_in"
 
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(_shuffle_partitions(rows), BLOCK)
+# The blocks' bounds are picked from a sample of this many rows per block and per row of lead-in. That keeps
+# the blocks even, and the copies at about 2% of the rows.
+_SAMPLE_DENSITY = 50
 
 
 class Blocks:
@@ -31,35 +28,27 @@ class Blocks:
         self.series, self.order = list(series), list(order)
         self.window = Window.partitionBy(BLOCK, *series).orderBy(*order)
 
-    def split(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+    def split(
+        self, rows: DataFrame, count: int | None = None, lead_in: int = 0, drop_repeats: bool = False
+    ) -> DataFrame:
         """Add ``BLOCK``, which numbers ``count`` ranges of about equal size: by default one per shuffle partition.
 
-        The ranges are checkpointed, because Spark may cut them elsewhere each time it computes them.
+        Each block starts with copies of at least the ``lead_in`` rows before it, marked by ``LEAD_IN``. Over
+        ``window``, the other rows then get the same lags and frames, up to that many rows back, as they would
+        over their whole series. The rows are counted and sampled first, so costly ones should be ``staged``.
         """
-        ranges = rows.repartitionByRange(count or _shuffle_partitions(rows), *self.series, *self.order)
-        return _by_block(checkpointed(ranges.withColumn(BLOCK, F.spark_partition_id())))
-
-    def with_lead_in(self, rows: DataFrame, size: int) -> DataFrame:
-        """Start each block with copies of its series' first row and of the ``size`` rows before the block.
-
-        The copies are marked by ``LEAD_IN``. Over ``window``, the other rows then get the same first value,
-        and the same lags and frames up to ``size`` rows back, as they would over their whole series.
-        """
-        row = F.struct(*(name for name in rows.columns if name != BLOCK))
-        at_edge = (F.row_number().over(self.window) == 1) | F.lead(BLOCK, size).over(self.window).isNull()
-        edges = rows.withColumn("_edge", at_edge).where("_edge")
-        # A series has at most size + 1 edge rows per block.
-        along_edges = Window.partitionBy(*self.series).orderBy(*self.order)
-        handovers = edges.select(
-            BLOCK,
-            F.lead(BLOCK).over(along_edges).alias("next_block"),
-            F.first(row).over(along_edges).alias("first_row"),
-            F.collect_list(row).over(trailing(along_edges, size)).alias("last_rows"),
-        ).where(F.col("next_block") != F.col(BLOCK))
-        copies = handovers.select(
-            F.inline(F.array_union(F.array("first_row"), "last_rows")), F.col("next_block").alias(BLOCK)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        count, key = count or partitions, F.struct(*self.series, *self.order).alias("_key")
+        bounds = _pick_bounds(rows.select(key), count, lead_in)
+        keyed = (rows.distinct() if drop_repeats else rows).select("*", key)
+        located = _locate(keyed, bounds, "_own", count)
+        located = _locate(located, bounds, "_last", count) if lead_in else located.withColumn("_last", F.col("_own"))
+        own_only = F.when(F.col("_own") == F.col("_last"), F.array("_own"))
+        return (
+            located.withColumn(BLOCK, F.explode(own_only.otherwise(F.sequence("_own", "_last"))))
+            .select(*rows.columns, BLOCK, (F.col(BLOCK) != F.col("_own")).alias(LEAD_IN))
+            .repartitionById(partitions, BLOCK)
         )
-        return rows.withColumn(LEAD_IN, F.lit(False)).unionByName(_by_block(copies).withColumn(LEAD_IN, F.lit(True)))
 
     def with_running(
         self,
@@ -69,7 +58,10 @@ class Blocks:
         aggregate: Callable[[Column], Column],
         merge: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        """Add the ``aggregate`` of ``value`` from the start of the series. ``merge`` joins two partial results."""
+        """Add the ``aggregate`` of ``value`` from the start of the series to blocks without lead-in.
+
+        ``merge`` joins two partial results.
+        """
         totals = rows.groupBy(BLOCK, *self.series).agg(aggregate(value).alias("total"))
         earlier_blocks = before(Window.partitionBy(*self.series).orderBy(BLOCK))
         # Only the series that a block starts in has earlier blocks, so this is one row per block at most.
@@ -85,6 +77,33 @@ class Blocks:
         )
 
 
+def _pick_bounds(keys: DataFrame, count: int, lead_in: int) -> DataFrame:
+    """One row with the keys at which the blocks after the first start: without lead-in, and with it.
+
+    Sampled keys are real rows, so going back ``lead_in`` of them goes back at least that many rows. The bounds
+    are checkpointed, so that a task which is run again puts its rows into the same blocks.
+    """
+    wanted = count * _SAMPLE_DENSITY * (lead_in + 2)
+    sample = keys.sample(wanted / max(keys.count(), wanted), seed=0).distinct()
+    in_order = Window.orderBy("_key")
+    marks = sample.withColumns(
+        {BLOCK: F.ntile(count).over(in_order), "reach": F.first("_key").over(trailing(in_order, lead_in + 1))}
+    )
+    later_blocks = marks.where(F.col(BLOCK) > 1).groupBy(BLOCK)
+    starts = later_blocks.agg(F.min("_key").alias("_own"), F.min("reach").alias("_last"))
+    return checkpointed(starts.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("_own", "_last"))))
+
+
+def _locate(keyed: DataFrame, bounds: DataFrame, name: str, count: int) -> DataFrame:
+    """Add, under ``name``, how many of the bounds of that name a row's key has reached, by binary search."""
+    at, ascending = F.col(name), bounds.select(name).scalar()
+    keyed = keyed.withColumn(name, F.lit(0))
+    for power in reversed(range((count - 1).bit_length())):
+        further = at + 2**power
+        keyed = keyed.withColumn(name, F.when(F.get(ascending, further - 1) <= F.col("_key"), further).otherwise(at))
+    return keyed
+
+
 def without_lead_in(rows: DataFrame) -> DataFrame:
-    """Drop the copies that ``Blocks.with_lead_in`` made."""
+    """Drop the copies that ``Blocks.split`` made."""
     return rows.where(~F.col(LEAD_IN)).drop(LEAD_IN)

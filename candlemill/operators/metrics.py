@@ -7,17 +7,16 @@ Each metric is rounded to two places before another one uses it; only ``previous
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import round_cents, rounded_pct, to_cents
 from candlemill.functions.windows import so_far, trailing
 from candlemill.operators.bars import valid_closes, with_finite_numbers
 from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
-from candlemill.operators.calendar import with_date_aggregates
 from candlemill.operators.rolling import with_rounded_mean
 from candlemill.schema import BAR_FIELDS, METRICS
-from candlemill.workspace import checkpointed
+from candlemill.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ def add_metrics(
     series = Window.partitionBy(*scope, entity).orderBy("date")
     rows = with_finite_numbers(valid_closes(bars))
     if global_lag:
-        rows = checkpointed(with_global_previous_close(rows, "symbol" if "symbol" in bars.columns else entity, scope))
+        rows = with_global_previous_close(rows, "symbol" if "symbol" in bars.columns else entity, scope)
     else:
         rows = with_previous_close(rows, series)
     absent = {name: F.lit(None).cast("double") for name in BAR_FIELDS if name not in bars.columns}
@@ -84,7 +83,7 @@ def with_global_previous_close(
     That is rarely what one wants, but some existing tables were loaded this way. No task sorts all bars.
     """
     order = Blocks(scope, ["date", tie_breaker])
-    lagged = with_previous_close(order.with_lead_in(order.split(bars, blocks), 1), order.window)
+    lagged = with_previous_close(order.split(staged(bars), blocks, lead_in=1), order.window)
     return without_lead_in(lagged).drop(BLOCK)
 
 
@@ -136,11 +135,32 @@ def with_session_metrics(bars: DataFrame) -> DataFrame:
 
 def with_peer_metrics(returns: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the mean ``daily_return_pct`` of the bar's date, itself included, and the bar's lead over it."""
-    cents, count = F.sum(to_cents("daily_return_pct")), F.count("daily_return_pct")
-    if scope:
-        # The peers are one ticker list, so a window over them is small, while there are many lists.
-        peers = Window.partitionBy(*scope, "date")
-        rows = returns.withColumn("sector_avg_return", F.try_divide(cents.over(peers) / 100, count.over(peers)))
-    else:
-        rows = with_date_aggregates(returns, F.try_divide(cents / 100, count).alias("sector_avg_return"))
+    if not scope:
+        # A window by date would put the whole market of one day into one task.
+        return with_date_means(returns, mean_returns_by_date(returns))
+    # The peers are one ticker list, so a window over them is small, while there are many lists.
+    peers = Window.partitionBy(*scope, "date")
+    mean = _mean_return(*(total.over(peers) for total in _return_totals()))
+    return _with_relative_performance(returns.select("*", mean))
+
+
+def mean_returns_by_date(returns: DataFrame) -> DataFrame:
+    """One row per ``date`` with its mean ``daily_return_pct`` as ``sector_avg_return``."""
+    return returns.groupBy("date").agg(_mean_return(*_return_totals()))
+
+
+def with_date_means(returns: DataFrame, means: DataFrame) -> DataFrame:
+    """Add the peer metrics from ``mean_returns_by_date``, whose size is bounded by the calendar."""
+    return _with_relative_performance(returns.join(F.broadcast(means), "date", "left"))
+
+
+def _return_totals() -> tuple[Column, Column]:
+    return F.sum(to_cents("daily_return_pct")), F.count("daily_return_pct")
+
+
+def _mean_return(cents: Column, count: Column) -> Column:
+    return F.try_divide(cents / 100, count).alias("sector_avg_return")
+
+
+def _with_relative_performance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("relative_performance", round_cents(F.col("daily_return_pct") - F.col("sector_avg_return")))

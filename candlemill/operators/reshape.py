@@ -2,14 +2,13 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.bars import with_finite_numbers
 from candlemill.operators.keys import latest
 from candlemill.operators.requests import ticker_set
-from candlemill.schema import BAR_FIELDS, LANDING_ORDER, SOURCE_NAMES, quoted, standard_name
-from candlemill.sources.tables import read_table, read_wide_bars, symbol_columns
+from candlemill.schema import BAR_FIELDS, LANDING_ORDER, SOURCE_NAMES, quoted, standard_name, symbol_columns
 
 
 def group_flat_columns(flat: DataFrame) -> DataFrame:
@@ -31,24 +30,26 @@ def _bar_fields(wide: DataFrame, column: str) -> list[Column]:
     return [present.get(field, F.lit(None)).cast("double").alias(field) for field in BAR_FIELDS]
 
 
-def unstack_symbols(wide: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per wide row and symbol that has any value, with the symbol's company if it is listed.
+def long_rows(wide: DataFrame) -> DataFrame:
+    """One row per wide row and ``symbol`` that has any value, with its ``date`` and finite bar fields.
 
-    Every struct column is a symbol, named by the column in upper case.
+    Every struct column is a symbol, named by the column in upper case. Other columns pass through.
     """
-    symbols = {name: name.upper() for name in symbol_columns(wide)}
-    if not symbols:
+    columns = symbol_columns(wide.schema)
+    if not columns:
         raise ValueError("the download has no symbol columns")
-    groups = [F.struct(F.lit(symbol).alias("symbol"), *_bar_fields(wide, name)) for name, symbol in symbols.items()]
-    rows = wide.select("download_id", F.col("trade_date").alias("date"), F.inline(F.array(*groups)))
+    groups = [F.struct(F.lit(name.upper()).alias("symbol"), *_bar_fields(wide, name)) for name in columns]
+    rows = wide.select(*(quoted(name) for name in wide.columns if name not in columns), F.inline(F.array(*groups)))
+    return with_finite_numbers(rows).dropna(how="all", subset=BAR_FIELDS).withColumnRenamed("trade_date", "date")
+
+
+def unstack_symbols(wide: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ``long_rows`` of each download, with the symbol's company if it is listed."""
+    symbols = [name.upper() for name in symbol_columns(wide.schema)]
     # At most one listing per column of the download.
-    companies = listings.where(F.col("symbol").isin(*symbols.values())).select("symbol", "company")
-    return (
-        with_finite_numbers(rows)
-        .dropna(how="all", subset=BAR_FIELDS)
-        .join(F.broadcast(companies), "symbol", "left")
-        .select("download_id", "date", "symbol", "company", *BAR_FIELDS)
-    )
+    companies = F.broadcast(listings.where(F.col("symbol").isin(symbols)).select("symbol", "company"))
+    named = long_rows(wide).join(companies, "symbol", "left")
+    return named.select("download_id", "date", "symbol", "company", *BAR_FIELDS)
 
 
 def _by_position(cells: str, field: str, width: Column) -> Column:
@@ -82,13 +83,3 @@ def side_by_side(landed: DataFrame, runs: DataFrame) -> DataFrame:
         _by_position("cells", "close_price", F.size("symbols")).alias("closes"),
         _by_position("cells", "volume", F.size("symbols")).alias("volumes"),
     )
-
-
-def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide downloads as long rows, ready for landing: repeats are dropped, bad closes are not."""
-    return unstack_symbols(read_wide_bars(spark, data_dir), read_table(spark, data_dir, "listings")).distinct()
-
-
-def long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's landed rows put back into the wide frame that the run asked for."""
-    return side_by_side(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "fetch_runs"))

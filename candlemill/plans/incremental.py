@@ -1,8 +1,8 @@
 """Updating a stored metric table with newly landed rows.
 
 A new, late or corrected bar changes the metrics of its company's next few bars, or of all of them if it is
-the company's first. Their returns in turn change the peer metrics of every company on those dates. Only
-these rows are recomputed, and only those that come out differently are written.
+the company's first. Only these rows are recomputed, and only those that come out differently are written.
+Their returns in turn change the peer metrics of every company on those dates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,56 +14,73 @@ from candlemill.operators.bars import company_bars, latest_fetch_day
 from candlemill.operators.keys import fits_broadcast
 from candlemill.operators.metrics import (
     STANDARD_WINDOWS,
-    add_metrics,
-    with_peer_metrics,
+    mean_returns_by_date,
+    with_date_means,
     with_previous_close,
     with_series_metrics,
 )
-from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRICS, METRIC_TABLE
-from candlemill.sinks.parquet import KeyedTable
+from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE, SERIES_METRICS
+from candlemill.sinks.parquet import KeyedTable, ParquetTable
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
-_SERIES_METRICS = tuple(name for name in METRICS if name not in ("sector_avg_return", "relative_performance"))
-_SERIES_ROW = (*BAR_KEY, *_LANDED_BAR, *_SERIES_METRICS)
+_SERIES_ROW = (*BAR_KEY, *_LANDED_BAR, *SERIES_METRICS)
 
 
-def metric_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table for ``refresh_metrics``: the metric rows, where each bar came from, and its last ``action``."""
-    return KeyedTable(spark, path, ["company", "date"])
+class MetricTable:
+    """The twelve metrics of every company and date, stored so that a late bar rewrites few rows.
 
+    ``series`` holds each bar with the metrics of its own company, and ``means`` each date's mean return. All
+    peers of a changed bar are thus restated by one row, where a wide table would rewrite the whole market's day.
+    """
 
-def refresh_metrics(table: KeyedTable, landed: DataFrame, listings: DataFrame, in_order: bool = True) -> DataFrame:
-    """Merge newly landed rows into the table, creating it if absent, and return the rows written.
+    def __init__(self, spark: SparkSession, path: str):
+        self.series = KeyedTable(spark, f"{path}/series", ["company", "date"])
+        self.means = ParquetTable(spark, f"{path}/means")
 
-    Their ``action`` is ``new`` or ``changed``. Pass ``in_order=False`` if rows that were fetched earlier may
-    still follow: a bar that was merely ``refetched`` is then written too, so that its later fetch time counts.
-    """
-    arrivals = company_bars(landed, listings, _LANDED_BAR)
-    if not table.exists():
-        return table.merge(add_metrics(arrivals).withColumn("action", F.lit("new")))
-    with scratch_space(table.spark):
-        restated = staged(_restate_series(_lay_over_history(arrivals, table), in_order))
-        rows = with_peer_metrics(restated.unionByName(_same_date_peers(restated, table)))
-        mean_moved = ~F.col("sector_avg_return").eqNullSafe(F.col("stored_mean"))
-        action = F.when(mean_moved & ~F.col("action").eqNullSafe("new"), "changed").otherwise(F.col("action"))
-        judged = rows.select(*BAR_KEY, *_LANDED_BAR, *METRICS, action.alias("action"))
-        return table.merge(judged.dropna(subset="action"))
+    def exists(self) -> bool:
+        """Whether a refresh was ever completed."""
+        return self.means.exists()
+
+    def read(self) -> DataFrame:
+        """Every bar with all its metrics."""
+        return with_date_means(self.series.read(), self.means.read()).select(*METRIC_TABLE)
+
+    def refresh(self, landed: DataFrame, listings: DataFrame, in_order: bool = True) -> DataFrame:
+        """Merge newly landed rows into the table, creating it if absent, and return the series rows written.
+
+        Their ``action`` is ``new`` or ``changed``. Pass ``in_order=False`` if rows that were fetched earlier may
+        still follow: a bar that was merely ``refetched`` is then written too, so that its later fetch time counts.
+        The means are published last and follow from the series alone, so repeating a failed refresh completes it.
+        """
+        arrivals = company_bars(landed, listings, _LANDED_BAR)
+        with scratch_space(landed.sparkSession):
+            if self.series.exists():
+                rows = _restate(_lay_over_history(staged(arrivals), self.series), in_order)
+            else:
+                rows = _measure(arrivals).select(*_SERIES_ROW, F.lit("new").alias("action"))
+            written = self.series.merge(rows)
+        self.means.replace(mean_returns_by_date(self.series.read()))
+        return written
+
+
+def _measure(bars: DataFrame) -> DataFrame:
+    return with_series_metrics(with_previous_close(bars, along_company()), along_company())
 
 
 def _differs(*names: str) -> Column:
     return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
 
 
-def _lay_over_history(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
+def _lay_over_history(arrivals: DataFrame, series: KeyedTable) -> DataFrame:
     """All current bars of the arrivals' companies. ``stored`` is each bar's row in the table, if it has one."""
     companies = staged(arrivals.select("company").distinct())
     # With more companies than can be broadcast, selecting them would cost a shuffle more than it saves.
-    history = table.read(matching=F.broadcast(companies) if fits_broadcast(companies) else None)
+    history = series.read(matching=F.broadcast(companies) if fits_broadcast(companies) else None)
     stored_bar = F.struct(*(f"stored.{name}" for name in _LANDED_BAR))
     return (
-        history.select(*BAR_KEY, F.struct(*_LANDED_BAR, *_SERIES_METRICS, "sector_avg_return").alias("stored"))
+        history.select(*BAR_KEY, F.struct(*_LANDED_BAR, *SERIES_METRICS).alias("stored"))
         .unionByName(arrivals.select(*BAR_KEY, F.struct(*_LANDED_BAR).alias("arrived")), allowMissingColumns=True)
         .repartition("company")
         .groupBy("company", "date")
@@ -73,7 +90,7 @@ def _lay_over_history(arrivals: DataFrame, table: KeyedTable) -> DataFrame:
     )
 
 
-def _restate_series(bars: DataFrame, in_order: bool) -> DataFrame:
+def _restate(bars: DataFrame, in_order: bool) -> DataFrame:
     """The replaced bars and the bars that depend on one, if they or their series metrics are not as stored."""
     series, reach = along_company(), STANDARD_WINDOWS.reach
     marked = bars.withColumns({"replaced": _differs(*LANDING_ORDER), "other_close": _differs("close_price")})
@@ -81,26 +98,27 @@ def _restate_series(bars: DataFrame, in_order: bool) -> DataFrame:
         {
             "rebased": F.first("other_close").over(so_far(series)),
             "follows": F.max("replaced").over(series.rowsBetween(-reach, 0)),
-            "is_near": F.max("replaced").over(series.rowsBetween(-reach, reach)),
+            "precedes": F.max("replaced").over(series.rowsBetween(1, reach)),
             "is_first": F.row_number().over(series) == 1,
         }
     )
-    needed = with_previous_close(flagged.where("rebased OR is_near OR is_first"), series)
-    measured = with_series_metrics(needed, series).where("rebased OR follows")
-    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *_SERIES_METRICS), "changed")
+    measured = _measure(flagged.where("rebased OR follows OR precedes OR is_first")).where("rebased OR follows")
+    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *SERIES_METRICS), "changed")
     if not in_order:
         action = action.when(F.col("replaced"), "refetched")
-    stored_mean = F.col("stored.sector_avg_return").alias("stored_mean")
-    return measured.select(*_SERIES_ROW, stored_mean, action.alias("action")).dropna(subset="action")
+    return measured.select(*_SERIES_ROW, action.alias("action")).dropna(subset="action")
 
 
-def _same_date_peers(restated: DataFrame, table: KeyedTable) -> DataFrame:
-    """The stored rows that share a date with a restated one."""
+def refresh_and_compare(table: MetricTable, landed: DataFrame, listings: DataFrame) -> DataFrame:
+    """Refresh an existing table and return the metric rows that are ``new`` or ``changed``, peers included."""
+    earlier_rows, earlier_means = table.series.read(), table.means.read()
+    written = table.refresh(landed, listings)
+    means = table.means.read()
     # One row per date.
-    dates = F.broadcast(restated.select("date").distinct())
-    others = table.read(matching=dates).join(restated.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    no_action = F.lit(None).cast("string").alias("action")
-    return others.select(*_SERIES_ROW, F.col("sector_avg_return").alias("stored_mean"), no_action)
+    moved = F.broadcast(means.subtract(earlier_means).select("date"))
+    peers = earlier_rows.join(moved, "date", "left_semi").join(written.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+    rows = written.unionByName(peers.withColumn("action", F.lit("changed")))
+    return with_date_means(rows, means).select(*METRIC_TABLE, "action")
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -109,8 +127,8 @@ def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str
     A table that does not exist yet is first built from all earlier days.
     """
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    table = metric_table(spark, f"{target or new_folder(spark, 'refreshed-metrics')}/metrics")
+    table = MetricTable(spark, f"{target or new_folder(spark, 'refreshed-metrics')}/metrics")
     day, latest_day = day_of("fetched_at"), latest_fetch_day(landed)
     if not table.exists():
-        refresh_metrics(table, landed.where(day < latest_day), listings)
-    return refresh_metrics(table, landed.where(day == latest_day), listings).select(*METRIC_TABLE, "action")
+        table.refresh(landed.where(day < latest_day), listings)
+    return refresh_and_compare(table, landed.where(day == latest_day), listings)

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import rounded_pct
 from candlemill.operators.bars import company_bars, valid_closes
 from candlemill.operators.blocks import Blocks, without_lead_in
+from candlemill.operators.keys import lookup
 from candlemill.operators.metrics import STANDARD_WINDOWS, Windows, add_metrics, with_close_metrics, with_previous_close
 from candlemill.schema import BAR_FIELDS, BAR_KEY, CORPORATE_ACTIONS
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
+from candlemill.workspace import staged
 
 
 def transform_landed(landed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -36,16 +39,17 @@ def series_metrics(
     keys = [entity, time, *tie_breakers]
     points = valid_closes(rows.select(*keys, F.col(value).cast("double").alias("close_price"))).dropna()
     order = Blocks([entity], [time, *tie_breakers, "close_price"])
-    extended = order.with_lead_in(order.split(points.distinct(), blocks), windows.reach)
+    extended = order.split(points, blocks, lead_in=windows.reach, drop_repeats=True)
     measured = with_close_metrics(with_previous_close(extended, order.window), order.window, windows)
-    return without_lead_in(measured).select(
+    firsts = staged(points.groupBy(entity).agg(F.min_by("close_price", F.struct(*order.order)).alias("_first_value")))
+    return lookup(without_lead_in(measured), firsts, [entity]).select(
         *keys,
         F.col("close_price").alias(value),
         F.col("previous_close").alias("previous_value"),
         F.col("daily_return_pct").alias("return_pct"),
         F.col("mov_avg_14d").alias(f"mov_avg_{windows.average}"),
         F.col("volatility_7d").alias(f"volatility_{windows.volatility}"),
-        "cumulative_return",
+        rounded_pct("close_price", "_first_value").alias("cumulative_return"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 BAR_FIELDS = ("open_price", "high_price", "low_price", "close_price", "volume")
 CORPORATE_ACTIONS = ("dividends", "stock_splits")
 BAR_KEY = ("date", "company")
@@ -24,6 +26,8 @@ METRICS = (
     "relative_performance",
     "cumulative_return",
 )
+PEER_METRICS = ("sector_avg_return", "relative_performance")
+SERIES_METRICS = tuple(name for name in METRICS if name not in PEER_METRICS)
 METRIC_TABLE = (*BAR_KEY, *BAR_FIELDS, *METRICS)
 
 # What quote sources call each field, in lower case, and its name here.
@@ -73,6 +77,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def symbol_columns(wide: StructType) -> list[str]:
+    """The columns of a wide download that each hold one symbol's bar fields."""
+    return [field.name for field in wide if isinstance(field.dataType, StructType)]
+
+
 def wide_schema(symbols: Iterable[str]) -> str:
     """The schema of wide downloads that hold one group of bar fields for each of ``symbols``."""
     groups = [f"{quoted(symbol)} struct<{_doubles(BAR_FIELDS)}>" for symbol in symbols]

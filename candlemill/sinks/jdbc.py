@@ -127,18 +127,17 @@ class JdbcTable:
 
 
 def configured_table(spark: SparkSession, quarantine: ParquetTable | None = None) -> JdbcTable:
-    """The table named by the settings ``spark.candlemill.jdbc.{url,table,user,password}``.
+    """The table named by the settings ``spark.candlemill.jdbc.url`` and ``spark.candlemill.jdbc.table``.
 
-    Without a URL, a local session gets a new in-memory Derby database. That one lives inside the
-    session's own process, so a cluster has to name a real database.
+    Any other setting with that prefix is one of Spark's JDBC options, such as ``user``, ``password`` or
+    ``numPartitions``. Without a URL, a local session gets a new in-memory Derby database. That one lives inside
+    the session's own process, so a cluster has to name a real database.
     """
-
-    def setting(name: str) -> str | None:
-        return spark.conf.get(SETTING_PREFIX + name, None)
-
-    credentials = {name: setting(name) for name in ("user", "password") if setting(name)}
-    url = setting("url") or embedded_database(spark)
-    return JdbcTable(spark, url, setting("table") or DEFAULT_TABLE, credentials, quarantine)
+    settings = spark.conf.getAll.items()
+    options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)}
+    url, name = options.pop("url", None) or embedded_database(spark), options.pop("table", DEFAULT_TABLE)
+    connections = int(options.pop("numPartitions", JdbcTable.connections))
+    return JdbcTable(spark, url, name, options, quarantine, connections=connections)
 
 
 def embedded_database(spark: SparkSession) -> str:

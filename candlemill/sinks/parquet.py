@@ -13,6 +13,7 @@ retention job what may go. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -120,6 +121,13 @@ class ParquetTable:
         untouched = [folder for folder in before.folders if _partition_value(folder) not in written.partitions]
         self._publish(written.beside(before, untouched))
 
+    def compact_partitions(self, most_writes: int) -> None:
+        """Rewrite each partition that appends have scattered over more than ``most_writes`` folders."""
+        version = self._current()
+        writes = Counter(map(_partition_value, version.folders))
+        if scattered := [folder for folder in version.folders if writes[_partition_value(folder)] > most_writes]:
+            self.replace_partitions(self._rows(_Version(version.number, version.schema, scattered)))
+
     def _write(self, rows: DataFrame, before: _Version) -> _Version:
         """Write rows to a new folder, which is not part of the table yet."""
         number = before.number + 1

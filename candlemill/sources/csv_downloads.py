@@ -4,34 +4,19 @@ Every file has a header of its own, and a bad line has to be reported with its n
 can do neither, so files are read whole, which is one symbol's history at most, and split by expressions.
 """
 
-import logging
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import iso_date
 from candlemill.functions.numbers import finite
 from candlemill.schema import SOURCE_NAMES
-from candlemill.sinks.parquet import ParquetTable
-from candlemill.sources.tables import read_table
-from candlemill.workspace import cached, new_folder
-
-log = logging.getLogger(__name__)
 
 _HEADINGS = {"date": "date", **SOURCE_NAMES}
 _NUMBERS = tuple(SOURCE_NAMES.values())
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _MISSING = r"(?i)\A(?:null|nan|inf)?\z"
 
-
-@dataclass(frozen=True)
-class Ingestion:
-    """The lines written to each table, and the downloads that had no data line."""
-
-    bars: DataFrame
-    quarantined: DataFrame
-    empty_files: DataFrame
+VALUE_COLUMNS = tuple(_HEADINGS.values())
 
 
 def read_landing_folder(spark: SparkSession, folder: str, downloads: DataFrame) -> DataFrame:
@@ -51,27 +36,30 @@ def _cells(line: Column) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per data line with its ``line_no``, ``line``, ``status`` and, if that is ``ok``, its values.
 
-    A file without data lines gives one row, for its header, with the status ``empty_file``.
+    Columns other than ``text`` pass through. A file without data lines gives one row, for its header, with the
+    status ``empty_file``.
     """
+    carried = [name for name in files.columns if name != "text"]
     lines = files.withColumn("lines", F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\r?\n"))
     headed = lines.withColumn("header", _cells(F.lower(F.col("lines")[0])))
     positions = [F.array_position("header", heading).cast("int").alias(name) for heading, name in _HEADINGS.items()]
     filled_lines = F.size(F.array_remove(F.slice("lines", 2, F.size("lines")), ""))
     layouts = headed.select(
-        "file_id",
-        "symbol",
+        *carried,
         "lines",
         F.size("header").alias("width"),
         F.struct(*positions).alias("at"),
         (filled_lines == 0).alias("is_empty"),
     )
     numbered = layouts.select("*", F.posexplode("lines").alias("index", "line")).drop("lines")
-    return _parse_lines(numbered.where(F.when(F.col("index") == 0, F.col("is_empty")).otherwise(F.col("line") != "")))
+    wanted = F.when(F.col("index") == 0, F.col("is_empty")).otherwise(F.col("line") != "")
+    line_no = (F.col("index") + 1).alias("line_no")
+    return _parse_lines(numbered.where(wanted)).select(*carried, line_no, "status", *VALUE_COLUMNS, "line")
 
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """``at`` holds the position of each column in the line's file, counted from 1, or 0 if it is not named."""
-    cell = {name: F.get("cells", F.col(f"at.{name}") - 1) for name in _HEADINGS.values()}
+    cell = {name: F.get("cells", F.col(f"at.{name}") - 1) for name in VALUE_COLUMNS}
     parsed = lines.withColumn("cells", _cells(F.col("line"))).withColumns(
         {
             "date": iso_date(cell["date"]),
@@ -87,40 +75,5 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
         .when(unreadable, "bad_number")
         .otherwise("ok")
     )
-    values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in _HEADINGS.values()]
-    line_no = (F.col("index") + 1).alias("line_no")
-    return parsed.withColumn("status", status).select("file_id", line_no, "symbol", "status", *values, "line")
-
-
-def _append_new_files(table: ParquetTable, lines: DataFrame) -> DataFrame:
-    if table.exists():
-        lines = lines.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    return table.append(lines.hint("rebalance"))
-
-
-def ingest_files(files: DataFrame, bars: ParquetTable, quarantine: ParquetTable) -> Ingestion:
-    """Append the good lines to ``bars``, and bad lines and empty files to ``quarantine``.
-
-    Neither table takes a file twice, so the job may be repeated on the same landing folder.
-    """
-    status = F.col("status")
-    with cached(parse_files(files)) as lines:
-        good = _append_new_files(bars, lines.where(status == "ok").drop("status", "line"))
-        bad = _append_new_files(quarantine, lines.where(status != "ok").drop(*_HEADINGS.values()))
-    empty_files = bad.where(status == "empty_file").select("file_id", "symbol")
-    log.info("%d files have no data line", empty_files.count())
-    return Ingestion(good, bad.where(status != "empty_file"), empty_files)
-
-
-def ingest_csv_files(
-    spark: SparkSession, data_dir: str, target: str | None = None, landing: str | None = None
-) -> DataFrame:
-    """Ingest the CSV files of the downloads in ``bar_files`` and return what became of each line.
-
-    The files lie in ``landing``, by default the data folder's ``csv``.
-    """
-    folder = target or new_folder(spark, "csv-bars")
-    files = read_landing_folder(spark, landing or f"{data_dir}/csv", read_table(spark, data_dir, "bar_files"))
-    result = ingest_files(files, ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine"))
-    lines = result.bars.withColumn("status", F.lit("ok")).unionByName(result.quarantined, allowMissingColumns=True)
-    return lines.select("file_id", "line_no", "symbol", "status", *_HEADINGS.values())
+    values = {name: F.when(F.col("status") == "ok", F.col(name)) for name in VALUE_COLUMNS}
+    return parsed.withColumn("status", status).withColumns(values)

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from candlemill.schema import TABLE_SCHEMAS, wide_schema
+from candlemill.schema import TABLE_SCHEMAS, symbol_columns, wide_schema
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -29,14 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str =
     return reader.load(table_path(data_dir, name, file_format), file_format)
 
 
-def symbol_columns(wide: DataFrame) -> list[str]:
-    """The columns of a wide download that each hold one symbol's bar fields."""
-    return [field.name for field in wide.schema if isinstance(field.dataType, StructType)]
-
-
 def read_wide_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """Read the wide downloads of ``symbols``, or of every symbol that some file has a column for."""
     path = table_path(data_dir, "wide_bars")
     if symbols is None:
-        symbols = symbol_columns(spark.read.option("mergeSchema", True).parquet(path))
+        symbols = symbol_columns(spark.read.option("mergeSchema", True).parquet(path).schema)
     return spark.read.schema(wide_schema(symbols)).parquet(path)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import day_of
 from candlemill.sinks.parquet import ParquetTable
 
+# Every batch adds a folder to each month that it touches. Beyond this many, the month is rewritten as one.
+FOLDERS_PER_MONTH = 64
+
 
 def monthly_table(spark: SparkSession, path: str) -> ParquetTable:
     """A table for ``append_unseen``."""
@@ -32,3 +35,4 @@ def append_unseen(table: ParquetTable, rows: DataFrame, key: str, span: Column)
     table.create_if_absent(rows)
     seen = table.read().where(span).select(key)
     table.append(rows.distinct().join(seen, key, "left_anti"))
+    table.compact_partitions(FOLDERS_PER_MONTH)

@@ -50,8 +50,8 @@ def json_ingest_job(messages: DataFrame, bars: ParquetTable, quarantine: Parquet
 def stream_bar_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed rows into the table of current bars and return it."""
     run = StreamRun(spark, data_dir, target, "current-bars")
-    bars = current_bar_table(spark, f"{run.folder}/bars")
-    run.catch_up(upsert_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), bars))
+    landed, bars = run.stream("daily_bars", cut_files=True), current_bar_table(spark, f"{run.folder}/bars")
+    run.catch_up(upsert_job(landed, read_table(spark, data_dir, "listings"), bars))
     return bars.read()
 
 

@@ -8,8 +8,8 @@ from candlemill.functions.windows import along_symbol, throughout
 from candlemill.operators.bars import usable_rows
 from candlemill.operators.keys import latest
 from candlemill.operators.metrics import STANDARD_WINDOWS, with_close_metrics, with_previous_close, with_volume_metrics
-from candlemill.plans.incremental import metric_table, refresh_metrics
-from candlemill.schema import LANDING_ORDER, METRIC_TABLE
+from candlemill.plans.incremental import MetricTable
+from candlemill.schema import LANDING_ORDER
 from candlemill.sinks.parquet import KeyedTable
 from candlemill.sources.tables import read_table
 from candlemill.streaming.runner import StreamRun
@@ -26,9 +26,9 @@ BOARD = (
 )
 
 
-def full_metrics_job(landed: DataFrame, listings: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep a ``metric_table`` equal to a full recomputation over all rows landed so far."""
-    return landed.writeStream.foreachBatch(lambda batch, _: refresh_metrics(table, batch, listings, in_order=False))
+def full_metrics_job(landed: DataFrame, listings: DataFrame, table: MetricTable) -> DataStreamWriter:
+    """Keep the metric table equal to a full recomputation over all rows landed so far."""
+    return landed.writeStream.foreachBatch(lambda batch, _: table.refresh(batch, listings, in_order=False))
 
 
 def board_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,9 +67,9 @@ def board_job(landed: DataFrame, board: KeyedTable) -> DataStreamWriter:
 def stream_full_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed rows into the metric table and return it."""
     run = StreamRun(spark, data_dir, target, "streamed-metrics")
-    table = metric_table(spark, f"{run.folder}/metrics")
-    run.catch_up(full_metrics_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), table))
-    return table.read().select(*METRIC_TABLE)
+    landed, table = run.stream("daily_bars", cut_files=True), MetricTable(spark, f"{run.folder}/metrics")
+    run.catch_up(full_metrics_job(landed, read_table(spark, data_dir, "listings"), table))
+    return table.read()
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

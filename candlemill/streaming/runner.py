@@ -10,31 +10,40 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlemill.filesystem import Folder
 from candlemill.schema import TABLE_SCHEMAS
 from candlemill.sources.tables import read_table, table_path
 from candlemill.workspace import new_folder
 
 FILES_PER_BATCH = 1000
+REPLAY_BATCHES = 3
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in ``folder`` as a stream with the declared schema of the table ``name``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files of an input table, present and future, as a stream with the table's declared schema."""
+    path = table_path(data_dir, name)
+    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+        # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
+        path = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).load(path, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """An existing table as a stream of about ``batches`` batches, for backfills.
+def _count_files(spark: SparkSession, data_dir: str, name: str) -> int:
+    return len(read_table(spark, data_dir, name).inputFiles())
 
-    A table with enough files is read in place. Any other is first copied into more files.
+
+def replay(spark: SparkSession, data_dir: str, name: str, cut_files: bool = False) -> DataFrame:
+    """An existing table as a stream of ``REPLAY_BATCHES`` batches or more, for backfills.
+
+    A batch is made of whole files. With ``cut_files``, a table that has too few is first copied into smaller ones.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files <= batches:
-        folder = new_folder(spark, f"replayed-{name}")
+    if cut_files and _count_files(spark, data_dir, name) < REPLAY_BATCHES:
+        table, data_dir = read_table(spark, data_dir, name), new_folder(spark, "replay")
         # Several files per batch let several tasks read it.
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (4 * batches))).parquet(folder)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_stream(spark, folder, name, math.ceil(files / batches))
+        rows_per_file = math.ceil(table.count() / (4 * REPLAY_BATCHES))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, name))
+    share = math.ceil(_count_files(spark, data_dir, name) / REPLAY_BATCHES)
+    return read_stream(spark, data_dir, name, min(max(share, 1), FILES_PER_BATCH))
 
 
 def catch_up(job: DataStreamWriter, progress: str) -> None:
@@ -53,11 +62,11 @@ class StreamRun:
         self._spark, self._data_dir, self._follows = spark, data_dir, target is not None
         self.folder = target or new_folder(spark, label)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table as a stream."""
+    def stream(self, name: str, cut_files: bool = False) -> DataFrame:
+        """An input table as a stream. ``cut_files`` is as for ``replay``."""
         if self._follows:
-            return read_stream(self._spark, table_path(self._data_dir, name), name)
-        return replay(self._spark, self._data_dir, name)
+            return read_stream(self._spark, self._data_dir, name)
+        return replay(self._spark, self._data_dir, name, cut_files)
 
     def catch_up(self, job: DataStreamWriter) -> None:
         """Run the job until it has seen all that has landed."""

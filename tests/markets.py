@@ -80,6 +80,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_in_parts(folder, parts, **tables):
+    """Like ``write_tables``, with each table's rows dealt into several files, which a stream reads one by one."""
+    for part in range(parts):
+        write_tables(folder, **{name: rows[part::parts] for name, rows in tables.items()})
+    return str(folder)
+
+
 def read_rows(folder, name):
     """A table's rows as dicts."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
@@ -255,8 +262,9 @@ def write_odd_market(folder, seed=1):
     days = weekdays(date(2023, 9, 4), 140)
     histories = _histories(rng, days)
     runs = _runs(rng, histories)
-    return write_tables(
+    return write_in_parts(
         folder,
+        parts=3,
         daily_bars=_landed_rows(rng, histories, runs),
         fetch_runs=runs,
         listings=listing_rows(LISTINGS),

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,5 +187,16 @@ def test_every_landed_row_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
 def test_a_refresh_writes_only_what_a_bar_changes(spark, small_dir, tmp_path, day, close, rows_written):
     write_tables(small_dir, daily_bars=[landed("HOT", day, close, datetime(2025, 6, 3))])
     assert incremental.incremental_metrics_refresh(spark, small_dir, str(tmp_path)).count() == rows_written
-    table = incremental.metric_table(spark, tmp_path / "metrics").read()
-    assert_matches_sql(table.select(*METRIC_TABLE), small_dir, "company_metrics")
+    assert_matches_sql(incremental.MetricTable(spark, tmp_path / "metrics").read(), small_dir, "company_metrics")
+
+
+def test_a_refresh_that_was_killed_between_its_two_writes_is_completed_by_the_next(spark, small_dir, tmp_path):
+    listings = read_table(spark, small_dir, "listings")
+    table = incremental.MetricTable(spark, tmp_path / "metrics")
+    table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
+    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[20], 50.0, datetime(2025, 6, 3))])
+    correction = read_table(spark, small_dir, "daily_bars").where("close_price = 50")
+    with patch.object(table.means, "replace", side_effect=OSError("killed")), pytest.raises(OSError):
+        table.refresh(correction, listings)
+    assert table.refresh(correction, listings).isEmpty()
+    assert_matches_sql(table.read(), small_dir, "company_metrics")

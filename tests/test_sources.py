@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from collections import defaultdict
 from datetime import date, datetime
 
 import pandas as pd
@@ -10,9 +11,10 @@ import pytest
 
 from candlemill.errors import NoDataError
 from candlemill.operators.reshape import unstack_symbols
-from candlemill.schema import SOURCE_NAMES
+from candlemill.plans.csv_ingest import ingest_csv_files
+from candlemill.plans.feeds import consolidated_bars
+from candlemill.schema import BAR_FIELDS, SOURCE_NAMES
 from candlemill.sinks.parquet import ParquetTable
-from candlemill.sources.csv_downloads import ingest_csv_files
 from candlemill.sources.frames import listings_from, wide_from_pandas
 from candlemill.sources.tables import read_table, table_path
 from candlemill.streaming.bars import stream_json_ingest
@@ -147,7 +149,44 @@ def test_csv_files_are_parsed_line_by_line_and_taken_once(spark, tmp_path, sampl
 
     quarantine = ParquetTable(spark, tmp_path / "out" / "quarantine").read().where("file_id <= 0").collect()
     assert sorted(row.file_id for row in quarantine if row.status == "empty_file") == [-11, -10, -9]
-    assert (-1, 5, "Ü/=", "bad_width", "2024-01-03,1,2") in quarantine
+    assert (-1, "Ü/=", 5, "bad_width", "2024-01-03,1,2") in quarantine
+
+
+def test_a_csv_file_that_lands_after_its_first_ingestion_is_taken_whole(spark, tmp_path):
+    download = {"file_id": 1, "symbol": "A", "csv_text": "Date,Close\n2024-01-02,5\nnonsense"}
+    source, target = tmp_path / "data", str(tmp_path / "out")
+    assert ingest_csv_files(spark, land_csv_files(source, [{**download, "csv_text": None}]), target).isEmpty()
+    lines = ingest_csv_files(spark, land_csv_files(source, [download]), target)
+    assert_same_rows(lines.collect(), parse_csv(*download.values()))
+
+
+def quotes_plainly(data_dir):
+    """Every readable row of the four feeds as symbol, date, fetch time, feed, position and bar fields."""
+    for row in read_rows(data_dir, "daily_bars"):
+        yield row["symbol"], row["trade_date"], row["fetched_at"], "long", row["bar_id"], [row[f] for f in BAR_FIELDS]
+    for row in read_rows(data_dir, "wide_bars"):
+        for name, bar in row.items():
+            if isinstance(bar, dict):
+                yield name.upper(), row["trade_date"], row["fetched_at"], "wide", row["download_id"], [*bar.values()]
+    for row in read_rows(data_dir, "bar_files"):
+        for file_id, line_no, symbol, _, day, *numbers in parse_csv(row["file_id"], row["symbol"], row["csv_text"]):
+            yield symbol, day, row["fetched_at"], "csv", (file_id, line_no), numbers[:5]
+    for message_id, sent_at, _, symbol, day, *numbers in parse_messages_plainly(read_rows(data_dir, "bar_messages")):
+        yield symbol, day, sent_at, "json", message_id, numbers
+
+
+def test_the_last_fetched_bar_of_any_feed_wins(spark, sample_dir):
+    usable = [quote for quote in quotes_plainly(sample_dir) if 0 < (quote[-1][3] or 0) < math.inf]
+    winners, closes = {}, defaultdict(dict)
+    for symbol, day, fetched_at, feed, _, numbers in sorted(usable, key=lambda quote: quote[:5]):
+        winners[symbol, day] = [fetched_at, feed, *(n if math.isfinite(n or 0) else None for n in numbers)]
+        closes[symbol, day][feed] = numbers[3]
+    expected = [
+        (*bar, *winners[bar], len(by_feed), (max(by_feed.values()) / min(by_feed.values()) - 1) * 100)
+        for bar, by_feed in closes.items()
+    ]
+    assert {row[3] for row in expected} == {"long", "wide", "csv", "json"}
+    assert_same_rows(consolidated_bars(spark, sample_dir).collect(), expected)
 
 
 def test_json_records_are_parsed_strictly_and_taken_once(spark, tmp_path, sample_dir):
@@ -155,8 +194,11 @@ def test_json_records_are_parsed_strictly_and_taken_once(spark, tmp_path, sample
         {"message_id": -at, "sent_at": datetime(2024, 1 + at % 3, 28, 23, 30), "payload": payload}
         for at, payload in enumerate(PAYLOADS, 1)
     ]
-    messages = odd + read_rows(sample_dir, "bar_messages") + odd
-    outcome = stream_json_ingest(spark, write_tables(tmp_path, bar_messages=messages))
+    sample = read_rows(sample_dir, "bar_messages")
+    messages = odd + sample
+    for batch in (odd + odd, sample, odd + sample[:50]):
+        write_tables(tmp_path, bar_messages=batch)
+    outcome = stream_json_ingest(spark, str(tmp_path))
     assert_same_rows(outcome.collect(), parse_messages_plainly(messages))
 
 

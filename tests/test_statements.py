@@ -9,13 +9,13 @@ from candlemill.analytics import (
     landing,
     market,
     quality,
+    runs,
     scorecards,
     sectors,
     series,
     signals,
 )
-from candlemill.operators import reshape
-from candlemill.plans import audit, daily_loads, etl, incremental, maintenance, steps, transform, validation
+from candlemill.plans import audit, daily_loads, etl, feeds, incremental, maintenance, steps, transform, validation
 from candlemill.schema import METRICS
 from candlemill.streaming import bars, metrics, monitors
 from tests.compare import assert_matches_sql
@@ -29,6 +29,9 @@ JOBS = (
     etl.watchlist_etl_runs,
     audit.run_summary,
     audit.load_audit,
+    audit.stored_load_history,
+    runs.retry_outcomes,
+    runs.watchlist_membership,
     daily_loads.resume_stopped_load,
     validation.validate_bars,
     incremental.incremental_metrics_refresh,
@@ -37,8 +40,8 @@ JOBS = (
     maintenance.overwrite_year_partitions,
     maintenance.compact_stored_table,
     maintenance.reconcile_stored_with_landed,
-    reshape.wide_to_long,
-    reshape.long_to_wide,
+    feeds.wide_to_long,
+    feeds.long_to_wide,
     steps.scan_symbols,
     steps.symbol_map,
     steps.valid_close,

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from candlemill.streaming import bars, metrics, monitors
+from candlemill.streaming import bars, metrics, monitors, runner
 from tests.compare import assert_matches_sql
 from tests.markets import read_rows, write_tables
 
@@ -17,6 +17,19 @@ def forget_last_commit(target):
         path.unlink(missing_ok=True)
 
 
+def test_a_table_that_is_a_single_file_is_followed_and_read_once(spark, sample_dir, tmp_path):
+    monitors.stream_load_audit(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(monitors.stream_load_audit(spark, sample_dir, str(tmp_path)), sample_dir, "stream_load_audit")
+
+
+@pytest.mark.parametrize("market", ["odd_dir", "sample_dir"])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, request, tmp_path, market):
+    data_dir, sizes = request.getfixturevalue(market), []
+    landed = runner.replay(spark, data_dir, "daily_bars", cut_files=True)
+    runner.catch_up(landed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path))
+    assert len(sizes) == runner.REPLAY_BATCHES and sum(sizes) == len(read_rows(data_dir, "daily_bars"))
+
+
 @pytest.mark.parametrize(
     "job, tables, name",
     [

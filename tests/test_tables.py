@@ -65,6 +65,16 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, tmp_path, rows
     assert first_year in table.folders() and table.partitions() == {"1", "2", "3"}
 
 
+def test_only_scattered_partitions_are_compacted(spark, tmp_path, rows):
+    table, values = ParquetTable(spark, tmp_path, partition_by="year"), [("a", 1, 1), ("b", 2, 2), ("b", 2, 2)]
+    for value in values:
+        table.append(rows(value))
+    first_year = table.folders()[0]
+    table.compact_partitions(most_writes=1)
+    assert len(table.folders()) == 2 and first_year in table.folders()
+    assert_same_rows(table.read().collect(), values)
+
+
 def test_missing_and_empty_tables(spark, tmp_path, rows):
     table = ParquetTable(spark, tmp_path, partition_by="year")
     with pytest.raises(FileNotFoundError):
@@ -132,7 +142,8 @@ def test_the_connection_comes_from_the_settings_and_is_never_printed(spark, sett
     # These credentials are made up for the test.
     for name, value in {"url": "jdbc:x://host/db", "table": "prices", "user": "ann", "password": "sesame"}.items():
         setting(SETTING_PREFIX + name, value)
+    setting(SETTING_PREFIX + "numPartitions", "12")
     table = configured_table(spark)
-    assert (table.url, table.name) == ("jdbc:x://host/db", "prices")
+    assert (table.url, table.name, table.connections) == ("jdbc:x://host/db", "prices", 12)
     assert table.properties == {"user": "ann", "password": "sesame"}
     assert "sesame" not in repr(table) and "host" not in repr(table)

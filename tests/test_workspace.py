@@ -12,7 +12,8 @@ from candlemill.workspace import scratch_space, shared_folder, staged
 
 def cluster_session(settings):
     """As much of a session on a cluster as it takes to pick the shared folder."""
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    conf = SimpleNamespace(get=settings.get, getAll=settings)
+    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
 def files_of(rows):

@@ -101,10 +101,19 @@ def known_closes(landed: DataFrame, runs: DataFrame, blocks: int | None = None)
 
 
 def trailing_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request for a ticker and a trailing period, answered from the landed history."""
+    """Every request for a ticker and a trailing period, answered from the landed history.
+
+    There is one row per run and ticker. Its ``status`` is ``bad_period`` if the lookback is malformed and
+    ``no_data`` if the period holds no bar. ``period_return`` runs from the period's first close to its last, in
+    percent.
+    """
     return period_returns(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "fetch_runs"))
 
 
 def close_known_at_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each requested ticker's history already went, and so how little the run needed to fetch."""
+    """How far each requested ticker's history already went, and so how little the run needed to fetch.
+
+    There is one row per run and ticker, with the newest bar that any run had fetched before this one started and
+    its age as ``days_behind``. Both are null for a ticker that was new.
+    """
     return known_closes(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "fetch_runs"))

@@ -79,5 +79,9 @@ def clipped_means(returns: DataFrame, deviations: float = 3.0, gather_limit: int
 
 
 def clipped_peer_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's mean return after dropping everything beyond three deviations."""
+    """Each date's mean return after dropping everything beyond three deviations.
+
+    ``members`` and ``plain_mean`` describe all of a date's returns, ``kept`` and ``clipped_mean`` those that
+    remain, and ``rounds`` counts the passes that dropped some.
+    """
     return clipped_means(returns_of(read_symbol_bars(spark, data_dir)))

@@ -68,11 +68,19 @@ def peer_groups(bars: DataFrame, pairs: DataFrame, min_correlation: float = 0.5)
 
 
 def watchlist_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two symbols that some run requested together."""
+    """The correlation of every two symbols that some run requested together.
+
+    It shows whether a list's tickers are really peers. A pair needs returns on 30 common dates, and has no
+    correlation if either symbol stood still on all of them.
+    """
     pairs = requested_pairs(read_table(spark, data_dir, "fetch_runs"))
     return correlate_pairs(read_symbol_bars(spark, data_dir), pairs)
 
 
 def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Peer groups drawn from the data rather than from the listings."""
+    """Peer groups drawn from the data rather than from the listings.
+
+    Two symbols of one ticker list are linked if their returns correlate by 0.5 or more. Every symbol gets the size
+    of its connected group, and the group's smallest symbol as its name.
+    """
     return peer_groups(read_symbol_bars(spark, data_dir), requested_pairs(read_table(spark, data_dir, "fetch_runs")))

@@ -75,16 +75,27 @@ def fill_holes(bars: DataFrame, market_days: DataFrame) -> DataFrame:
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes that need a refetch, because they stretch every window that counts bars."""
+    """The holes that need a refetch, because they stretch every window that counts bars.
+
+    Each row is an unbroken run of market days on which a symbol has no usable close. It is ``open_ended`` if the
+    symbol never came back.
+    """
     return find_holes(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "market_days"))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next download has to ask for, in place of 20 years of every symbol."""
+    """What the next download has to ask for, in place of 20 years of every symbol.
+
+    There is one row per listed symbol that lacks days, with the shortest ``period`` that reaches its first hole.
+    """
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     return plan_refetch(landed, listings, read_table(spark, data_dir, "market_days"))
 
 
 def calendar_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols' closes, aligned on the trading calendar."""
+    """All symbols' closes, aligned on the trading calendar.
+
+    A day without a bar repeats the close of ``source_date``, which lies ``days_carried`` market days back. Bars off
+    the calendar are ignored, and nothing is carried beyond a symbol's last bar.
+    """
     return fill_holes(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "market_days"))

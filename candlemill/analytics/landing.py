@@ -109,18 +109,29 @@ def coverage(days: DataFrame) -> DataFrame:
 
 
 def unmapped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols whose rows the load loses for want of a listing, and what they probably mean."""
+    """The symbols whose rows the load loses for want of a listing, and what they probably mean.
+
+    A listing is suggested if it differs from the symbol only in case or in outer spaces.
+    """
     return unlisted_symbols(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the history of the closes that the source changed between downloads, and return it."""
+    """Write the history of the closes that the source changed between downloads, and return it.
+
+    Each ``version`` of a close was current from ``valid_from`` to ``valid_to``, which is null for the present one.
+    That explains why a metric published earlier differs from today's.
+    """
     history = ParquetTable(spark, f"{target or new_folder(spark, 'revisions')}/versions")
     return history.replace(close_versions(read_table(spark, data_dir, "daily_bars")))
 
 
 def approx_landed_coverage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Summarise the new fetch days, and report how many symbols and bars landed on each day and up to it."""
+    """Summarise the new fetch days, and report how many symbols and bars landed on each day and up to it.
+
+    ``records`` is exact and the other counts are estimates. The gap between the records and the growth of
+    ``bars_so_far`` is what was downloaded again.
+    """
     summaries = KeyedTable(spark, f"{target or new_folder(spark, 'coverage')}/summaries", ["fetch_day"])
     summarise_new_days(read_table(spark, data_dir, "daily_bars"), summaries)
     return coverage(summaries.read())

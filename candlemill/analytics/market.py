@@ -61,15 +61,27 @@ def market_regressions(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataF
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest gainers and losers of every trading day."""
+    """The ten biggest gainers and losers of every trading day.
+
+    ``position`` 1 is the largest move of its ``side``, and ties go to the smaller symbol. ``relative_performance``
+    sets the move against the mean of all symbols.
+    """
     return biggest_moves(read_symbol_bars(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How broadly the market moved on every trading day."""
+    """How broadly the market moved on every trading day.
+
+    It counts the symbols that rose, fell, stood still, closed above their 14-bar average or set a record.
+    ``advance_decline_line`` adds up risers less fallers over all days so far.
+    """
     return breadth(read_symbol_bars(spark, data_dir))
 
 
 def peer_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each symbol follows the market, and what it earns beyond that."""
+    """How strongly each symbol follows the market, and what it earns beyond that.
+
+    ``beta`` and ``alpha`` are the slope and intercept of its returns against the mean return of all symbols. A
+    symbol needs 30 returns.
+    """
     return market_regressions(read_symbol_bars(spark, data_dir))

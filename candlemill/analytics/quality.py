@@ -91,12 +91,18 @@ def symbol_spans(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def unreported_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely splits that no download reported, and that therefore pass for huge returns."""
+    """The likely splits that no download reported, and that therefore pass for huge returns.
+
+    ``likely_split`` is the number of new shares per old share that would explain the jump.
+    """
     return split_like_jumps(read_table(spark, data_dir, "daily_bars"))
 
 
 def trading_halts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches without trading, which pull volatility and mean volume towards zero."""
+    """The stretches without trading, which pull volatility and mean volume towards zero.
+
+    ``resumed_on`` and ``resume_return`` describe the first bar afterwards, and are null while the halt lasts.
+    """
     return halts(read_symbol_bars(spark, data_dir, ["high_price", "low_price", "close_price", "volume"]))
 
 

@@ -85,7 +85,11 @@ def drawdowns(bars: DataFrame) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the table that dashboards refresh from, replacing the earlier one as a whole, and return it."""
+    """Publish the table that dashboards refresh from, replacing the earlier one as a whole, and return it.
+
+    There is one row per company. A trailing return starts at the last close on or before its base day, and is null
+    if the history is too short. ``days_stale`` is how far the company's latest bar lags the market's.
+    """
     table = ParquetTable(spark, f"{target or new_folder(spark, 'dashboard')}/snapshot")
     bars = read_company_bars(spark, data_dir, ["symbol", "close_price"])
     with scratch_space(spark):
@@ -93,10 +97,19 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def yearly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's score and rank for every year."""
+    """Every symbol's score and rank for every year.
+
+    ``year_return`` starts at the last close before the year, or else at the symbol's first. The median, extremes
+    and volatility are those of the year's daily returns. Equal returns share a rank.
+    """
     return yearly_scores(read_symbol_bars(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk to set beside each symbol's cumulative return."""
+    """The risk to set beside each symbol's cumulative return.
+
+    ``max_drawdown`` is the deepest fall from an earlier high, in percent, between ``peak_date`` and
+    ``trough_date``. ``recovery_date`` is when that high was reached again, if ever. A symbol that never fell has no
+    dates.
+    """
     return drawdowns(read_symbol_bars(spark, data_dir))

@@ -64,15 +64,26 @@ def return_quantiles(bars: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def sector_relative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar against its own sector, for a market that holds more than one."""
+    """Every bar against its own sector, for a market that holds more than one.
+
+    ``peers`` counts the sector's returns on that date, the bar's own included, and ``sector_rank`` 1 is the best of
+    them. Symbols without a sector are left out.
+    """
     return sector_standings(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "listings"))
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's equal-weight index, the benchmark for its companies' cumulative returns."""
+    """Each sector's equal-weight index, the benchmark for its companies' cumulative returns.
+
+    There is one row per sector and date. ``index_level`` compounds the daily ``mean_return`` from 100, and
+    ``dispersion`` is the deviation of the members' returns.
+    """
     return equal_weight_indexes(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "listings"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tails and the middle of daily returns, for value-at-risk figures."""
+    """The tails and the middle of daily returns, for value-at-risk figures.
+
+    There is one row per sector and year. Symbols without a sector count as ``unknown``.
+    """
     return return_quantiles(read_symbol_bars(spark, data_dir), read_table(spark, data_dir, "listings"))

@@ -109,20 +109,34 @@ def roll_up(bars: DataFrame, grains: Sequence[str] = ("week", "month", "year"))
 
 
 def custom_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Averages over 50 and 200 bars, volatility and volume over 30, and extremes over 252."""
+    """Averages over 50 and 200 bars, volatility and volume over 30, and extremes over 252.
+
+    Nothing is rounded. ``window_statistics`` takes other sizes.
+    """
     return window_statistics(read_symbol_bars(spark, data_dir, ["close_price", "volume"]))
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar average and the 7-bar volatility with exponential weights over the whole history."""
+    """The 14-bar average and the 7-bar volatility with exponential weights over the whole history.
+
+    They follow a change sooner than the plain ones, and do not jump when an old bar leaves the window.
+    """
     return exponential_statistics(read_symbol_bars(spark, data_dir))
 
 
 def adjusted_total_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar adjusted for later splits, with a cumulative return that splits do not distort."""
+    """Every bar adjusted for later splits, with a cumulative return that splits do not distort.
+
+    ``split_factor`` is how many of today's shares one share of that day became. ``total_return_index`` starts at
+    100 and reinvests the dividends.
+    """
     return adjust_for_actions(read_table(spark, data_dir, "daily_bars"))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly, monthly and yearly bars, for charts that span decades."""
+    """Weekly, monthly and yearly bars, for charts that span decades.
+
+    Each has its period's first open, extremes, last close and total volume, and the return since the symbol's
+    previous bar of that ``grain``.
+    """
     return roll_up(read_symbol_bars(spark, data_dir, BAR_FIELDS))

@@ -101,20 +101,33 @@ def streaks(bars: DataFrame, min_bars: int = 5) -> DataFrame:
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days with at least twice the usual volume, and what the price did then and afterwards."""
+    """The days with at least twice the usual volume, and what the price did then and afterwards.
+
+    The usual volume is the mean of the last seven bars. ``next_5_return`` is null until five more bars have landed.
+    """
     return unusual_volume(read_symbol_bars(spark, data_dir, ["close_price", "volume"]))
 
 
 def opening_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often opening gaps close the same day, by year and size."""
+    """How often opening gaps close the same day, by year and size.
+
+    A gap is ``filled`` if the price returns to the previous close during the day. ``size`` is in whole percent, and
+    5 stands for all larger gaps too.
+    """
     return gap_profile(read_symbol_bars(spark, data_dir, ["open_price", "high_price", "low_price", "close_price"]))
 
 
 def moving_average_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every crossing of the 14-bar average, and what holding until the next one earned."""
+    """Every crossing of the 14-bar average, and what holding until the next one earned.
+
+    ``side`` is where the close went. A close right on the average stays on the side that it was on.
+    """
     return crossings(read_symbol_bars(spark, data_dir))
 
 
 def outperformance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of five or more bars on one side of the market's mean return."""
+    """The stretches of five or more bars on one side of the market's mean return.
+
+    ``side`` is ``ahead`` or ``behind``, and ``total_relative`` adds up the stretch's relative performances.
+    """
     return streaks(read_symbol_bars(spark, data_dir))

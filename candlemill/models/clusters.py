@@ -71,6 +71,9 @@ def cluster_symbols(bars: DataFrame, model_path: str, clusters: int = 6) -> Data
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Sort the symbols into six groups by behaviour, and save the model."""
+    """Sort the symbols into six groups by behaviour, and save the model.
+
+    There is one row per symbol with 30 returns, giving its median move, range and log volume, and its ``cluster``.
+    """
     bars = read_symbol_bars(spark, data_dir, ["high_price", "low_price", "close_price", "volume"])
     return cluster_symbols(bars, new_model_path(spark, target, "behaviour"))

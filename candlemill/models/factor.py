@@ -66,5 +66,9 @@ def leading_factor(bars: DataFrame) -> DataFrame:
 
 
 def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol's weight in the strongest common factor of the market."""
+    """Every symbol's weight in the strongest common factor of the market.
+
+    The ``loading`` values form a unit vector, and ``explained_share`` is the part of all standardised movement that
+    the factor accounts for. A symbol needs 30 returns that are not all equal.
+    """
     return leading_factor(read_symbol_bars(spark, data_dir))

@@ -172,12 +172,19 @@ def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Train and save the volatility model, and return its forecasts for the held-out days."""
+    """Train and save the volatility model, and return its forecasts for the held-out days.
+
+    For each bar, ``predicted`` estimates ``actual``, the deviation of the next seven returns.
+    ``current_volatility``, that of the last seven, is the forecast to beat.
+    """
     bars = read_symbol_bars(spark, data_dir)
     return forecast_volatility(bars, new_model_path(spark, target, "volatility")).rows
 
 
 def next_bar_direction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Train and save the direction model, and return its estimates for the held-out days."""
+    """Train and save the direction model, and return its estimates for the held-out days.
+
+    For each bar, ``probability`` is the estimated chance of a higher next close, and ``went_up`` is what happened.
+    """
     bars = read_symbol_bars(spark, data_dir, ["open_price", "close_price", "volume"])
     return forecast_direction(bars, new_model_path(spark, target, "direction")).rows

@@ -55,6 +55,10 @@ def fit_garch(bars: DataFrame, min_returns: int = 100) -> DataFrame:
 
 
 def volatility_model_per_symbol(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Fit a volatility model to every symbol, write the parameters and return them."""
+    """Fit a volatility model to every symbol, write the parameters and return them.
+
+    ``alpha`` weighs the last squared return and ``beta`` the last variance. ``next_volatility`` is the forecast for
+    the coming bar. A symbol needs 100 returns.
+    """
     parameters = ParquetTable(spark, f"{target or new_folder(spark, 'garch')}/parameters")
     return parameters.replace(fit_garch(read_symbol_bars(spark, data_dir)))

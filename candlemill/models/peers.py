@@ -138,5 +138,9 @@ def nearest_peers(bars: DataFrame, count: int = 5, recall: float = 0.95, tile_si
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five suggested peers for every symbol, from the whole market."""
+    """Five suggested peers for every symbol, from the whole market.
+
+    ``similarity`` is the exact cosine of the two symbols' centred returns. The search itself is approximate, so now
+    and then a closer peer is missed.
+    """
     return nearest_peers(read_symbol_bars(spark, data_dir))

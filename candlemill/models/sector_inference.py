@@ -99,7 +99,11 @@ def fill_listings(listings: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def infer_missing_sectors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Predict all sectors from the returns, write the completed listings, and return the predictions."""
+    """Predict all sectors from the returns, write the completed listings, and return the predictions.
+
+    A symbol needs more than 60 bars. Where ``predicted_sector`` differs from the listed one, the listing deserves a
+    second look. The held-out accuracy is logged.
+    """
     folder, listings = target or new_folder(spark, "sectors"), read_table(spark, data_dir, "listings")
     table = ParquetTable(spark, f"{folder}/predictions")
     with scratch_space(spark):

@@ -91,7 +91,11 @@ def score_bars(binned: DataFrame, histograms: DataFrame, suspect_score: float =
 
 
 def suspect_bar_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn what normal bars look like from all listed companies, save that, and score every bar."""
+    """Learn what normal bars look like from all listed companies, save that, and score every bar.
+
+    The higher the ``score``, the rarer the bar. ``reason`` names its oddest trait, and ``suspect`` marks the bars
+    worth checking against another source.
+    """
     model = ParquetTable(spark, f"{target or new_folder(spark, 'suspect-bars')}/histograms")
     binned = staged(with_bins(add_metrics(read_company_bars(spark, data_dir))))
     return score_bars(binned, model.replace(learn_histograms(binned)))

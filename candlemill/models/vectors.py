@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import finite
 from candlemill.operators.arrays import as_arrays, from_lists, to_lists
 from candlemill.operators.bars import MIN_RETURNS, returns_of
 from candlemill.workspace import staged
@@ -57,7 +58,9 @@ def as_directions(vectors: pa.Table, axis: np.ndarray) -> np.ndarray:
 
 
 def _centred_unit(returns: np.ndarray) -> np.ndarray:
-    centred = returns - returns.mean()
+    # Scaling first keeps the squares of absurd returns from overflowing.
+    scaled = returns / np.abs(returns).max()
+    centred = scaled - scaled.mean()
     return centred / np.linalg.norm(centred)
 
 
@@ -74,7 +77,7 @@ class ReturnVectors:
             return to_lists([_centred_unit(series) for series in from_lists(returns)])
 
         usable = (F.size("return_pct") >= min_returns) & (F.array_min("return_pct") < F.array_max("return_pct"))
-        series = as_arrays(returns_of(bars), "return_pct").where(usable)
+        series = as_arrays(returns_of(bars).where(finite("return_pct").isNotNull()), "return_pct").where(usable)
         # Series of like length share a chunk, which keeps the chunks of the many short ones narrow.
         self.rows = staged(
             series.sortWithinPartitions(F.size("date")).select(

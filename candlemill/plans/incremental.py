@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
+from candlemill.functions.numbers import rounded_pct
 from candlemill.functions.windows import along_company, so_far
 from candlemill.operators.bars import company_bars, latest_fetch_day
-from candlemill.operators.keys import fits_broadcast
 from candlemill.operators.metrics import (
     STANDARD_WINDOWS,
     mean_returns_by_date,
@@ -25,7 +25,10 @@ from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
-_SERIES_ROW = (*BAR_KEY, *_LANDED_BAR, *SERIES_METRICS)
+_STORED_BAR = (*_LANDED_BAR, *SERIES_METRICS, "first_close")
+
+# How far back to read is broadcast for this many buckets of companies, however many companies there are.
+_BUCKETS = 2**18
 
 
 class MetricTable:
@@ -50,37 +53,59 @@ class MetricTable:
     def refresh(self, landed: DataFrame, listings: DataFrame, in_order: bool = True) -> DataFrame:
         """Merge newly landed rows into the table, creating it if absent, and return the series rows written.
 
-        Their ``action`` is ``new`` or ``changed``. Pass ``in_order=False`` if rows that were fetched earlier may
-        still follow: a bar that was merely ``refetched`` is then written too, so that its later fetch time counts.
+        Their ``action`` is ``new``, ``changed``, or ``same`` if only their bookkeeping differs. Pass ``in_order=False``
+        if rows that were fetched earlier may still follow: the fetch time of an unchanged bar is then updated too.
         The means are published last and follow from the series alone, so repeating a failed refresh completes it.
         """
         arrivals = company_bars(landed, listings, _LANDED_BAR)
-        with scratch_space(landed.sparkSession):
-            if self.series.exists():
-                rows = _restate(_lay_over_history(staged(arrivals), self.series), in_order)
-            else:
-                rows = _measure(arrivals).select(*_SERIES_ROW, F.lit("new").alias("action"))
-            written = self.series.merge(rows)
+        if self.series.exists():
+            with scratch_space(landed.sparkSession):
+                arrivals = staged(arrivals)
+                bars = _lay_over(arrivals, _recent_history(arrivals, self.series))
+                written = self.series.merge(_restate(bars, in_order))
+        else:
+            rows = _measure(arrivals.withColumn("first_close", F.first("close_price").over(so_far(along_company()))))
+            written = self.series.merge(rows.select(*BAR_KEY, *_STORED_BAR, F.lit("new").alias("action")))
         self.means.replace(mean_returns_by_date(self.series.read()))
         return written
 
 
 def _measure(bars: DataFrame) -> DataFrame:
-    return with_series_metrics(with_previous_close(bars, along_company()), along_company())
+    """Add the series metrics to bars that carry their ``first_close``, and so need not start at the first bar."""
+    measured = with_series_metrics(with_previous_close(bars, along_company()), along_company())
+    return measured.withColumn("cumulative_return", rounded_pct("close_price", "first_close"))
 
 
 def _differs(*names: str) -> Column:
     return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
 
 
-def _lay_over_history(arrivals: DataFrame, series: KeyedTable) -> DataFrame:
-    """All current bars of the arrivals' companies. ``stored`` is each bar's row in the table, if it has one."""
-    companies = staged(arrivals.select("company").distinct())
-    # With more companies than can be broadcast, selecting them would cost a shuffle more than it saves.
-    history = series.read(matching=F.broadcast(companies) if fits_broadcast(companies) else None)
+def _recent_history(arrivals: DataFrame, series: KeyedTable) -> DataFrame:
+    """The stored rows from one window before each company's earliest arrival on, and perhaps some more.
+
+    Of the older rows only the dates are shuffled, so a day's new bars do not move the whole table.
+    """
+    bucket, earliest = F.pmod(F.hash("company"), F.lit(_BUCKETS)), F.col("earliest")
+    stored_dates = series.read_keys().groupBy("company").agg(F.collect_set("date").alias("dates"))
+    backwards = F.sort_array(F.array_union("dates", F.array(earliest)), asc=False)
+    window = F.slice(backwards, F.array_position(backwards, earliest).cast("int"), STANDARD_WINDOWS.reach + 1)
+    starts = (
+        arrivals.groupBy("company")
+        .agg(F.min("date").alias("earliest"))
+        .hint("shuffle_hash")
+        .join(stored_dates, "company")
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.min(F.array_min(window)).alias("since"))
+    )
+    is_recent = (bucket == F.col("bucket")) & (F.col("date") >= F.col("since"))
+    return series.read(lambda rows: rows.join(F.broadcast(starts), is_recent, "left_semi"))
+
+
+def _lay_over(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """The later fetched of each arrived and stored bar. ``stored`` is its row in the table, if it has one."""
     stored_bar = F.struct(*(f"stored.{name}" for name in _LANDED_BAR))
     return (
-        history.select(*BAR_KEY, F.struct(*_LANDED_BAR, *SERIES_METRICS).alias("stored"))
+        history.select(*BAR_KEY, F.struct(*_STORED_BAR).alias("stored"))
         .unionByName(arrivals.select(*BAR_KEY, F.struct(*_LANDED_BAR).alias("arrived")), allowMissingColumns=True)
         .repartition("company")
         .groupBy("company", "date")
@@ -93,26 +118,30 @@ def _lay_over_history(arrivals: DataFrame, series: KeyedTable) -> DataFrame:
 def _restate(bars: DataFrame, in_order: bool) -> DataFrame:
     """The replaced bars and the bars that depend on one, if they or their series metrics are not as stored."""
     series, reach = along_company(), STANDARD_WINDOWS.reach
-    marked = bars.withColumns({"replaced": _differs(*LANDING_ORDER), "other_close": _differs("close_price")})
-    flagged = marked.withColumns(
-        {
-            "rebased": F.first("other_close").over(so_far(series)),
-            "follows": F.max("replaced").over(series.rowsBetween(-reach, 0)),
-            "precedes": F.max("replaced").over(series.rowsBetween(1, reach)),
-            "is_first": F.row_number().over(series) == 1,
-        }
+    # An arrival can only come first here if no stored bar precedes it.
+    base = F.when(F.col("replaced"), F.col("close_price")).otherwise(F.col("stored.first_close"))
+    flagged = (
+        bars.withColumn("replaced", _differs(*LANDING_ORDER))
+        .withColumns(
+            {
+                "first_close": F.first(base).over(so_far(series)),
+                "follows": F.max("replaced").over(series.rowsBetween(-reach, 0)),
+                "precedes": F.max("replaced").over(series.rowsBetween(1, reach)),
+            }
+        )
+        .withColumn("affected", F.col("follows") | _differs("first_close"))
     )
-    measured = _measure(flagged.where("rebased OR follows OR precedes OR is_first")).where("rebased OR follows")
+    measured = _measure(flagged.where("affected OR precedes")).where("affected")
     action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *SERIES_METRICS), "changed")
-    if not in_order:
-        action = action.when(F.col("replaced"), "refetched")
-    return measured.select(*_SERIES_ROW, action.alias("action")).dropna(subset="action")
+    unseen = ("first_close",) if in_order else ("first_close", *LANDING_ORDER)
+    action = action.when(_differs(*unseen), "same")
+    return measured.select(*BAR_KEY, *_STORED_BAR, action.alias("action")).dropna(subset="action")
 
 
 def refresh_and_compare(table: MetricTable, landed: DataFrame, listings: DataFrame) -> DataFrame:
     """Refresh an existing table and return the metric rows that are ``new`` or ``changed``, peers included."""
     earlier_rows, earlier_means = table.series.read(), table.means.read()
-    written = table.refresh(landed, listings)
+    written = table.refresh(landed, listings).where(F.col("action") != "same")
     means = table.means.read()
     # One row per date.
     moved = F.broadcast(means.subtract(earlier_means).select("date"))

@@ -125,7 +125,8 @@ def load_new_rows(spark: SparkSession, data_dir: str, target: str | None = None)
 def upsert_revised_bars(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the landed bars into the table and return what became of each row.
 
-    A new table starts with the last stored row of every company and day.
+    A new table starts with the last stored row of every company and day. Each row's ``action`` is ``inserted``,
+    ``updated``, ``unchanged``, or ``kept`` if no bar landed for it.
     """
     table = KeyedTable(spark, f"{target or new_folder(spark, 'merged-bars')}/bars", BAR_KEY)
     if not table.exists():
@@ -157,12 +158,20 @@ def overwrite_year_partitions(spark: SparkSession, data_dir: str, target: str |
 
 
 def compact_stored_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the stored table with one row per company and day, and return that."""
+    """Write the stored table with one row per company and day, and return that.
+
+    The last inserted row stays, with the number of ``copies`` that it stands for. Rows without a company or a valid
+    close go to ``quarantine``. Fails unless every row is accounted for.
+    """
     folder = target or new_folder(spark, "compacted-bars")
     table, quarantine = ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine")
     return compact_stored(read_table(spark, data_dir, "stored_bars"), table, quarantine)
 
 
 def reconcile_stored_with_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's matching, differing, missing and extra days in the stored table."""
+    """Each company's matching, differing, missing and extra days in the stored table.
+
+    The last stored row of a day is compared with the current bar on all prices and the volume. ``first_mismatch``
+    is the date from which the company needs reloading.
+    """
     return reconcile(read_company_bars(spark, data_dir), read_table(spark, data_dir, "stored_bars"))

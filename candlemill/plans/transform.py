@@ -54,12 +54,18 @@ def series_metrics(
 
 
 def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All twelve metrics for every listed company's whole history."""
+    """All twelve metrics for every listed company's whole history.
+
+    There is one row per company and date, with the bar's prices, volume, dividends and splits. Nothing is written.
+    """
     return transform_landed(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
 
 
 def global_lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics that differ when the previous close ignores the company, to check tables loaded that way."""
+    """The metrics that differ when the previous close ignores the company, to check tables loaded that way.
+
+    All bars are ordered together by date and symbol, and each takes the close of the one before it.
+    """
     bars = read_company_bars(spark, data_dir, ["symbol", "open_price", "close_price"])
     return add_metrics(bars, global_lag=True).select(
         *BAR_KEY,

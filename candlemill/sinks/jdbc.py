@@ -13,6 +13,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.numbers import finite
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.workspace import is_single_process, staged
 
@@ -44,9 +45,10 @@ class JdbcTable:
     def append(self, rows: DataFrame) -> DataFrame:
         """Insert all of some distinct rows or none, creating the table if absent, and return the inserted ones.
 
-        The rows are computed first, so that the few connections do not limit the work before them.
+        The rows are computed first, so that the few connections do not limit the work before them. A metric
+        that overflowed is stored as null, since not every database has infinities.
         """
-        rows = staged(rows)
+        rows = staged(rows).withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
         too_long = F.coalesce(F.char_length("company") > COMPANY_LENGTH, F.lit(False))
         fitting, rejected = rows.where(~too_long), rows.where(too_long)
         if not self.quarantine and not rejected.isEmpty():

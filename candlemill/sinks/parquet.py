@@ -190,20 +190,19 @@ class KeyedTable(ParquetTable):
         self._combine = combine
         self._compact_after = compact_after
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` holds some of the key columns and selects rows before they are reduced."""
-
-        def scan(version: _Version) -> DataFrame:
-            rows = self._scan(version)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+    def read_keys(self) -> DataFrame:
+        """The table's keys, some of them more than once. Unlike ``read``, this is a plain scan."""
+        return super().read().select(*self.keys)
 
+    def read(self, by_key: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``by_key`` may filter on the key columns, and does so before the rows are reduced."""
         version = self._existing()
-        rows = scan(version)
+        rows = by_key(self._scan(version))
         if len(version.writes) > 1 and self._combine:
             rows = self._combine(rows)
         elif len(version.writes) > 1:
             # The first write holds most rows. It is not shuffled while the keys of the later ones are few.
-            later = scan(version.without_first_write())
+            later = by_key(self._scan(version.without_first_write()))
             same_key = [rows[key].eqNullSafe(later[key]) for key in self.keys]
             rows = rows.join(later, [*same_key, later[WRITE] > rows[WRITE]], "left_anti")
         return rows.select(*version.schema.names)

@@ -48,7 +48,11 @@ def json_ingest_job(messages: DataFrame, bars: ParquetTable, quarantine: Parquet
 
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the landed rows into the table of current bars and return it."""
+    """Stream the landed rows into the table of current bars and return it.
+
+    There is one row per company and date. A row that arrives later but was fetched earlier replaces nothing; it can
+    only move ``first_fetched_at``.
+    """
     run = StreamRun(spark, data_dir, target, "current-bars")
     landed, bars = run.stream("daily_bars", cut_files=True), current_bar_table(spark, f"{run.folder}/bars")
     run.catch_up(upsert_job(landed, read_table(spark, data_dir, "listings"), bars))
@@ -56,7 +60,11 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the JSON records into a bar table and a quarantine, and return what became of each."""
+    """Stream the JSON records into a bar table and a quarantine, and return what became of each.
+
+    Each message counts once. Its ``status`` is ``ok``, or the first of ``bad_json``, ``bad_symbol`` and
+    ``bad_date`` that applies.
+    """
     run = StreamRun(spark, data_dir, target, "json-bars")
     bars, quarantine = monthly_table(spark, f"{run.folder}/bars"), monthly_table(spark, f"{run.folder}/quarantine")
     run.catch_up(json_ingest_job(run.stream("bar_messages"), bars, quarantine))

@@ -57,7 +57,8 @@ def board_job(landed: DataFrame, board: KeyedTable) -> DataStreamWriter:
     def update(batch: DataFrame, _: int) -> None:
         rows = batch
         if board.exists():
-            touched = board.read(matching=batch.select("symbol").distinct())
+            symbols = batch.select("symbol").distinct()
+            touched = board.read(lambda stored: stored.join(symbols, "symbol", "left_semi"))
             rows = rows.unionByName(touched.select("symbol", F.inline("bars")))
         board.merge(_board_rows(rows))
 
@@ -65,7 +66,10 @@ def board_job(landed: DataFrame, board: KeyedTable) -> DataStreamWriter:
 
 
 def stream_full_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the landed rows into the metric table and return it."""
+    """Stream the landed rows into the metric table and return it.
+
+    A late or corrected bar restates its company's later bars and the peer metrics of their dates.
+    """
     run = StreamRun(spark, data_dir, target, "streamed-metrics")
     landed, table = run.stream("daily_bars", cut_files=True), MetricTable(spark, f"{run.folder}/metrics")
     run.catch_up(full_metrics_job(landed, read_table(spark, data_dir, "listings"), table))

@@ -101,7 +101,10 @@ def open_alerts(requests: KeyedTable) -> DataFrame:
 
 
 def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the stored rows into the audit per company and return it."""
+    """Stream the stored rows into the audit per company and return it.
+
+    ``repeated_records`` are a company's rows beyond one per trading day. Rows without a company share one entry.
+    """
     run = StreamRun(spark, data_dir, target, "live-audit")
     audit = KeyedTable(spark, f"{run.folder}/audit", ["company"])
     run.catch_up(load_audit_job(run.stream("stored_bars"), audit))
@@ -109,7 +112,11 @@ def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the landed rows into the table of counts per fetch hour and return it."""
+    """Stream the landed rows into the table of counts per fetch hour and return it.
+
+    Of an hour's distinct ``records``, it counts those without a valid close, those without a listing, and as
+    ``backfill`` those whose bar was more than a week old.
+    """
     run = StreamRun(spark, data_dir, target, "landing-monitor")
     seen, hours = monthly_table(spark, f"{run.folder}/seen"), KeyedTable(spark, f"{run.folder}/hours", ["hour_start"])
     run.catch_up(landing_monitor_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), seen, hours))
@@ -117,7 +124,11 @@ def stream_landing_monitor(spark: SparkSession, data_dir: str, target: str | Non
 
 
 def stream_missing_tickers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the runs and the landed rows into the table of requests and return its open alerts."""
+    """Stream the runs and the landed rows into the table of requests and return its open alerts.
+
+    A requested ticker is ``missing`` until its run lands a usable bar for it, and ``late`` if that took longer than
+    the retry delay.
+    """
     run = StreamRun(spark, data_dir, target, "ticker-alerts")
     requests = KeyedTable(spark, f"{run.folder}/requests", ["run_id", "symbol"])
     run.catch_up(missing_ticker_job(run.stream("fetch_runs"), run.stream("daily_bars"), requests))

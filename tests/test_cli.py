@@ -25,7 +25,7 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path, setting):
     options = "--tickers HOT TWIN --period 5d --database".split()
     run(spark, "market_etl_run", "--source", odd_dir, "--target", tmp_path, *options)
     summary = ParquetTable(spark, tmp_path / "runs").read().first()
-    assert summary == (["HOT", "TWIN"], 10, date(2024, 3, 11), date(2024, 3, 15))
+    assert summary == (["HOT", "TWIN"], 2, 10, date(2024, 3, 11), date(2024, 3, 15))
     assert configured_table(spark).read().count() == 10
 
 

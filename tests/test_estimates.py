@@ -124,6 +124,13 @@ def test_the_factor_is_the_leading_eigenvector(spark, request, market):
     assert rows[symbols[0]].explained_share == pytest.approx(values[-1] / len(symbols))
 
 
+def test_absurd_closes_do_not_overflow_the_factor(spark, tmp_path):
+    closes = [10.0 + at % 3 for at in range(40)] + [1e-300, 1e300, 5.0, 1e200]
+    rows = [landed(symbol, day, close) for symbol in "AB" for day, close in zip(DAYS, closes)]
+    loadings = factor.leading_return_factor(spark, write_tables(tmp_path, daily_bars=rows)).collect()
+    assert [row.loading for row in loadings] == pytest.approx([math.sqrt(0.5)] * 2)
+
+
 @pytest.mark.parametrize("tile_size", [peers.TILE_SIZE, 7])
 def test_nearest_peers_find_most_of_the_true_ones(spark, sector_dir, tile_size):
     symbols, products = similarities(sector_dir)

@@ -73,17 +73,17 @@ def test_a_market_rerun_writes_only_what_changed(spark, small_dir, tmp_path, run
     def load():
         return etl.load_market(spark, small_dir, target, run_log).summary.first()
 
-    assert load() == (None, 80, DAYS[0], DAYS[-1]) and target.partitions() == {"2024", "2025"}
+    assert load() == (None, len(LISTINGS), 80, DAYS[0], DAYS[-1]) and target.partitions() == {"2024", "2025"}
     assert load().records_loaded == 0
     write_tables(small_dir, daily_bars=[landed("HOT", DAYS[-1], 30.0, datetime(2025, 6, 3))])
-    assert load() == (None, 2, DAYS[-1], DAYS[-1])
+    assert load() == (None, len(LISTINGS), 2, DAYS[-1], DAYS[-1])
     assert_matches_sql(target.read().select(*METRIC_TABLE), small_dir, "market_etl_run")
 
 
 def test_a_database_takes_each_bar_of_the_chosen_tickers_and_period_once(spark, small_dir, run_log):
     target = JdbcTable(spark, embedded_database(spark))
     first, second = (etl.load_market(spark, small_dir, target, run_log, ["HOT", "NOPE"], "ytd") for _ in range(2))
-    assert first.summary.first() == (["HOT", "NOPE"], 18, date(2025, 1, 1), DAYS[-1])
+    assert first.summary.first() == (["HOT", "NOPE"], 1, 18, date(2025, 1, 1), DAYS[-1])
     assert second.summary.first().records_loaded == 0
     assert second.audit == (18, 1, datetime(2025, 1, 1), datetime(2025, 1, 24))
 
@@ -190,6 +190,13 @@ def test_a_refresh_writes_only_what_a_bar_changes(spark, small_dir, tmp_path, da
     assert_matches_sql(incremental.MetricTable(spark, tmp_path / "metrics").read(), small_dir, "company_metrics")
 
 
+def test_a_change_of_the_first_close_too_small_to_show_still_counts_for_later_bars(spark, small_dir, tmp_path):
+    for fetch_day, (day, close) in enumerate([(DAYS[0], 10.00001), (DAYS[-1], 1e6)], 3):
+        write_tables(small_dir, daily_bars=[landed("HOT", day, close, datetime(2025, 6, fetch_day))])
+        changes = incremental.incremental_metrics_refresh(spark, small_dir, str(tmp_path))
+        assert_matches_sql(changes, small_dir, "incremental_metrics_refresh")
+
+
 def test_a_refresh_that_was_killed_between_its_two_writes_is_completed_by_the_next(spark, small_dir, tmp_path):
     listings = read_table(spark, small_dir, "listings")
     table = incremental.MetricTable(spark, tmp_path / "metrics")

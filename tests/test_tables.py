@@ -87,7 +87,7 @@ def test_merges_keep_the_last_row_of_each_key_through_a_compaction(spark, tmp_pa
     table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
     table.merge(rows(("a", 1, 9), (None, 1, 9)))
     table.merge(rows(("a", 1, 1), ("b", 1, 2)))
-    assert table.read(matching=rows(("a", 0, 0)).select("key")).collect() == [("a", 1, 1)]
+    assert table.read(lambda stored: stored.where("key = 'a'")).collect() == [("a", 1, 1)]
     table.merge(rows((None, 1, 3)))
     assert len(table.folders()) == 1
     assert_same_rows(table.read().collect(), [("a", 1, 1), ("b", 1, 2), (None, 1, 3)])
@@ -113,6 +113,11 @@ def test_database_appends_keep_earlier_rows(database, bars):
     assert_same_rows(stored.collect(), expected * 2)
 
 
+def test_infinities_are_stored_as_null(database, bars):
+    database.append(bars.withColumn("close_price", F.exp(F.col("close_price") * 2000)))
+    assert {row.close_price for row in database.read().collect()} == {1.0, None}
+
+
 def test_a_repeated_task_does_not_repeat_rows(database, bars, monkeypatch):
     insert = JdbcTable._insert
     monkeypatch.setattr(JdbcTable, "_insert", lambda self, rows, table: insert(self, rows.union(rows.limit(5)), table))

@@ -53,7 +53,7 @@ def close_versions(landed: DataFrame, blocks: int | None = None) -> DataFrame:
     bar = ["symbol", "date"]
     rows = usable_rows(landed, "close_price")
     revised = staged(rows.groupBy(*bar).agg(varies("close_price").alias("revised")).where("revised"))
-    fetches = staged(rows.join(revised, bar, "left_semi").distinct())
+    fetches = staged(lookup(rows, revised, bar, "left_semi").distinct())
 
     order = Blocks(bar, LANDING_ORDER)
     lagged = without_lead_in(with_previous_close(order.split(fetches, blocks, lead_in=1), order.window))

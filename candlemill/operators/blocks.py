@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import before, so_far, trailing
+from candlemill.session import shuffle_partitions
 from candlemill.workspace import checkpointed
 
 BLOCK = "_block"
@@ -37,7 +38,7 @@ class Blocks:
         ``window``, the other rows then get the same lags and frames, up to that many rows back, as they would
         over their whole series. The rows are counted and sampled first, so costly ones should be ``staged``.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         count, key = count or partitions, F.struct(*self.series, *self.order).alias("_key")
         bounds = _pick_bounds(rows.select(key), count, lead_in)
         keyed = (rows.distinct() if drop_repeats else rows).select("*", key)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+from candlemill.session import shuffle_partitions
+from candlemill.workspace import staged
+
+BROADCAST_ROWS = 1_000_000
+
+# Spark estimates sizes from compressed files. In memory, a table may take up to about this many times as much.
+_EXPANSION = 50
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
@@ -21,19 +27,30 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: C
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``. One that comes near is also counted."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate * _EXPANSION <= limit or (estimate <= limit and table.count() <= BROADCAST_ROWS)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose rows fill several shuffle partitions, and how many. There are fewer of them than partitions."""
+    counts = staged(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
+    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a much smaller table, by an inner, left, semi or anti join.
 
-    The table is broadcast if it fits. Otherwise it is copied ``SALTS`` times and each key's rows are
-    spread over the copies.
+    The table is broadcast if it fits. Otherwise each hot key's rows are spread over as many tasks as they fill,
+    and only that key's part of the table is copied to them.
     """
+    on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), on, how)
+    hot, salts = F.broadcast(_hot_keys(rows, on)), F.coalesce("_salts", F.lit(1))
+    spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")

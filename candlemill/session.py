@@ -37,3 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

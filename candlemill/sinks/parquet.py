@@ -63,11 +63,15 @@ class _Version:
 
 
 class ParquetTable:
-    """A table under ``path``, optionally in folders by the values of one column."""
+    """A table under ``path``, optionally in folders by the values of one column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    Rows are shuffled by that column before they are written. Turn ``rebalance`` off if a write has few values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -133,7 +137,7 @@ class ParquetTable:
         number = before.number + 1
         name = f"{WRITE}={number:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
-        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by and self._rebalance else rows
         arranged.write.parquet(f"{self._root.uri}/{name}", partitionBy=self.partition_by)
         return _Version(number, rows.schema, self._folders_of(name))
 

@@ -4,7 +4,7 @@ Every file has a header of its own, and a bad line has to be reported with its n
 can do neither, so files are read whole, which is one symbol's history at most, and split by expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import iso_date
@@ -29,10 +29,6 @@ def read_landing_folder(spark: SparkSession, folder: str, downloads: DataFrame)
     return expected.join(texts, "file_id", "left").fillna({"text": ""})
 
 
-def _cells(line: Column) -> Column:
-    return F.split(F.trim(line), " *, *")
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per data line with its ``line_no``, ``line``, ``status`` and, if that is ``ok``, its values.
 
@@ -41,7 +37,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "text"]
     lines = files.withColumn("lines", F.split(F.regexp_replace("text", "\\A\ufeff", ""), "\r?\n"))
-    headed = lines.withColumn("header", _cells(F.lower(F.col("lines")[0])))
+    headed = lines.withColumn("header", F.split(F.trim(F.lower(F.col("lines")[0])), " *, *"))
     positions = [F.array_position("header", heading).cast("int").alias(name) for heading, name in _HEADINGS.items()]
     filled_lines = F.size(F.array_remove(F.slice("lines", 2, F.size("lines")), ""))
     layouts = headed.select(
@@ -59,12 +55,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def _parse_lines(lines: DataFrame) -> DataFrame:
     """``at`` holds the position of each column in the line's file, counted from 1, or 0 if it is not named."""
-    cell = {name: F.get("cells", F.col(f"at.{name}") - 1) for name in VALUE_COLUMNS}
-    parsed = lines.withColumn("cells", _cells(F.col("line"))).withColumns(
-        {
-            "date": iso_date(cell["date"]),
-            **{name: F.when(cell[name].rlike(_DECIMAL), finite(cell[name].try_cast("double"))) for name in _NUMBERS},
-        }
+    cell = {name: F.trim(F.get("cells", F.col(f"at.{name}") - 1)) for name in VALUE_COLUMNS}
+    numbers = {name: F.when(cell[name].rlike(_DECIMAL), cell[name].try_cast("double")) for name in _NUMBERS}
+    parsed = (
+        lines.withColumn("cells", F.split("line", ","))
+        .withColumns({"date": iso_date(cell["date"]), **numbers})
+        .withColumns({name: finite(name) for name in _NUMBERS})
     )
     unreadable = F.greatest(*(F.col(name).isNull() & ~cell[name].rlike(_MISSING) for name in _NUMBERS))
     status = (

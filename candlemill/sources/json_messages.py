@@ -1,4 +1,8 @@
-"""Bars that land as JSON records."""
+"""Bars that land as JSON records.
+
+``from_json`` with a schema would take the number 7 for a symbol and overlook a repeated key, so the records
+are parsed as variants, which keep their JSON types.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,44 +11,46 @@ from candlemill.functions.dates import iso_date
 from candlemill.functions.numbers import finite
 from candlemill.schema import BAR_FIELDS, SOURCE_NAMES
 
-_NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
-
 
-def _whole_document(payload: Column) -> Column:
-    """The payload as a variant; null if it is malformed, repeats a key, or goes on after its first value.
+def _with_document(messages: DataFrame) -> DataFrame:
+    """Add the payload as a variant; null if it is no object, is malformed, repeats a key or goes on after its end.
 
     Spark's parser stops at the end of the first value. So the payload is parsed inside an array, followed by
     its own digest, which it cannot contain: the digest is the second element only if nothing came between.
     """
-    digest = F.md5(payload)
-    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == digest, F.try_variant_get(both, "$[0]", "variant"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), "digest", F.lit('"]')))
+    is_whole = F.try_variant_get("wrapped", "$[1]", "string") == F.col("digest")
+    is_object = F.col("payload").rlike(r"\A\s*\{")
+    return (
+        messages.withColumn("digest", F.md5("payload"))
+        .withColumn("wrapped", wrapped)
+        .withColumn("document", F.when(is_whole & is_object, F.try_variant_get("wrapped", "$[0]", "variant")))
+    )
+
+
+def _json_text(key: str) -> Column:
+    """A member of ``document`` written as JSON, in which only strings have quotes."""
+    return F.to_json(F.try_variant_get("document", f"$.{key}", "variant"))
 
 
-def _member(key: str, json_types: str, as_type: str) -> Column:
-    """A member of ``document``, or null if it has another JSON type: "1.5" is no number, and 7 no symbol."""
-    found = F.schema_of_variant(F.try_variant_get("document", f"$.{key}", "variant"))
-    return F.when(found.rlike(json_types), F.try_variant_get("document", f"$.{key}", as_type))
+def _string(key: str) -> Column:
+    return F.when(_json_text(key).startswith('"'), F.try_variant_get("document", f"$.{key}", "string"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add a ``status`` to rows with a ``payload`` and, where it is ``ok``, the symbol, date and bar fields."""
-    values = {
-        "symbol": _member("symbol", "^STRING", "string"),
-        "date": iso_date(_member("date", "^STRING", "string")),
-        **{
-            name: finite(_member(key, _NUMBER_TYPES, "double"))
-            for key, name in SOURCE_NAMES.items()
-            if name in BAR_FIELDS
-        },
-    }
+    numbers = {name: _json_text(key).try_cast("double") for key, name in SOURCE_NAMES.items() if name in BAR_FIELDS}
+    members = _with_document(messages).withColumns({"symbol": _string("symbol"), "date": _string("date"), **numbers})
     status = (
-        F.when(F.col("document").isNull() | ~F.col("payload").rlike(r"\A\s*\{"), "bad_json")
+        F.when(F.col("document").isNull(), "bad_json")
         .when(F.col("symbol").isNull() | (F.col("symbol") == ""), "bad_symbol")
         .when(F.col("date").isNull(), "bad_date")
         .otherwise("ok")
     )
-    parsed = messages.withColumn("document", _whole_document(F.col("payload"))).withColumns(values)
-    return parsed.withColumn("status", status).select(
-        *messages.columns, "status", *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in values)
+    judged = members.withColumn("date", iso_date(F.col("date"))).withColumn("status", status)
+    values = {"symbol": F.col("symbol"), "date": F.col("date"), **{name: finite(name) for name in numbers}}
+    return judged.select(
+        *messages.columns,
+        "status",
+        *(F.when(F.col("status") == "ok", value).alias(name) for name, value in values.items()),
     )

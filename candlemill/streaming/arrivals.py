@@ -16,7 +16,7 @@ FOLDERS_PER_MONTH = 64
 
 def monthly_table(spark: SparkSession, path: str) -> ParquetTable:
     """A table for ``append_unseen``."""
-    return ParquetTable(spark, path, partition_by="month")
+    return ParquetTable(spark, path, partition_by="month", rebalance=False)
 
 
 def with_month(rows: DataFrame, timestamp: str) -> DataFrame:

@@ -12,7 +12,7 @@ from candlemill.sources.json_messages import parse_messages
 from candlemill.sources.tables import read_table
 from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
 from candlemill.streaming.runner import StreamRun
-from candlemill.workspace import cached
+from candlemill.workspace import cached, scratch_space
 
 _CURRENT_BAR = ("company", "date", "symbol", "bar_id", *BAR_FIELDS, "fetched_at", "first_fetched_at")
 
@@ -30,8 +30,13 @@ def current_bar_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def upsert_job(landed: DataFrame, listings: DataFrame, bars: KeyedTable) -> DataStreamWriter:
     """Merge a stream of landed rows into a ``current_bar_table``."""
-    rows = with_company(usable_rows(landed, *BAR_FIELDS), listings).withColumn("first_fetched_at", F.col("fetched_at"))
-    return rows.writeStream.foreachBatch(lambda batch, _: bars.merge(_last_fetched(batch)))
+    rows = usable_rows(landed, *BAR_FIELDS).withColumn("first_fetched_at", F.col("fetched_at"))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        with scratch_space(batch.sparkSession):
+            bars.merge(_last_fetched(with_company(batch, listings)))
+
+    return rows.writeStream.foreachBatch(upsert)
 
 
 def json_ingest_job(messages: DataFrame, bars: ParquetTable, quarantine: ParquetTable) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from candlemill.sinks.parquet import KeyedTable, ParquetTable
 from candlemill.sources.tables import read_table
 from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
 from candlemill.streaming.runner import StreamRun
-from candlemill.workspace import cached
+from candlemill.workspace import cached, scratch_space
 
 # A row is backfill if its bar is more than this many days old when it is fetched.
 BACKFILL_DAYS = 7
@@ -53,14 +53,13 @@ def landing_monitor_job(
         "unmapped": F.col("company").isNull(),
         "backfill": F.datediff(day_of("fetched_at"), "trade_date") > BACKFILL_DAYS,
     }
-    flagged = (
-        with_company(landed, listings, "left")
-        .withColumns(flags)
-        .select("bar_id", hour_of("fetched_at").alias("hour_start"), "trade_date", *flags)
-    )
+
+    def flagged(batch: DataFrame) -> DataFrame:
+        rows = with_company(batch, listings, "left").withColumns({"hour_start": hour_of("fetched_at"), **flags})
+        return with_month(rows.select("bar_id", "hour_start", "trade_date", *flags), "hour_start")
 
     def publish(batch: DataFrame, _: int) -> None:
-        with cached(batch) as rows:
+        with scratch_space(batch.sparkSession), cached(flagged(batch)) as rows:
             span = days_spanned(rows, "hour_start")
             append_unseen(seen, rows, "bar_id", span)
             # One row per clock hour.
@@ -69,7 +68,7 @@ def landing_monitor_job(
             recounted = seen.read().where(span).join(touched, "hour_start", "left_semi").groupBy("hour_start")
             hours.merge(recounted.agg(*counts, F.max("trade_date").alias("latest_date")))
 
-    return with_month(flagged, "hour_start").writeStream.foreachBatch(publish)
+    return landed.select("bar_id", "symbol", "trade_date", "close_price", "fetched_at").writeStream.foreachBatch(publish)
 
 
 def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: KeyedTable) -> DataStreamWriter:

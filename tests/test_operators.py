@@ -1,6 +1,8 @@
 """The building blocks that split up hot keys and long series give what the plain way would."""
 
 import random
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,8 +14,9 @@ from candlemill.analytics.correlations import requested_pairs
 from candlemill.analytics.landing import close_versions
 from candlemill.functions.windows import trailing
 from candlemill.operators.bars import normalise_columns
+from candlemill.operators.blocks import Blocks, without_lead_in
 from candlemill.operators.components import smallest_connected
-from candlemill.operators.keys import lookup
+from candlemill.operators.keys import fits_broadcast, lookup
 from candlemill.operators.reshape import group_flat_columns, unstack_symbols
 from candlemill.operators.rolling import rolling_max, rolling_min, rolling_sum, with_rolling
 from candlemill.plans.transform import series_metrics
@@ -28,10 +31,44 @@ def test_salted_lookup_equals_a_plain_join(spark, setting, how):
     rows = spark.range(0, 300, 1, 5).withColumn("key", F.expr("if(id % 2 = 0, 0, nullif(id % 7, 3))"))
     table = spark.range(5).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
     joined = lookup(rows, table, ["key"], how)
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined), "the table is shuffled, not broadcast"
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
+def largest_share(rows):
+    """The share of the rows that the busiest task holds."""
+    sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.fixture
+def skewed(spark, setting):
+    """Rows of which one key holds half, in a session with 16 tasks per shuffle and no help from Spark."""
+    setting("spark.sql.shuffle.partitions", "16")
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return spark.range(0, 32_000, 1, 16).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 1000)"))
+
+
+def test_a_lookup_spreads_a_hot_key(spark, skewed):
+    assert largest_share(lookup(skewed, spark.range(1000).toDF("key"), ["key"])) < 0.25
+
+
+def test_blocks_are_even_overlap_little_and_take_one_shuffle(skewed):
+    order = Blocks(["key"], ["id"])
+    lagged = order.split(skewed, lead_in=2).withColumn("earlier", F.lag("id", 2).over(order.window))
+    assert largest_share(lagged) < 0.1 and lagged.count() < 1.03 * skewed.count()
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(lagged), re.MULTILINE)) == 1
+    plain = skewed.withColumn("earlier", F.lag("id", 2).over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(without_lead_in(lagged).select(*plain.columns).collect(), plain.collect())
+
+
+def test_a_table_that_only_looks_small_is_not_broadcast(spark):
+    lists = spark.range(100_000)
+    assert fits_broadcast(lists)
+    assert not fits_broadcast(lists.select(F.explode(F.array_repeat("id", 20))))
+
+
 @pytest.mark.parametrize("blocks", [1, 150])
 def test_series_metrics_do_not_depend_on_the_blocks(spark, odd_dir, blocks):
     events = read_table(spark, odd_dir, "events")

@@ -107,7 +107,22 @@ def test_job_matches_on_twenty_years_of_history(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", (transform.full_metrics, audit.run_summary, landing.unmapped_symbols, steps.symbol_map), ids=job_name
+    "job",
+    (
+        transform.full_metrics,
+        transform.long_series_metrics,
+        etl.watchlist_etl_runs,
+        audit.run_summary,
+        validation.validate_bars,
+        landing.unmapped_symbols,
+        landing.bar_revision_history,
+        correlations.correlation_groups,
+        quality.ticker_changes,
+        steps.symbol_map,
+        bars.stream_bar_upsert,
+        monitors.stream_landing_monitor,
+    ),
+    ids=job_name,
 )
 def test_job_matches_when_no_table_is_small_enough_to_broadcast(spark, odd_dir, setting, job):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

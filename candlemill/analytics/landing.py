@@ -2,7 +2,6 @@
 
 import operator
 import string
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,22 +77,27 @@ def close_versions(landed: DataFrame, blocks: int | None = None) -> DataFrame:
 
 
 def day_summaries(landed: DataFrame) -> DataFrame:
-    """Per fetch day, the row count and HyperLogLog sketches of the symbols and of the bars."""
+    """Per fetch day, the row count, the last landed id, and HyperLogLog sketches of the symbols and of the bars."""
     return landed.groupBy(day_of("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("records"),
+        F.max("bar_id").alias("last_bar_id"),
         F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
         F.hll_sketch_agg(F.xxhash64("symbol", "trade_date"), SKETCH_BITS).alias("bars"),
     )
 
 
-def summarise_new_days(landed: DataFrame, summaries: KeyedTable, since: date | None = None) -> None:
-    """Store the summaries of the fetch days from ``since`` on, without reading earlier rows.
+def summarise_new_days(landed: DataFrame, summaries: KeyedTable) -> None:
+    """Store the summaries from the last stored day on, or from an earlier one for which rows have landed late.
 
-    By default that is the last stored day, which may have been incomplete. An earlier day picks up late rows.
+    Both filters reach the scan, so the files of older days are skipped.
     """
-    if since is None and summaries.exists():
-        since = summaries.read().agg(F.max("fetch_day")).first()[0]
-    summaries.merge(day_summaries(landed.where(day_of("fetched_at") >= since) if since else landed))
+    day = day_of("fetched_at")
+    if summaries.exists():
+        last_day, last_id = summaries.read().agg(F.max("fetch_day"), F.max("last_bar_id")).first()
+        if last_day:
+            since = landed.where(F.col("bar_id") > last_id).agg(F.least(F.min(day), F.lit(last_day))).first()[0]
+            landed = landed.where(day >= since)
+    summaries.merge(day_summaries(landed))
 
 
 def coverage(days: DataFrame) -> DataFrame:

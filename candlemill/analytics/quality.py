@@ -78,7 +78,7 @@ def symbol_spans(landed: DataFrame, listings: DataFrame) -> DataFrame:
     bars = staged(with_company(symbol_bars(lookup(landed, symbols.select("symbol"), ["symbol"], "left_semi")), symbols))
     days = bars.groupBy("company", "date").agg(F.count("*").alias("symbols"), varies("close_price").alias("disputed"))
     return (
-        bars.join(days, ["company", "date"])
+        lookup(bars, days, ["company", "date"])
         .groupBy("company", "symbol")
         .agg(
             F.min("date").alias("first_date"),

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.keys import lookup
 from candlemill.workspace import staged
 
 
@@ -52,14 +53,14 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on from its parent to that parent's smallest parent."""
-    moved = edges.join(_lowest_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    moved = lookup(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), ["parent"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its other parents on its smallest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(child.alias("node"), F.col("lowest").alias("parent"))
+    return lookup(edges, _lowest_parents(edges), ["node"]).select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

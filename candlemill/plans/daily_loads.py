@@ -11,7 +11,7 @@ from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
@@ -35,9 +35,14 @@ def loadable_rows(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def unfinished_days(rows: DataFrame, target: ParquetTable) -> list[date]:
-    """The fetch days of ``rows`` that the target does not hold yet, oldest first."""
-    finished = target.partitions()
-    return sorted(day for day in rows.agg(F.collect_set("fetch_day")).first()[0] if day.isoformat() not in finished)
+    """The fetch days that the target lacks, or for which more rows have landed since their load, oldest first."""
+
+    def last_landed(bars: DataFrame) -> set[Row]:
+        # One row per day. Ids are given out in the order of landing.
+        return set(bars.groupBy("fetch_day").agg(F.max("bar_id")).collect())
+
+    finished = last_landed(target.read()) if target.partitions() else set()
+    return sorted(day for day, _ in last_landed(rows) - finished)
 
 
 def load_days(
@@ -50,7 +55,7 @@ def load_days(
     """Load the distinct rows of ``days``, by default of all unfinished ones, and return those days.
 
     When many days are due, ``days_per_write`` of them share a pass over the source; a stop loses the work on
-    no more than these. Naming a finished day loads it afresh, which picks up rows that landed late.
+    no more than these. A day that was loaded before is replaced as a whole.
     """
     days = unfinished_days(rows, target) if days is None else sorted(days)
     for due in batched(days, days_per_write):

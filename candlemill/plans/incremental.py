@@ -153,7 +153,8 @@ def refresh_and_compare(table: MetricTable, landed: DataFrame, listings: DataFra
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the latest fetch day to the metric table and return the rows that it added or changed.
 
-    A table that does not exist yet is first built from all earlier days.
+    A table that does not exist yet is first built from all earlier days. After that, rows of earlier days that
+    land late are not picked up; ``stream_full_metrics`` keeps the same table and does take them.
     """
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     table = MetricTable(spark, f"{target or new_folder(spark, 'refreshed-metrics')}/metrics")

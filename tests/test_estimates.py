@@ -113,6 +113,13 @@ def test_coverage_is_close_and_adds_new_days_to_the_stored_ones(spark, sample_di
         assert list(day[2:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_coverage_counts_a_row_that_lands_after_its_day_was_summarised(spark, tmp_path):
+    for symbols, fetch_days in (("AB", (2, 9)), ("C", (2,))):
+        rows = [landed(symbol, DAYS[0], 1.0, datetime(2025, 6, day)) for symbol, day in zip(symbols, fetch_days)]
+        days = landing.approx_landed_coverage(spark, write_tables(tmp_path, daily_bars=rows), str(tmp_path / "out"))
+    assert [(day.records, day.symbols_so_far) for day in sorted(days.collect())] == [(2, 2), (1, 3)]
+
+
 @pytest.mark.parametrize("market", ["odd_dir", "sector_dir"])
 def test_the_factor_is_the_leading_eigenvector(spark, request, market):
     data_dir = request.getfixturevalue(market)

@@ -135,6 +135,16 @@ def test_a_stopped_load_retries_twice_and_later_does_only_the_rest(spark, odd_di
     assert_matches_sql(daily_loads.describe_days(resumed.read()), odd_dir, "resume_stopped_load")
 
 
+def test_a_finished_day_is_loaded_again_when_a_row_lands_late(spark, small_dir, tmp_path):
+    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[0], 1.0, datetime(2025, 6, 9))])
+    daily_loads.load_fetch_days(spark, small_dir, str(tmp_path))
+    _, untouched = daily_loads.fetch_day_table(spark, tmp_path / "bars").folders()
+    write_tables(small_dir, daily_bars=[landed("ONE", DAYS[0], 1.0, datetime(2025, 6, 2))])
+    days = daily_loads.load_fetch_days(spark, small_dir, str(tmp_path))
+    assert dict(days.select("fetch_day", "records").collect()) == {date(2025, 6, 2): 81, date(2025, 6, 9): 1}
+    assert untouched in daily_loads.fetch_day_table(spark, tmp_path / "bars").folders()
+
+
 def test_new_rows_are_appended_once_with_ids_of_their_own(spark, odd_dir, tmp_path):
     appended = maintenance.load_new_rows(spark, odd_dir, str(tmp_path)).count()
     assert maintenance.load_new_rows(spark, odd_dir, str(tmp_path)).isEmpty()

@@ -138,7 +138,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for job in (*TABLE_JOBS, *REPORTS):
         description = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="the data folder with the input tables")
         command.add_argument("--target", required=True, help="this job's own output folder")

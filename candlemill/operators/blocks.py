@@ -21,6 +21,9 @@ LEAD_IN = "_lead_in"
 # the blocks even, and the copies at about 2% of the rows.
 _SAMPLE_DENSITY = 50
 
+# Blocks are made smaller than this only to give every core one.
+_SMALL_BLOCK = 10_000
+
 
 class Blocks:
     """Series, told apart by the columns ``series``, in an ``order`` that has no ties."""
@@ -32,15 +35,16 @@ class Blocks:
     def split(
         self, rows: DataFrame, count: int | None = None, lead_in: int = 0, drop_repeats: bool = False
     ) -> DataFrame:
-        """Add ``BLOCK``, which numbers ``count`` ranges of about equal size: by default one per shuffle partition.
+        """Add ``BLOCK``, which numbers ``count`` ranges of about equal size, or up to one per shuffle partition.
 
         Each block starts with copies of at least the ``lead_in`` rows before it, marked by ``LEAD_IN``. Over
         ``window``, the other rows then get the same lags and frames, up to that many rows back, as they would
         over their whole series. The rows are counted and sampled first, so costly ones should be ``staged``.
         """
-        partitions = shuffle_partitions(rows.sparkSession)
-        count, key = count or partitions, F.struct(*self.series, *self.order).alias("_key")
-        bounds = _pick_bounds(rows.select(key), count, lead_in)
+        partitions, size = shuffle_partitions(rows.sparkSession), rows.count()
+        count = count or min(partitions, max(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALL_BLOCK))
+        key, sample_size = F.struct(*self.series, *self.order).alias("_key"), count * _SAMPLE_DENSITY * (lead_in + 2)
+        bounds = _pick_bounds(rows.select(key).sample(sample_size / max(size, sample_size), seed=0), count, lead_in)
         keyed = (rows.distinct() if drop_repeats else rows).select("*", key)
         located = _locate(keyed, bounds, "_own", count)
         located = _locate(located, bounds, "_last", count) if lead_in else located.withColumn("_last", F.col("_own"))
@@ -48,7 +52,7 @@ class Blocks:
         return (
             located.withColumn(BLOCK, F.explode(own_only.otherwise(F.sequence("_own", "_last"))))
             .select(*rows.columns, BLOCK, (F.col(BLOCK) != F.col("_own")).alias(LEAD_IN))
-            .repartitionById(partitions, BLOCK)
+            .repartitionById(min(count, partitions), BLOCK)
         )
 
     def with_running(
@@ -78,16 +82,14 @@ class Blocks:
         )
 
 
-def _pick_bounds(keys: DataFrame, count: int, lead_in: int) -> DataFrame:
+def _pick_bounds(sample: DataFrame, count: int, lead_in: int) -> DataFrame:
     """One row with the keys at which the blocks after the first start: without lead-in, and with it.
 
     Sampled keys are real rows, so going back ``lead_in`` of them goes back at least that many rows. The bounds
     are checkpointed, so that a task which is run again puts its rows into the same blocks.
     """
-    wanted = count * _SAMPLE_DENSITY * (lead_in + 2)
-    sample = keys.sample(wanted / max(keys.count(), wanted), seed=0).distinct()
     in_order = Window.orderBy("_key")
-    marks = sample.withColumns(
+    marks = sample.distinct().withColumns(
         {BLOCK: F.ntile(count).over(in_order), "reach": F.first("_key").over(trailing(in_order, lead_in + 1))}
     )
     later_blocks = marks.where(F.col(BLOCK) > 1).groupBy(BLOCK)

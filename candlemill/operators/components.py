@@ -22,13 +22,13 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     while True:
-        edges = staged(edges.mapInArrow(_contract, edges.schema).distinct())
+        edges = staged(edges.mapInArrow(_shortcut, edges.schema).distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shortcut the chains that lie within one batch of edges, which saves most of the steps."""
     for batch in batches:
         parents = {}

@@ -72,6 +72,14 @@ class JdbcTable:
         ]
         return self._query(self.name, ranges)
 
+    def totals(self) -> DataFrame:
+        """One row with the table's records, companies, and first and last date, worked out by the database."""
+        date, company = (self._column_list(self.name, [name]) for name in ("date", "company"))
+        counts = f"COUNT(*) AS total_records, COUNT(DISTINCT {company}) AS companies"
+        span = f"MIN({date}) AS earliest_date, MAX({date}) AS latest_date"
+        totals = self._query(f"(SELECT {counts}, {span} FROM {self.name}) totals")
+        return totals.toDF(*map(str.lower, totals.columns))
+
     def _insert_once(self, rows: DataFrame) -> None:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         self._insert(rows.limit(0), staging)

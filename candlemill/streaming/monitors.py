@@ -68,7 +68,8 @@ def landing_monitor_job(
             recounted = seen.read().where(span).join(touched, "hour_start", "left_semi").groupBy("hour_start")
             hours.merge(recounted.agg(*counts, F.max("trade_date").alias("latest_date")))
 
-    return landed.select("bar_id", "symbol", "trade_date", "close_price", "fetched_at").writeStream.foreachBatch(publish)
+    needed = landed.select("bar_id", "symbol", "trade_date", "close_price", "fetched_at")
+    return needed.writeStream.foreachBatch(publish)
 
 
 def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: KeyedTable) -> DataStreamWriter:

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -22,10 +22,11 @@ def test_a_report_is_published_and_leaves_no_intermediate_files(spark, odd_dir,
 
 def test_options_reach_the_job(spark, odd_dir, tmp_path, setting):
     setting(SETTING_PREFIX + "url", embedded_database(spark))
-    options = "--tickers HOT TWIN --period 5d --database".split()
+    options, started = "--tickers HOT TWIN --period 5d --database".split(), datetime.now(UTC)
     run(spark, "market_etl_run", "--source", odd_dir, "--target", tmp_path, *options)
     summary = ParquetTable(spark, tmp_path / "runs").read().first()
-    assert summary == (["HOT", "TWIN"], 2, 10, date(2024, 3, 11), date(2024, 3, 15))
+    assert summary == (["HOT", "TWIN"], 2, 10, date(2024, 3, 11), date(2024, 3, 15), summary.logged_at)
+    assert started <= summary.logged_at.replace(tzinfo=UTC) <= datetime.now(UTC)
     assert configured_table(spark).read().count() == 10
 
 
@@ -35,6 +36,13 @@ def test_a_job_refuses_the_options_of_others(capsys):
     assert "--period" in capsys.readouterr().err
 
 
+def test_settings_are_pairs_whose_value_may_hold_an_equals_sign():
+    words = "top_movers --source a --target b --conf".split()
+    assert cli.build_parser().parse_args([*words, "url=x;y=1"]).conf == [("url", "x;y=1")]
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*words, "url"])
+
+
 def test_the_help_names_every_job():
     text = cli.build_parser().format_help()
     assert all(job.__name__ in text for job in (*cli.TABLE_JOBS, *cli.REPORTS))

@@ -17,10 +17,12 @@ from candlemill.operators.bars import normalise_columns
 from candlemill.operators.blocks import Blocks, without_lead_in
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.keys import fits_broadcast, lookup
+from candlemill.operators.metrics import with_global_previous_close
 from candlemill.operators.reshape import group_flat_columns, unstack_symbols
 from candlemill.operators.rolling import rolling_max, rolling_min, rolling_sum, with_rolling
 from candlemill.plans.transform import series_metrics
 from candlemill.sources.frames import listings_from
+from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
@@ -56,7 +58,7 @@ def test_a_lookup_spreads_a_hot_key(spark, skewed):
 
 def test_blocks_are_even_overlap_little_and_take_one_shuffle(skewed):
     order = Blocks(["key"], ["id"])
-    lagged = order.split(skewed, lead_in=2).withColumn("earlier", F.lag("id", 2).over(order.window))
+    lagged = order.split(skewed, 16, lead_in=2).withColumn("earlier", F.lag("id", 2).over(order.window))
     assert largest_share(lagged) < 0.1 and lagged.count() < 1.03 * skewed.count()
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(lagged), re.MULTILINE)) == 1
     plain = skewed.withColumn("earlier", F.lag("id", 2).over(Window.partitionBy("key").orderBy("id")))
@@ -76,6 +78,11 @@ def test_series_metrics_do_not_depend_on_the_blocks(spark, odd_dir, blocks):
     assert_matches_sql(metrics, odd_dir, "long_series_metrics")
 
 
+def test_the_global_lag_does_not_depend_on_the_blocks(spark, odd_dir):
+    lagged = with_global_previous_close(read_company_bars(spark, odd_dir, ["symbol", "close_price"]), blocks=20_000)
+    assert_matches_sql(lagged.select("date", "company", "previous_close"), odd_dir, "previous_close_global")
+
+
 def test_timelines_do_not_depend_on_the_blocks(spark, odd_dir):
     landed, runs = read_table(spark, odd_dir, "daily_bars"), read_table(spark, odd_dir, "fetch_runs")
     assert_matches_sql(known_closes(landed, runs, blocks=60), odd_dir, "close_known_at_run")

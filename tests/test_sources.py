@@ -12,6 +12,7 @@ import pytest
 from candlemill.errors import NoDataError
 from candlemill.operators.reshape import unstack_symbols
 from candlemill.plans.csv_ingest import ingest_csv_files
+from candlemill.plans.etl import scheduled_etl_run
 from candlemill.plans.feeds import consolidated_bars
 from candlemill.schema import BAR_FIELDS, SOURCE_NAMES
 from candlemill.sinks.parquet import ParquetTable
@@ -24,6 +25,8 @@ from tests.markets import landed, read_rows, write_tables
 HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
 LINE = "2024-01-02,1,2.5,.5,+2.,1e3,0,0"
 NOT_NUMBERS = ("-inf", "Infinity", "1e999", "1d", "0x1", "1 0", "\t1", "１", ".", "1e")
+
+# These files and the payloads below are made up for the tests, and most are broken on purpose.
 CSV_TEXTS = (
     f"{HEADER}\n{LINE}\n",
     f"\ufeff{HEADER}\r\n{LINE}\r\n\r\n{HEADER}\r\n2024-01-03,1,2\r\n{LINE}\r",
@@ -210,6 +213,15 @@ def test_landed_bars_may_be_text_files(spark, tmp_path, file_format):
     assert read_table(spark, folder, "daily_bars", file_format).collect() == rows.collect()
 
 
+def test_a_pandas_download_can_be_landed_for_the_daily_job(spark, tmp_path):
+    columns = pd.MultiIndex.from_product([["AA", "BB"], ["Close"]])
+    frame = pd.DataFrame([[10.0, 20.0], [11.0, 19.0]], pd.date_range("2024-01-02", periods=2), columns)
+    listings_from(spark, {"AA": "aa", "BB": "bb"}).write.parquet(table_path(tmp_path, "listings"))
+    wide_from_pandas(spark, frame, 1, datetime(2024, 1, 4)).write.parquet(table_path(tmp_path, "wide_bars"))
+    leads = scheduled_etl_run(spark, str(tmp_path)).select("company", "relative_performance").dropna()
+    assert dict(leads.collect()) == {"aa": 7.5, "bb": -7.5}
+
+
 def test_a_pandas_download_becomes_long_rows(spark):
     columns = pd.MultiIndex.from_product([["AA", "B.B"], ["Close", "Volume"]])
     frame = pd.DataFrame([[1.5, 10, None, None], [2.5, 20, 7.0, 30]], pd.date_range("2024-01-02", periods=2), columns)

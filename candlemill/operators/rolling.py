@@ -1,15 +1,14 @@
 """Means, sums and extremes over trailing windows.
 
 Spark evaluates a sliding frame afresh for every row, so a window of 252 rows costs 252 steps per row.
-A long window is therefore put together from about sqrt(size) short frames, each computed once and reused
+A long window is therefore put together from spans of 1, 4, 16, ... rows, each made of four of the next shorter
 by ``lag``. Unlike a difference of running totals, that works for extremes too, and one huge value cannot
 spoil the sums of later windows.
 """
 
-import math
 import operator
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -18,6 +17,9 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import rounded_mean
 from candlemill.functions.windows import trailing
 
+# How many spans make up the next longer one.
+_FAN = 4
+
 
 def with_rounded_mean(rows: DataFrame, name: str, value: str, series: WindowSpec, size: int) -> DataFrame:
     """Add the mean of the non-null values in the last ``size`` rows, to two places and exact on ties."""
@@ -28,38 +30,63 @@ def with_rounded_mean(rows: DataFrame, name: str, value: str, series: WindowSpec
 
 @dataclass(frozen=True)
 class Rolling:
-    """An ``aggregate`` of ``value`` over ``size`` rows, and how to ``merge`` its results on parts of them."""
+    """The column ``value`` over ``size`` rows. ``merge`` combines any number of values or of its own results."""
 
-    value: Column | str
+    value: str
     size: int
-    aggregate: Callable[[Column | str], Column]
     merge: Callable[..., Column]
 
+    @property
+    def column(self) -> str:
+        """The column that holds it while longer windows are built from it."""
+        return self.value if self.size == 1 else f"{self.merge.__name__}_{self.value}_{self.size}"
+
+    def from_spans(self, series: WindowSpec, span: int) -> Column:
+        """Cover the window, from the current row backwards, with spans of ``span`` rows and then shorter ones."""
+        parts, back = [], 0
+        while back < self.size:
+            while span > self.size - back:
+                span //= _FAN
+            column = replace(self, size=span).column
+            parts.append(F.lag(column, back).over(series) if back else F.col(column))
+            back += span
+        return self.merge(*parts)
+
+
+def _sum(*parts: Column) -> Column:
+    return reduce(operator.add, map(F.zeroifnull, parts))
+
+
+def _max(*parts: Column) -> Column:
+    return F.greatest(*parts, F.lit(None))
+
+
+def _min(*parts: Column) -> Column:
+    return F.least(*parts, F.lit(None))
+
 
-def rolling_sum(value: Column | str, size: int) -> Rolling:
+def rolling_sum(value: str, size: int) -> Rolling:
     """The sum of the non-null values; zero if there is none."""
-    return Rolling(value, size, F.sum, lambda *parts: reduce(operator.add, map(F.zeroifnull, parts)))
+    return Rolling(value, size, _sum)
 
 
-def rolling_max(value: Column | str, size: int) -> Rolling:
+def rolling_max(value: str, size: int) -> Rolling:
     """The largest non-null value."""
-    return Rolling(value, size, F.max, lambda *parts: F.array_max(F.array(*parts)))
+    return Rolling(value, size, _max)
 
 
-def rolling_min(value: Column | str, size: int) -> Rolling:
+def rolling_min(value: str, size: int) -> Rolling:
     """The smallest non-null value."""
-    return Rolling(value, size, F.min, lambda *parts: F.array_min(F.array(*parts)))
+    return Rolling(value, size, _min)
 
 
 def with_rolling(rows: DataFrame, series: WindowSpec, columns: Mapping[str, Rolling]) -> DataFrame:
-    """Add the given columns. All share two passes over the sorted series."""
-    short_frames, whole_windows = {}, {}
-    for name, rolling in columns.items():
-        step = math.isqrt(rolling.size)
-        short_frames[name] = rolling.aggregate(rolling.value).over(trailing(series, step))
-        covered = rolling.size - rolling.size % step
-        parts = [F.col(name), *(F.lag(name, back).over(series) for back in range(step, covered, step))]
-        if covered < rolling.size:
-            parts.append(rolling.aggregate(rolling.value).over(series.rowsBetween(1 - rolling.size, -covered)))
-        whole_windows[name] = rolling.merge(*parts)
-    return rows.withColumns(short_frames).withColumns(whole_windows)
+    """Add the given columns. They share one sort, and windows of the same kind share their spans."""
+    if any(rolling.size < 1 for rolling in columns.values()):
+        raise ValueError("a window needs at least one row")
+    spanned, span = rows, 1
+    while longer := [replace(rolling, size=span * _FAN) for rolling in columns.values() if rolling.size >= span * _FAN]:
+        spanned = spanned.withColumns({part.column: part.from_spans(series, span) for part in longer})
+        span *= _FAN
+    windows = (rolling.from_spans(series, span).alias(name) for name, rolling in columns.items())
+    return spanned.select(*rows.columns, *windows)

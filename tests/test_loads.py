@@ -207,6 +207,20 @@ def test_a_change_of_the_first_close_too_small_to_show_still_counts_for_later_ba
         assert_matches_sql(changes, small_dir, "incremental_metrics_refresh")
 
 
+def test_a_refresh_is_the_same_when_companies_share_a_bucket(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "_BUCKETS", 2)
+    assert_matches_sql(incremental.incremental_metrics_refresh(spark, odd_dir), odd_dir, "incremental_metrics_refresh")
+
+
+def test_a_corrected_bar_restates_its_peers_without_rewriting_their_rows(spark, small_dir, tmp_path):
+    listings, table = read_table(spark, small_dir, "listings"), incremental.MetricTable(spark, tmp_path / "metrics")
+    table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
+    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[20], 50.0, datetime(2025, 6, 3))])
+    written = table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
+    assert sorted(written.select(*BAR_KEY).collect()) == [(day, "hot stuff") for day in DAYS[20:34]]
+    assert_matches_sql(table.read(), small_dir, "company_metrics")
+
+
 def test_a_refresh_that_was_killed_between_its_two_writes_is_completed_by_the_next(spark, small_dir, tmp_path):
     listings = read_table(spark, small_dir, "listings")
     table = incremental.MetricTable(spark, tmp_path / "metrics")

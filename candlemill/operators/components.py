@@ -7,6 +7,7 @@ of a chain's length. An edge always points from a ``node`` to a smaller ``parent
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,37 +15,55 @@ from pyspark.sql import functions as F
 from candlemill.operators.keys import lookup
 from candlemill.workspace import staged
 
+EDGES_PER_TASK = 250_000
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+
+def smallest_connected(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with the smallest of its component as ``parent``.
 
-    That smallest node gets no row of its own.
+    That smallest node gets no row of its own. Before each step, every task shortcuts the chains within its own
+    ``edges_per_task`` edges, which saves most of the steps.
     """
+
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _gathered(batches, edges_per_task):
+            stars = to_stars(*(column.to_numpy() for column in table.columns))
+            yield pa.record_batch(list(stars), schema=table.schema)
+
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     while True:
-        edges = staged(edges.mapInArrow(_shortcut, edges.schema).distinct())
+        edges = staged(edges)
+        tasks = edges.count() // edges_per_task + 1
+        edges = staged(edges.coalesce(tasks).mapInArrow(shortcut, edges.schema).distinct())
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(staged(_large_star(edges)))
+
+
+def to_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: each node, and the smallest node that it reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_child = root != np.arange(len(nodes))
+    return nodes[is_child], nodes[root[is_child]]
 
 
-def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shortcut the chains that lie within one batch of edges, which saves most of the steps."""
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held, rows = [], 0
     for batch in batches:
-        parents = {}
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
-
-
-def _root(parents: dict, node):
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:

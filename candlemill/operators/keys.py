@@ -4,15 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from candlemill.session import shuffle_partitions
-from candlemill.workspace import staged
 
 BROADCAST_ROWS = 1_000_000
 
 # Spark estimates sizes from compressed files. In memory, a table may take up to about this many times as much.
 _EXPANSION = 50
 
+_FEWEST_ROWS_PER_SALT = 100
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case of letters."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while (name := f"_{name}") in taken:
+        pass
+    return name
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column) -> DataFrame:
     """Each key's last row in ``order``, with any further aggregates over all the key's rows.
@@ -33,24 +48,39 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate * _EXPANSION <= limit or (estimate <= limit and table.count() <= BROADCAST_ROWS)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose rows fill several shuffle partitions, and how many. There are fewer of them than partitions."""
-    counts = staged(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    salts = F.ceil(share * shuffle_partitions(rows.sparkSession)).cast("int")
-    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The hashes of the keys whose rows fill several shuffle partitions, and how many. Fewer than partitions."""
+    counts = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("rows"))
+    share = F.col("rows") / counts.agg(F.sum("rows")).scalar()
+    salts = F.ceil(F.least(share * shuffle_partitions(rows.sparkSession), F.col("rows") / _FEWEST_ROWS_PER_SALT))
+    return counts.select("key", salts.alias("salts")).where(F.col("salts") > 1).collect()
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a much smaller table, by an inner, left, semi or anti join.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join rows with hot keys to a table without any, by an inner, left, semi or anti join.
 
-    The table is broadcast if it fits. Otherwise each hot key's rows are spread over as many tasks as they fill,
-    and only that key's part of the table is copied to them.
+    The table is broadcast if it fits. Otherwise the keys of the rows are counted first, so filter the rows before
+    and stage costly ones. Each hot key's rows are then spread over as many tasks as they fill, by a hash of the
+    columns ``spread_by`` or else of all plain ones, and only that key's part of the table is copied to those tasks.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    hot, salts = F.broadcast(_hot_keys(rows, on)), F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    copies = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema))
+    hot_keys = _hot_keys(rows, key_hash)
+    if not hot_keys:
+        return rows.join(table, on, how)
+    hashed, salts, salt = (unused_name(name, rows, table) for name in ("hashed", "salts", "salt"))
+    values = ", ".join(f"({key}L, {count})" for key, count in hot_keys)
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {values}").toDF(hashed, salts))
+    count = F.coalesce(salts, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col(hashed), "left").withColumn(salt, value).drop(hashed, salts)
+
+    plain = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    spread = salted(rows, F.pmod(F.hash(*on, *(spread_by or plain)), count))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copies, [*on, salt], how).drop(salt)

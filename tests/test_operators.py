@@ -24,6 +24,7 @@ from candlemill.plans.transform import series_metrics
 from candlemill.sources.frames import listings_from
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
+from candlemill.workspace import staged
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 
@@ -52,8 +53,13 @@ def skewed(spark, setting):
     return spark.range(0, 32_000, 1, 16).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 1000)"))
 
 
-def test_a_lookup_spreads_a_hot_key(spark, skewed):
-    assert largest_share(lookup(skewed, spark.range(1000).toDF("key"), ["key"])) < 0.25
+def test_a_lookup_spreads_a_hot_key_that_comes_from_one_partition(spark, skewed):
+    assert largest_share(lookup(staged(skewed.coalesce(1)), spark.range(1000).toDF("key"), ["key"])) < 0.25
+
+
+def test_filters_pass_a_salted_lookup_and_reach_the_scan(spark, skewed):
+    joined = lookup(staged(skewed), spark.range(1000).toDF("key"), ["key"])
+    assert re.search(r"PushedFilters: .*LessThan\(id,50\)", plan_of(joined.where("id < 50")))
 
 
 def test_blocks_are_even_overlap_little_and_take_one_shuffle(skewed):
@@ -102,13 +108,14 @@ def test_long_windows_equal_plain_frames(spark):
     assert_same_rows(with_rolling(values, series, pieced).collect(), values.select("*", *plain).collect())
 
 
-def test_components_follow_long_chains_across_tasks(spark, setting):
+@pytest.mark.parametrize("edges_per_task", [2, 1000])
+def test_components_follow_long_chains_across_tasks(spark, setting, edges_per_task):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     nodes = random.Random(0).sample(range(1000), 90)
     chain, star = nodes[:60], nodes[60:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), (chain[1], chain[0])]
     random.Random(1).shuffle(links)
-    found = smallest_connected(spark.createDataFrame(links, "a int, b int"))
+    found = smallest_connected(spark.createDataFrame(links, "a int, b int"), edges_per_task)
     expected = {node: min(group) for group in (chain, star) for node in group if node != min(group)}
     assert dict(found.collect()) == expected
 

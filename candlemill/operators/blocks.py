@@ -5,6 +5,7 @@ a block starts with copies of the rows just before it. For running aggregates, i
 blocks before it. Either way the rows are shuffled once.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ LEAD_IN = "_lead_in"
 # The blocks' bounds are picked from a sample of this many rows per block and per row of lead-in. That keeps
 # the blocks even, and the copies at about 2% of the rows.
 _SAMPLE_DENSITY = 50
+_BOUNDS_PER_TASK = 64
 
 # Blocks are made smaller than this only to give every core one.
 _SMALL_BLOCK = 10_000
@@ -85,16 +87,20 @@ class Blocks:
 def _pick_bounds(sample: DataFrame, count: int, lead_in: int) -> DataFrame:
     """One row with the keys at which the blocks after the first start: without lead-in, and with it.
 
-    Sampled keys are real rows, so going back ``lead_in`` of them goes back at least that many rows. The bounds
-    are checkpointed, so that a task which is run again puts its rows into the same blocks.
+    Sampled keys are real rows, so going back ``lead_in`` of them goes back at least that many rows. The sample is
+    itself cut into ranges, each of which picks its own few bounds. They are checkpointed, so that a task which is
+    run again puts its rows into the same blocks.
     """
-    in_order = Window.orderBy("_key")
-    marks = sample.distinct().withColumns(
-        {BLOCK: F.ntile(count).over(in_order), "reach": F.first("_key").over(trailing(in_order, lead_in + 1))}
+    ranges = math.ceil(count / _BOUNDS_PER_TASK)
+    in_order = Window.partitionBy("range").orderBy("_key")
+    keys = sample.repartitionByRange(ranges, "_key").distinct().withColumn("range", F.spark_partition_id())
+    marks = keys.withColumns(
+        {BLOCK: F.ntile(count // ranges).over(in_order), "reach": F.lag("_key", lead_in).over(in_order)}
     )
-    later_blocks = marks.where(F.col(BLOCK) > 1).groupBy(BLOCK)
-    starts = later_blocks.agg(F.min("_key").alias("_own"), F.min("reach").alias("_last"))
-    return checkpointed(starts.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("_own", "_last"))))
+    tiles = marks.where(F.col("reach").isNotNull()).groupBy("range", BLOCK)
+    ends = tiles.agg(F.max("_key").alias("_own"), F.max("reach").alias("_last"))
+    bounds = (F.slice(F.sort_array(F.collect_list(name)), 1, count - 1).alias(name) for name in ("_own", "_last"))
+    return checkpointed(ends.agg(*bounds))
 
 
 def _locate(keyed: DataFrame, bounds: DataFrame, name: str, count: int) -> DataFrame:

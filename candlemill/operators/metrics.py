@@ -15,7 +15,7 @@ from candlemill.functions.windows import so_far, trailing
 from candlemill.operators.bars import valid_closes, with_finite_numbers
 from candlemill.operators.blocks import BLOCK, Blocks, without_lead_in
 from candlemill.operators.rolling import with_rounded_mean
-from candlemill.schema import BAR_FIELDS, METRICS
+from candlemill.schema import BAR_FIELDS, METRICS, quoted
 from candlemill.workspace import staged
 
 
@@ -63,13 +63,25 @@ def add_metrics(
     rows = with_finite_numbers(valid_closes(bars))
     if global_lag:
         rows = with_global_previous_close(rows, "symbol" if "symbol" in bars.columns else entity, scope)
-    else:
+    if not scope:
+        rows = _shuffled_whole(rows, entity)
+    if not global_lag:
         rows = with_previous_close(rows, series)
     absent = {name: F.lit(None).cast("double") for name in BAR_FIELDS if name not in bars.columns}
     rows = with_peer_metrics(with_series_metrics(rows.withColumns(absent), series, windows), scope)
     return windows.name_columns(rows.select(*bars.columns, *METRICS))
 
 
+def _shuffled_whole(bars: DataFrame, entity: str) -> DataFrame:
+    """Shuffle the bars by ``entity`` in a way that the rows and the means of their dates can share.
+
+    The means need fewer columns. Spark would prune the others below the shuffle and so have to run it twice, which
+    it cannot do to a bar that is packed in an array.
+    """
+    packed = bars.select(entity, F.array(F.struct(*map(quoted, bars.drop(entity).columns))).alias("_bar"))
+    return packed.repartition(entity).select(entity, F.inline_outer("_bar"))
+
+
 def with_previous_close(bars: DataFrame, series: WindowSpec) -> DataFrame:
     """Add the close of the series' preceding bar."""
     return bars.withColumn("previous_close", F.lag("close_price").over(series))

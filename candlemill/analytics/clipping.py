@@ -1,81 +1,51 @@
 """A mean return per date that splits and bad quotes cannot drag.
 
 Returns that lie too many deviations from the mean of those still kept are dropped, again and again, until
-none does. A date with few returns goes through all its passes in one task. A crowded date is never gathered:
-what it keeps is always an interval, so each pass is an aggregate that narrows two bounds.
+none does. A date's returns are never gathered: what it keeps is always an interval, so each pass is an aggregate
+over the dates that are not settled yet.
 """
 
-import math
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import varies
-from candlemill.operators.arrays import from_lists
 from candlemill.operators.bars import returns_of
 from candlemill.sources.history import read_symbol_bars
 from candlemill.workspace import staged
 
-# The most returns of one date that a task holds at once: 8 MB as doubles.
-GATHER_LIMIT = 1_000_000
+# A return exactly on the limit stays. The limit is widened by more than the rounding error of the sums behind it.
+_TIE_MARGIN = 1 + 1e-10
 
 
-def _clip(values: np.ndarray, deviations: float) -> dict:
-    rounds = 0
-    while len(values) > 1:
-        distances = np.abs(values - values.mean())
-        outside = distances > deviations * math.sqrt(distances @ distances / (len(values) - 1))
-        if not outside.any():
-            break
-        values, rounds = values[~outside], rounds + 1
-    return {"kept": len(values), "clipped_mean": values.mean(), "rounds": rounds}
-
-
-def _clip_gathered(returns: DataFrame, deviations: float) -> DataFrame:
-    @F.arrow_udf("kept bigint, clipped_mean double, rounds int")
-    def clip(dates: pa.Array) -> pa.Array:
-        outcome = pa.struct({"kept": pa.int64(), "clipped_mean": pa.float64(), "rounds": pa.int32()})
-        return pa.array([_clip(values, deviations) for values in from_lists(dates)], outcome)
-
-    gathered = returns.groupBy("date").agg(F.collect_list("return_pct").alias("returns"))
-    return gathered.select("date", clip("returns").alias("outcome")).select("date", "outcome.*")
-
-
-def _clip_in_passes(returns: DataFrame, dates: DataFrame, deviations: float) -> Iterator[DataFrame]:
-    """After each pass over the returns, yield the dates that it settled."""
-    value = F.col("return_pct")
-    reach = deviations * F.stddev_samp(value)
-    low, high = F.greatest(F.min(value), F.avg(value) - reach), F.least(F.max(value), F.avg(value) + reach)
-    drops = varies(value) & ((low > F.min(value)) | (high < F.max(value)))
-    bounds = dates.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
-    while not bounds.isEmpty():
-        state = staged(
-            returns.join(F.broadcast(bounds), "date")
-            .where(value.between(F.col("low"), F.col("high")))
-            .groupBy("date", "rounds")
-            .agg(
-                F.count("*").alias("kept"),
-                F.avg(value).alias("clipped_mean"),
-                low.alias("low"),
-                high.alias("high"),
-                drops.alias("drops"),
-            )
-        )
-        yield state.where(~F.col("drops")).select("date", "kept", "clipped_mean", "rounds")
-        bounds = state.where("drops").select("date", "low", "high", (F.col("rounds") + 1).alias("rounds"))
-
-
-def clipped_means(returns: DataFrame, deviations: float = 3.0, gather_limit: int = GATHER_LIMIT) -> DataFrame:
+def clipped_means(returns: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per ``date``, the plain and the clipped mean of ``return_pct``, and how many passes dropped something."""
-    returns = staged(returns.select("date", "return_pct"))
-    days = returns.groupBy("date").agg(F.count("*").alias("members"), F.avg("return_pct").alias("plain_mean"))
-    crowded = days.where(F.col("members") > gather_limit).select("date")
-    gathered = _clip_gathered(returns.join(F.broadcast(crowded), "date", "left_anti"), deviations)
-    return days.join(reduce(DataFrame.unionByName, _clip_in_passes(returns, crowded, deviations), gathered), "date")
+    returns, value = staged(returns.select("date", "return_pct")), F.col("return_pct")
+    still_kept = (
+        F.count("*").alias("kept"),
+        F.avg(value).alias("clipped_mean"),
+        (deviations**2 * _TIE_MARGIN * F.var_samp(value)).alias("squared_limit"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    low, high = F.col("low"), F.col("high")
+
+    def is_outlier(number: Column) -> Column:
+        return (low < high) & (F.pow(number - F.col("clipped_mean"), 2) > F.col("squared_limit"))
+
+    plain = F.count("*").alias("members"), F.avg(value).alias("plain_mean")
+    dates, settled = returns.groupBy("date").agg(*plain, *still_kept), []
+    drops = is_outlier(low) | is_outlier(high)
+    while True:
+        dates = staged(dates)
+        result = dates.where(~drops).select("date", "members", "plain_mean", "kept", "clipped_mean")
+        settled.append(result.withColumn("rounds", F.lit(len(settled))))
+        if dates.where(drops).isEmpty():
+            return reduce(DataFrame.union, settled)
+        # One row per date.
+        unsettled = returns.join(F.broadcast(dates.where(drops)), "date")
+        staying = unsettled.where(value.between(low, high) & ~is_outlier(value))
+        dates = staying.groupBy("date", "members", "plain_mean").agg(*still_kept)
 
 
 def clipped_peer_mean(spark: SparkSession, data_dir: str) -> DataFrame:

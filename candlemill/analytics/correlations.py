@@ -10,13 +10,11 @@ from candlemill.operators.keys import lookup
 from candlemill.operators.requests import ticker_set
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
+from candlemill.workspace import staged
 
 # A long ticker list is paired in slices of this many first members, each of which can go to another task.
 _SLICE = 32
 
-# A symbol's quarters are dealt into this many hands, so that one with very many partners takes as many tasks.
-_HANDS = 16
-
 
 def requested_pairs(runs: DataFrame) -> DataFrame:
     """The pairs of symbols that share a ticker list, with the number of ``watchlists`` that name both.
@@ -38,16 +36,16 @@ def requested_pairs(runs: DataFrame) -> DataFrame:
 def correlate_pairs(bars: DataFrame, pairs: DataFrame, min_days: int = MIN_RETURNS) -> DataFrame:
     """Add ``common_days`` and the ``correlation`` of returns to the pairs that have ``min_days`` in common."""
     # Returns meet their partners' a quarter at a time, which shuffles far fewer rows than a day at a time.
-    quarters = (
+    quarters = staged(
         returns_of(bars)
         .groupBy("symbol", (F.year("date") * 4 + F.quarter("date")).alias("quarter"))
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "return_pct"))).alias("returns"))
     )
-    first = quarters.toDF("symbol_a", "quarter", "returns_a").withColumn("hand", F.pmod("quarter", F.lit(_HANDS)))
+    # On either side, a symbol with very many partners is spread over tasks by those partners.
+    first, second = (quarters.toDF(f"symbol_{side}", "quarter", f"returns_{side}") for side in "ab")
+    with_first = lookup(staged(pairs), first, ["symbol_a"], spread_by=["symbol_b"])
     return (
-        pairs.withColumn("hand", F.explode(F.sequence(F.lit(0), F.lit(_HANDS - 1))))
-        .join(first, ["symbol_a", "hand"])
-        .join(quarters.toDF("symbol_b", "quarter", "returns_b"), ["symbol_b", "quarter"])
+        lookup(with_first, second, ["symbol_b", "quarter"], spread_by=["symbol_a"])
         .select(*pairs.columns, "returns_b", F.explode("returns_a").alias("date", "a"))
         .withColumn("b", F.try_element_at("returns_b", F.col("date")))
         .where(F.col("b").isNotNull())

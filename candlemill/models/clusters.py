@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.errors import AuditError
 from candlemill.functions.numbers import pct_change
 from candlemill.models.store import new_model_path
 from candlemill.operators.bars import MIN_RETURNS, with_returns
@@ -39,19 +40,17 @@ def behaviour(bars: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
 
 
 def _k_means(scaled: DataFrame, clusters: int) -> KMeansModel:
-    """The first good start, or else the best. k-means can end with empty clusters or in a poor optimum."""
+    """The first good start. k-means can end with empty clusters or in a poor optimum."""
     usable = scaled.select(*FEATURES).distinct().limit(clusters).count()
     squared_length = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, value: total + value * value)
     total_spread = scaled.agg(F.sum(squared_length)).first()[0]
     learner = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-    tried = []
     for start in range(_STARTS):
         model = learner.setSeed(start).setInitSteps(2 + start).fit(scaled)
         unused = usable - sum(size > 0 for size in model.summary.clusterSizes)
         if not unused and model.summary.trainingCost <= _GOOD_SPREAD * total_spread:
             return model
-        tried.append((unused, model.summary.trainingCost, start, model))
-    return min(tried)[-1]
+    raise AuditError(f"none of {_STARTS} starts of k-means found {clusters} clusters that explain half of the spread")
 
 
 def cluster_symbols(bars: DataFrame, model_path: str, clusters: int = 6) -> DataFrame:
@@ -74,6 +73,7 @@ def behaviour_clusters(spark: SparkSession, data_dir: str, target: str | None =
     """Sort the symbols into six groups by behaviour, and save the model.
 
     There is one row per symbol with 30 returns, giving its median move, range and log volume, and its ``cluster``.
+    Fails rather than save a grouping that leaves a group empty or explains less than half of the spread.
     """
     bars = read_symbol_bars(spark, data_dir, ["high_price", "low_price", "close_price", "volume"])
     return cluster_symbols(bars, new_model_path(spark, target, "behaviour"))

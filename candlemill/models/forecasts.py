@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import pct_change
+from candlemill.functions.numbers import finite, pct_change
 from candlemill.functions.windows import along_symbol, so_far, trailing
 from candlemill.models.store import new_model_path, report_scores
 from candlemill.operators.bars import with_returns
@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 HELD_OUT_DAYS = 90
 HORIZON = 7
 
-# Moves beyond this many percent are mostly splits and bad quotes. Models see them cut down to it.
-_WILD_MOVE = 12.0
+# Moves beyond this many times a symbol's own typical one are mostly splits and bad quotes. Models see them cut down.
+_WILD_MULTIPLE = 8.0
 _RIDGE = 1e-4
 
 
@@ -42,13 +42,19 @@ class Forecast:
     model: PipelineModel | None
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
+def _clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value within bounds. Null stays null."""
     return F.when(value > high, high).when(value < low, low).otherwise(value)
 
 
+def _with_wild_move(returns: DataFrame) -> DataFrame:
+    """Add the size beyond which a move is wild for the symbol, from a mean of its moves so far that few cannot sway."""
+    typical = F.expm1(F.avg(F.log1p(F.abs(finite("return_pct")))).over(so_far(along_symbol())))
+    return returns.withColumn("wild_move", _WILD_MULTIPLE * F.zeroifnull(typical))
+
+
 def _tamed(move: Column) -> Column:
-    return _clamp(move, -_WILD_MOVE, _WILD_MOVE)
+    return _clamp(move, -F.col("wild_move"), F.col("wild_move"))
 
 
 def _train(
@@ -77,7 +83,7 @@ def forecast_volatility(bars: DataFrame, model_path: str) -> Forecast:
     """
     series, size = along_symbol(), F.abs(_tamed(F.col("return_pct")))
     windowed = (
-        with_returns(bars)
+        _with_wild_move(with_returns(bars))
         .withColumn("size", size)
         .withColumns(
             {
@@ -95,7 +101,7 @@ def forecast_volatility(bars: DataFrame, model_path: str) -> Forecast:
     examples = windowed.select(*columns, "known", label, *(F.log1p(name).alias(name) for name in features))
     model, held_out = _train(examples, features, LinearRegression(solver="normal", regParam=_RIDGE), model_path)
 
-    predicted = _clamp(F.expm1("prediction"), 0.0, _WILD_MOVE) if model else F.col("current_volatility")
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)) if model else F.col("current_volatility")
     rows = held_out.select(*columns, predicted.alias("predicted"))
     errors = {"error": "predicted", "baseline_error": "current_volatility"}
     means = (F.avg(F.abs(F.log1p(guess) - F.log1p("actual"))).alias(name) for name, guess in errors.items())
@@ -131,7 +137,7 @@ def forecast_direction(bars: DataFrame, model_path: str) -> Forecast:
     """
     series, move = along_symbol(), F.col("move")
     windowed = (
-        with_returns(bars)
+        _with_wild_move(with_returns(bars))
         .withColumn("move", _tamed(F.col("return_pct")))
         .withColumns(
             {

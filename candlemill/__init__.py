@@ -8,12 +8,12 @@ from candlemill.operators.bars import company_bars, symbol_bars
 from candlemill.operators.metrics import Windows, add_metrics
 from candlemill.session import build_session
 from candlemill.sinks.jdbc import JdbcTable
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
 
 __all__ = [
     "JdbcTable",
-    "KeyedTable",
     "ParquetTable",
+    "Snapshot",
     "Windows",
     "add_metrics",
     "build_session",

@@ -14,7 +14,8 @@ from candlemill.operators.blocks import Blocks, without_lead_in
 from candlemill.operators.keys import lookup
 from candlemill.operators.metrics import with_previous_close
 from candlemill.schema import LANDING_ORDER
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
+from candlemill.sources.ledger import InputLedger
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, staged
 
@@ -77,32 +78,22 @@ def close_versions(landed: DataFrame, blocks: int | None = None) -> DataFrame:
 
 
 def day_summaries(landed: DataFrame) -> DataFrame:
-    """Per fetch day, the row count, the last landed id, and HyperLogLog sketches of the symbols and of the bars."""
+    """Per fetch day, the row count and HyperLogLog sketches of the symbols and of the bars."""
     return landed.groupBy(day_of("fetched_at").alias("fetch_day")).agg(
         F.count("*").alias("records"),
-        F.max("bar_id").alias("last_bar_id"),
         F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("symbols"),
         F.hll_sketch_agg(F.xxhash64("symbol", "trade_date"), SKETCH_BITS).alias("bars"),
     )
 
 
-def summarise_new_days(landed: DataFrame, summaries: KeyedTable) -> None:
-    """Store the summaries from the last stored day on, or from an earlier one for which rows have landed late.
+def coverage(summaries: DataFrame) -> DataFrame:
+    """The estimated distinct symbols and bars of each fetch day and of all days up to it.
 
-    Both filters reach the scan, so the files of older days are skipped.
+    A day may have several ``day_summaries``, of rows that landed at different times.
     """
-    day = day_of("fetched_at")
-    if summaries.exists():
-        last_day, last_id = summaries.read().agg(F.max("fetch_day"), F.max("last_bar_id")).first()
-        if last_day:
-            since = landed.where(F.col("bar_id") > last_id).agg(F.least(F.min(day), F.lit(last_day))).first()[0]
-            landed = landed.where(day >= since)
-    summaries.merge(day_summaries(landed))
-
-
-def coverage(days: DataFrame) -> DataFrame:
-    """From ``day_summaries``, the estimated distinct symbols and bars of each fetch day and of all days up to it."""
     sketches = ("symbols", "bars")
+    united = (F.hll_union_agg(name).alias(name) for name in sketches)
+    days = summaries.groupBy("fetch_day").agg(F.sum("records").alias("records"), *united)
     up_to_day = along_calendar("fetch_day")
     return days.select(
         "fetch_day",
@@ -126,16 +117,19 @@ def bar_revision_history(spark: SparkSession, data_dir: str, target: str | None
     Each ``version`` of a close was current from ``valid_from`` to ``valid_to``, which is null for the present one.
     That explains why a metric published earlier differs from today's.
     """
-    history = ParquetTable(spark, f"{target or new_folder(spark, 'revisions')}/versions")
+    history = Snapshot(spark, f"{target or new_folder(spark, 'revisions')}/versions")
     return history.replace(close_versions(read_table(spark, data_dir, "daily_bars")))
 
 
 def approx_landed_coverage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Summarise the new fetch days, and report how many symbols and bars landed on each day and up to it.
+    """Summarise the newly landed files, and report how many symbols and bars landed on each day and up to it.
 
     ``records`` is exact and the other counts are estimates. The gap between the records and the growth of
     ``bars_so_far`` is what was downloaded again.
     """
-    summaries = KeyedTable(spark, f"{target or new_folder(spark, 'coverage')}/summaries", ["fetch_day"])
-    summarise_new_days(read_table(spark, data_dir, "daily_bars"), summaries)
-    return coverage(summaries.read())
+    folder = target or new_folder(spark, "coverage")
+    summaries = ParquetTable(spark, f"{folder}/summaries")
+    ledger = InputLedger(spark, f"{folder}/summarised_files", data_dir, "daily_bars")
+    summaries.append(day_summaries(ledger.unseen).withColumn("run", F.lit(ledger.run)))
+    ledger.finish()
+    return coverage(summaries.read().join(ledger.finished_runs, "run", "left_semi"))

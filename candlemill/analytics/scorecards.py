@@ -7,7 +7,7 @@ from candlemill.functions.numbers import pct_change, rounded_pct
 from candlemill.functions.windows import along_symbol, so_far, throughout
 from candlemill.operators.bars import with_returns
 from candlemill.operators.ranking import with_standing
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.history import read_company_bars, read_symbol_bars
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
@@ -90,7 +90,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, target: str | None =
     There is one row per company. A trailing return starts at the last close on or before its base day, and is null
     if the history is too short. ``days_stale`` is how far the company's latest bar lags the market's.
     """
-    table = ParquetTable(spark, f"{target or new_folder(spark, 'dashboard')}/snapshot")
+    table = Snapshot(spark, f"{target or new_folder(spark, 'dashboard')}/snapshot")
     bars = read_company_bars(spark, data_dir, ["symbol", "close_price"])
     with scratch_space(spark):
         return table.replace(company_snapshot(bars, read_table(spark, data_dir, "listings")))

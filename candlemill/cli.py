@@ -1,6 +1,7 @@
 """The command line: ``python -m candlemill JOB --source DATA_FOLDER --target OUTPUT_FOLDER``.
 
-A job that fails ends with a non-zero status, so a scheduler can retry it or raise an alert.
+A job that fails ends with a non-zero status, so a scheduler can retry it or raise an alert. A load prints each
+run's summary as one line of JSON on standard output; all logging goes to standard error.
 """
 
 import argparse
@@ -8,10 +9,12 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.analytics import (
     as_of,
+    backtests,
     clipping,
     correlations,
     holes,
@@ -24,22 +27,43 @@ from candlemill.analytics import (
     series,
     signals,
 )
-from candlemill.functions.dates import DEFAULT_PERIOD
-from candlemill.models import clusters, factor, forecasts, garch, peers, sector_inference, suspect_bars
-from candlemill.plans import audit, csv_ingest, daily_loads, etl, feeds, incremental, maintenance, transform, validation
+from candlemill.models import clusters, factor, forecasts, garch, peers, portfolios, sector_inference, suspect_bars
+from candlemill.plans import (
+    audit,
+    catch_up,
+    csv_ingest,
+    daily_loads,
+    database,
+    etl,
+    feeds,
+    incremental,
+    maintenance,
+    transform,
+    validation,
+)
 from candlemill.session import build_session
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
 from candlemill.sources.tables import FILE_FORMATS
 from candlemill.streaming import bars, metrics, monitors
 from candlemill.workspace import scratch_space
 
 log = logging.getLogger(__name__)
 
-# These keep their own tables in the target folder.
-TABLE_JOBS = (
+# These log their summaries in ``runs`` in the target folder, and print them for the scheduler.
+LOADS = (
     etl.scheduled_etl_run,
     etl.market_etl_run,
     etl.watchlist_etl_runs,
+    catch_up.catch_up_etl_runs,
+    database.database_refresh_run,
+)
+
+# These need no folders and only print what they find.
+CHECKS = (database.database_load_check,)
+
+# These keep their own tables in the target folder.
+TABLE_JOBS = (
+    *LOADS,
     etl.relational_append_load,
     csv_ingest.ingest_csv_files,
     feeds.consolidated_bars,
@@ -106,6 +130,9 @@ REPORTS = (
     sectors.approx_return_quantiles,
     correlations.watchlist_pair_correlations,
     correlations.correlation_groups,
+    backtests.momentum_backtest,
+    backtests.value_at_risk_backtest,
+    portfolios.min_risk_portfolios,
     factor.leading_return_factor,
     peers.approx_nearest_peers,
     clusters.behaviour_clusters,
@@ -117,8 +144,8 @@ REPORTS = (
 # A job gets the options that its function has a parameter for.
 _OPTIONS = {
     "tickers": {"nargs": "+", "help": "the symbols to load; by default all listed ones"},
-    "period": {"default": DEFAULT_PERIOD, "help": "how far back to load: 5d, 3mo, 20y, ytd, max and the like"},
-    "file_format": {"default": "parquet", "choices": FILE_FORMATS, "help": "how the landed bars are stored"},
+    "period": {"help": "how far back to load: 5d, 3mo, 20y, ytd, max and the like"},
+    "file_format": {"choices": FILE_FORMATS, "help": "how the landed bars are stored"},
     "database": {"action": "store_true", "help": "load the table that spark.candlemill.jdbc.* names"},
     "landing": {"help": "the folder of the CSV files; by default SOURCE/csv"},
     "require_listed": {"action": "store_true", "help": "fail if a listed company has no stored row"},
@@ -136,33 +163,44 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, named after its function."""
     parser = argparse.ArgumentParser("candlemill", description="Load, check and analyse daily price bars on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*TABLE_JOBS, *REPORTS):
+    for job in (*TABLE_JOBS, *REPORTS, *CHECKS):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="the data folder with the input tables")
-        command.add_argument("--target", required=True, help="this job's own output folder")
+        if job not in CHECKS:
+            command.add_argument("--source", required=True, dest="data_dir", help="the folder with the input tables")
+            command.add_argument("--target", required=True, help="this job's own output folder")
         command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE")
-        for name in inspect.signature(job).parameters:
+        for name, parameter in inspect.signature(job).parameters.items():
             if name in _OPTIONS:
-                command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
     return parser
 
 
+def _print_json(rows: DataFrame) -> None:
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job to its end and remove its intermediate results."""
     job = arguments.job
     options = {name: value for name, value in vars(arguments).items() if name in inspect.signature(job).parameters}
     with scratch_space(spark):
-        result = job(spark, arguments.source, **options)
+        result = job(spark, **options)
         if job in REPORTS:
-            table = ParquetTable(spark, f"{arguments.target}/result")
-            log.info("published %d rows in %s", table.replace(result).count(), *table.folders())
+            table = Snapshot(spark, f"{arguments.target}/result")
+            log.info("published %d rows in %s", table.replace(result).count(), table.path)
+        elif job in LOADS:
+            logged = ParquetTable(spark, f"{arguments.target}/runs").read()
+            _print_json(logged.where(F.col("logged_at") == logged.agg(F.max("logged_at")).scalar()))
+        elif job in CHECKS:
+            _print_json(result)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

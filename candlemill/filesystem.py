@@ -22,30 +22,14 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or ()
 
-    def _name(self, match) -> str:
-        return match.getPath().toString().removeprefix(f"{self.uri}/")
-
-    def find(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, in the order of their names."""
-        return [self._name(match) for match in self._matches(pattern)]
-
-    def find_last(self, pattern: str) -> str | None:
-        """The last entry that ``find`` would give, if any."""
-        matches = self._matches(pattern)
-        return self._name(matches[len(matches) - 1]) if len(matches) else None
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
 
     def is_file(self, name: str) -> bool:
         """Whether the entry exists and is no folder."""
         return any(match.isFile() for match in self._matches(name))
 
-    def read_text(self, name: str) -> str:
-        """The whole text of a file."""
-        stream = self._files.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
     def write_text_if_absent(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all, unless its name is taken. Returns whether it was written."""
         draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXACT = "decimal(38,18)"
@@ -22,6 +22,11 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, _column(value))
 
 
+def without_infinities(rows: DataFrame) -> DataFrame:
+    """The rows with ``finite`` applied to every column of doubles."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def is_positive(value: Column | str) -> Column:
     """Whether the value is finite and above zero, as two comparisons that reach a Parquet scan."""
     value = _column(value)

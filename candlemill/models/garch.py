@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.recurrences import decayed_sums
 from candlemill.operators.arrays import as_arrays, from_lists
 from candlemill.operators.bars import returns_of
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.history import read_symbol_bars
 from candlemill.workspace import new_folder
 
@@ -60,5 +60,5 @@ def volatility_model_per_symbol(spark: SparkSession, data_dir: str, target: str
     ``alpha`` weighs the last squared return and ``beta`` the last variance. ``next_volatility`` is the forecast for
     the coming bar. A symbol needs 100 returns.
     """
-    parameters = ParquetTable(spark, f"{target or new_folder(spark, 'garch')}/parameters")
+    parameters = Snapshot(spark, f"{target or new_folder(spark, 'garch')}/parameters")
     return parameters.replace(fit_garch(read_symbol_bars(spark, data_dir)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.bars import returns_of
 from candlemill.operators.calendar import with_date_aggregates
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.operators.keys import lookup
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
@@ -68,7 +69,7 @@ def predict_sectors(bars: DataFrame, listings: DataFrame, min_returns: int = 60)
     sector_move = F.col("sector_move")
     match = F.try_divide(F.sum(F.col("move") * sector_move), F.sqrt(F.sum(sector_move * sector_move)))
     best = (
-        moves.join(_sector_moves(moves), ["date", "fold"])
+        lookup(moves, staged(_sector_moves(moves)), ["date", "fold"], spread_by=["symbol"])
         .select("symbol", "move", F.inline("sectors"))
         .groupBy("symbol", "candidate")
         .agg(F.round(match, 9).alias("match"))
@@ -105,9 +106,9 @@ def infer_missing_sectors(spark: SparkSession, data_dir: str, target: str | None
     second look. The held-out accuracy is logged.
     """
     folder, listings = target or new_folder(spark, "sectors"), read_table(spark, data_dir, "listings")
-    table = ParquetTable(spark, f"{folder}/predictions")
+    table = Snapshot(spark, f"{folder}/predictions")
     with scratch_space(spark):
         predictions = table.replace(predict_sectors(read_symbol_bars(spark, data_dir), listings))
     log.info("held-out accuracy of the sector predictions: %s", held_out_accuracy(predictions))
-    ParquetTable(spark, f"{folder}/listings").replace(fill_listings(listings, predictions))
+    Snapshot(spark, f"{folder}/listings").replace(fill_listings(listings, predictions))
     return predictions

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import pct_change
 from candlemill.functions.windows import along_company
 from candlemill.operators.metrics import add_metrics
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.history import read_company_bars
 from candlemill.workspace import new_folder, staged
 
@@ -96,6 +96,6 @@ def suspect_bar_scores(spark: SparkSession, data_dir: str, target: str | None =
     The higher the ``score``, the rarer the bar. ``reason`` names its oddest trait, and ``suspect`` marks the bars
     worth checking against another source.
     """
-    model = ParquetTable(spark, f"{target or new_folder(spark, 'suspect-bars')}/histograms")
+    model = Snapshot(spark, f"{target or new_folder(spark, 'suspect-bars')}/histograms")
     binned = staged(with_bins(add_metrics(read_company_bars(spark, data_dir))))
     return score_bars(binned, model.replace(learn_histograms(binned)))

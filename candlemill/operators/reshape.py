@@ -1,6 +1,7 @@
 """Between wide downloads, with symbols side by side, and long rows of one symbol each."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from candlemill.operators.bars import with_finite_numbers
 from candlemill.operators.keys import latest
 from candlemill.operators.requests import ticker_set
-from candlemill.schema import BAR_FIELDS, LANDING_ORDER, SOURCE_NAMES, quoted, standard_name, symbol_columns
+from candlemill.schema import (
+    BAR_FIELDS,
+    DOWNLOAD_FIELDS,
+    LANDING_ORDER,
+    SOURCE_NAMES,
+    quoted,
+    standard_name,
+    symbol_columns,
+)
 
 
 def group_flat_columns(flat: DataFrame) -> DataFrame:
@@ -24,14 +33,14 @@ def group_flat_columns(flat: DataFrame) -> DataFrame:
 
 
 def _bar_fields(wide: DataFrame, column: str) -> list[Column]:
-    """The bar fields of one symbol's struct, under whichever names it has them; null where it has not."""
+    """The fields of one symbol's struct, under whichever names it has them; null where it has not."""
     group = F.col(quoted(column))
     present = {standard_name(field): group[field] for field in wide.schema[column].dataType.names}
-    return [present.get(field, F.lit(None)).cast("double").alias(field) for field in BAR_FIELDS]
+    return [present.get(field, F.lit(None)).cast("double").alias(field) for field in DOWNLOAD_FIELDS]
 
 
 def long_rows(wide: DataFrame) -> DataFrame:
-    """One row per wide row and ``symbol`` that has any value, with its ``date`` and finite bar fields.
+    """One row per wide row and ``symbol`` that has a price or volume, with its ``date`` and finite numbers.
 
     Every struct column is a symbol, named by the column in upper case. Other columns pass through.
     """
@@ -43,13 +52,13 @@ def long_rows(wide: DataFrame) -> DataFrame:
     return with_finite_numbers(rows).dropna(how="all", subset=BAR_FIELDS).withColumnRenamed("trade_date", "date")
 
 
-def unstack_symbols(wide: DataFrame, listings: DataFrame) -> DataFrame:
+def unstack_symbols(wide: DataFrame, listings: DataFrame, fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """The ``long_rows`` of each download, with the symbol's company if it is listed."""
     symbols = [name.upper() for name in symbol_columns(wide.schema)]
     # At most one listing per column of the download.
     companies = F.broadcast(listings.where(F.col("symbol").isin(symbols)).select("symbol", "company"))
     named = long_rows(wide).join(companies, "symbol", "left")
-    return named.select("download_id", "date", "symbol", "company", *BAR_FIELDS)
+    return named.select("download_id", "date", "symbol", "company", *fields)
 
 
 def _by_position(cells: str, field: str, width: Column) -> Column:

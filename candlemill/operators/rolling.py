@@ -80,6 +80,15 @@ def rolling_min(value: str, size: int) -> Rolling:
     return Rolling(value, size, _min)
 
 
+def rolling_smallest(values: str, size: int, count: int) -> Rolling:
+    """The ``count`` smallest elements of a column of arrays, in ascending order."""
+
+    def smallest(*parts: Column) -> Column:
+        return F.slice(F.sort_array(F.concat(*(F.coalesce(part, F.array()) for part in parts))), 1, count)
+
+    return Rolling(values, size, smallest)
+
+
 def with_rolling(rows: DataFrame, series: WindowSpec, columns: Mapping[str, Rolling]) -> DataFrame:
     """Add the given columns. They share one sort, and windows of the same kind share their spans."""
     if any(rolling.size < 1 for rolling in columns.values()):

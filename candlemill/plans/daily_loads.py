@@ -1,17 +1,17 @@
 """Loading landed rows by fetch day, so that a stopped job goes on where it left off.
 
-The target has one folder per fetch day, and a folder is published only once it is complete. The list of
-published folders is therefore the record of finished loads, and cannot disagree with the data.
+The target has one folder per fetch day, which appears only when its load commits. The folders and their row counts
+are therefore the record of finished loads, and cannot disagree with the data.
 """
 
 import logging
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
@@ -19,7 +19,7 @@ from candlemill.operators.bars import valid_closes, with_company
 from candlemill.operators.requests import RETRIES, RETRY_DELAY
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.tables import read_table
-from candlemill.workspace import new_folder
+from candlemill.workspace import new_folder, scratch_space, staged
 
 log = logging.getLogger(__name__)
 
@@ -35,34 +35,42 @@ def loadable_rows(landed: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def unfinished_days(rows: DataFrame, target: ParquetTable) -> list[date]:
-    """The fetch days that the target lacks, or for which more rows have landed since their load, oldest first."""
+    """The fetch days of which the target does not hold as many rows as distinct ones have landed, oldest first."""
+    # One row per day.
+    landed = set(rows.groupBy("fetch_day").agg(F.count_distinct("bar_id")).collect())
+    finished = set(target.read(rows.schema).groupBy("fetch_day").count().collect()) if target.exists() else set()
+    return sorted(day for day, _ in landed - finished)
 
-    def last_landed(bars: DataFrame) -> set[Row]:
-        # One row per day. Ids are given out in the order of landing.
-        return set(bars.groupBy("fetch_day").agg(F.max("bar_id")).collect())
 
-    finished = last_landed(target.read()) if target.partitions() else set()
-    return sorted(day for day, _ in last_landed(rows) - finished)
+def rows_of_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The distinct rows of some fetch days. Their range reaches the scan."""
+    return rows.where(F.col("fetch_day").between(min(days), max(days)) & F.col("fetch_day").isin(*days)).distinct()
 
 
 def load_days(
     rows: DataFrame,
     target: ParquetTable,
     days: Sequence[date] | None = None,
-    days_per_write: int = 50,
+    at_once: int = 8,
     retry_seconds: float = RETRY_DELAY.total_seconds(),
 ) -> Sequence[date]:
     """Load the distinct rows of ``days``, by default of all unfinished ones, and return those days.
 
-    When many days are due, ``days_per_write`` of them share a pass over the source; a stop loses the work on
-    no more than these. A day that was loaded before is replaced as a whole.
+    The source is read once and sorted out by day. Each day is then a load of its own, with its own commit and
+    retries, and up to ``at_once`` of them run side by side. A day that was loaded before is replaced as a whole.
     """
     days = unfinished_days(rows, target) if days is None else sorted(days)
-    for due in batched(days, days_per_write):
-        # The range is what reaches the scan.
-        chosen = rows.where(F.col("fetch_day").between(due[0], due[-1]) & F.col("fetch_day").isin(*due))
-        retrying(partial(target.replace_partitions, chosen.distinct()), retry_seconds)
-        log.info("loaded the fetch days from %s to %s", due[0], due[-1])
+    if not days:
+        return days
+    with scratch_space(rows.sparkSession), ThreadPoolExecutor(at_once) as loads:
+        due = staged(rows_of_days(rows, days).hint("rebalance", "fetch_day"), partition_by="fetch_day")
+
+        def load(day: date) -> None:
+            retrying(lambda: target.replace_partitions(due.where(F.col("fetch_day") == day)), retry_seconds)
+            log.info("loaded the fetch day %s", day)
+
+        for wave in batched(days, at_once):
+            list(loads.map(load, wave))
     return days
 
 
@@ -90,19 +98,19 @@ def describe_days(loaded: DataFrame) -> DataFrame:
     )
 
 
-def _run_loads(spark: SparkSession, data_dir: str, folder: str, share: float = 1.0) -> ParquetTable:
-    """Load the oldest ``share`` of the unfinished days. All that it knows of earlier runs is in ``folder``."""
+def _run_loads(spark: SparkSession, data_dir: str, folder: str, share: float = 1.0) -> DataFrame:
+    """Load the oldest ``share`` of the unfinished days and return the table, which is all that earlier runs left."""
     rows = loadable_rows(read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings"))
     table = fetch_day_table(spark, f"{folder}/bars")
-    table.create_if_absent(rows)
     days = unfinished_days(rows, table)
     load_days(rows, table, days[: int(len(days) * share)])
-    return table
+    table.create_if_absent(rows)
+    return table.read(rows.schema)
 
 
 def load_fetch_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the fetch days that the table does not hold yet, and describe each day that it then holds."""
-    return describe_days(_run_loads(spark, data_dir, target or new_folder(spark, "bars-by-fetch-day")).read())
+    return describe_days(_run_loads(spark, data_dir, target or new_folder(spark, "bars-by-fetch-day")))
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

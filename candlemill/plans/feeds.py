@@ -8,7 +8,7 @@ from candlemill.operators.bars import usable_rows, valid_closes
 from candlemill.operators.keys import latest
 from candlemill.operators.reshape import long_rows, side_by_side, unstack_symbols
 from candlemill.schema import BAR_FIELDS
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.csv_downloads import parse_files
 from candlemill.sources.json_messages import parse_messages
 from candlemill.sources.tables import read_table, read_wide_bars
@@ -53,7 +53,7 @@ def consolidated_bars(spark: SparkSession, data_dir: str, target: str | None = N
     Each row is a symbol and date with its last fetched bar and the ``feed`` that brought it. ``feeds`` counts
     the feeds that know the bar, and ``close_spread_pct`` above zero shows that they disagree on its close.
     """
-    table = ParquetTable(spark, f"{target or new_folder(spark, 'consolidated')}/bars")
+    table = Snapshot(spark, f"{target or new_folder(spark, 'consolidated')}/bars")
     landed, wide = read_table(spark, data_dir, "daily_bars"), read_wide_bars(spark, data_dir)
     files, messages = read_table(spark, data_dir, "bar_files"), read_table(spark, data_dir, "bar_messages")
     with scratch_space(spark):

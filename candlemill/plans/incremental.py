@@ -1,8 +1,8 @@
 """Updating a stored metric table with newly landed rows.
 
 A new, late or corrected bar changes the metrics of its company's next few bars, or of all of them if it is
-the company's first. Only these rows are recomputed, and only those that come out differently are written.
-Their returns in turn change the peer metrics of every company on those dates.
+the company's first. Their returns in turn change the peer metrics of every company on those dates. Only these rows
+are recomputed, and only the months in which some come out differently are rewritten.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,62 +12,106 @@ from candlemill.functions.dates import day_of
 from candlemill.functions.numbers import rounded_pct
 from candlemill.functions.windows import along_company, so_far
 from candlemill.operators.bars import company_bars, latest_fetch_day
-from candlemill.operators.metrics import (
-    STANDARD_WINDOWS,
-    mean_returns_by_date,
-    with_date_means,
-    with_previous_close,
-    with_series_metrics,
-)
+from candlemill.operators.metrics import STANDARD_WINDOWS, with_peer_metrics, with_previous_close, with_series_metrics
 from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE, SERIES_METRICS
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
+from candlemill.sources.ledger import InputLedger
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
 _STORED_BAR = (*_LANDED_BAR, *SERIES_METRICS, "first_close")
+_STORED_ROW = (*METRIC_TABLE, *LANDING_ORDER, "first_close", "month")
 
-# How far back to read is broadcast for this many buckets of companies, however many companies there are.
-_BUCKETS = 2**18
+# So many of each company's last dates are kept at hand: enough to place a refetch of three months.
+_RECENT_DATES = 80
 
 
 class MetricTable:
-    """The twelve metrics of every company and date, stored so that a late bar rewrites few rows.
+    """The twelve metrics of every company and date, as a plain Parquet table in folders by month.
 
-    ``series`` holds each bar with the metrics of its own company, and ``means`` each date's mean return. All
-    peers of a changed bar are thus restated by one row, where a wide table would rewrite the whole market's day.
+    Beside it, ``<path>_companies`` holds each company's first and most recent dates. They tell which months hold the
+    bars before an arrival, so a batch of new bars reads no older ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.series = KeyedTable(spark, f"{path}/series", ["company", "date"])
-        self.means = ParquetTable(spark, f"{path}/means")
+        self.rows = ParquetTable(spark, path, partition_by="month")
+        self.companies = Snapshot(spark, f"{path}_companies")
 
     def exists(self) -> bool:
         """Whether a refresh was ever completed."""
-        return self.means.exists()
+        return self.companies.exists()
 
     def read(self) -> DataFrame:
         """Every bar with all its metrics."""
-        return with_date_means(self.series.read(), self.means.read()).select(*METRIC_TABLE)
+        return self.rows.read().select(*METRIC_TABLE)
 
     def refresh(self, landed: DataFrame, listings: DataFrame, in_order: bool = True) -> DataFrame:
-        """Merge newly landed rows into the table, creating it if absent, and return the series rows written.
+        """Merge newly landed rows into the table, creating it if absent, and return the rows written.
 
         Their ``action`` is ``new``, ``changed``, or ``same`` if only their bookkeeping differs. Pass ``in_order=False``
-        if rows that were fetched earlier may still follow: the fetch time of an unchanged bar is then updated too.
-        The means are published last and follow from the series alone, so repeating a failed refresh completes it.
+        if rows that were fetched earlier may follow without these: the fetch time of an unchanged bar is then updated
+        too. Repeating a refresh that failed at any point completes it.
         """
-        arrivals = company_bars(landed, listings, _LANDED_BAR)
-        if self.series.exists():
-            with scratch_space(landed.sparkSession):
-                arrivals = staged(arrivals)
-                bars = _lay_over(arrivals, _recent_history(arrivals, self.series))
-                written = self.series.merge(_restate(bars, in_order))
+        arrivals = staged(company_bars(landed, listings, _LANDED_BAR))
+        dates = arrivals.select("company", "date")
+        if self.exists():
+            changes = self._with_peers(staged(_restate(_lay_over(arrivals, self.history_of(arrivals)), in_order)))
+            dates = dates.union(self.companies.read().select("company", F.explode("dates")))
         else:
-            rows = _measure(arrivals.withColumn("first_close", F.first("close_price").over(so_far(along_company()))))
-            written = self.series.merge(rows.select(*BAR_KEY, *_STORED_BAR, F.lit("new").alias("action")))
-        self.means.replace(mean_returns_by_date(self.series.read()))
-        return written
+            based = arrivals.withColumn("first_close", F.first("close_price").over(so_far(along_company())))
+            changes = with_peer_metrics(_measure(based)).withColumn("action", F.lit("new"))
+        changes = staged(changes.withColumn("month", _month("date")).select(*_STORED_ROW, "action"))
+        self.rows.merge(changes.drop("action"), BAR_KEY)
+
+        newest_first = F.sort_array(F.collect_set("date"), asc=False)
+        at_hand = F.array_union(F.slice(newest_first, 1, _RECENT_DATES), F.array(F.min("date")))
+        self.companies.replace(dates.groupBy("company").agg(at_hand.alias("dates")))
+        return changes
+
+    def history_of(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows of each company from one window before its earliest arrival on.
+
+        If that window reaches back beyond the dates at hand, they are all its rows.
+        """
+        earliest, reach = F.col("earliest"), STANDARD_WINDOWS.reach
+        lead_in = F.slice(F.filter("dates", lambda day: day < earliest), 1, reach)
+        has_gap = (F.size("dates") > _RECENT_DATES) & (F.array_min(lead_in) == F.array_min("dates"))
+        starts = staged(
+            arrivals.groupBy("company")
+            .agg(F.min("date").alias("earliest"))
+            .join(self.companies.read(), "company", "left")
+            .select(
+                F.col("company").alias("of"),
+                F.least(earliest, F.array_min(lead_in)).alias("since"),
+                F.when(has_gap, F.array_min("dates")).otherwise(earliest).alias("all_from"),
+                lead_in.alias("lead_in"),
+            )
+        )
+        days = starts.select("all_from", F.explode_outer("lead_in").alias("day"))
+        all_from, earlier = days.agg(F.min(_month("all_from")), F.collect_set(_month("day"))).first()
+        months = self.rows.read().where((F.col("month") >= F.lit(all_from).cast("date")) | F.col("month").isin(earlier))
+        return months.join(starts, (F.col("company") == F.col("of")) & (F.col("date") >= F.col("since")), "left_semi")
+
+    def _with_peers(self, restated: DataFrame) -> DataFrame:
+        """The restated rows and those others of their dates whose mean has moved, with their peer metrics."""
+        months = restated.agg(F.collect_set(_month("date"))).first()[0]
+        peers = (
+            self.rows.read()
+            .where(F.col("month").isin(months))
+            # One row per date.
+            .join(F.broadcast(restated.select("date").distinct()), "date", "left_semi")
+            .join(restated.select(*BAR_KEY), list(BAR_KEY), "left_anti")
+            .select(*BAR_KEY, *_STORED_BAR, F.col("sector_avg_return").alias("stored_mean"))
+        )
+        rows = with_peer_metrics(restated.unionByName(peers, allowMissingColumns=True))
+        has_moved = ~F.col("sector_avg_return").eqNullSafe(F.col("stored_mean")) & ~F.col("action").eqNullSafe("new")
+        action = F.when(has_moved, "changed").otherwise(F.col("action"))
+        return rows.withColumn("action", action).dropna(subset="action")
+
+
+def _month(day: str) -> Column:
+    return F.trunc(day, "month")
 
 
 def _measure(bars: DataFrame) -> DataFrame:
@@ -80,85 +124,58 @@ def _differs(*names: str) -> Column:
     return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
 
 
-def _recent_history(arrivals: DataFrame, series: KeyedTable) -> DataFrame:
-    """The stored rows from one window before each company's earliest arrival on, and perhaps some more.
-
-    Of the older rows only the dates are shuffled, so a day's new bars do not move the whole table.
-    """
-    bucket, earliest = F.pmod(F.hash("company"), F.lit(_BUCKETS)), F.col("earliest")
-    stored_dates = series.read_keys().groupBy("company").agg(F.collect_set("date").alias("dates"))
-    backwards = F.sort_array(F.array_union("dates", F.array(earliest)), asc=False)
-    window = F.slice(backwards, F.array_position(backwards, earliest).cast("int"), STANDARD_WINDOWS.reach + 1)
-    starts = (
-        arrivals.groupBy("company")
-        .agg(F.min("date").alias("earliest"))
-        .hint("shuffle_hash")
-        .join(stored_dates, "company")
-        .groupBy(bucket.alias("bucket"))
-        .agg(F.min(F.array_min(window)).alias("since"))
-    )
-    is_recent = (bucket == F.col("bucket")) & (F.col("date") >= F.col("since"))
-    return series.read(lambda rows: rows.join(F.broadcast(starts), is_recent, "left_semi"))
-
-
 def _lay_over(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The later fetched of each arrived and stored bar. ``stored`` is its row in the table, if it has one."""
     stored_bar = F.struct(*(f"stored.{name}" for name in _LANDED_BAR))
     return (
-        history.select(*BAR_KEY, F.struct(*_STORED_BAR).alias("stored"))
+        history.select(*BAR_KEY, F.struct(*_STORED_BAR, "sector_avg_return").alias("stored"))
         .unionByName(arrivals.select(*BAR_KEY, F.struct(*_LANDED_BAR).alias("arrived")), allowMissingColumns=True)
         .repartition("company")
         .groupBy("company", "date")
         .agg(F.max("arrived").alias("arrived"), F.max("stored").alias("stored"))
         .withColumn("bar", F.greatest("arrived", stored_bar))
-        .select(*BAR_KEY, "bar.*", "stored")
+        .select(*BAR_KEY, "bar.*", "stored", F.col("arrived").isNotNull().alias("arrived"))
     )
 
 
 def _restate(bars: DataFrame, in_order: bool) -> DataFrame:
-    """The replaced bars and the bars that depend on one, if they or their series metrics are not as stored."""
+    """The arrived bars and the bars that depend on one, if they or their series metrics are not as stored."""
     series, reach = along_company(), STANDARD_WINDOWS.reach
     # An arrival can only come first here if no stored bar precedes it.
-    base = F.when(F.col("replaced"), F.col("close_price")).otherwise(F.col("stored.first_close"))
-    flagged = (
-        bars.withColumn("replaced", _differs(*LANDING_ORDER))
-        .withColumns(
-            {
-                "first_close": F.first(base).over(so_far(series)),
-                "follows": F.max("replaced").over(series.rowsBetween(-reach, 0)),
-                "precedes": F.max("replaced").over(series.rowsBetween(1, reach)),
-            }
-        )
-        .withColumn("affected", F.col("follows") | _differs("first_close"))
-    )
+    base = F.when(F.col("arrived"), F.col("close_price")).otherwise(F.col("stored.first_close"))
+    flagged = bars.withColumns(
+        {
+            "first_close": F.first(base).over(so_far(series)),
+            "follows": F.max("arrived").over(series.rowsBetween(-reach, 0)),
+            "precedes": F.max("arrived").over(series.rowsBetween(1, reach)),
+        }
+    ).withColumn("affected", F.col("follows") | _differs("first_close"))
     measured = _measure(flagged.where("affected OR precedes")).where("affected")
     action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *SERIES_METRICS), "changed")
     unseen = ("first_close",) if in_order else ("first_close", *LANDING_ORDER)
-    action = action.when(_differs(*unseen), "same")
-    return measured.select(*BAR_KEY, *_STORED_BAR, action.alias("action")).dropna(subset="action")
-
-
-def refresh_and_compare(table: MetricTable, landed: DataFrame, listings: DataFrame) -> DataFrame:
-    """Refresh an existing table and return the metric rows that are ``new`` or ``changed``, peers included."""
-    earlier_rows, earlier_means = table.series.read(), table.means.read()
-    written = table.refresh(landed, listings).where(F.col("action") != "same")
-    means = table.means.read()
-    # One row per date.
-    moved = F.broadcast(means.subtract(earlier_means).select("date"))
-    peers = earlier_rows.join(moved, "date", "left_semi").join(written.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    rows = written.unionByName(peers.withColumn("action", F.lit("changed")))
-    return with_date_means(rows, means).select(*METRIC_TABLE, "action")
+    action = action.when(_differs(*unseen), "same").alias("action")
+    stored_mean = F.col("stored.sector_avg_return").alias("stored_mean")
+    return measured.select(*BAR_KEY, *_STORED_BAR, stored_mean, action).dropna(subset="action")
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the latest fetch day to the metric table and return the rows that it added or changed.
+    """Apply all that has landed since the last run to the metric table, and return the rows added or changed.
 
-    A table that does not exist yet is first built from all earlier days. After that, rows of earlier days that
-    land late are not picked up; ``stream_full_metrics`` keeps the same table and does take them.
+    A table that does not exist yet is first built from all fetch days but the latest. Days that were missed and rows
+    that landed late are caught up, so the table always equals a full recomputation.
     """
+    folder = target or new_folder(spark, "refreshed-metrics")
+    # The ledger lists the files first, so one that lands meanwhile is read again rather than never.
+    ledger = InputLedger(spark, f"{folder}/applied_files", data_dir, "daily_bars")
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    table = MetricTable(spark, f"{target or new_folder(spark, 'refreshed-metrics')}/metrics")
-    day, latest_day = day_of("fetched_at"), latest_fetch_day(landed)
-    if not table.exists():
-        table.refresh(landed.where(day < latest_day), listings)
-    return refresh_and_compare(table, landed.where(day == latest_day), listings)
+    table, day = MetricTable(spark, f"{folder}/metrics"), day_of("fetched_at")
+    if table.exists():
+        # A late row has to compete with all that was fetched after it, so the days since are read again.
+        since = F.lit(ledger.unseen.agg(F.min(day)).first()[0]).cast("date")
+    else:
+        since = latest_fetch_day(landed)
+        with scratch_space(spark):
+            table.refresh(landed.where(day < since), listings)
+    changes = table.refresh(landed.where(day >= since), listings)
+    ledger.finish()
+    return changes.where(F.col("action") != "same").select(*METRIC_TABLE, "action")

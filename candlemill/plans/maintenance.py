@@ -9,10 +9,10 @@ from candlemill.errors import AuditError
 from candlemill.functions.dates import day_of, load_time
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.bars import company_bars, latest_fetch_day, valid_closes
-from candlemill.operators.keys import latest, lookup
+from candlemill.operators.keys import latest
 from candlemill.operators.stored import by_calendar_day, last_stored, missing_rows, pair_with_stored
 from candlemill.schema import BAR_FIELDS, BAR_KEY
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
 from candlemill.sources.history import read_company_bars
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, staged
@@ -27,12 +27,12 @@ def append_missing(target: ParquetTable, bars: DataFrame) -> DataFrame:
     """Append and return the bars whose company and day the table lacks. They get row ids above all others."""
     stored = target.read()
     last_id = stored.agg(F.max("row_id")).first()[0] or 0
-    new = _as_stored(missing_rows(bars, stored, "trade_date"))
+    new = _as_stored(missing_rows(bars, stored))
     return target.append(new.withColumn("row_id", F.monotonically_increasing_id() + (last_id + 1)))
 
 
-def upsert_bars(target: KeyedTable, bars: DataFrame) -> DataFrame:
-    """Insert new bars and replace corrected ones, which keep their ``created_at``. Only those are written.
+def upsert_bars(target: ParquetTable, bars: DataFrame) -> DataFrame:
+    """Insert new bars and replace corrected ones, which keep their ``created_at``, in a table with folders by year.
 
     Returns the merged table with each row's ``action`` and the ``old_close`` that it had before.
     """
@@ -47,33 +47,34 @@ def upsert_bars(target: KeyedTable, bars: DataFrame) -> DataFrame:
         )
         .select(*BAR_KEY, "merged.*", "created_at", "old_close", "action")
     )
-    target.merge(outcome.where(F.col("action").isin("inserted", "updated")).drop("old_close", "action"))
+    changed = outcome.where(F.col("action").isin("inserted", "updated")).drop("old_close", "action")
+    target.merge(with_year(changed, "date"), BAR_KEY)
     return outcome
 
 
 def refresh_touched_years(target: ParquetTable, landed: DataFrame, listings: DataFrame) -> list[int]:
     """Rebuild the years that have a bar from the latest fetch day, in a table with folders by ``year``.
 
-    Returns those years. The files of all other years stay as they are.
+    Returns those years. Their rows are unique and need no ``row_id``. The files of all other years stay as they are.
     """
     fresh = valid_closes(landed).where(day_of("fetched_at") == latest_fetch_day(landed))
-    listed = lookup(fresh, listings.select("symbol"), ["symbol"], "left_semi")
-    years = sorted(listed.agg(F.collect_set(F.year("trade_date"))).first()[0])
+    listed = with_year(fresh).select("symbol", "year").distinct().join(listings, "symbol", "left_semi")
+    years = sorted(listed.agg(F.collect_set("year")).first()[0])
     if not years:
         return years
     # The range is what reaches the scan.
     in_years = (F.col("trade_date") >= date(years[0], 1, 1)) & F.year("trade_date").isin(years)
     bars = company_bars(landed.where(in_years), listings)
-    target.replace_partitions(with_year(_as_stored(bars)))
+    target.replace_partitions(with_year(_as_stored(bars)).select(F.lit(None).cast("bigint").alias("row_id"), "*"))
     return years
 
 
-def with_year(stored: DataFrame) -> DataFrame:
+def with_year(rows: DataFrame, day: str = "trade_date") -> DataFrame:
     """Add the column that a table with folders by year is partitioned on."""
-    return stored.withColumn("year", F.year("trade_date"))
+    return rows.withColumn("year", F.year(day))
 
 
-def compact_stored(stored: DataFrame, target: ParquetTable, quarantine: ParquetTable) -> DataFrame:
+def compact_stored(stored: DataFrame, target: Snapshot, quarantine: Snapshot) -> DataFrame:
     """Replace ``target`` by the last usable row of each company and day, and ``quarantine`` by the unusable rows.
 
     ``stored`` may have been read from ``target``. That is only replaced if every row is accounted for.
@@ -128,9 +129,9 @@ def upsert_revised_bars(spark: SparkSession, data_dir: str, target: str | None =
     A new table starts with the last stored row of every company and day. Each row's ``action`` is ``inserted``,
     ``updated``, ``unchanged``, or ``kept`` if no bar landed for it.
     """
-    table = KeyedTable(spark, f"{target or new_folder(spark, 'merged-bars')}/bars", BAR_KEY)
+    table = ParquetTable(spark, f"{target or new_folder(spark, 'merged-bars')}/bars", partition_by="year")
     if not table.exists():
-        table.merge(last_stored(read_table(spark, data_dir, "stored_bars")))
+        table.append(with_year(last_stored(read_table(spark, data_dir, "stored_bars")), "date"))
     return upsert_bars(table, read_company_bars(spark, data_dir)).drop("created_at")
 
 
@@ -141,7 +142,7 @@ def overwrite_year_partitions(spark: SparkSession, data_dir: str, target: str |
     """
     table = ParquetTable(spark, f"{target or new_folder(spark, 'bars-by-year')}/bars", partition_by="year")
     if not table.exists():
-        table.append(with_year(read_table(spark, data_dir, "stored_bars").drop("row_id")))
+        table.append(with_year(read_table(spark, data_dir, "stored_bars")))
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     years = refresh_touched_years(table, landed, listings)
     return (
@@ -164,7 +165,7 @@ def compact_stored_table(spark: SparkSession, data_dir: str, target: str | None
     close go to ``quarantine``. Fails unless every row is accounted for.
     """
     folder = target or new_folder(spark, "compacted-bars")
-    table, quarantine = ParquetTable(spark, f"{folder}/bars"), ParquetTable(spark, f"{folder}/quarantine")
+    table, quarantine = Snapshot(spark, f"{folder}/bars"), Snapshot(spark, f"{folder}/quarantine")
     return compact_stored(read_table(spark, data_dir, "stored_bars"), table, quarantine)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import finite
 from candlemill.operators.bars import with_company
 from candlemill.schema import BAR_FIELDS
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder
 
@@ -52,7 +52,7 @@ def flag_rows(landed: DataFrame, listings: DataFrame, market_days: DataFrame) ->
 
 
 def validate(
-    landed: DataFrame, listings: DataFrame, market_days: DataFrame, clean: ParquetTable, quarantine: ParquetTable
+    landed: DataFrame, listings: DataFrame, market_days: DataFrame, clean: Snapshot, quarantine: Snapshot
 ) -> Validation:
     """Fill the two tables afresh: each distinct landed row goes, with its flags, to exactly one of them."""
     flagged = flag_rows(landed, listings, market_days)
@@ -68,7 +68,7 @@ def validate_bars(spark: SparkSession, data_dir: str, target: str | None = None)
     """Sort the landed rows into a clean table and a quarantine, and return the flags of every row that has any."""
     folder = target or new_folder(spark, "validated-bars")
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
-    clean, quarantine = ParquetTable(spark, f"{folder}/clean"), ParquetTable(spark, f"{folder}/quarantine")
+    clean, quarantine = Snapshot(spark, f"{folder}/clean"), Snapshot(spark, f"{folder}/quarantine")
     result = validate(landed, listings, read_table(spark, data_dir, "market_days"), clean, quarantine)
     return (
         result.accepted.unionByName(result.quarantined)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 BAR_FIELDS = ("open_price", "high_price", "low_price", "close_price", "volume")
 CORPORATE_ACTIONS = ("dividends", "stock_splits")
+DOWNLOAD_FIELDS = (*BAR_FIELDS, *CORPORATE_ACTIONS)
 BAR_KEY = ("date", "company")
 
 # Of several landed rows for one bar, the last in this order is the current one.
@@ -55,7 +56,7 @@ def _doubles(names: Iterable[str]) -> str:
 TABLE_SCHEMAS = {
     "daily_bars": (
         "bar_id bigint, run_id bigint, symbol string, trade_date date, "
-        f"{_doubles(BAR_FIELDS + CORPORATE_ACTIONS)}, fetched_at timestamp_ntz"
+        f"{_doubles(DOWNLOAD_FIELDS)}, fetched_at timestamp_ntz"
     ),
     "stored_bars": (
         f"row_id bigint, trade_date timestamp_ntz, company string, {_doubles(BAR_FIELDS)}, created_at timestamp_ntz"
@@ -83,6 +84,6 @@ def symbol_columns(wide: StructType) -> list[str]:
 
 
 def wide_schema(symbols: Iterable[str]) -> str:
-    """The schema of wide downloads that hold one group of bar fields for each of ``symbols``."""
-    groups = [f"{quoted(symbol)} struct<{_doubles(BAR_FIELDS)}>" for symbol in symbols]
+    """The schema of wide downloads with one group for each of ``symbols``. Files may lack dividends and splits."""
+    groups = [f"{quoted(symbol)} struct<{_doubles(DOWNLOAD_FIELDS)}>" for symbol in symbols]
     return ", ".join(["download_id bigint", "trade_date date", "fetched_at timestamp_ntz", *groups])

@@ -1,19 +1,24 @@
 """The metric table in a relational database.
 
 Spark commits each task's rows on their own. A failed append would thus leave part of its rows behind, and a
-task that is repeated after the loss of its executor may insert them twice. So the tasks fill a staging table,
-and the database copies that into the target in one statement.
+task that is repeated after the loss of its executor may insert them twice. So a load is cut into date ranges of
+bounded size. The tasks fill a staging table with one range, and the database moves it in one transaction.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import finite
+from candlemill.errors import AuditError
+from candlemill.functions.dates import day_of
+from candlemill.functions.numbers import without_infinities
+from candlemill.schema import BAR_KEY, CORPORATE_ACTIONS
 from candlemill.sinks.parquet import ParquetTable
 from candlemill.workspace import is_single_process, staged
 
@@ -22,12 +27,33 @@ DEFAULT_TABLE = "bar_metrics"
 SETTING_PREFIX = "spark.candlemill.jdbc."
 
 
+def company_type(url: str) -> str:
+    """The SQL type of ``company``. Derby measures text in UTF-16 units, of which one character can take two."""
+    return f"VARCHAR({COMPANY_LENGTH * 2 if url.startswith('jdbc:derby:') else COMPANY_LENGTH})"
+
+
+@dataclass(frozen=True)
+class _Range:
+    first: date
+    last: date
+    size: int
+
+
+@dataclass(frozen=True)
+class _Staging:
+    """A staging table, and the relation that gives each of its rows once."""
+
+    name: str
+    rows: str
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table with a ``date`` timestamp and a ``company``, reached over at most ``connections`` connections.
 
     ``properties`` holds ``user``, ``password`` and any other of Spark's JDBC options. Rows whose company
-    is too long for its column go to ``quarantine``; without one they fail the load before it starts.
+    is too long for its column go to ``quarantine``; without one they fail the load before it starts. A metric
+    that overflowed is stored as null, since not every database has infinities.
     """
 
     spark: SparkSession
@@ -37,81 +63,148 @@ class JdbcTable:
     quarantine: ParquetTable | None = None
     batch_size: int = 10_000
     connections: int = 4
+    rows_per_commit: int = 1_000_000
 
     def create_if_absent(self, like: DataFrame) -> None:
         """Make an empty table with the columns of ``like``, unless the table exists."""
         self._insert(like.limit(0), self.name)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Insert all of some distinct rows or none, creating the table if absent, and return the inserted ones.
+    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Insert rows range by range, creating the table if absent, and return those that fit it.
 
-        The rows are computed first, so that the few connections do not limit the work before them. A metric
-        that overflowed is stored as null, since not every database has infinities.
+        Each transaction notes its range in the table ``<name>_loads``, so a retry skips the finished ones. A load
+        with a ``load_id`` is never done twice. One without is known by its rows, and only until it is complete.
         """
-        rows = staged(rows).withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
-        too_long = F.coalesce(F.char_length("company") > COMPANY_LENGTH, F.lit(False))
-        fitting, rejected = rows.where(~too_long), rows.where(too_long)
-        if not self.quarantine and not rejected.isEmpty():
-            raise ValueError(f"some companies have more than {COMPANY_LENGTH} characters, and there is no quarantine")
-        self.create_if_absent(rows)
-        self._insert_once(fitting)
-        if self.quarantine:
-            self.quarantine.append(rejected.withColumn("reason", F.lit("company_too_long")))
-        return fitting
+        rows, notes = self._fitting(rows), f"{self.name}_loads"
+        digest = F.sum(F.xxhash64(*rows.drop("created_at").columns).cast("decimal(38,0)"))
+        load = uuid.uuid5(uuid.NAMESPACE_OID, load_id or str(rows.agg(digest).first()[0])).hex
+        no_notes = self.spark.range(0).select(F.lit("").alias("finished")).write
+        no_notes.option("createTableColumnTypes", "finished CHAR(52)").jdbc(self.url, notes, "append", self.properties)
+        column = self._column_list(notes, ["finished"])
+        finished = {note for (note,) in self._query(notes, [f"{column} LIKE '{load}%'"]).collect()}
+        for part in self._ranges(rows):
+            if (note := f"{load}{part.first}{part.last}") not in finished:
+                with self._staging(rows, part) as staging:
+                    self._execute(self._copy(staging, rows.columns), f"INSERT INTO {notes} VALUES ('{note}')")
+        if load_id is None:
+            self._execute(f"DELETE FROM {notes} WHERE {column} LIKE '{load}%'")
+        return rows
+
+    def merge(self, rows: DataFrame, removed: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of all stored rows of their company and day, and drop those of the keys in ``removed``.
+
+        Returns the rows that fit the table. Merging the same rows again changes nothing.
+        """
+        rows = self._fitting(rows)
+        gone = removed.select(*BAR_KEY, F.lit(1).alias("is_removal"))
+        changes = rows.unionByName(staged(gone), allowMissingColumns=True)
+        day, company = (f"{self.name}.{self._column_list(self.name, [name])}" for name in BAR_KEY)
+        for part in self._ranges(changes):
+            with self._staging(changes.withColumn("bar_day", day_of("date")), part) as staging:
+                new_day, new_company, is_removal = (
+                    self._column_list(staging.name, [name]) for name in ("bar_day", "company", "is_removal")
+                )
+                # Some databases ignore trailing spaces when they compare texts, but not those before a full stop.
+                same_key = (
+                    f"s.{new_day} = CAST({day} AS DATE) AND s.{new_company} = {company} "
+                    f"AND s.{new_company} || '.' = {company} || '.'"
+                )
+                start, end = (f"{{ts '{bound} 00:00:00'}}" for bound in (part.first, part.last + timedelta(days=1)))
+                self._execute(f"CREATE INDEX key_{uuid.uuid4().hex[:12]} ON {staging.name} ({new_day}, {new_company})")
+                self._execute(
+                    f"DELETE FROM {self.name} WHERE {day} >= {start} AND {day} < {end} "
+                    f"AND EXISTS (SELECT 1 FROM {staging.name} s WHERE {same_key})",
+                    f"{self._copy(staging, rows.columns)} WHERE {is_removal} IS NULL",
+                )
+        return rows
 
     def read(self) -> DataFrame:
-        """The table, read in parallel over date ranges of about equal size."""
-        date = self._column_list(self.name, ["date"])
-        cuts = [f"{{ts '{cut}'}}" for cut in self._range_starts(date)[1:]]
-        if not cuts:
-            return self._query(self.name)
-        ranges = [
-            f"{date} < {cuts[0]} OR {date} IS NULL",
-            *(f"{date} >= {low} AND {date} < {high}" for low, high in pairwise(cuts)),
-            f"{date} >= {cuts[-1]}",
+        """The table with its columns in lower case, read in parallel over date ranges of about equal size."""
+        day = self._column_list(self.name, ["date"])
+        cuts = [f"{{ts '{cut}'}}" for cut in self._range_starts(day)[1:]]
+        ranges = cuts and [
+            f"{day} < {cuts[0]} OR {day} IS NULL",
+            *(f"{day} >= {low} AND {day} < {high}" for low, high in pairwise(cuts)),
+            f"{day} >= {cuts[-1]}",
         ]
-        return self._query(self.name, ranges)
+        table = self._query(self.name, ranges or None)
+        return table.toDF(*map(str.lower, table.columns))
 
     def totals(self) -> DataFrame:
         """One row with the table's records, companies, and first and last date, worked out by the database."""
-        date, company = (self._column_list(self.name, [name]) for name in ("date", "company"))
-        counts = f"COUNT(*) AS total_records, COUNT(DISTINCT {company}) AS companies"
-        span = f"MIN({date}) AS earliest_date, MAX({date}) AS latest_date"
+        day, company = (self._column_list(self.name, [name]) for name in BAR_KEY)
+        counts = f"COUNT(*) AS total_records, COUNT(DISTINCT {company} || '.') AS companies"
+        span = f"MIN({day}) AS earliest_date, MAX({day}) AS latest_date"
         totals = self._query(f"(SELECT {counts}, {span} FROM {self.name}) totals")
         return totals.toDF(*map(str.lower, totals.columns))
 
-    def _insert_once(self, rows: DataFrame) -> None:
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._insert(rows.limit(0), staging)
+    def _fitting(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows, so that the few connections do not limit that work, and set aside what does not fit."""
+        rows = staged(without_infinities(rows))
+        too_long = F.coalesce(F.char_length("company") > COMPANY_LENGTH, F.lit(False))
+        rejected = rows.where(too_long).withColumn("reason", F.lit("company_too_long"))
+        if self.quarantine:
+            self.quarantine.create_if_absent(rejected)
+            self.quarantine.append(rejected.join(self.quarantine.read(), list(BAR_KEY), "left_anti"))
+        elif not rejected.isEmpty():
+            raise ValueError(f"some companies have more than {COMPANY_LENGTH} characters, and there is no quarantine")
+        self.create_if_absent(rows)
+        lacking = set(CORPORATE_ACTIONS) - set(map(str.lower, self._query(self.name).columns))
+        return rows.where(~too_long).drop(*lacking)
+
+    def _ranges(self, rows: DataFrame) -> list[_Range]:
+        """Runs of whole days with at most ``rows_per_commit`` rows, or single days with more."""
+        ranges = []
+        for day, size in sorted(rows.groupBy(day_of("date")).count().collect()):
+            if ranges and ranges[-1].size + size <= self.rows_per_commit:
+                ranges[-1] = _Range(ranges[-1].first, day, ranges[-1].size + size)
+            else:
+                ranges.append(_Range(day, day, size))
+        return ranges
+
+    @contextmanager
+    def _staging(self, rows: DataFrame, part: _Range) -> Iterator[_Staging]:
+        """A table of its own with the rows of a range, each numbered so that a repeated task's copies can be told."""
+        chosen = rows.where(day_of("date").between(part.first, part.last))
+        numbered = chosen.withColumn("row_number_in_load", F.monotonically_increasing_id())
+        name = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        self._insert(numbered.limit(0), name)
         try:
-            self._insert(rows, staging)
-            arrived = self._query(f"(SELECT COUNT(*) AS arrived FROM {staging}) counted").first()[0]
-            select = "SELECT" if arrived == rows.count() else "SELECT DISTINCT"
-            into, values = (self._column_list(table, rows.columns) for table in (self.name, staging))
-            self._execute(f"INSERT INTO {self.name} ({into}) {select} {values} FROM {staging}")
+            self._insert(numbered, name)
+            staging = _Staging(name, name)
+            if self._count(staging.rows) > part.size:
+                staging = _Staging(name, f"(SELECT DISTINCT * FROM {name}) once")
+            if (arrived := self._count(staging.rows)) != part.size:
+                raise AuditError(f"{part.size} rows were sent to the database, but {arrived} arrived")
+            yield staging
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {name}")
+
+    def _copy(self, staging: _Staging, columns: list[str]) -> str:
+        into, values = (self._column_list(table, columns) for table in (self.name, staging.name))
+        return f"INSERT INTO {self.name} ({into}) SELECT {values} FROM {staging.rows}"
+
+    def _count(self, relation: str) -> int:
+        return self._query(f"(SELECT COUNT(*) AS arrived FROM {relation}) counted").first()[0]
 
     def _insert(self, rows: DataFrame, table: str) -> None:
-        # Derby measures text in UTF-16 units, of which one character can take two.
-        width = COMPANY_LENGTH * 2 if self.url.startswith("jdbc:derby:") else COMPANY_LENGTH
         options = {
             "batchsize": str(self.batch_size),
             "numPartitions": str(self.connections),
-            "createTableColumnTypes": f"company VARCHAR({width})",
+            "createTableColumnTypes": f"company {company_type(self.url)}",
         }
         at_midnight = rows.withColumn("date", F.col("date").cast("timestamp_ntz"))
         at_midnight.write.jdbc(self.url, table, "append", {**options, **self.properties})
 
-    def _range_starts(self, date: str) -> list:
+    def _range_starts(self, day: str) -> list:
         """The first date of each range. Recent dates hold most rows, so equal spans would not do."""
-        counted = f"SELECT {date}, COUNT(*) AS bars FROM {self.name} WHERE {date} IS NOT NULL GROUP BY {date}"
+        counted = f"SELECT {day}, COUNT(*) AS bars FROM {self.name} WHERE {day} IS NOT NULL GROUP BY {day}"
         # One row per date.
         days = sorted(self._query(f"({counted}) per_date").collect())
         *earlier_bars, total = accumulate((bars for _, bars in days), initial=0)
         starts = {}
-        for (day, _), earlier in zip(days, earlier_bars):
-            starts.setdefault(earlier * self.connections // total, day)
+        for (start, _), earlier in zip(days, earlier_bars):
+            starts.setdefault(earlier * self.connections // total, start)
         return list(starts.values())
 
     def _column_list(self, table: str, names: list[str]) -> str:
@@ -124,27 +217,33 @@ class JdbcTable:
         properties = {"preferTimestampNTZ": "true", "fetchsize": str(self.batch_size), **self.properties}
         return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=properties)
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
         finally:
+            connection.rollback()
             connection.close()
 
 
-def configured_table(spark: SparkSession, quarantine: ParquetTable | None = None) -> JdbcTable:
+def configured_table(spark: SparkSession, quarantine: ParquetTable | None = None, **given: str) -> JdbcTable:
     """The table named by the settings ``spark.candlemill.jdbc.url`` and ``spark.candlemill.jdbc.table``.
 
     Any other setting with that prefix is one of Spark's JDBC options, such as ``user``, ``password`` or
-    ``numPartitions``. Without a URL, a local session gets a new in-memory Derby database. That one lives inside
-    the session's own process, so a cluster has to name a real database.
+    ``numPartitions``. Keyword arguments of the same names take their place. Without a URL, a local session gets a new
+    in-memory Derby database. That one lives inside the session's own process, so a cluster has to name a real one.
     """
     settings = spark.conf.getAll.items()
     options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)}
+    options |= given
     url, name = options.pop("url", None) or embedded_database(spark), options.pop("table", DEFAULT_TABLE)
     connections = int(options.pop("numPartitions", JdbcTable.connections))
     return JdbcTable(spark, url, name, options, quarantine, connections=connections)

@@ -1,219 +1,155 @@
-"""Parquet tables that are written beside their old contents and then published in one step.
+"""Plain Parquet tables, which ``spark.read.parquet`` or any other reader gets right from their folder alone.
 
-Spark's overwrite mode deletes first and writes second, so a failed job leaves a broken table, and a job
-cannot read the table it replaces. Here every write goes to a new folder, and a numbered list then names
-the folders that make up the table::
-
-    <path>/write=0000000002-5f0c9e1a/year=2025/part-*.parquet
-    <path>/_versions/0000000002.json
-
-A write that fails is never listed, so it is never read. Nothing is deleted: ``unused_folders`` tells a
-retention job what may go. A table has one writer at a time.
+Rows are replaced by Spark's dynamic partition overwrite. It writes the new files aside and swaps their partitions in
+when the job commits, so a job may read the table that it replaces, a failed one leaves that table as it was, and
+the files of other partitions are never touched.
 """
 
-import json
-import uuid
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candlemill.errors import ConcurrentWriteError
 from candlemill.filesystem import Folder
+from candlemill.workspace import cached, scratch_space, staged
 
-WRITE = "write"
-
-
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: StructType | None = None
-    folders: Sequence[str] = ()
-
-    @property
-    def writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders}
-
-    @cached_property
-    def partitions(self) -> set[str]:
-        return set(map(_partition_value, self.folders))
-
-    def without_first_write(self) -> "_Version":
-        first = min(self.writes)
-        return _Version(self.number, self.schema, [folder for folder in self.folders if not folder.startswith(first)])
-
-    def beside(self, earlier: "_Version", kept: Sequence[str]) -> "_Version":
-        """This version with the ``kept`` folders of an earlier one, whose columns it must have."""
-        if not kept:
-            return self
-        if _column_types(self.schema) != _column_types(earlier.schema):
-            raise ValueError(f"the table holds {earlier.schema.simpleString()}, not {self.schema.simpleString()}")
-        return _Version(self.number, earlier.schema, [*kept, *self.folders])
+# How Spark spells a null partition value. A table without rows keeps its columns in an empty file there.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ParquetTable:
-    """A table under ``path``, optionally in folders by the values of one column.
-
-    Rows are shuffled by that column before they are written. Turn ``rebalance`` off if a write has few values.
-    """
+    """A table under ``path``, optionally in folders by a column that is never null and has few values."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
-        self._rebalance = rebalance
-        self._root = Folder(spark, path)
+        self._folder = Folder(spark, path)
+        self.path = self._folder.uri
 
     def exists(self) -> bool:
-        """Whether anything was ever published here, be it an empty table."""
-        return self._current().number > 0
+        """Whether anything was ever written here, be it an empty table."""
+        return self._folder.has(f"{self.partition_by}=*" if self.partition_by else "*.parquet")
 
     def create_if_absent(self, like: DataFrame) -> None:
         """Make an empty table with the columns of ``like``, unless the table exists."""
+        if self.exists():
+            return
+        if self.partition_by:
+            like.limit(0).drop(self.partition_by).write.parquet(self._partition_path(_NULL_PARTITION))
+        else:
+            like.limit(0).write.parquet(self.path, "append")
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table as it is now. A known ``schema`` saves reading it from a file."""
+        if schema is None:
+            return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, creating the table if absent, and return them as read back."""
+        earlier = set(self._matching(rows).inputFiles()) if self.exists() else set()
+        self._arranged(rows).write.parquet(self.path, "append", self.partition_by)
+        self.create_if_absent(rows)
+        added = set(self.read(rows.schema).inputFiles()) - earlier
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.path)
+        return reader.parquet(*added).select(*rows.columns) if added else rows.limit(0)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection = ()) -> None:
+        """Replace the partitions that ``rows`` has by those rows, and the ``emptied`` ones by no rows."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partition column")
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.partition_by)
+        for value in emptied:
+            rows.limit(0).drop(self.partition_by).write.parquet(self._partition_path(value), "overwrite")
+        self.create_if_absent(rows)
+
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that ``rows`` touch as what ``combine`` makes of their stored and new rows."""
         if not self.exists():
-            self._publish(_Version(1, like.schema))
+            return self.replace_partitions(combine(rows))
+        stored = self.read(rows.schema).where(self._is_among(self._values(rows)))
+        self.replace_partitions(combine(stored.unionByName(rows)))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the DataFrame."""
-        return self._rows(self._existing())
+    def merge(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> None:
+        """Insert or update ``rows``, which hold each key once, and drop the rows whose keys are in ``removed``.
 
-    def partitions(self) -> set[str]:
-        """The values of the partition column that the table holds, as text."""
-        return self._current().partitions
+        Only the partitions of those keys are rewritten. Merging the same rows again changes nothing.
+        """
+        if not self.exists():
+            return self.replace_partitions(rows)
+        with cached(rows):
+            addressed = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
+            touched = self._values(addressed)
+            if not touched:
+                return
+            stored = self._matching(rows).where(self._is_among(touched)).alias("stored")
+            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+            merged = stored.join(addressed.alias("new"), same_key, "left_anti").unionByName(rows)
+            self.replace_partitions(merged, () if removed is None else touched - self._values(merged))
+
+    def compact_partitions(self, most_appends: int) -> None:
+        """Rewrite each partition that has files of more than ``most_appends`` writes."""
+        table, writes = self.read(), {}
+        for file in table.inputFiles():
+            folder, name = file.rsplit("/", 2)[1:]
+            # Spark names its files part-<task>-<id of the write>.
+            writes.setdefault(folder.partition("=")[2], set()).add(name.split("-")[2])
+        if scattered := [value for value, ids in writes.items() if len(ids) > most_appends]:
+            self.replace_partitions(table.where(F.col(self.partition_by).cast("string").isin(scattered)))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and a large one as many tasks as it needs."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        """The table, which must have the columns of ``rows``."""
+        table = self.read()
+        if {name for name, _ in set(table.dtypes) ^ set(rows.dtypes)} - {self.partition_by}:
+            raise ValueError(f"the table holds {table.schema.simpleString()}, not {rows.schema.simpleString()}")
+        return table
+
+    def _values(self, rows: DataFrame) -> set:
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
+
+    def _is_among(self, values: Collection) -> Column:
+        return F.col(self.partition_by).isin(list(values))
+
+    def _partition_path(self, value) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
+
+class Snapshot:
+    """A table that is only ever replaced as a whole. Its rows lie in the one partition ``snapshot=current``.
+
+    Without a partition, Spark would delete the old rows before it has computed the new ones.
+    """
 
-    def folders(self) -> list[str]:
-        """The folders of plain Parquet files that make up the table, for readers outside this library."""
-        return [f"{self._root.uri}/{folder}" for folder in self._current().folders]
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = ParquetTable(spark, path, "snapshot")
+        self.path = self._table.path
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced data and of writes that failed or are still running."""
-        unused = set(self._folders_of(f"{WRITE}=*")) - set(self._current().folders)
-        return [f"{self._root.uri}/{folder}" for folder in sorted(unused)]
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self._table.exists()
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if absent, and return them as read back."""
-        before = self._current()
-        written = self._write(rows, before)
-        self._publish(written.beside(before, before.folders))
-        return self._rows(written)
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._table.read().drop("snapshot")
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Swap in new contents and return them as read back. ``verify`` sees them first and may refuse by raising."""
-        written = self._write(rows, self._current())
-        read_back = self._rows(written)
-        if verify:
-            verify(read_back)
-        self._publish(written)
-        return read_back
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Swap in the partitions that ``rows`` has, and leave the files of the others alone."""
-        if not self.partition_by:
-            raise ValueError(f"{self._root.uri} has no partition column")
-        before = self._current()
-        written = self._write(rows, before)
-        untouched = [folder for folder in before.folders if _partition_value(folder) not in written.partitions]
-        self._publish(written.beside(before, untouched))
-
-    def compact_partitions(self, most_writes: int) -> None:
-        """Rewrite each partition that appends have scattered over more than ``most_writes`` folders."""
-        version = self._current()
-        writes = Counter(map(_partition_value, version.folders))
-        if scattered := [folder for folder in version.folders if writes[_partition_value(folder)] > most_writes]:
-            self.replace_partitions(self._rows(_Version(version.number, version.schema, scattered)))
-
-    def _write(self, rows: DataFrame, before: _Version) -> _Version:
-        """Write rows to a new folder, which is not part of the table yet."""
-        number = before.number + 1
-        name = f"{WRITE}={number:010d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
-        arranged = rows.hint("rebalance", self.partition_by) if self.partition_by and self._rebalance else rows
-        arranged.write.parquet(f"{self._root.uri}/{name}", partitionBy=self.partition_by)
-        return _Version(number, rows.schema, self._folders_of(name))
-
-    def _rows(self, version: _Version) -> DataFrame:
-        return self._scan(version).drop(WRITE)
-
-    def _folders_of(self, write: str) -> list[str]:
-        return self._root.find(f"{write}/{self.partition_by}=*" if self.partition_by else write)
-
-    def _scan(self, version: _Version) -> DataFrame:
-        schema = StructType([*version.schema, StructField(WRITE, StringType())])
-        if not version.folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._root.uri)
-        return reader.parquet(*(f"{self._root.uri}/{folder}" for folder in version.folders)).select(*schema.names)
-
-    def _current(self) -> _Version:
-        name = self._root.find_last("_versions/*.json")
-        if not name:
-            return _Version()
-        listed = json.loads(self._root.read_text(name))
-        return _Version(listed["number"], StructType.fromJson(listed["schema"]), listed["folders"])
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no table at {self._root.uri}")
-        return version
-
-    def _publish(self, version: _Version) -> None:
-        listed = {"number": version.number, "schema": version.schema.jsonValue(), "folders": version.folders}
-        if not self._root.write_text_if_absent(f"_versions/{version.number:010d}.json", json.dumps(listed)):
-            raise ConcurrentWriteError(f"{self._root.uri} changed during the write")
-
-
-class KeyedTable(ParquetTable):
-    """A table with one row per key, where a merge costs as much as its rows and not as much as the table.
-
-    A merge appends its rows, and readers reduce each key's rows to one: the last written, or what
-    ``combine`` makes of them. After ``compact_after`` writes the reduced rows replace them all.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: str | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path, partition_by)
-        self.keys = list(keys)
-        self._combine = combine
-        self._compact_after = compact_after
-
-    def read_keys(self) -> DataFrame:
-        """The table's keys, some of them more than once. Unlike ``read``, this is a plain scan."""
-        return super().read().select(*self.keys)
-
-    def read(self, by_key: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``by_key`` may filter on the key columns, and does so before the rows are reduced."""
-        version = self._existing()
-        rows = by_key(self._scan(version))
-        if len(version.writes) > 1 and self._combine:
-            rows = self._combine(rows)
-        elif len(version.writes) > 1:
-            # The first write holds most rows. It is not shuffled while the keys of the later ones are few.
-            later = by_key(self._scan(version.without_first_write()))
-            same_key = [rows[key].eqNullSafe(later[key]) for key in self.keys]
-            rows = rows.join(later, [*same_key, later[WRITE] > rows[WRITE]], "left_anti")
-        return rows.select(*version.schema.names)
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Insert or update ``rows``, which hold each key once. Merging the same rows again changes nothing."""
-        written = self.append(rows)
-        if len(self._current().writes) > self._compact_after:
-            self.replace(self.read())
-        return written
+        with scratch_space(rows.sparkSession):
+            if verify:
+                verify(rows := staged(rows))
+            earlier = self._files(rows.schema)
+            current = rows.withColumn("snapshot", F.lit("current")).write.option("partitionOverwriteMode", "dynamic")
+            current.parquet(self.path, "overwrite", "snapshot")
+            if self._files(rows.schema) == earlier:
+                # There were no rows, and so no partition for Spark to swap in.
+                rows.limit(0).write.parquet(f"{self.path}/snapshot=current", "overwrite")
+        return self._table.read(rows.schema)
+
+    def _files(self, schema: StructType) -> set[str]:
+        return set(self._table.read(schema).inputFiles()) if self.exists() else set()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.errors import NoDataError
-from candlemill.schema import BAR_FIELDS, TABLE_SCHEMAS, standard_name, wide_schema
+from candlemill.schema import DOWNLOAD_FIELDS, TABLE_SCHEMAS, standard_name, wide_schema
 
 
 def listings_from(spark: SparkSession, companies: Mapping[str, str]) -> DataFrame:
@@ -25,8 +25,8 @@ def wide_from_pandas(spark: SparkSession, frame: pd.DataFrame, download_id: int,
 
     def bars_of(ticker: str) -> pa.StructArray:
         fields = frame[ticker].rename(columns=standard_name)
-        numbers = fields.reindex(columns=BAR_FIELDS).astype("float64")
-        return pa.StructArray.from_arrays([pa.array(numbers[name]) for name in BAR_FIELDS], names=BAR_FIELDS)
+        numbers = fields.reindex(columns=DOWNLOAD_FIELDS).astype("float64")
+        return pa.StructArray.from_arrays([pa.array(numbers[name]) for name in DOWNLOAD_FIELDS], names=DOWNLOAD_FIELDS)
 
     columns = {
         "download_id": [download_id] * len(frame),

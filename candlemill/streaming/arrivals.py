@@ -1,4 +1,4 @@
-"""Appending each record of a stream once, however late its repeats come.
+"""The tables that streams write to, and appending each record once, however late its repeats come.
 
 ``dropDuplicates`` would have to keep every id in the state store for ever. A repeat has the timestamp of
 its original, so it is enough to look into the part of the table that covers the batch's time span.
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import day_of
 from candlemill.sinks.parquet import ParquetTable
 
-# Every batch adds a folder to each month that it touches. Beyond this many, the month is rewritten as one.
-FOLDERS_PER_MONTH = 64
+# Every batch adds files to each month that it touches. After this many batches, the month is rewritten.
+APPENDS_PER_MONTH = 64
+
+BUCKETS = 16
 
 
 def monthly_table(spark: SparkSession, path: str) -> ParquetTable:
-    """A table for ``append_unseen``."""
-    return ParquetTable(spark, path, partition_by="month", rebalance=False)
+    """A table of rows that have a time, in folders by its month."""
+    return ParquetTable(spark, path, partition_by="month")
 
 
 def with_month(rows: DataFrame, timestamp: str) -> DataFrame:
@@ -24,6 +26,16 @@ def with_month(rows: DataFrame, timestamp: str) -> DataFrame:
     return rows.withColumn("month", F.trunc(day_of(timestamp), "month"))
 
 
+def bucketed_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table with one row per symbol or company, in folders by a hash of it."""
+    return ParquetTable(spark, path, partition_by="bucket")
+
+
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the partition column of a ``bucketed_table``."""
+    return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(BUCKETS)))
+
+
 def days_spanned(batch: DataFrame, timestamp: str) -> Column:
     """A filter for the batch's first to last day. It skips folders by month and files by their statistics."""
     first, last = map(F.lit, batch.agg(F.min(day_of(timestamp)), F.max(day_of(timestamp))).first())
@@ -32,7 +44,8 @@ def days_spanned(batch: DataFrame, timestamp: str) -> Column:
 
 def append_unseen(table: ParquetTable, rows: DataFrame, key: str, span: Column) -> None:
     """Append, once each, the rows whose ``key`` the table does not hold within ``span``."""
-    table.create_if_absent(rows)
-    seen = table.read().where(span).select(key)
-    table.append(rows.distinct().join(seen, key, "left_anti"))
-    table.compact_partitions(FOLDERS_PER_MONTH)
+    unseen = rows.distinct()
+    if table.exists():
+        unseen = unseen.join(table.read(rows.schema).where(span).select(key), key, "left_anti")
+    table.append(unseen)
+    table.compact_partitions(APPENDS_PER_MONTH)

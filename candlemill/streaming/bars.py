@@ -7,14 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.operators.bars import usable_rows, with_company
 from candlemill.operators.keys import latest
 from candlemill.schema import BAR_FIELDS, LANDING_ORDER
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.json_messages import parse_messages
 from candlemill.sources.tables import read_table
 from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
 from candlemill.streaming.runner import StreamRun
-from candlemill.workspace import cached, scratch_space
+from candlemill.workspace import cached
 
-_CURRENT_BAR = ("company", "date", "symbol", "bar_id", *BAR_FIELDS, "fetched_at", "first_fetched_at")
+_CURRENT_BAR = ("company", "date", "symbol", "bar_id", *BAR_FIELDS, "fetched_at", "first_fetched_at", "year")
 
 
 def _last_fetched(rows: DataFrame) -> DataFrame:
@@ -23,18 +23,17 @@ def _last_fetched(rows: DataFrame) -> DataFrame:
     return reduced.select(*_CURRENT_BAR)
 
 
-def current_bar_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table in which the last fetched row of a company and date wins, not the last merged one."""
-    return KeyedTable(spark, path, ["company", "date"], combine=_last_fetched)
+def current_bar_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table with the last fetched row of each company and date, in folders by year."""
+    return ParquetTable(spark, path, partition_by="year")
 
 
-def upsert_job(landed: DataFrame, listings: DataFrame, bars: KeyedTable) -> DataStreamWriter:
-    """Merge a stream of landed rows into a ``current_bar_table``."""
+def upsert_job(landed: DataFrame, listings: DataFrame, bars: ParquetTable) -> DataStreamWriter:
+    """Merge a stream of landed rows into a ``current_bar_table``. A batch rewrites only the years of its bars."""
     rows = usable_rows(landed, *BAR_FIELDS).withColumn("first_fetched_at", F.col("fetched_at"))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with scratch_space(batch.sparkSession):
-            bars.merge(_last_fetched(with_company(batch, listings)))
+        bars.fold(with_company(batch, listings).withColumn("year", F.year("date")), _last_fetched)
 
     return rows.writeStream.foreachBatch(upsert)
 
@@ -59,9 +58,9 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, target: str | None = N
     only move ``first_fetched_at``.
     """
     run = StreamRun(spark, data_dir, target, "current-bars")
-    landed, bars = run.stream("daily_bars", cut_files=True), current_bar_table(spark, f"{run.folder}/bars")
+    landed, bars = run.stream("daily_bars"), current_bar_table(spark, f"{run.folder}/bars")
     run.catch_up(upsert_job(landed, read_table(spark, data_dir, "listings"), bars))
-    return bars.read()
+    return bars.read().drop("year")
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ from candlemill.operators.keys import latest
 from candlemill.operators.metrics import STANDARD_WINDOWS, with_close_metrics, with_previous_close, with_volume_metrics
 from candlemill.plans.incremental import MetricTable
 from candlemill.schema import LANDING_ORDER
-from candlemill.sinks.parquet import KeyedTable
+from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.tables import read_table
+from candlemill.streaming.arrivals import bucketed_table, with_bucket
 from candlemill.streaming.runner import StreamRun
+from candlemill.workspace import scratch_space
 
 BOARD = (
     "symbol",
@@ -28,12 +30,12 @@ BOARD = (
 
 def full_metrics_job(landed: DataFrame, listings: DataFrame, table: MetricTable) -> DataStreamWriter:
     """Keep the metric table equal to a full recomputation over all rows landed so far."""
-    return landed.writeStream.foreachBatch(lambda batch, _: table.refresh(batch, listings, in_order=False))
 
+    def refresh(batch: DataFrame, _: int) -> None:
+        with scratch_space(batch.sparkSession):
+            table.refresh(batch, listings, in_order=False)
 
-def board_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table with the ``BOARD`` columns of each symbol, and the ``bars`` that they rest on."""
-    return KeyedTable(spark, path, ["symbol"])
+    return landed.writeStream.foreachBatch(refresh)
 
 
 def _board_rows(rows: DataFrame) -> DataFrame:
@@ -51,16 +53,15 @@ def _board_rows(rows: DataFrame) -> DataFrame:
     return listed.where(F.col("next").isNull()).select(*BOARD, "bars")
 
 
-def board_job(landed: DataFrame, board: KeyedTable) -> DataStreamWriter:
-    """After each batch, publish the symbols that it touched to a ``board_table``."""
+def board_job(landed: DataFrame, board: ParquetTable) -> DataStreamWriter:
+    """Keep each symbol's ``BOARD`` columns, and the ``bars`` that they rest on, in a ``bucketed_table``."""
 
     def update(batch: DataFrame, _: int) -> None:
         rows = batch
         if board.exists():
-            symbols = batch.select("symbol").distinct()
-            touched = board.read(lambda stored: stored.join(symbols, "symbol", "left_semi"))
+            touched = board.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
             rows = rows.unionByName(touched.select("symbol", F.inline("bars")))
-        board.merge(_board_rows(rows))
+        board.merge(with_bucket(_board_rows(rows), "symbol"), ["symbol"])
 
     return usable_rows(landed, "close_price", "volume").writeStream.foreachBatch(update)
 
@@ -71,7 +72,7 @@ def stream_full_metrics(spark: SparkSession, data_dir: str, target: str | None =
     A late or corrected bar restates its company's later bars and the peer metrics of their dates.
     """
     run = StreamRun(spark, data_dir, target, "streamed-metrics")
-    landed, table = run.stream("daily_bars", cut_files=True), MetricTable(spark, f"{run.folder}/metrics")
+    landed, table = run.stream("daily_bars"), MetricTable(spark, f"{run.folder}/metrics")
     run.catch_up(full_metrics_job(landed, read_table(spark, data_dir, "listings"), table))
     return table.read()
 
@@ -79,6 +80,6 @@ def stream_full_metrics(spark: SparkSession, data_dir: str, target: str | None =
 def stream_latest_metrics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed rows into the board of each symbol's newest bar and return it."""
     run = StreamRun(spark, data_dir, target, "live-board")
-    board = board_table(spark, f"{run.folder}/board")
+    board = bucketed_table(spark, f"{run.folder}/board")
     run.catch_up(board_job(run.stream("daily_bars"), board))
     return board.read().select(*BOARD)

@@ -8,22 +8,31 @@ from candlemill.functions.dates import day_of, hour_of
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.bars import valid_closes, with_company
 from candlemill.operators.requests import RETRY_DELAY, requested_symbols
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable
 from candlemill.sources.tables import read_table
-from candlemill.streaming.arrivals import append_unseen, days_spanned, monthly_table, with_month
+from candlemill.streaming.arrivals import (
+    append_unseen,
+    bucketed_table,
+    days_spanned,
+    monthly_table,
+    with_bucket,
+    with_month,
+)
 from candlemill.streaming.runner import StreamRun
-from candlemill.workspace import cached, scratch_space
+from candlemill.workspace import cached
 
 # A row is backfill if its bar is more than this many days old when it is fetched.
 BACKFILL_DAYS = 7
 
+_REQUEST = ("run_id", "symbol")
 
-def _publish_changes(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
 
+def _publish_changes(aggregates: DataFrame, table: ParquetTable, keys: list[str]) -> DataStreamWriter:
+    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed, keys))
 
-def load_audit_job(stored: DataFrame, audit: KeyedTable) -> DataStreamWriter:
-    """Keep each company's counts and date range in a table keyed by ``company``.
+
+def load_audit_job(stored: DataFrame, audit: ParquetTable) -> DataStreamWriter:
+    """Keep each company's counts and date range in a ``bucketed_table``.
 
     A company's state is its set of days, so it grows with the calendar and not with the rows.
     """
@@ -37,15 +46,15 @@ def load_audit_job(stored: DataFrame, audit: KeyedTable) -> DataStreamWriter:
         F.max(day).alias("latest_date"),
         F.max("created_at").alias("last_created_at"),
     )
-    return _publish_changes(companies, audit)
+    return _publish_changes(with_bucket(companies, "company"), audit, ["company"])
 
 
 def landing_monitor_job(
-    landed: DataFrame, listings: DataFrame, seen: ParquetTable, hours: KeyedTable
+    landed: DataFrame, listings: DataFrame, seen: ParquetTable, hours: ParquetTable
 ) -> DataStreamWriter:
-    """Keep each fetch hour's counts in a table keyed by ``hour_start``.
+    """Keep each fetch hour's counts in the ``monthly_table`` ``hours``.
 
-    ``seen`` is a ``monthly_table`` with each row's flags. The hours of a batch are counted afresh from it
+    ``seen`` is another, with each row's flags. The hours of a batch are counted afresh from it
     rather than added to, so that neither a repeated row nor a repeated batch counts twice.
     """
     flags = {
@@ -59,21 +68,22 @@ def landing_monitor_job(
         return with_month(rows.select("bar_id", "hour_start", "trade_date", *flags), "hour_start")
 
     def publish(batch: DataFrame, _: int) -> None:
-        with scratch_space(batch.sparkSession), cached(flagged(batch)) as rows:
+        with cached(flagged(batch)) as rows:
             span = days_spanned(rows, "hour_start")
             append_unseen(seen, rows, "bar_id", span)
             # One row per clock hour.
             touched = F.broadcast(rows.select("hour_start").distinct())
             counts = [F.count("*").alias("records"), *(F.count_if(flag).alias(flag) for flag in flags)]
-            recounted = seen.read().where(span).join(touched, "hour_start", "left_semi").groupBy("hour_start")
-            hours.merge(recounted.agg(*counts, F.max("trade_date").alias("latest_date")))
+            of_hours = seen.read(rows.schema).where(span).join(touched, "hour_start", "left_semi")
+            recounted = of_hours.groupBy("hour_start", "month").agg(*counts, F.max("trade_date").alias("latest_date"))
+            hours.merge(recounted, ["hour_start"])
 
     needed = landed.select("bar_id", "symbol", "trade_date", "close_price", "fetched_at")
     return needed.writeStream.foreachBatch(publish)
 
 
-def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: KeyedTable) -> DataStreamWriter:
-    """Keep each request's ``status`` in a table keyed by ``run_id`` and ``symbol``: missing, late or answered.
+def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: ParquetTable) -> DataStreamWriter:
+    """Keep each request's ``status`` in a ``monthly_table`` by its start: missing, late or answered.
 
     The two streams meet in one aggregate rather than in a join. Its state is one small row per request, where
     a join would keep every bar, and it does not matter which side arrives first.
@@ -82,7 +92,7 @@ def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: KeyedTable)
     matched = (
         requested_symbols(runs, "started_at", "attempt")
         .unionByName(answers, allowMissingColumns=True)
-        .groupBy("run_id", "symbol")
+        .groupBy(*_REQUEST)
         .agg(
             F.max("started_at").alias("started_at"),
             F.max("attempt").alias("attempt"),
@@ -92,12 +102,12 @@ def missing_ticker_job(runs: DataFrame, landed: DataFrame, requests: KeyedTable)
     started, answered = F.col("started_at"), F.col("first_fetched_at")
     status = F.when(answered.isNull(), "missing").when(answered > started + RETRY_DELAY, "late").otherwise("answered")
     judged = matched.select("run_id", "symbol", started, "attempt", status.alias("status"), answered)
-    return _publish_changes(judged.where(started.isNotNull()), requests)
+    return _publish_changes(with_month(judged, "started_at").where(started.isNotNull()), requests, list(_REQUEST))
 
 
-def open_alerts(requests: KeyedTable) -> DataFrame:
+def open_alerts(requests: ParquetTable) -> DataFrame:
     """The requests that have no answer, or got it late. An answer in time withdraws the alert."""
-    return requests.read().where(F.col("status") != "answered")
+    return requests.read().where(F.col("status") != "answered").drop("month")
 
 
 def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -106,9 +116,9 @@ def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = N
     ``repeated_records`` are a company's rows beyond one per trading day. Rows without a company share one entry.
     """
     run = StreamRun(spark, data_dir, target, "live-audit")
-    audit = KeyedTable(spark, f"{run.folder}/audit", ["company"])
+    audit = bucketed_table(spark, f"{run.folder}/audit")
     run.catch_up(load_audit_job(run.stream("stored_bars"), audit))
-    return audit.read()
+    return audit.read().drop("bucket")
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -118,9 +128,9 @@ def stream_landing_monitor(spark: SparkSession, data_dir: str, target: str | Non
     ``backfill`` those whose bar was more than a week old.
     """
     run = StreamRun(spark, data_dir, target, "landing-monitor")
-    seen, hours = monthly_table(spark, f"{run.folder}/seen"), KeyedTable(spark, f"{run.folder}/hours", ["hour_start"])
+    seen, hours = monthly_table(spark, f"{run.folder}/seen"), monthly_table(spark, f"{run.folder}/hours")
     run.catch_up(landing_monitor_job(run.stream("daily_bars"), read_table(spark, data_dir, "listings"), seen, hours))
-    return hours.read()
+    return hours.read().drop("month")
 
 
 def stream_missing_tickers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -130,6 +140,6 @@ def stream_missing_tickers(spark: SparkSession, data_dir: str, target: str | Non
     the retry delay.
     """
     run = StreamRun(spark, data_dir, target, "ticker-alerts")
-    requests = KeyedTable(spark, f"{run.folder}/requests", ["run_id", "symbol"])
+    requests = monthly_table(spark, f"{run.folder}/requests")
     run.catch_up(missing_ticker_job(run.stream("fetch_runs"), run.stream("daily_bars"), requests))
     return open_alerts(requests)

@@ -28,21 +28,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).load(path, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
-def _count_files(spark: SparkSession, data_dir: str, name: str) -> int:
-    return len(read_table(spark, data_dir, name).inputFiles())
-
-
-def replay(spark: SparkSession, data_dir: str, name: str, cut_files: bool = False) -> DataFrame:
-    """An existing table as a stream of ``REPLAY_BATCHES`` batches or more, for backfills.
-
-    A batch is made of whole files. With ``cut_files``, a table that has too few is first copied into smaller ones.
-    """
-    if cut_files and _count_files(spark, data_dir, name) < REPLAY_BATCHES:
-        table, data_dir = read_table(spark, data_dir, name), new_folder(spark, "replay")
-        # Several files per batch let several tasks read it.
-        rows_per_file = math.ceil(table.count() / (4 * REPLAY_BATCHES))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(table_path(data_dir, name))
-    share = math.ceil(_count_files(spark, data_dir, name) / REPLAY_BATCHES)
+def replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An existing table as a stream for a backfill. A batch has a third of its files, or ``FILES_PER_BATCH``."""
+    share = math.ceil(len(read_table(spark, data_dir, name).inputFiles()) / REPLAY_BATCHES)
     return read_stream(spark, data_dir, name, min(max(share, 1), FILES_PER_BATCH))
 
 
@@ -62,11 +50,11 @@ class StreamRun:
         self._spark, self._data_dir, self._follows = spark, data_dir, target is not None
         self.folder = target or new_folder(spark, label)
 
-    def stream(self, name: str, cut_files: bool = False) -> DataFrame:
-        """An input table as a stream. ``cut_files`` is as for ``replay``."""
+    def stream(self, name: str) -> DataFrame:
+        """An input table as a stream."""
         if self._follows:
             return read_stream(self._spark, self._data_dir, name)
-        return replay(self._spark, self._data_dir, name, cut_files)
+        return replay(self._spark, self._data_dir, name)
 
     def catch_up(self, job: DataStreamWriter) -> None:
         """Run the job until it has seen all that has landed."""

@@ -57,11 +57,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers can skip columns and rows, and joins know its size."""
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -59,6 +59,12 @@ def returns_by_symbol(data_dir):
     return returns
 
 
+def files_by_partition(path):
+    """The names of a table's data files, under the value of each partition."""
+    folders = Path(path).glob("*=*")
+    return {folder.name.partition("=")[2]: {file.name for file in folder.glob("*.parquet")} for folder in folders}
+
+
 def plan_of(result):
     """The text of a DataFrame's physical plan."""
     text = io.StringIO()

@@ -1,12 +1,13 @@
 """The command line."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
 
 from candlemill import cli
 from candlemill.sinks.jdbc import SETTING_PREFIX, configured_table, embedded_database
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
 from tests.compare import assert_matches_sql
 
 
@@ -16,11 +17,11 @@ def run(spark, *words):
 
 def test_a_report_is_published_and_leaves_no_intermediate_files(spark, odd_dir, tmp_path, own_shared_folder):
     run(spark, "yearly_scorecard", "--source", odd_dir, "--target", tmp_path / "out")
-    assert_matches_sql(ParquetTable(spark, tmp_path / "out" / "result").read(), odd_dir, "yearly_scorecard")
+    assert_matches_sql(Snapshot(spark, tmp_path / "out" / "result").read(), odd_dir, "yearly_scorecard")
     assert list(own_shared_folder.iterdir()) == []
 
 
-def test_options_reach_the_job(spark, odd_dir, tmp_path, setting):
+def test_options_reach_the_job_and_its_summary_the_scheduler(spark, odd_dir, tmp_path, setting, capsys):
     setting(SETTING_PREFIX + "url", embedded_database(spark))
     options, started = "--tickers HOT TWIN --period 5d --database".split(), datetime.now(UTC)
     run(spark, "market_etl_run", "--source", odd_dir, "--target", tmp_path, *options)
@@ -28,6 +29,10 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path, setting):
     assert summary == (["HOT", "TWIN"], 2, 10, date(2024, 3, 11), date(2024, 3, 15), summary.logged_at)
     assert started <= summary.logged_at.replace(tzinfo=UTC) <= datetime.now(UTC)
     assert configured_table(spark).read().count() == 10
+    run(spark, "database_load_check")
+    printed, check = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (printed["tickers"], printed["records_loaded"], printed["end_date"]) == (["HOT", "TWIN"], 10, "2024-03-15")
+    assert (check["total_records"], check["companies"]) == (10, 2)
 
 
 def test_a_job_refuses_the_options_of_others(capsys):
@@ -45,4 +50,4 @@ def test_settings_are_pairs_whose_value_may_hold_an_equals_sign():
 
 def test_the_help_names_every_job():
     text = cli.build_parser().format_help()
-    assert all(job.__name__ in text for job in (*cli.TABLE_JOBS, *cli.REPORTS))
+    assert all(job.__name__ in text for job in (*cli.TABLE_JOBS, *cli.REPORTS, *cli.CHECKS))

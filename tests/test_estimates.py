@@ -5,15 +5,16 @@ import math
 import statistics
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from candlemill.analytics import clipping, landing, sectors, series
-from candlemill.models import clusters, factor, forecasts, garch, peers, sector_inference, suspect_bars
+from candlemill.models import clusters, factor, forecasts, garch, peers, portfolios, sector_inference, suspect_bars
 from candlemill.schema import BAR_FIELDS
-from candlemill.sinks.parquet import ParquetTable
+from candlemill.sinks.parquet import Snapshot
 from candlemill.sources.history import read_symbol_bars
 from candlemill.sources.tables import read_table
 from candlemill.sql import statement
@@ -63,23 +64,35 @@ def test_exponential_averages_follow_their_recurrences(spark, odd_dir):
     assert_same_rows(series.exponential_averages(spark, odd_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("gather_limit", [clipping.GATHER_LIMIT, 20])
-def test_clipping_drops_outliers_until_none_is_left(spark, gather_limit):
-    calm = list(np.random.default_rng(0).normal(size=60))
-    dates = dict(zip(DAYS, ([*calm, 9, 80, -900], calm[:15] + [500], [0.1] * 30, [0] * 29 + [1], [7])))
-    expected = []
-    for day, values in dates.items():
-        kept, rounds = values, 0
-        while len(kept) > 1:
-            mean, reach = statistics.mean(kept), 3 * statistics.stdev(kept)
-            inside = [value for value in kept if abs(value - mean) <= reach]
-            if inside == kept:
-                break
-            kept, rounds = inside, rounds + 1
-        expected.append((day, len(values), statistics.fmean(values), len(kept), statistics.fmean(kept), rounds))
+def clipped_exactly(day, values):
+    kept, rounds = list(map(Fraction, values)), 0
+    while len(kept) > 1:
+        mean, limit = statistics.mean(kept), 9 * statistics.variance(kept)
+        inside = [value for value in kept if (value - mean) ** 2 <= limit]
+        if inside == kept:
+            break
+        kept, rounds = inside, rounds + 1
+    return day, len(values), statistics.fmean(values), len(kept), statistics.fmean(kept), rounds
+
+
+def test_clipping_drops_outliers_until_none_is_left_and_keeps_exact_ties(spark):
+    rng = np.random.default_rng(0)
+    calm = list(rng.normal(size=60))
+    ties = [[c] * 17 + [c + a, c - a] for c, a in rng.integers(1, 2**30, size=(150, 2)) / 2**27]
+    dates = dict(zip(DAYS, ([*calm, 9, 80, -900], calm[:15] + [500], [0.1] * 30, [0] * 29 + [1], [7], *ties)))
     rows = [(day, float(value)) for day, values in dates.items() for value in values]
-    returns = spark.createDataFrame(rows, "date date, return_pct double")
-    assert_same_rows(clipping.clipped_means(returns, gather_limit=gather_limit).collect(), expected)
+    found = clipping.clipped_means(spark.createDataFrame(rows, "date date, return_pct double"))
+    assert_same_rows(found.collect(), [clipped_exactly(*item) for item in dates.items()])
+
+
+def test_the_clipped_mean_from_landed_bars(spark, sample_dir):
+    dates = defaultdict(list)
+    for returns in returns_by_symbol(sample_dir).values():
+        for day, value in returns.items():
+            dates[day].append(value)
+    expected = [clipped_exactly(*item) for item in dates.items()]
+    assert max(row[-1] for row in expected) > 1
+    assert_same_rows(clipping.clipped_peer_mean(spark, sample_dir).collect(), expected)
 
 
 def test_quantiles_lie_near_their_true_positions(spark, sample_dir):
@@ -113,11 +126,18 @@ def test_coverage_is_close_and_adds_new_days_to_the_stored_ones(spark, sample_di
         assert list(day[2:]) == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_coverage_counts_a_row_that_lands_after_its_day_was_summarised(spark, tmp_path):
-    for symbols, fetch_days in (("AB", (2, 9)), ("C", (2,))):
-        rows = [landed(symbol, DAYS[0], 1.0, datetime(2025, 6, day)) for symbol, day in zip(symbols, fetch_days)]
+def test_coverage_counts_late_rows_late_copies_and_compacted_files_once_each(spark, tmp_path):
+    def coverage_after(rows):
         days = landing.approx_landed_coverage(spark, write_tables(tmp_path, daily_bars=rows), str(tmp_path / "out"))
-    assert [(day.records, day.symbols_so_far) for day in sorted(days.collect())] == [(2, 2), (1, 3)]
+        return [(day.records, day.symbols_so_far) for day in sorted(days.collect())]
+
+    first = [landed("A", DAYS[0], 1.0, datetime(2025, 6, 2)), landed("B", DAYS[0], 1.0, datetime(2025, 6, 9))]
+    late = [landed("C", DAYS[0], 1.0, datetime(2025, 6, 2), bar_id=1), first[0]]
+    assert coverage_after(first) == [(1, 1), (1, 2)]
+    assert coverage_after(late) == [(3, 2), (1, 3)]
+    for file in (tmp_path / "daily_bars.parquet").iterdir():
+        file.unlink()
+    assert coverage_after(first + late) == [(3, 2), (1, 3)]
 
 
 @pytest.mark.parametrize("market", ["odd_dir", "sector_dir"])
@@ -153,6 +173,45 @@ def test_nearest_peers_find_most_of_the_true_ones(spark, sector_dir, tile_size):
         assert [row.peer for row in found] == [peer for peer in ranked[symbol] if peer in {row.peer for row in found}]
 
 
+def assert_least_risk(vectors, weights):
+    """No other weights do better by more than 0.001%, by the bound that convexity gives. Returns the volatility."""
+    covariance = vectors @ vectors.T * (0.9 + 0.1 * np.eye(len(vectors)))
+    variance = weights @ covariance @ weights
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1)
+    assert 2 * (covariance @ weights).min() - variance >= 0.99999 * variance
+    return math.sqrt(variance)
+
+
+@pytest.mark.parametrize("count", [1, 5, 600])
+def test_least_risk_for_any_number_of_symbols_and_scales(count):
+    rng = np.random.default_rng(count)
+    vectors = (rng.normal(size=(count, 250)) + 3 * rng.normal(size=250)) * 10 ** rng.uniform(-1, 2, (count, 1))
+    lengths = np.linalg.norm(vectors, axis=1)
+    weights, risk = portfolios.least_risk(vectors / lengths[:, None], lengths)
+    assert risk == pytest.approx(assert_least_risk(vectors, weights))
+
+
+@pytest.mark.parametrize("market", ["odd_dir", "sample_dir"])
+def test_every_watchlist_gets_its_safest_weights(spark, request, market):
+    data_dir = request.getfixturevalue(market)
+    ((last,),) = run_sql(data_dir, f"SELECT max(date) FROM ({statement('symbol_bars')})")[1]
+    vectors, counts = {}, {}
+    for symbol, returns in returns_by_symbol(data_dir).items():
+        year = np.array([returns.get(last - timedelta(days=age), np.nan) for age in range(365)])
+        if (count := np.isfinite(year).sum()) >= 30 and np.nanmin(year) < np.nanmax(year):
+            vectors[symbol], counts[symbol] = np.nan_to_num(year - np.nanmean(year)) / math.sqrt(count - 1), count
+    runs = sorted(read_rows(data_dir, "fetch_runs"), key=lambda run: (run["started_at"], run["run_id"]))
+    lists = {run["watchlist_id"]: sorted(vectors.keys() & set(run["tickers"])) for run in runs}
+
+    found = portfolios.min_risk_portfolios(spark, data_dir).toPandas().sort_values("symbol").groupby("watchlist_id")
+    assert {key: list(rows.symbol) for key, rows in found} == {key: names for key, names in lists.items() if names}
+    for _, rows in found:
+        own = np.array([vectors[symbol] for symbol in rows.symbol])
+        assert list(rows.observations) == [counts[symbol] for symbol in rows.symbol]
+        assert list(rows.volatility) == pytest.approx(np.linalg.norm(own, axis=1))
+        assert rows.portfolio_volatility.to_numpy() == pytest.approx(assert_least_risk(own, rows.weight.to_numpy()))
+
+
 def test_garch_fits_are_the_best_of_the_grid(spark, odd_dir):
     def run(returns, alpha, beta):
         variance = level = statistics.fmean(value**2 for value in returns)
@@ -188,7 +247,7 @@ def test_clusters_are_tight_and_their_model_is_saved(spark, sample_dir, tmp_path
 def test_sectors_are_learned_from_other_companies_only(spark, sector_dir, tmp_path):
     predictions = sector_inference.infer_missing_sectors(spark, sector_dir, str(tmp_path))
     assert sector_inference.held_out_accuracy(predictions) >= 0.95
-    filled = ParquetTable(spark, tmp_path / "listings").read().where("sector_inferred").select("symbol", "sector")
+    filled = Snapshot(spark, tmp_path / "listings").read().where("sector_inferred").select("symbol", "sector")
     assert dict(filled.collect()) == {f"S{number:02d}": SECTORS[number % 3] for number in range(6)}
 
     mislabelled = read_table(spark, sector_dir, "listings").selectExpr(
@@ -218,6 +277,22 @@ def test_the_volatility_forecast_beats_expecting_no_change(spark, sample_dir, tm
     )
 
 
+def test_volatility_is_forecast_in_a_wild_market_without_looking_ahead(spark, tmp_path):
+    moves = np.random.default_rng(0).normal(scale=20, size=(40, len(DAYS) - 1))
+    rows = [row for number, own in enumerate(moves) for row in series_rows(f"S{number}", DAYS, own)]
+    other_future = [{**row, "close_price": 5.0} if row["trade_date"] > DAYS[170] else row for row in rows]
+
+    def forecast(name, landed_rows):
+        bars = read_symbol_bars(spark, write_tables(tmp_path / name, daily_bars=landed_rows))
+        return forecasts.forecast_volatility(bars, str(tmp_path / name / "model"))
+
+    real, altered = forecast("real", rows), forecast("altered", other_future)
+    assert real.scores["error"] <= 0.8 * real.scores["baseline_error"]
+    past = [f.rows.where(f.rows.date <= DAYS[170]).drop("actual").collect() for f in (real, altered)]
+    assert len(past[0]) > 1000
+    assert_same_rows(*past)
+
+
 def test_direction_is_learned_without_looking_ahead(spark, tmp_path):
     rng = np.random.default_rng(0)
     shocks = rng.normal(size=(12, len(DAYS)))

@@ -1,6 +1,7 @@
 """The load jobs when they are repeated, stopped, or given nothing to load."""
 
 import logging
+import re
 from datetime import date, datetime
 from unittest.mock import patch
 
@@ -8,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.errors import AuditError, NoDataError
-from candlemill.plans import audit, daily_loads, etl, incremental, maintenance, validation
+from candlemill.operators.bars import company_bars
+from candlemill.plans import audit, catch_up, daily_loads, database, etl, incremental, maintenance, validation
 from candlemill.schema import BAR_KEY, METRIC_TABLE
 from candlemill.sinks.jdbc import JdbcTable, embedded_database
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
+from candlemill.sinks.parquet import ParquetTable, Snapshot
 from candlemill.sources.tables import read_table
 from candlemill.sql import statement
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, files_by_partition, plan_of, run_sql
 from tests.markets import LISTINGS, LONG_NAME, landed, listing_rows, read_rows, weekdays, write_tables
 
 DAYS = weekdays(date(2024, 12, 2), 40)
@@ -73,13 +75,89 @@ def test_a_market_rerun_writes_only_what_changed(spark, small_dir, tmp_path, run
     def load():
         return etl.load_market(spark, small_dir, target, run_log).summary.first()
 
-    assert load() == (None, len(LISTINGS), 80, DAYS[0], DAYS[-1]) and target.partitions() == {"2024", "2025"}
-    assert load().records_loaded == 0
+    assert load() == (sorted(LISTINGS), len(LISTINGS), 80, DAYS[0], DAYS[-1])
+    files = files_by_partition(tmp_path / "metrics")
+    assert load().records_loaded == 0 and files_by_partition(tmp_path / "metrics") == files
     write_tables(small_dir, daily_bars=[landed("HOT", DAYS[-1], 30.0, datetime(2025, 6, 3))])
-    assert load() == (None, len(LISTINGS), 2, DAYS[-1], DAYS[-1])
+    assert load()[2:] == (2, DAYS[-1], DAYS[-1]) and files_by_partition(tmp_path / "metrics")["2024"] == files["2024"]
     assert_matches_sql(target.read().select(*METRIC_TABLE), small_dir, "market_etl_run")
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_next_days_market_run_equals_a_fresh_load(spark, small_dir, tmp_path, setting, in_database):
+    setting("spark.candlemill.jdbc.url", embedded_database(spark))
+
+    def rerun(**options):
+        table = etl.market_etl_run(spark, small_dir, str(tmp_path), in_database, period="1mo", **options)
+        return table.withColumn("date", F.col("date").cast("date")).collect()
+
+    rerun()
+    newer = [landed(symbol, date(2025, 2, 3), 20.0) for symbol in ("HOT", "TWIN")]
+    write_tables(small_dir, daily_bars=[*newer, landed("HOT", DAYS[-1], 30.0, datetime(2025, 6, 3))])
+    fresh = etl.market_etl_run(spark, small_dir, period="1mo").collect()
+    assert_same_rows(rerun(), fresh)
+    others = [[row for row in rows if row.company == "twin"] for rows in (rerun(tickers=["HOT"]), fresh)]
+    assert_same_rows(*others)
+
+
+def test_the_daily_job_takes_tickers_and_a_period(spark, odd_dir):
+    everything = etl.scheduled_etl_run(spark, odd_dir).where("company = 'renamed'")
+    chosen = etl.scheduled_etl_run(spark, odd_dir, tickers=["OLD", "NEW"], period="20y")
+    assert_same_rows(*(rows.select("download_id", *BAR_KEY, "mov_avg_14d").collect() for rows in (chosen, everything)))
+    fetches = sorted((row["fetched_at"].date(), row["download_id"]) for row in read_rows(odd_dir, "wide_bars"))
+    last_fetch = {download: day for day, download in fetches}
+    recent = [row[:3] for row in everything.collect() if (last_fetch[row.download_id] - row.date).days < 30]
+    month = etl.scheduled_etl_run(spark, odd_dir, tickers=["OLD", "NEW"], period="30d")
+    assert 0 < len(recent) < everything.count()
+    assert_same_rows([row[:3] for row in month.collect()], recent)
+
+
+def test_downloads_are_caught_up_alike_singly_and_together(spark, sample_dir, tmp_path):
+    wide = spark.read.parquet(f"{sample_dir}/wide_bars.parquet")
+    in_order = wide.groupBy("download_id").agg(F.max("fetched_at").alias("at")).orderBy("at", "download_id")
+    ids, summaries = [row.download_id for row in in_order.collect()], []
+    for part in (ids[:1], ids[1:]):
+        source = write_tables(tmp_path / str(part[0]), listings=read_rows(sample_dir, "listings"))
+        wide.where(F.col("download_id").isin(part)).write.parquet(f"{source}/wide_bars.parquet")
+        summaries.append(catch_up.catch_up_etl_runs(spark, source, str(tmp_path)))
+    assert_matches_sql(summaries[0].union(summaries[1]), sample_dir, "catch_up_etl_runs")
+
+    files = files_by_partition(tmp_path / "metrics")
+    together = catch_up.catch_up_etl_runs(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(together, sample_dir, "catch_up_etl_runs")
+    assert files_by_partition(tmp_path / "metrics") == files
+    assert spark.read.parquet(f"{tmp_path}/metrics").count() == together.agg(F.max("total_records")).first()[0]
+
+
+def test_a_download_without_bars_is_reported_as_failed(spark, odd_dir, tmp_path, run_log):
+    summaries = catch_up.catch_up_etl_runs(spark, odd_dir, str(tmp_path), tickers=["STRAY"]).collect()
+    assert all(row.tickers == ["STRAY"] for row in summaries)
+    assert {row[2:] for row in summaries} == {(0, None, None, 0, 0, 0, 0, None, None)}
+    assert [row.failed for row in run_log.read().collect()] == [True] * len(summaries)
+
+
+def test_a_database_refresh_survives_a_failure_keeps_load_times_and_then_rests(spark, odd_dir, tmp_path, run_log):
+    connection = {"url": embedded_database(spark), "table": "prices"}
+    table = JdbcTable(spark, connection["url"], "prices")
+    with patch.object(JdbcTable, "merge", side_effect=OSError("lost")), pytest.raises(OSError):
+        database.database_refresh_run(spark, odd_dir, str(tmp_path), connection)
+    seeded = {row[:2] for row in table.read().collect()}
+    assert len(seeded) < table.read().count()
+
+    result = database.database_refresh_run(spark, odd_dir, str(tmp_path), connection)
+    assert_matches_sql(result, odd_dir, "database_refresh_run")
+    rows = table.read().collect()
+    assert all((row[:2] in seeded) == (row.created_at is None or row.created_at.year < 2025) for row in rows)
+    reasons = Snapshot(spark, tmp_path / "quarantine").read().select("reason").distinct()
+    assert sorted(reasons.collect()) == [("bad_close",), ("company_too_long",), ("no_company",)]
+
+    database.database_refresh_run(spark, odd_dir, str(tmp_path), connection)
+    assert_same_rows(table.read().collect(), rows)
+    assert [run.records_loaded for run in run_log.read().orderBy("logged_at").collect()] == [len(rows), 0]
+    check = (len(rows), len({row.company for row in rows}), min(rows).date, max(rows).date)
+    assert database.database_load_check(spark, connection).collect() == [check]
+
+
 def test_a_database_takes_each_bar_of_the_chosen_tickers_and_period_once(spark, small_dir, run_log):
     target = JdbcTable(spark, embedded_database(spark))
     first, second = (etl.load_market(spark, small_dir, target, run_log, ["HOT", "NOPE"], "ytd") for _ in range(2))
@@ -107,17 +185,15 @@ def test_the_relational_table_holds_the_metrics_of_the_companies_that_fit(spark,
 
 
 class FlakyTable(ParquetTable):
-    """A table whose chosen writes fail after their files are written, as if the job had been killed."""
+    """A table whose chosen writes fail in their tasks, as if the job had been killed."""
 
     def __init__(self, spark, path, failing_writes):
         super().__init__(spark, path, partition_by="fetch_day")
         self.writes, self._failing_writes = 0, failing_writes
 
-    def _publish(self, version):
+    def _arranged(self, rows):
         self.writes += 1
-        if self.writes in self._failing_writes:
-            raise OSError("killed")
-        super()._publish(version)
+        return rows.where(F.raise_error("killed").isNull()) if self.writes in self._failing_writes else rows
 
 
 def test_a_stopped_load_retries_twice_and_later_does_only_the_rest(spark, odd_dir, tmp_path, caplog):
@@ -125,24 +201,24 @@ def test_a_stopped_load_retries_twice_and_later_does_only_the_rest(spark, odd_di
     rows = daily_loads.loadable_rows(read_table(spark, odd_dir, "daily_bars"), read_table(spark, odd_dir, "listings"))
     stopped = FlakyTable(spark, tmp_path, failing_writes={1, 3, 4, 5})
     days = daily_loads.unfinished_days(rows, stopped)
-    with pytest.raises(OSError, match="killed"):
-        daily_loads.load_days(rows, stopped, days_per_write=2, retry_seconds=0)
+    with pytest.raises(Exception, match="killed"):
+        daily_loads.load_days(rows, stopped, at_once=1, retry_seconds=0)
     assert stopped.writes == 5
 
     resumed = daily_loads.fetch_day_table(spark, tmp_path)
-    assert daily_loads.load_days(rows, resumed) == days[2:]
+    assert daily_loads.load_days(rows, resumed) == days[1:]
     assert daily_loads.load_days(rows, resumed) == []
     assert_matches_sql(daily_loads.describe_days(resumed.read()), odd_dir, "resume_stopped_load")
 
 
-def test_a_finished_day_is_loaded_again_when_a_row_lands_late(spark, small_dir, tmp_path):
-    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[0], 1.0, datetime(2025, 6, 9))])
+def test_a_finished_day_is_loaded_again_when_a_row_with_a_lower_id_lands_late(spark, small_dir, tmp_path):
+    write_tables(small_dir, daily_bars=(later := [landed("HOT", DAYS[0], 1.0, datetime(2025, 6, 9))]))
     daily_loads.load_fetch_days(spark, small_dir, str(tmp_path))
-    _, untouched = daily_loads.fetch_day_table(spark, tmp_path / "bars").folders()
-    write_tables(small_dir, daily_bars=[landed("ONE", DAYS[0], 1.0, datetime(2025, 6, 2))])
+    untouched = files_by_partition(tmp_path / "bars")["2025-06-09"]
+    write_tables(small_dir, daily_bars=[landed("ONE", DAYS[0], 1.0, datetime(2025, 6, 2), bar_id=1), *later])
     days = daily_loads.load_fetch_days(spark, small_dir, str(tmp_path))
     assert dict(days.select("fetch_day", "records").collect()) == {date(2025, 6, 2): 81, date(2025, 6, 9): 1}
-    assert untouched in daily_loads.fetch_day_table(spark, tmp_path / "bars").folders()
+    assert files_by_partition(tmp_path / "bars")["2025-06-09"] == untouched
 
 
 def test_new_rows_are_appended_once_with_ids_of_their_own(spark, odd_dir, tmp_path):
@@ -156,7 +232,7 @@ def test_a_merge_keeps_load_times_and_changes_nothing_the_second_time(spark, odd
     first = maintenance.upsert_revised_bars(spark, odd_dir, str(tmp_path))
     second = maintenance.upsert_revised_bars(spark, odd_dir, str(tmp_path))
     assert {row.action for row in second.collect()} == {"unchanged", "kept"}
-    table = KeyedTable(spark, tmp_path / "bars", BAR_KEY).read()
+    table = spark.read.parquet(f"{tmp_path}/bars").drop("year")
     assert_same_rows(table.drop("created_at").collect(), first.drop("old_close", "action").collect())
     for row in table.join(first.select(*BAR_KEY, "action"), list(BAR_KEY)).collect():
         assert (row.action == "inserted") == (row.created_at is not None and row.created_at > datetime(2024, 2, 1))
@@ -164,23 +240,24 @@ def test_a_merge_keeps_load_times_and_changes_nothing_the_second_time(spark, odd
 
 def test_a_refresh_by_year_keeps_the_files_of_untouched_years(spark, odd_dir, tmp_path):
     maintenance.overwrite_year_partitions(spark, odd_dir, str(tmp_path))
+    files = files_by_partition(tmp_path / "bars")
     again = maintenance.overwrite_year_partitions(spark, odd_dir, str(tmp_path))
     assert_matches_sql(again, odd_dir, "overwrite_year_partitions")
-    folders = ParquetTable(spark, tmp_path / "bars", partition_by="year").folders()
-    original = {int(folder[-4:]) for folder in folders if "write=0000000001" in folder}
+    original = {int(year) for year, names in files_by_partition(tmp_path / "bars").items() if names == files[year]}
     assert original and original == {row.year for row in again.collect() if not row.replaced}
+    assert {row.year for row in spark.read.parquet(f"{tmp_path}/bars").dropna(subset="row_id").collect()} == original
 
 
 def test_compaction_accounts_for_every_row(spark, odd_dir, tmp_path):
     kept = maintenance.compact_stored_table(spark, odd_dir, str(tmp_path))
-    reasons = dict(ParquetTable(spark, tmp_path / "quarantine").read().groupBy("reason").count().collect())
+    reasons = dict(Snapshot(spark, tmp_path / "quarantine").read().groupBy("reason").count().collect())
     assert reasons.keys() == {"no_company", "bad_close"}
     assert kept.agg(F.sum("copies")).first()[0] + sum(reasons.values()) == len(read_rows(odd_dir, "stored_bars"))
 
 
 def test_every_landed_row_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
     tables = (read_table(spark, odd_dir, name) for name in ("daily_bars", "listings", "market_days"))
-    result = validation.validate(*tables, ParquetTable(spark, tmp_path / "ok"), ParquetTable(spark, tmp_path / "bad"))
+    result = validation.validate(*tables, Snapshot(spark, tmp_path / "ok"), Snapshot(spark, tmp_path / "bad"))
     ids = [row.bar_id for row in result.accepted.union(result.quarantined).collect()]
     assert sorted(ids) == sorted({row["bar_id"] for row in read_rows(odd_dir, "daily_bars")})
     assert result.accepted.where("company IS NULL").isEmpty()
@@ -207,27 +284,59 @@ def test_a_change_of_the_first_close_too_small_to_show_still_counts_for_later_ba
         assert_matches_sql(changes, small_dir, "incremental_metrics_refresh")
 
 
-def test_a_refresh_is_the_same_when_companies_share_a_bucket(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "_BUCKETS", 2)
-    assert_matches_sql(incremental.incremental_metrics_refresh(spark, odd_dir), odd_dir, "incremental_metrics_refresh")
-
-
-def test_a_corrected_bar_restates_its_peers_without_rewriting_their_rows(spark, small_dir, tmp_path):
-    listings, table = read_table(spark, small_dir, "listings"), incremental.MetricTable(spark, tmp_path / "metrics")
-    table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
-    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[20], 50.0, datetime(2025, 6, 3))])
-    written = table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
-    assert sorted(written.select(*BAR_KEY).collect()) == [(day, "hot stuff") for day in DAYS[20:34]]
-    assert_matches_sql(table.read(), small_dir, "company_metrics")
+def test_a_refresh_catches_up_missed_days_and_late_rows(spark, small_dir, tmp_path):
+    missed_days = [landed("HOT", date(2025, 1, 24 + at), 10.0 * at, datetime(2025, 6, at)) for at in (3, 4)]
+    confirmed = landed("TWIN", DAYS[0], 10.0, datetime(2025, 6, 4))
+    late = [
+        landed("TWIN", DAYS[0], 99.0, datetime(2025, 6, 3), bar_id=1),
+        landed("ONE", DAYS[5], 7.0, datetime(2025, 6, 1), bar_id=2),
+        missed_days[0],
+    ]
+    for arrivals in ([], [*missed_days, confirmed], late, []):
+        write_tables(small_dir, daily_bars=arrivals)
+        changes = incremental.incremental_metrics_refresh(spark, small_dir, str(tmp_path))
+        table = spark.read.parquet(f"{tmp_path}/metrics").select(*METRIC_TABLE)
+        assert_matches_sql(table, small_dir, "company_metrics")
+    assert changes.isEmpty()
 
 
-def test_a_refresh_that_was_killed_between_its_two_writes_is_completed_by_the_next(spark, small_dir, tmp_path):
-    listings = read_table(spark, small_dir, "listings")
-    table = incremental.MetricTable(spark, tmp_path / "metrics")
-    table.refresh(read_table(spark, small_dir, "daily_bars"), listings)
-    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[20], 50.0, datetime(2025, 6, 3))])
-    correction = read_table(spark, small_dir, "daily_bars").where("close_price = 50")
-    with patch.object(table.means, "replace", side_effect=OSError("killed")), pytest.raises(OSError):
-        table.refresh(correction, listings)
-    assert table.refresh(correction, listings).isEmpty()
-    assert_matches_sql(table.read(), small_dir, "company_metrics")
+@pytest.fixture
+def refreshed(spark, tmp_path):
+    """A metric table with a year of bars of two companies, and a function that lands more rows and returns them."""
+    days = weekdays(date(2024, 1, 1), 262)
+    rows = [landed(symbol, day, 10.0 + at % 7) for symbol in ("HOT", "TWIN") for at, day in enumerate(days)]
+    source = write_tables(tmp_path, daily_bars=rows, listings=listing_rows(LISTINGS))
+    listings, table = read_table(spark, source, "listings"), incremental.MetricTable(spark, tmp_path / "metrics")
+    table.refresh(read_table(spark, source, "daily_bars"), listings)
+
+    def land(day, close):
+        write_tables(source, daily_bars=[landed("HOT", day, close, datetime(2025, 6, 3))])
+        return read_table(spark, source, "daily_bars").where(F.col("close_price") == close), listings
+
+    return table, land
+
+
+def test_a_new_bar_reads_and_rewrites_no_old_months(tmp_path, refreshed):
+    (table, land), files = refreshed, files_by_partition(tmp_path / "metrics")
+    arrival = land(date(2025, 1, 2), 50.0)
+    assert re.search(r"PartitionFilters: .*month", plan_of(table.history_of(company_bars(*arrival))))
+    # The files of these months are spoilt for the length of the refresh, so reading one would fail it.
+    old = {file: file.read_bytes() for file in tmp_path.glob("metrics/month=2024-0[2-9]-01/*.parquet")}
+    for file, content in old.items():
+        file.write_bytes(bytes(len(content)))
+    assert [row.action for row in table.refresh(*arrival).collect()] == ["new"]
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert old and files.items() < files_by_partition(tmp_path / "metrics").items()
+    assert_matches_sql(table.read(), tmp_path, "company_metrics")
+
+
+def test_an_old_correction_rewrites_its_own_month_only_also_when_it_is_killed_and_repeated(tmp_path, refreshed):
+    (table, land), files = refreshed, files_by_partition(tmp_path / "metrics")
+    correction = land(date(2024, 3, 4), 50.0)
+    with patch.object(table.companies, "replace", side_effect=OSError("killed")), pytest.raises(OSError):
+        table.refresh(*correction)
+    assert table.refresh(*correction).isEmpty()
+    rewritten = [month for month, names in files_by_partition(tmp_path / "metrics").items() if names != files[month]]
+    assert rewritten == ["2024-03-01"]
+    assert_matches_sql(table.read(), tmp_path, "company_metrics")

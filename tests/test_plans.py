@@ -1,11 +1,12 @@
 """The shapes of the physical plans, on which the jobs' behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from candlemill.analytics import correlations, market, scorecards, sectors, series, signals
-from candlemill.plans import audit, steps, transform
+from candlemill.plans import audit, daily_loads, steps, transform
 from candlemill.plans.etl import select_bars
 from candlemill.sources.tables import read_table
 from tests.compare import plan_of
@@ -42,11 +43,14 @@ def test_landed_rows_are_reduced_before_their_first_shuffle(spark, odd_dir):
     assert operators.count("Exchange") == 2
 
 
-def test_the_transform_scans_the_landed_rows_once_and_never_groups_them_by_date(spark, odd_dir):
+def test_the_transform_scans_and_shuffles_by_company_once_and_never_groups_by_date(spark, odd_dir):
     metrics = transform.full_metrics(spark, odd_dir)
     metrics.collect()
     final_plan = plan_of(metrics).partition("== Initial Plan ==")[0]
     assert final_plan.count("Scan parquet") == 2, "one scan for the landed rows and one for the listings"
+    shuffles = re.findall(r"(?:Reused)?Exchange \((\d+)\)", final_plan)
+    keys = [re.search(rf"^\({at}\) .*\n.*\n(.*)", plan_of(metrics), re.MULTILINE)[1] for at in shuffles]
+    assert sum(bool(re.search(r"hashpartitioning\(company#\d+, \d", key)) for key in keys) == 1
     assert not re.search(r"windowspecdefinition\(date", plan_of(metrics))
 
 
@@ -58,5 +62,14 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "open_price" not in plan_of(scorecards.max_drawdown(spark, odd_dir))
 
 
+def test_filters_reach_the_scan_when_the_listings_are_too_large_to_broadcast(spark, sample_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "64")
+    rows = daily_loads.loadable_rows(*(read_table(spark, sample_dir, name) for name in ("daily_bars", "listings")))
+    plan = plan_of(daily_loads.rows_of_days(rows, [date(2025, 6, 2), date(2025, 6, 4)]))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    assert "_salt" in plan and "LessThan(fetched_at" in pushed and "GreaterThan(close_price" in pushed
+
+
 def test_top_movers_are_cut_down_before_the_shuffle_by_date(spark, odd_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(market.top_movers(spark, odd_dir)))

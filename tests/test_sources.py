@@ -214,12 +214,14 @@ def test_landed_bars_may_be_text_files(spark, tmp_path, file_format):
 
 
 def test_a_pandas_download_can_be_landed_for_the_daily_job(spark, tmp_path):
-    columns = pd.MultiIndex.from_product([["AA", "BB"], ["Close"]])
-    frame = pd.DataFrame([[10.0, 20.0], [11.0, 19.0]], pd.date_range("2024-01-02", periods=2), columns)
+    columns = pd.MultiIndex.from_tuples([("AA", "Close"), ("BB", "Close"), ("BB", "Dividends"), ("BB", "Stock Splits")])
+    frame = pd.DataFrame([[10, 20, 0, 0], [11, 19, 0.5, 2]], pd.date_range("2024-01-02", periods=2), columns)
     listings_from(spark, {"AA": "aa", "BB": "bb"}).write.parquet(table_path(tmp_path, "listings"))
     wide_from_pandas(spark, frame, 1, datetime(2024, 1, 4)).write.parquet(table_path(tmp_path, "wide_bars"))
-    leads = scheduled_etl_run(spark, str(tmp_path)).select("company", "relative_performance").dropna()
+    leads = scheduled_etl_run(spark, str(tmp_path), str(tmp_path)).select("company", "relative_performance").dropna()
     assert dict(leads.collect()) == {"aa": 7.5, "bb": -7.5}
+    stored = spark.read.parquet(f"{tmp_path}/metrics").where("dividends > 0")
+    assert stored.select("company", "dividends", "stock_splits").collect() == [("bb", 0.5, 2.0)]
 
 
 def test_a_pandas_download_becomes_long_rows(spark):

@@ -4,6 +4,7 @@ import pytest
 
 from candlemill.analytics import (
     as_of,
+    backtests,
     correlations,
     holes,
     landing,
@@ -15,7 +16,18 @@ from candlemill.analytics import (
     series,
     signals,
 )
-from candlemill.plans import audit, daily_loads, etl, feeds, incremental, maintenance, steps, transform, validation
+from candlemill.plans import (
+    audit,
+    catch_up,
+    daily_loads,
+    etl,
+    feeds,
+    incremental,
+    maintenance,
+    steps,
+    transform,
+    validation,
+)
 from candlemill.schema import METRICS
 from candlemill.streaming import bars, metrics, monitors
 from tests.compare import assert_matches_sql
@@ -26,6 +38,7 @@ JOBS = (
     transform.long_series_metrics,
     etl.scheduled_etl_run,
     etl.market_etl_run,
+    catch_up.catch_up_etl_runs,
     etl.watchlist_etl_runs,
     audit.run_summary,
     audit.load_audit,
@@ -100,7 +113,16 @@ def test_single_metric_matches_its_column(spark, odd_dir, metric):
 
 
 @pytest.mark.parametrize(
-    "job", (transform.full_metrics, series.custom_window_metrics, scorecards.dashboard_snapshot), ids=job_name
+    "job",
+    (
+        transform.full_metrics,
+        series.custom_window_metrics,
+        scorecards.dashboard_snapshot,
+        backtests.momentum_backtest,
+        backtests.value_at_risk_backtest,
+        incremental.incremental_metrics_refresh,
+    ),
+    ids=job_name,
 )
 def test_job_matches_on_twenty_years_of_history(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, job.__name__)

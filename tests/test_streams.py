@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from candlemill.streaming import bars, metrics, monitors, runner
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.markets import read_rows, write_tables
+from tests.test_sources import parse_messages_plainly
 
 
 def forget_last_commit(target):
@@ -22,12 +23,10 @@ def test_a_table_that_is_a_single_file_is_followed_and_read_once(spark, sample_d
     assert_matches_sql(monitors.stream_load_audit(spark, sample_dir, str(tmp_path)), sample_dir, "stream_load_audit")
 
 
-@pytest.mark.parametrize("market", ["odd_dir", "sample_dir"])
-def test_a_replay_brings_every_row_once_in_several_batches(spark, request, tmp_path, market):
-    data_dir, sizes = request.getfixturevalue(market), []
-    landed = runner.replay(spark, data_dir, "daily_bars", cut_files=True)
+def test_a_replay_brings_every_row_once_in_several_batches(spark, odd_dir, tmp_path):
+    landed, sizes = runner.replay(spark, odd_dir, "daily_bars"), []
     runner.catch_up(landed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path))
-    assert len(sizes) == runner.REPLAY_BATCHES and sum(sizes) == len(read_rows(data_dir, "daily_bars"))
+    assert len(sizes) == runner.REPLAY_BATCHES and sum(sizes) == len(read_rows(odd_dir, "daily_bars"))
 
 
 @pytest.mark.parametrize(
@@ -52,3 +51,12 @@ def test_a_killed_stream_resumes_without_losing_or_repeating_rows(spark, odd_dir
     forget_last_commit(target)
     write_tables(source, **{table: rows[table][len(rows[table]) // 8 :] for table in tables})
     assert_matches_sql(job(spark, source, target), source, name)
+
+
+def test_a_killed_json_stream_takes_each_message_once(spark, sample_dir, tmp_path):
+    messages, target = read_rows(sample_dir, "bar_messages"), str(tmp_path / "out")
+    source = write_tables(tmp_path / "data", bar_messages=messages[:500])
+    bars.stream_json_ingest(spark, source, target)
+    forget_last_commit(target)
+    write_tables(source, bar_messages=messages[400:])
+    assert_same_rows(bars.stream_json_ingest(spark, source, target).collect(), parse_messages_plainly(messages))

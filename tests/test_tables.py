@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from candlemill.errors import AuditError, ConcurrentWriteError
+from candlemill.errors import AuditError
+from candlemill.sinks import jdbc
 from candlemill.sinks.jdbc import SETTING_PREFIX, JdbcTable, configured_table, embedded_database
-from candlemill.sinks.parquet import KeyedTable, ParquetTable
-from tests.compare import assert_same_rows
+from candlemill.sinks.parquet import ParquetTable, Snapshot
+from tests.compare import assert_same_rows, files_by_partition
 
 
 @pytest.fixture
@@ -23,74 +24,65 @@ def failing(rows):
     return rows.withColumn("value", F.when(F.col("key") == "z", F.raise_error("lost")).otherwise(F.col("value")))
 
 
-def test_appends_add_up_and_a_replacement_leaves_readers_their_rows(spark, tmp_path, rows):
-    table = ParquetTable(spark, tmp_path / "table")
+def plainly_read(spark, path):
+    """What a reader without this library finds in a table's folder."""
+    return spark.read.parquet(str(path)).select("key", "year", "value").collect()
+
+
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_appends_add_up_from_a_missing_and_an_empty_table(spark, tmp_path, rows, partition_by):
+    table = ParquetTable(spark, tmp_path / "table", partition_by)
     assert not table.exists()
+    assert table.append(rows()).collect() == plainly_read(spark, table.path) == []
     table.append(rows(("a", 1, 1)))
-    assert table.append(rows(("b", 2, 2))).collect() == [("b", 2, 2)]
-    earlier = table.read()
-    table.replace(earlier.where("key = 'b'"))
-    assert table.read().collect() == [("b", 2, 2)]
-    assert earlier.count() == len(table.unused_folders()) == 2
+    assert table.append(rows(("b", 1, 2))).collect() == [("b", 1, 2)]
+    assert_same_rows(plainly_read(spark, table.path), [("a", 1, 1), ("b", 1, 2)])
+
+
+def test_a_snapshot_is_replaced_as_a_whole_also_from_itself(spark, tmp_path, rows):
+    table = Snapshot(spark, tmp_path)
+    table.replace(rows(("a", 1, 1), ("b", 2, 2)))
+    assert table.replace(table.read().where("key = 'b'")).collect() == plainly_read(spark, tmp_path) == [("b", 2, 2)]
+    assert table.replace(table.read().limit(0)).collect() == plainly_read(spark, tmp_path) == []
 
 
 def test_failed_and_refused_writes_change_nothing(spark, tmp_path, rows):
     def refuse(written):
         raise AuditError("refused")
 
-    table = ParquetTable(spark, tmp_path, partition_by="year")
-    table.append(rows(("a", 1, 1)))
+    table, snapshot = ParquetTable(spark, tmp_path / "table", "year"), Snapshot(spark, tmp_path / "snapshot")
+    snapshot.replace(table.append(rows(("a", 1, 1))))
+    new = rows(("a", 1, 2), ("z", 2, 3))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace_partitions(failing(rows(("b", 1, 2), ("z", 2, 3))))
+        table.fold(new, failing)
+    with pytest.raises(PySparkException, match="lost"):
+        snapshot.replace(failing(new))
     with pytest.raises(AuditError):
-        table.replace(rows(("c", 1, 4)), verify=refuse)
+        snapshot.replace(new, verify=refuse)
     with pytest.raises(ValueError, match="the table holds"):
-        table.append(rows(("d", 1, 5)).withColumn("value", F.lit("five")))
-    assert table.read().collect() == [("a", 1, 1)]
-
-
-def test_the_slower_of_two_writers_fails(spark, tmp_path, rows):
-    table = ParquetTable(spark, tmp_path)
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(rows(("slow", 1, 1)), verify=lambda written: table.append(rows(("fast", 1, 1))))
-    assert table.read().collect() == [("fast", 1, 1)]
+        table.append(new.withColumn("value", F.lit("five")))
+    assert plainly_read(spark, table.path) == plainly_read(spark, snapshot.path) == [("a", 1, 1)]
 
 
-def test_replacing_partitions_leaves_the_other_files_alone(spark, tmp_path, rows):
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, rows):
     table = ParquetTable(spark, tmp_path, partition_by="year")
-    table.append(rows(("a", 1, 1), ("b", 2, 2)))
-    first_year, _ = table.folders()
-    table.replace_partitions(rows(("c", 2, 3), ("d", 3, 4)))
-    assert_same_rows(table.read().collect(), [("a", 1, 1), ("c", 2, 3), ("d", 3, 4)])
-    assert first_year in table.folders() and table.partitions() == {"1", "2", "3"}
+    table.merge(rows(("a", 1, 9), (None, 2, 9), ("b", 2, 9), ("c", 3, 9)), ["key"])
+    untouched = files_by_partition(tmp_path)["1"]
+    for _ in range(2):
+        table.merge(rows((None, 2, 1), ("d", 4, 2)), ["key"], removed=rows(("c", 3, 0)).drop("value"))
+        assert_same_rows(plainly_read(spark, tmp_path), [("a", 1, 9), (None, 2, 1), ("b", 2, 9), ("d", 4, 2)])
+    assert files_by_partition(tmp_path)["1"] == untouched
 
 
 def test_only_scattered_partitions_are_compacted(spark, tmp_path, rows):
     table, values = ParquetTable(spark, tmp_path, partition_by="year"), [("a", 1, 1), ("b", 2, 2), ("b", 2, 2)]
     for value in values:
         table.append(rows(value))
-    first_year = table.folders()[0]
-    table.compact_partitions(most_writes=1)
-    assert len(table.folders()) == 2 and first_year in table.folders()
-    assert_same_rows(table.read().collect(), values)
-
-
-def test_missing_and_empty_tables(spark, tmp_path, rows):
-    table = ParquetTable(spark, tmp_path, partition_by="year")
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.append(rows())
-    assert table.read().dtypes == rows().dtypes and table.read().isEmpty()
-
-
-def test_merges_keep_the_last_row_of_each_key_through_a_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
-    table.merge(rows(("a", 1, 9), (None, 1, 9)))
-    table.merge(rows(("a", 1, 1), ("b", 1, 2)))
-    assert table.read(lambda stored: stored.where("key = 'a'")).collect() == [("a", 1, 1)]
-    table.merge(rows((None, 1, 3)))
-    assert len(table.folders()) == 1
-    assert_same_rows(table.read().collect(), [("a", 1, 1), ("b", 1, 2), (None, 1, 3)])
+    untouched = files_by_partition(tmp_path)["1"]
+    table.compact_partitions(most_appends=1)
+    files = files_by_partition(tmp_path)
+    assert files["1"] == untouched and len(files["2"]) == 1
+    assert_same_rows(plainly_read(spark, tmp_path), values)
 
 
 @pytest.fixture
@@ -125,14 +117,45 @@ def test_a_repeated_task_does_not_repeat_rows(database, bars, monkeypatch):
     assert database.read().count() == bars.count()
 
 
-def test_a_failed_database_write_fails_the_job_and_leaves_nothing(spark, database, bars):
+def test_rows_that_do_not_arrive_fail_the_load(database, bars, monkeypatch):
+    insert = JdbcTable._insert
+    monkeypatch.setattr(JdbcTable, "_insert", lambda self, rows, table: insert(self, rows.limit(5), table))
+    with pytest.raises(AuditError, match="5 arrived"):
+        database.append(bars)
+    assert database.read().isEmpty()
+
+
+def test_a_failed_database_write_fails_the_job_and_its_retry_skips_the_finished_ranges(spark, database, bars):
+    database = replace(database, rows_per_commit=8)
     database._execute(f"CREATE TABLE {database.name} (date TIMESTAMP, company VARCHAR(100), close_price DOUBLE)")
-    database.append(bars.where("close_price < 1"))
-    database._execute(f"ALTER TABLE {database.name} ADD CHECK (close_price < 3)")
+    database._execute(f"ALTER TABLE {database.name} ADD CONSTRAINT cheap CHECK (close_price < 3)")
     with pytest.raises(Exception, match="check constraint"):
         database.append(bars)
-    assert database.read().count() == 4
-    assert spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'").count() == 1
+    assert database.read().count() == 8
+    database._execute(f"ALTER TABLE {database.name} DROP CONSTRAINT cheap")
+    database.append(bars)
+    assert database.read().count() == database.read().distinct().count() == 18
+    tables = spark.read.jdbc(database.url, "sys.systables").where("tabletype = 'T'").select("tablename")
+    assert sorted(tables.collect()) == [("BAR_METRICS",), ("BAR_METRICS_LOADS",)]
+
+
+def test_a_database_merge_goes_by_the_exact_company_and_the_calendar_day(spark, database):
+    def bars_of(*values):
+        return spark.createDataFrame(values, "date timestamp_ntz, company string, close_price double")
+
+    midnight, morning = datetime(2024, 1, 2), datetime(2024, 1, 2, 5)
+    database.append(bars_of((morning, "a", 1.0), (morning, "a", 1.0), (midnight, "a ", 2.0), (midnight, "b", 3.0)))
+    database.merge(bars_of((midnight, "a", 4.0)), removed=bars_of((midnight, "b", None)))
+    assert_same_rows(database.read().collect(), [(midnight, "a", 4.0), (midnight, "a ", 2.0)])
+    assert database.totals().first().companies == 2
+
+
+def test_the_created_table_limits_the_company_to_fifty_characters(spark, database, bars, monkeypatch):
+    elsewhere = jdbc.company_type("jdbc:postgresql://host/db")
+    monkeypatch.setattr(jdbc, "company_type", lambda url: elsewhere)
+    database.create_if_absent(bars)
+    columns = "(SELECT CAST(columndatatype AS VARCHAR(99)) AS kind FROM sys.syscolumns WHERE columnname = 'company') c"
+    assert spark.read.jdbc(database.url, columns).collect() == [("VARCHAR(50)",)]
 
 
 def test_long_companies_need_a_quarantine(spark, tmp_path, database, bars):

@@ -1,4 +1,4 @@
-"""Intermediate results go to the folder that all executors share."""
+"""The session's settings, and that intermediate results go to the folder that all executors share."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,6 +20,14 @@ def files_of(rows):
     return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
 
 
+def test_the_session_adapts_its_plans_and_opens_no_web_page(spark):
+    settings = spark.sparkContext.getConf()
+    for feature in ("", "coalescePartitions.", "skewJoin."):
+        assert settings.get(f"spark.sql.adaptive.{feature}enabled") == "true"
+    assert settings.get("spark.serializer").endswith("KryoSerializer") and spark.sparkContext.uiWebUrl is None
+    assert settings.get("spark.sql.session.timeZone") == "America/Los_Angeles", "the caller's settings win"
+
+
 def test_a_cluster_has_to_name_its_shared_folder_and_database():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.columns import text_or_empty
 from candlemill.llm.tasks import BoundedCache, chunks, large_row_udf, per_worker
 from candlemill.llm.transducer import MergeTransducer, decode_stream, read_ranks
-from candlemill.operators.keys import quoted
+from candlemill.schema import quoted
 
 # The pre-tokens of GPT-2: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +79,7 @@ def encode_texts(
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")
     codec = per_worker(docs.sparkSession, Codec, read_ranks(Path(ranks_path).read_bytes()), pattern)
     others = docs.drop(text, *outputs).columns
-    numbered = (quoted(name).alias(f"_{at}") for at, name in enumerate(others))
+    numbered = (F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(others))
     given = docs.select(*numbered, text_or_empty(text).alias("text"))
     added = StructType.fromDDL(", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
     schema = StructType([*given.schema[:-1], *added])

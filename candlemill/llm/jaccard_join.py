@@ -13,6 +13,7 @@ forest rather than pairs. A crowd of near copies is first tied to one of its gro
 inside it, which could connect nothing new, are never formed. Shingles are compared by length and a 58-bit hash.
 """
 
+import operator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,9 @@ _CROWD = 8
 # The groups of one token are paired in tasks of about this many.
 _GROUPS_PER_SALT = 64
 
+# Bounds are worked out in doubles, and so are widened by more than their rounding error.
+_ROUNDING = 0.001
+
 
 def _members(described: DataFrame, group_size: int) -> DataFrame:
     """One row per distinct set: its smallest ``id``, the ``weight`` of all its ids, its ``size`` and its ``group``."""
@@ -101,16 +105,21 @@ def _meetings(cells: DataFrame) -> DataFrame:
 def _qualifying(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of groups that meet on enough of their rarest tokens for two of their sets to link.
 
-    Sets of sizes n >= m need an overlap of t (n + m) / (1 + t), and less than t n of it lies beyond the rarest tokens.
+    Sets of sizes n >= m need m >= t n and an overlap of t (n + m) / (1 + t), of which less than t n lies beyond the
+    rarest tokens.
     """
-    t = similarity.threshold
-    pairs = meetings.groupBy(F.col("first.group").alias("group"), F.col("second.group").alias("other"))
+    t = operator.truediv(*similarity.ratio)
+
+    def may_reach(smaller: str, larger: str) -> Column:
+        return F.col(f"{smaller}.high") + _ROUNDING >= t * F.col(f"{larger}.low")
 
-    def needed(larger: str, smaller: str) -> Column:
+    def needed(smaller: str, larger: str) -> Column:
         n, m = F.max(f"{larger}.high").cast("double"), F.min(f"{smaller}.low")
         return t * (n + m) / (1 + t) - t * n
 
-    enough = F.count("*") + 1 >= F.least(needed("first", "second"), needed("second", "first"))
+    alike_in_size = meetings.where(may_reach("first", "second") & may_reach("second", "first"))
+    pairs = alike_in_size.groupBy(F.col("first.group").alias("group"), F.col("second.group").alias("other"))
+    enough = F.count("*") + _ROUNDING >= F.least(needed("first", "second"), needed("second", "first"))
     return pairs.agg(enough.alias("enough")).where("enough").drop("enough")
 
 

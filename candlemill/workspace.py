@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,14 +57,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _staging_path(spark: SparkSession) -> str:
+    return f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+
+
 def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers can skip columns and rows, and joins know its size."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+    path = _staging_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``staged(build())``, but whatever ``build`` has staged on the way is then removed."""
+    path = _staging_path(spark)
+    with scratch_space(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

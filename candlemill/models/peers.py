@@ -1,13 +1,16 @@
 """The symbols whose returns move most like each symbol's, without comparing all with all.
 
-The return vectors are clustered into cells, and a symbol is compared with the members of the few cells
-nearest to it. How many that must be is measured, not assumed: some symbols are searched exactly, and as
-many cells are probed as it takes to find the wanted share of their true peers.
+Candidates are found on short sketches, in an index of two levels: a symbol's sketch is sent to the few coarse cells
+nearest to it, and there it meets the members of the nearest fine cells. Only a short list per symbol is then scored
+on the whole vectors. How far to look is measured, not assumed: some symbols are searched exactly, and the search
+is made just wide enough to find the wanted share of their true peers.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,42 +18,35 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill.models.sketches import FineIndex, cell_centres, nearness_ranks, pack, sketch, unpack
 from candlemill.models.vectors import ReturnVectors, as_directions, chunks
+from candlemill.operators.arrays import from_lists
+from candlemill.operators.keys import lookup
 from candlemill.sources.history import read_symbol_bars
 from candlemill.workspace import staged
 
 log = logging.getLogger(__name__)
 
-# The cell centres are broadcast. This many numbers, cells times dates, make 128 MB.
-_CENTRE_BUDGET = 16_000_000
-_CLUSTERING_PASSES = 2
-_TRIAL_SYMBOLS = 256
+_TRIAL_SYMBOLS = 512
+_SAMPLE_PER_CELL = 64
 
-# A task compares about this many symbols with about this many others, however crowded a cell is.
-TILE_SIZE = 1000
-_TILE = ("cell", "row", "column")
+# A task holds about this many members of a cell and this many symbols that probe it, however crowded the cell is.
+TILE_SIZE = 10_000
 
+_PAIR = "symbol string, peer string, similarity double"
 
-def _nearest_only(products: np.ndarray) -> np.ndarray:
-    return (np.arange(products.shape[1]) == products.argmax(axis=1, keepdims=True)).astype(float)
 
+@dataclass(frozen=True)
+class _Effort:
+    """How many coarse cells a symbol probes, how many fine ones in each, and how many candidates it scores exactly."""
 
-def _cell_centres(vectors: ReturnVectors, centres: np.ndarray) -> np.ndarray:
-    """Improve the centres by spherical k-means."""
-    for _ in range(_CLUSTERING_PASSES):
-        sums = vectors.weighted_sums(centres, _nearest_only)
-        lengths = np.linalg.norm(sums, axis=0)
-        centres = sums[:, lengths > 0] / lengths[lengths > 0]
-    return centres
+    coarse: int
+    fine: int
+    shortlist: int
 
-
-def _best(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's ``count`` largest positive products; ties go to the first column."""
-    # Without rounding, noise would break ties between equal vectors and make a product of zero positive.
-    products = products.round(12)
-    columns = np.argsort(-products, axis=1, kind="stable")[:, :count]
-    values = np.take_along_axis(products, columns, axis=1)
-    return np.nonzero(values > 0)[0], columns[values > 0], values[values > 0]
+    def cost(self) -> int:
+        """In fine cells opened. A coarse cell's fine centres weigh about four of those, and so does an exact score."""
+        return self.coarse * (self.fine + 4) + 4 * self.shortlist
 
 
 def _top_peers(candidates: DataFrame, count: int) -> DataFrame:
@@ -59,82 +55,149 @@ def _top_peers(candidates: DataFrame, count: int) -> DataFrame:
     return others.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _probes_needed(vectors: ReturnVectors, centres: np.ndarray, trial: pa.Table, count: int, recall: float) -> int:
-    """How many of their nearest cells the trial symbols must probe to meet ``recall`` of their true peers."""
-    axis, names, directions = vectors.axis, trial["symbol"].combine_chunks(), as_directions(trial, vectors.axis)
-    probe_numbers = np.argsort(np.argsort(-directions.T @ centres, axis=1), axis=1) + 1
-    shared = vectors.rows.sparkSession.sparkContext.broadcast((directions, centres, probe_numbers))
+def _drawn(rows: DataFrame, size: int, total: int, seed: int) -> pa.Table:
+    """About ``size`` symbols, the same in every run."""
+    draw = F.pmod(F.xxhash64("symbol", F.lit(seed)), F.lit(total))
+    return rows.where(draw < size).toArrow().sort_by("symbol")
+
+
+def _sketched(vectors: ReturnVectors) -> DataFrame:
+    axis = vectors.axis
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, axis):
+            yield pa.record_batch({"symbol": chunk.rows["symbol"], "sketch": pack(sketch(chunk))})
+
+    return staged(vectors.rows.mapInArrow(shorten, "symbol string, sketch binary"))
+
+
+def _in_nearest_cells(sketches: DataFrame, centres: np.ndarray, probes: int, tile_size: int) -> DataFrame:
+    """Each symbol in its ``probes`` nearest coarse cells, and there in one ``part`` of the cell's ``parts``."""
+    shared = sketches.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(column: pa.Array) -> pa.Array:
+        ranks = nearness_ranks(unpack(column), shared.value)
+        return pa.array([np.flatnonzero(own <= probes) for own in ranks], pa.list_(pa.int64()))
+
+    placed = staged(sketches.withColumn("cell", nearest("sketch"))).withColumn("cell", F.explode("cell"))
+    # One row per coarse cell.
+    layout = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("parts")))
+    return placed.join(layout, "cell").withColumn("part", F.pmod(F.xxhash64("symbol"), "parts"))
+
+
+def _searched_exactly(vectors: ReturnVectors, chosen: pa.Table, count: int) -> DataFrame:
+    """The true peers of a few hundred symbols, from one pass over all vectors."""
+    axis, names = vectors.axis, chosen["symbol"].combine_chunks()
+    directions = vectors.rows.sparkSession.sparkContext.broadcast(as_directions(chosen, axis))
 
     def exact_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trial_directions, cell_centres, probe_of_cell = shared.value
         for chunk in chunks(batches, axis):
-            asked, found, similarity = _best(chunk.dot(trial_directions).T, count + 1)
-            cells = chunk.dot(cell_centres).argmax(axis=1)[found]
+            products = chunk.dot(directions.value).round(12)
+            found, asked = np.nonzero((products > 0) & (products >= np.sort(products, axis=0)[-count - 1 :][0]))
             pairs = {"symbol": names.take(asked), "peer": chunk.rows["symbol"].take(found)}
-            yield pa.record_batch({**pairs, "similarity": similarity, "probe": probe_of_cell[asked, cells]})
+            yield pa.record_batch({**pairs, "similarity": products[found, asked]})
 
-    candidates = vectors.rows.mapInArrow(exact_search, "symbol string, peer string, similarity double, probe bigint")
-    return math.ceil(_top_peers(candidates, count).agg(F.percentile("probe", recall)).first()[0] or 1)
+    return staged(_top_peers(vectors.rows.mapInArrow(exact_search, _PAIR), count))
 
 
-def _with_nearest_cells(vectors: ReturnVectors, centres: np.ndarray, probes: int) -> DataFrame:
-    axis, shared = vectors.axis, vectors.rows.sparkSession.sparkContext.broadcast(centres)
+def _true_pairs(vectors: ReturnVectors, sketches: DataFrame, count: int) -> pa.Table:
+    """For some symbols, each true ``peer``, with the symbol's ``own`` sketch and the ``other`` of the peer."""
+    pairs = _searched_exactly(vectors, _drawn(vectors.rows, _TRIAL_SYMBOLS, vectors.count, seed=1), count)
+    return pairs.join(sketches.toDF("symbol", "own"), "symbol").join(sketches.toDF("peer", "other"), "peer").toArrow()
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, axis):
-            nearest = np.argsort(-chunk.dot(shared.value), axis=1, kind="stable")[:, :probes]
-            yield chunk.rows.append_column("cells", pa.array(list(nearest)))
 
-    return vectors.rows.mapInArrow(assign, "symbol string, days array<int>, weights array<double>, cells array<bigint>")
+def _effort_needed(members: DataFrame, centres: np.ndarray, pairs: pa.Table, count: int, recall: float) -> _Effort:
+    """The cheapest search that still finds ``recall`` of the true pairs."""
+    if not len(pairs):
+        return _Effort(1, 1, count)
+    own, other = unpack(pairs["own"]), unpack(pairs["other"])
+    shared = members.sparkSession.sparkContext.broadcast((own, other, pairs["peer"]))
 
+    def places(part: pa.Table) -> pa.Table:
+        asking, wanted, peers = shared.value
+        index = FineIndex(unpack(part.sort_by("symbol")["sketch"]))
+        is_here = pc.is_in(peers, part["symbol"].combine_chunks()).to_numpy()
+        as_near = asking @ index.members.T >= (asking * wanted).sum(axis=1, keepdims=True) - 1e-5
+        fine = _probes_to_meet(asking, wanted, index.centres) * is_here
+        return pa.table({"pair": np.arange(len(asking)), "fine": fine, "as_near": as_near.sum(axis=1)})
 
-def _search_cells(assigned: DataFrame, axis: np.ndarray, count: int, tile_size: int) -> DataFrame:
-    """Each symbol's best candidates from every tile of the cells that it probes."""
-    # Of symbols with the very same vector, only the first few can be anyone's peer.
-    copy = F.row_number().over(Window.partitionBy(F.xxhash64("days", "weights")).orderBy("symbol"))
-    members = assigned.withColumn("copy", copy).where(F.col("copy") <= count + 1).withColumn("cell", F.col("cells")[0])
-    seekers = assigned.withColumn("cell", F.explode("cells"))
-
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(f"{name}s"))
-
-    # One row per cell.
-    layout = F.broadcast(parts(seekers, "row").join(parts(members, "column"), "cell"))
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each symbol in one part of its own side, against every part of the other."""
-        return (
-            side.join(layout, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("symbol"), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*_TILE, F.lit(own).alias("side"), "symbol", "days", "weights")
-        )
-
-    def search(tile: pa.Table) -> pa.Table:
-        asking, offered = (tile.filter(pc.equal(tile["side"], side)).sort_by("symbol") for side in ("row", "column"))
-        directions = as_directions(offered, axis)
-        products = [chunk.dot(directions) for chunk in chunks(asking.to_batches(), axis)]
-        asked, found, similarity = _best(np.vstack([directions[:0], *products]), count + 1)
-        return pa.table(
-            {"symbol": asking["symbol"].take(asked), "peer": offered["symbol"].take(found), "similarity": similarity}
-        )
-
-    both_sides = tiles(seekers, "row", "column").unionByName(tiles(members, "column", "row"))
-    return both_sides.groupBy(*_TILE).applyInArrow(search, "symbol string, peer string, similarity double")
-
-
-def nearest_peers(bars: DataFrame, count: int = 5, recall: float = 0.95, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Up to ``count`` peers per symbol with their exact, positive similarity; about ``recall`` of the true ones."""
+    by_part = members.groupBy("cell", "part").applyInArrow(places, "pair bigint, fine bigint, as_near bigint")
+    _, fine, as_near = np.array(sorted(by_part.groupBy("pair").agg(F.max("fine"), F.sum("as_near")).collect())).T
+    coarse, wanted, efforts = _probes_to_meet(own, other, centres), math.ceil(recall * len(pairs)), []
+    for probes, shortlist in product(np.unique(coarse).tolist(), np.unique(np.sort(as_near)[wanted - 1 :]).tolist()):
+        reached = np.sort(fine[(coarse <= probes) & (as_near <= shortlist)])
+        if len(reached) >= wanted:
+            efforts.append(_Effort(probes, max(int(reached[wanted - 1]), 1), max(shortlist, count)))
+    return min(efforts, key=_Effort.cost)
+
+
+def _probes_to_meet(seekers: np.ndarray, partners: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return nearness_ranks(seekers, centres)[np.arange(len(seekers)), (partners @ centres.T).argmax(axis=1)]
+
+
+def _shortlists(seekers: DataFrame, members: DataFrame, effort: _Effort) -> DataFrame:
+    """Each symbol's best candidates by sketch. A tile holds one part of a cell's seekers and one of its members."""
+    computed = seekers.sparkSession.sparkContext.accumulator(0)
+
+    def tiles(side: DataFrame, opposite: DataFrame, own: str, other: str) -> DataFrame:
+        others = F.broadcast(opposite.select("cell", F.col("part").alias(other)).distinct())
+        return side.join(others, "cell").select("cell", F.col("part").alias(own), other, "symbol", "sketch")
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("symbol")
+        index = FineIndex(unpack(offered["sketch"]))
+        asked, found, similarity, products = index.search(unpack(asking["sketch"]), effort.fine, effort.shortlist + 1)
+        computed.add(products)
+        pairs = {"symbol": asking["symbol"].take(asked), "peer": offered["symbol"].take(found)}
+        return pa.table({**pairs, "similarity": similarity})
+
+    rows, columns = tiles(seekers, members, "row", "column"), tiles(members, seekers, "column", "row")
+    both = rows.groupBy("cell", "row", "column").cogroup(columns.groupBy("cell", "row", "column"))
+    shortlists = staged(_top_peers(both.applyInArrow(search, _PAIR), effort.shortlist).select("symbol", "peer"))
+    log.info("%s compared %d pairs of sketches and left %d to score", effort, computed.value, shortlists.count())
+    return shortlists
+
+
+def _scored(pairs: DataFrame, vectors: ReturnVectors) -> DataFrame:
+    @F.arrow_udf("double")
+    def dot(days: pa.Array, weights: pa.Array, other_days: pa.Array, other_weights: pa.Array) -> pa.Array:
+        products = []
+        for own_days, own, peer_days, peer in zip(*map(from_lists, (days, weights, other_days, other_weights))):
+            _, mine, theirs = np.intersect1d(own_days, peer_days, assume_unique=True, return_indices=True)
+            products.append(own[mine] @ peer[theirs])
+        # Without rounding, noise would break ties between equal vectors and make a product of zero positive.
+        return pa.array(np.round(products, 12), pa.float64())
+
+    with_peer = lookup(pairs, vectors.rows.toDF("peer", "other_days", "other_weights"), ["peer"])
+    similarity = dot("days", "weights", "other_days", "other_weights").alias("similarity")
+    return with_peer.join(vectors.rows, "symbol").select("symbol", "peer", similarity)
+
+
+def nearest_peers(bars: DataFrame, count: int = 5, recall: float = 0.87, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Up to ``count`` peers per symbol with their exact, positive similarity; about ``recall`` of the true ones.
+
+    The coarse cells grow with the cube root of the symbols: a billion symbols have 2,000, whose centres take 4 MB.
+    """
     vectors = ReturnVectors(bars)
     if not vectors.count:
         return bars.sparkSession.createDataFrame([], "symbol string, position int, peer string, similarity double")
-    cells = min(math.isqrt(vectors.count), _CENTRE_BUDGET // len(vectors.axis))
-    drawn = vectors.rows.orderBy(F.xxhash64("symbol")).limit(cells + _TRIAL_SYMBOLS).toArrow()
-    centres = _cell_centres(vectors, as_directions(drawn[:cells], vectors.axis))
-    probes = _probes_needed(vectors, centres, drawn[-_TRIAL_SYMBOLS:], count, recall)
-    log.info("comparing each of %d symbols with %d of %d cells", vectors.count, probes, centres.shape[1])
-    candidates = _search_cells(staged(_with_nearest_cells(vectors, centres, probes)), vectors.axis, count, tile_size)
-    return _top_peers(candidates, count).select("symbol", "position", "peer", "similarity")
+    sketches, cells = _sketched(vectors), math.ceil(2 * math.cbrt(vectors.count))
+    centres = cell_centres(unpack(_drawn(sketches, cells * _SAMPLE_PER_CELL, vectors.count, seed=0)["sketch"]), cells)
+    # Of symbols with the very same vector, only the first few can be anyone's peer.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("days", "weights")).orderBy("symbol"))
+    firsts = vectors.rows.select("symbol", copy.alias("copy")).where(F.col("copy") <= count + 1)
+    members = _in_nearest_cells(sketches.join(firsts, "symbol", "left_semi"), centres, 1, tile_size)
+    effort = _effort_needed(members, centres, _true_pairs(vectors, sketches, count), count, recall)
+    shortlists = _shortlists(_in_nearest_cells(sketches, centres, effort.coarse, tile_size), members, effort)
+    peers = staged(_top_peers(_scored(shortlists, vectors), count).where(F.col("similarity") > 0))
+
+    # The few symbols that the index finds nothing for, such as those that traded in years of their own.
+    lonely = staged(vectors.rows.join(peers, "symbol", "left_anti"))
+    for block in range(blocks := math.ceil(lonely.count() / _TRIAL_SYMBOLS)):
+        chosen = lonely.where(F.pmod(F.xxhash64("symbol"), F.lit(blocks)) == block).toArrow()
+        peers = peers.unionByName(_searched_exactly(vectors, chosen, count))
+    return peers.select("symbol", "position", "peer", "similarity")
 
 
 def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:

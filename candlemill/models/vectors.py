@@ -4,7 +4,7 @@ The vectors stay distributed. Only arrays along the calendar, whose length does
 symbols, are collected or broadcast.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,19 +89,14 @@ class ReturnVectors:
         self.axis, self.total = sums["days"].to_numpy(), sums["total"].to_numpy()
         self.count = self.rows.count()
 
-    def weighted_sums(
-        self, directions: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray] = lambda products: products
-    ) -> np.ndarray:
-        """For each column of ``directions``, a weighted sum of all vectors, computed in one pass.
-
-        ``weigh`` turns the dot products of some vectors (rows) with the directions (columns) into weights.
-        """
+    def weighted_sums(self, directions: np.ndarray) -> np.ndarray:
+        """For each column of ``directions``, the sum of all vectors weighted by their dot products with it."""
         axis, shared = self.axis, self.rows.sparkSession.sparkContext.broadcast(directions)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros_like(shared.value)
             for chunk in chunks(batches, axis):
-                sums[chunk.span] += chunk.matrix.T @ weigh(chunk.dot(shared.value))
+                sums[chunk.span] += chunk.matrix.T @ chunk.dot(shared.value)
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "part": sums.flat[cells]})
 

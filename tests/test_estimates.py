@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from candlemill.analytics import clipping, landing, sectors, series
+from candlemill.errors import AuditError
 from candlemill.models import clusters, factor, forecasts, garch, peers, portfolios, sector_inference, suspect_bars
 from candlemill.schema import BAR_FIELDS
 from candlemill.sinks.parquet import Snapshot
@@ -164,7 +165,7 @@ def test_nearest_peers_find_most_of_the_true_ones(spark, sector_dir, tile_size):
     exact = {(a, b): products[i, j].round(10) for i, a in enumerate(symbols) for j, b in enumerate(symbols) if i != j}
     ranked = {a: sorted((b for b in symbols if b != a), key=lambda b: (-exact[a, b], b)) for a in symbols}
     wanted = {(a, b) for a in symbols for b in ranked[a][:5] if exact[a, b] > 0}
-    rows = sorted(peers.nearest_peers(read_symbol_bars(spark, sector_dir), tile_size=tile_size).collect())
+    rows = sorted(peers.nearest_peers(read_symbol_bars(spark, sector_dir), recall=0.95, tile_size=tile_size).collect())
     assert len(wanted & {(row.symbol, row.peer) for row in rows}) >= 0.9 * len(wanted)
     assert [row.similarity for row in rows] == pytest.approx([exact[row.symbol, row.peer] for row in rows])
     for symbol in symbols:
@@ -173,6 +174,14 @@ def test_nearest_peers_find_most_of_the_true_ones(spark, sector_dir, tile_size):
         assert [row.peer for row in found] == [peer for peer in ranked[symbol] if peer in {row.peer for row in found}]
 
 
+def test_no_symbol_with_a_peer_is_left_out_over_twenty_years_of_history(spark, sample_dir):
+    symbols, products = similarities(sample_dir)
+    np.fill_diagonal(products, 0)
+    wanted = {(a, symbols[at]) for a, row in zip(symbols, products) for at in np.argsort(-row)[:5] if row[at] > 1e-12}
+    found = set(peers.approx_nearest_peers(spark, sample_dir).select("symbol", "peer").collect())
+    assert len(wanted & found) >= 0.85 * len(wanted) and {a for a, _ in found} == {a for a, _ in wanted}
+
+
 def assert_least_risk(vectors, weights):
     """No other weights do better by more than 0.001%, by the bound that convexity gives. Returns the volatility."""
     covariance = vectors @ vectors.T * (0.9 + 0.1 * np.eye(len(vectors)))
@@ -244,6 +253,13 @@ def test_clusters_are_tight_and_their_model_is_saved(spark, sample_dir, tmp_path
     assert len(PipelineModel.load(str(model)).stages[-1].clusterCenters()) == 6
 
 
+def test_clustering_says_so_when_no_start_is_good_enough(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_GOOD_SPREAD", 0.001)
+    monkeypatch.setattr(clusters, "_STARTS", 2)
+    with pytest.raises(AuditError, match="none of 2 starts"):
+        clusters.behaviour_clusters(spark, sample_dir)
+
+
 def test_sectors_are_learned_from_other_companies_only(spark, sector_dir, tmp_path):
     predictions = sector_inference.infer_missing_sectors(spark, sector_dir, str(tmp_path))
     assert sector_inference.held_out_accuracy(predictions) >= 0.95

@@ -162,7 +162,7 @@ def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str
     """Apply all that has landed since the last run to the metric table, and return the rows added or changed.
 
     A table that does not exist yet is first built from all fetch days but the latest. Days that were missed and rows
-    that landed late are caught up, so the table always equals a full recomputation.
+    that landed late are caught up, so while the listings stay the same the table equals a full recomputation.
     """
     folder = target or new_folder(spark, "refreshed-metrics")
     # The ledger lists the files first, so one that lands meanwhile is read again rather than never.

@@ -6,6 +6,7 @@ the files of other partitions are never touched.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ class ParquetTable:
         self.create_if_absent(rows)
         added = set(self.read(rows.schema).inputFiles()) - earlier
         reader = self.spark.read.schema(rows.schema).option("basePath", self.path)
-        return reader.parquet(*added).select(*rows.columns) if added else rows.limit(0)
+        return reader.parquet(*map(unquote, added)).select(*rows.columns) if added else rows.limit(0)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection = ()) -> None:
         """Replace the partitions that ``rows`` has by those rows, and the ``emptied`` ones by no rows."""

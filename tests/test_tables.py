@@ -31,7 +31,7 @@ def plainly_read(spark, path):
 
 @pytest.mark.parametrize("partition_by", [None, "year"])
 def test_appends_add_up_from_a_missing_and_an_empty_table(spark, tmp_path, rows, partition_by):
-    table = ParquetTable(spark, tmp_path / "table", partition_by)
+    table = ParquetTable(spark, tmp_path / "a table", partition_by)
     assert not table.exists()
     assert table.append(rows()).collect() == plainly_read(spark, table.path) == []
     table.append(rows(("a", 1, 1)))

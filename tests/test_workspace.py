@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from candlemill.sinks.jdbc import configured_table
-from candlemill.workspace import scratch_space, shared_folder, staged
+from candlemill.workspace import scratch_space, shared_folder, staged, staged_alone
 
 
 def cluster_session(settings):
@@ -42,3 +42,8 @@ def test_a_scratch_space_removes_its_own_files_only(spark, own_shared_folder):
         passing = files_of(staged(spark.range(3)))
         assert all(path.exists() and path.is_relative_to(own_shared_folder) for path in lasting + passing)
     assert all(path.exists() for path in lasting) and not any(path.exists() for path in passing)
+
+
+def test_a_result_outlives_what_was_staged_for_it(spark, own_shared_folder):
+    result = staged_alone(spark, lambda: staged(spark.range(5)).where("id < 3"))
+    assert result.count() == 3 and len(list(own_shared_folder.iterdir())) == 1

@@ -21,9 +21,6 @@ _TOKENS_AT_ONCE = 4_000_000
 # The table of frequent tokens is broadcast, at 9 bytes a token.
 MAX_FREQUENT_TOKENS = 2**21
 
-# Texts whose smallest hashes agree are of one family. Near copies mostly are, texts that share a passage seldom.
-_FAMILY_HASHES = 4
-
 _SIZE_BITS = 6
 
 
@@ -95,6 +92,9 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     A set of size n shares at least threshold times n tokens with any partner, so among the others and one more there
     is a shared one. Those rarest tokens come as ``rare`` and, if the text has too few of these, ``frequent``.
+
+    The family is the first of the most frequent among them. Like a min-hash it mostly agrees for near copies, and
+    it also unites the texts that are little more than the same common passage.
     """
     table = texts.sparkSession.sparkContext.broadcast(frequent_tokens(texts, similarity))
     needed, of = similarity.ratio
@@ -107,7 +107,7 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             level = np.where(frequent[at] == tokens, levels[at], level)
         rarest = np.argsort(level, kind="stable")[: len(tokens) * (of - needed) // of + 1]
         signed, is_rare = tokens[rarest].view(np.int64), level[rarest] == 0
-        family = xxhash.xxh3_64_intdigest(np.sort(tokens << _SIZE_BITS)[:_FAMILY_HASHES].tobytes()) >> 1
+        family = signed[level[rarest].argmax()] if len(tokens) else None
         return len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), family, signed[is_rare], signed[~is_rare]
 
     describe = chunk_udf(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import text_or_empty
+from candlemill.llm.key_filter import split_by_keys
 from candlemill.llm.shingles import Similarity, profiles
 from candlemill.llm.tasks import large_row_udf
 from candlemill.llm.token_groups import LINKS, STORED, group_links, pack_group
@@ -123,9 +124,14 @@ def _qualifying(meetings: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.agg(enough.alias("enough")).where("enough").drop("enough")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("group", "other")).alias("group"))
+
+
 def _unions(texts: DataFrame, members: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """The matrix by group, for some groups: each one's ``union`` of tokens, and which members have which."""
     wanted = staged(members.join(groups.distinct(), "group", "left_semi").select("id", "weight", "group"))
+    texts, _ = split_by_keys(texts, wanted, "id")
     member = F.struct("id", "weight", "text")
     gathered = texts.join(wanted, "id").groupBy("group").agg(F.collect_set(member).alias("members"))
     pack = large_row_udf(partial(pack_group, similarity=similarity), STORED)
@@ -134,8 +140,9 @@ def _unions(texts: DataFrame, members: DataFrame, groups: DataFrame, similarity:
 
 def _opened(unions: DataFrame, pairs: DataFrame, similarity: Similarity, within: bool) -> DataFrame:
     """The links between pairs of groups and, if asked for, those ``within`` every group."""
-    with_other = lookup(pairs, unions.toDF("other", "other_union"), ["other"])
-    both = lookup(with_other, unions, ["group"], spread_by=["other"]).select("union", "other_union")
+    paired, _ = split_by_keys(unions, _ends(pairs), "group")
+    with_other = lookup(pairs, paired.toDF("other", "other_union"), ["other"])
+    both = lookup(with_other, paired, ["group"], spread_by=["other"]).select("union", "other_union")
     if within:
         both = both.unionByName(unions.where(F.size("union.ids") > 1).select("union"), allowMissingColumns=True)
     open_group = large_row_udf(partial(group_links, similarity=similarity), LINKS)
@@ -146,9 +153,9 @@ def _components(links: DataFrame) -> DataFrame:
     return smallest_connected(links.select("id", "root").where(F.col("id") != F.col("root"))).toDF("id", "parent")
 
 
-def _with_components(cells: DataFrame, unions: DataFrame, links: DataFrame) -> DataFrame:
+def _with_components(cells: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``component`` that holds a whole group, if one does, and as ``main`` the one most of a token's are in."""
-    placed = unions.select("group", F.explode("union.ids").alias("id")).join(_components(links), "id", "left")
+    placed = members.join(cells.select("group").distinct(), "group").join(_components(links), "id", "left")
     own = F.coalesce("parent", "id")
     whole = placed.groupBy("group").agg(F.when(F.min(own) == F.max(own), F.min(own)).alias("component"))
     cells = staged(lookup(cells, whole, ["group"]))
@@ -168,15 +175,15 @@ def _links(texts: DataFrame, members: DataFrame, cells: DataFrame, similarity: S
     pairs = staged(_qualifying(meetings.union(with_hub), similarity))
 
     several = members.groupBy("group").count().where(F.col("count") > 1).select("group")
-    in_question = several.union(pairs.select(F.explode(F.array("group", "other")))).union(crowded.select("group"))
-    unions = _unions(texts, members, in_question, similarity)
-    links = _opened(unions, pairs, similarity, within=True)
+    links = _opened(_unions(texts, members, several.union(_ends(pairs)), similarity), pairs, similarity, within=True)
     if crowded.isEmpty():
         return links
 
-    across = _meetings(_with_components(crowded, unions, links))
+    across = _meetings(_with_components(crowded, members, links))
     rest = staged(_qualifying(meetings.union(across), similarity).join(pairs, pairs.columns, "left_anti"))
-    return links if rest.isEmpty() else links.union(_opened(unions, rest, similarity, within=False))
+    if rest.isEmpty():
+        return links
+    return links.union(_opened(_unions(texts, members, _ends(rest), similarity), rest, similarity, within=False))
 
 
 def similar_documents(
@@ -219,9 +226,11 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep of each component one row of the smallest id, with all its columns. Rows that link with nothing stay."""
-    found = similar_documents(docs, similarity, doc_id=doc_id, text=text)
-    copies = found.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    place = unused_name("place", docs)
-    named = docs.where(F.col(doc_id).isNotNull()).join(copies, doc_id, "left_anti")
-    numbered = named.withColumn(place, F.row_number().over(Window.partitionBy(doc_id).orderBy(F.xxhash64(text))))
-    return docs.where(F.col(doc_id).isNull()).unionByName(numbered.where(F.col(place) == 1).drop(place))
+    found = similar_documents(docs, similarity, doc_id=doc_id, text=text).dropna(subset=doc_id)
+    key, stays, place = (unused_name(name, docs) for name in ("id", "stays", "place"))
+    ids = found.groupBy(F.col(doc_id).alias(key), (F.col(doc_id) == F.col("component_id")).alias(stays)).count()
+    surplus = staged(ids.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
+    doubtful, single = split_by_keys(docs.withColumn(key, F.col(doc_id).cast("long")), surplus, key)
+    first = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
+    originals = doubtful.join(surplus.where(~F.col(stays)), key, "left_anti").withColumn(place, first)
+    return single.unionByName(originals.where((F.col(place) == 1) | F.col(key).isNull()).drop(place)).drop(key)

@@ -41,34 +41,39 @@ _GROUPS_PER_SALT = 64
 _ROUNDING = 0.001
 
 
-def _members(described: DataFrame, group_size: int) -> DataFrame:
-    """One row per distinct set: its smallest ``id``, the ``weight`` of all its ids, its ``size`` and its ``group``."""
+def _grouped(described: DataFrame, group_size: int) -> tuple[DataFrame, DataFrame]:
+    """The profiles with their ``group``, and as members one row per distinct set: its smallest id and their ``weight``.
+
+    A group is a family, or a part of one that is too large.
+    """
     sets = described.groupBy("fingerprint", "family", "size")
     sets = staged(sets.agg(F.min("id").alias("id"), F.count_distinct("id").alias("weight")))
     parts = F.ceil(F.greatest(F.count("*") / group_size, F.sum("size") / _TOKENS_PER_GROUP))
-    large = sets.groupBy("family").agg(parts.alias("parts")).where(F.col("parts") > 1)
+    large = staged(sets.groupBy("family").agg(parts.alias("parts")).where(F.col("parts") > 1))
     group = F.xxhash64("family", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    dealt = lookup(sets, staged(large), ["family"], "left", ["id"])
-    return staged(dealt.select("fingerprint", "id", "weight", "size", group.alias("group")))
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return lookup(rows, large, ["family"], "left", ["id"]).withColumn("group", group)
+
+    return with_group(described), staged(with_group(sets).select("fingerprint", "id", "weight", "group"))
 
 
 def _cell() -> Column:
     return F.struct("group", "low", "high")
 
 
-def _shared_tokens(described: DataFrame, members: DataFrame) -> DataFrame:
+def _shared_tokens(grouped: DataFrame) -> DataFrame:
     """The matrix by token, for the tokens that several groups have among their rarest.
 
     Beside ``token`` and ``group``, a row has the ``low`` and ``high`` size of the group's sets with that token, the
     number of the token's ``holders``, and the first of them as its ``hub``.
     """
-    own = members.select("id", "fingerprint", "group").join(described, ["id", "fingerprint"])
-    entries = own.select("group", "size", F.posexplode(F.array("rare", "frequent")).alias("is_frequent", "tokens"))
+    entries = grouped.select("*", F.posexplode(F.array("rare", "frequent")).alias("is_frequent", "tokens"))
     # Frequent tokens have long columns. They are taken as shared, and their rows are not brought together.
     entries = entries.select(
         "group",
         F.col("size").cast("int"),
-        F.when(F.col("is_frequent") == 1, F.hash("group", "size")).alias("apart"),
+        F.when(F.col("is_frequent") == 1, F.hash("id")).alias("apart"),
         F.explode("tokens").alias("token"),
     )
     column = Window.partitionBy("token", "apart")
@@ -206,8 +211,8 @@ def similar_documents(
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_or_empty(text).alias("text"))
     described = profiles(texts, similarity)
     can_link = F.col("id").isNotNull() & (F.col("size") > 0)
-    members = _members(described.where(can_link), group_size)
-    links = _links(texts, members, _shared_tokens(described, members), similarity, count_links)
+    grouped, members = _grouped(described.where(can_link), group_size)
+    links = _links(texts, members, _shared_tokens(grouped), similarity, count_links)
 
     originals = members.select("fingerprint", F.col("id").alias("root"), (F.col("weight") - 1).alias("copies"))
     rows = described.select("id", "size", F.when(can_link, F.col("fingerprint")).alias("fingerprint"))

@@ -26,7 +26,7 @@ from candlemill.llm.tasks import large_row_udf
 from candlemill.llm.token_groups import LINKS, STORED, group_links, pack_group
 from candlemill.operators.components import smallest_connected
 from candlemill.operators.keys import lookup, unused_name
-from candlemill.workspace import staged
+from candlemill.workspace import staged, staged_alone
 
 GROUP_SIZE = 256
 _TOKENS_PER_GROUP = 200_000
@@ -191,6 +191,25 @@ def _links(texts: DataFrame, members: DataFrame, cells: DataFrame, similarity: S
     return links.union(_opened(_unions(texts, members, _ends(rest), similarity), rest, similarity, within=False))
 
 
+def _linked(texts: DataFrame, similarity: Similarity, count_links: bool, group_size: int) -> DataFrame:
+    described = profiles(texts, similarity)
+    can_link = F.col("id").isNotNull() & (F.col("size") > 0)
+    grouped, members = _grouped(described.where(can_link), group_size)
+    links = _links(texts, members, _shared_tokens(grouped), similarity, count_links)
+
+    originals = members.select("fingerprint", F.col("id").alias("root"), (F.col("weight") - 1).alias("copies"))
+    rows = described.select("id", "size", F.when(can_link, F.col("fingerprint")).alias("fingerprint"))
+    rows = staged(lookup(rows, originals, ["fingerprint"], "left", ["id"]).drop("fingerprint"))
+    components = _components(links.select("id", "root").union(rows.select("id", "root")))
+    component = F.coalesce("parent", "id").alias("component_id")
+    result = [F.col("id"), F.col("size").alias("n_shingles"), component]
+    if count_links:
+        counts = links.groupBy(F.col("id").alias("root")).agg(F.sum("n_links").alias("n_links"))
+        rows = lookup(rows, counts, ["root"], "left").fillna(0, ["copies", "n_links"])
+        result.append((F.col("copies") + F.col("n_links")).alias("n_links"))
+    return rows.join(components, "id", "left").select(*result)
+
+
 def similar_documents(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -209,22 +228,8 @@ def similar_documents(
     copies have to be compared with each other.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    described = profiles(texts, similarity)
-    can_link = F.col("id").isNotNull() & (F.col("size") > 0)
-    grouped, members = _grouped(described.where(can_link), group_size)
-    links = _links(texts, members, _shared_tokens(grouped), similarity, count_links)
-
-    originals = members.select("fingerprint", F.col("id").alias("root"), (F.col("weight") - 1).alias("copies"))
-    rows = described.select("id", "size", F.when(can_link, F.col("fingerprint")).alias("fingerprint"))
-    rows = staged(lookup(rows, originals, ["fingerprint"], "left", ["id"]).drop("fingerprint"))
-    components = _components(links.select("id", "root").union(rows.select("id", "root")))
-    component = F.coalesce("parent", "id").alias("component_id")
-    result = [F.col("id").alias(doc_id), F.col("size").alias("n_shingles"), component]
-    if count_links:
-        counts = links.groupBy(F.col("id").alias("root")).agg(F.sum("n_links").alias("n_links"))
-        rows = lookup(rows, counts, ["root"], "left").fillna(0, ["copies", "n_links"])
-        result.append((F.col("copies") + F.col("n_links")).alias("n_links"))
-    return rows.join(components, "id", "left").select(*result)
+    found = staged_alone(docs.sparkSession, lambda: _linked(texts, similarity, count_links, group_size))
+    return found.withColumnRenamed("id", doc_id)
 
 
 def drop_near_duplicates(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.columns import text_or_empty
+from candlemill.llm.key_filter import split_by_keys
 from candlemill.llm.ngrams import Words
 from candlemill.llm.pii_mentions import CONTEXT_SEPARATORS, RULE_KINDS, masked, mentions
 from candlemill.llm.tasks import chunk_udf, chunks, row_udf
@@ -148,7 +149,8 @@ def find_pii(
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
     by_text = staged(spans.groupBy(F.col("digest").alias(digest)).agg(in_order["span"].alias(listed)))
-    joined = lookup(docs.withColumn(digest, _digest(text)), by_text, [digest], "left", [doc_id])
+    doubtful, clean = split_by_keys(docs.withColumn(digest, _digest(text)), by_text, digest)
+    joined = clean.unionByName(lookup(doubtful, by_text, [digest], "left", [doc_id]), allowMissingColumns=True)
     return joined.withColumn("pii", F.coalesce(listed, F.array())).drop(digest, listed)
 
 

@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns that they were given, extra ones included. No stage fails on an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from candlemill.llm import bpe, mixing, pii, quality
 from candlemill.llm.jaccard_join import drop_near_duplicates
 from candlemill.llm.queries import RANK_FILE, read_corpus_table, tokenizer_file, word_mix_plan
 from candlemill.llm.shingles import Similarity
-from candlemill.workspace import staged
+from candlemill.workspace import staged_alone
 
 
 def _with_whole_row(docs: DataFrame, *names: str) -> DataFrame:
@@ -49,8 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has none."""
-    return bpe.encode_texts(docs, tokenizer_file(RANK_FILE)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by ``token_ids``, ``n_tokens`` and the digest of what they decode to. A null text has none."""
+    encoded = bpe.encode_texts(docs, tokenizer_file(RANK_FILE), ("token_ids", "decoded"))
+    figures = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(figures).drop("decoded")
 
 
 STAGES = [
@@ -66,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -55,4 +55,5 @@ def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     pq.write_table(DOCUMENTS.empty_table(), tmp_path / "documents.parquet")
     pq.write_table(pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table(), tmp_path / "labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"] and result.collect() == []
+    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "decoded_sha256"]
+    assert result.collect() == []

@@ -34,9 +34,11 @@ _SURROUNDINGS = set(
 )
 _ARTICLE_WORDS = set("article content entry main post story".split())
 
-# A container's score counts this much for the one around it, and more for itself if its name says "article".
+# A container's score counts this much for the one around it. For itself it counts more if its name says "article",
+# and if it holds a top-level heading.
 _DECAY = 0.5
 _NAME_BONUS = 1.5
+_TITLE_BONUS = 3
 
 # A form or a class such as "sidebar-layout" may wrap a whole page, so an article inside one still scores a little.
 _WRAPPED = 0.05
@@ -47,6 +49,12 @@ _MAX_DEPTH = 512
 
 @dataclass(slots=True, eq=False)
 class _Container:
+    """An element that may be the article.
+
+    One that ``is_part`` of its parent, such as a section, is never chosen alone. ``muted`` counts the elements around
+    it, itself included, that are marked as surroundings.
+    """
+
     parent: "_Container | None"
     step: str
     first_block: int
@@ -54,11 +62,28 @@ class _Container:
     is_named: bool = False
     is_part: bool = False
     in_article: bool = False
+    has_title: bool = False
+    holds_article: bool = False
     muted: int = 0
     score: float = 0.0
+    prose: int = 0
     children: dict[str, list["_Container"]] = field(default_factory=dict)
     names: dict[str, dict] = field(default_factory=dict)
 
+    def merit(self) -> float:
+        """How much this looks like the article."""
+        if self.muted:
+            return self.score * _WRAPPED * self.is_named
+        bonus = (_NAME_BONUS if self.is_named else 1) * (_TITLE_BONUS if self.has_title else 1)
+        return self.score * (_WRAPPED if self.holds_article else bonus)
+
+    def yields_to_parent(self) -> bool:
+        """Whether this is a part of its parent, or the body under a title that the parent holds."""
+        parent = self.parent
+        if not parent or parent.holds_article:
+            return False
+        return self.is_part or (parent.is_named and parent.prose == self.prose)
+
     def add_child(self, tag: str, name: str, first_block: int) -> "_Container":
         """Numbers in names differ from page to page, so siblings that differ only in those are told apart by order."""
         general = re.sub("[0-9]+", "*", tag + name)
@@ -80,12 +105,18 @@ class _Element:
     in_prose: bool = False
 
 
+def _describes_layout(words: list[str]) -> bool:
+    """Whether a label such as has-sidebar or content-sidebar-wrap tells what an element holds, not what it is."""
+    wraps = not {"wrap", "wrapper", "layout"}.isdisjoint(words) and "sidebar" in words[1:]
+    return wraps or words[0] in ("has", "no", "with")
+
+
 def _read_attributes(text: str) -> tuple[str, bool, bool, bool]:
     """An element's name for paths, and whether it is hidden, named as an article, or named as its surroundings."""
     given = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(text.lower())}
     classes, ids = sorted(given.get("class", "").split()), given.get("id", "").split()
     labels = [re.findall("[a-z]+", label) for label in (*classes, *ids, given.get("role", ""))]
-    labels = [words for words in labels if words and words[0] not in ("has", "no", "with")]
+    labels = [words for words in labels if words and not _describes_layout(words)]
     is_article = any(_SURROUNDINGS.isdisjoint(words) and not _ARTICLE_WORDS.isdisjoint(words) for words in labels)
     surrounds = any(not _SURROUNDINGS.isdisjoint(words[:1] if is_article else words) for words in labels)
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
@@ -118,16 +149,10 @@ class PageLayout:
 
     def best_path(self) -> str | None:
         """The path of the container with the most prose close beneath it, or None if the page has no prose."""
-
-        def merit(container: _Container) -> float:
-            if container.muted:
-                return container.score * _WRAPPED * container.is_named
-            return container.score * (_NAME_BONUS if container.is_named else 1)
-
-        best = max([*self._containers, self._root], key=merit)
-        if merit(best) <= 0:
+        best = max([*self._containers, self._root], key=_Container.merit)
+        if best.merit() <= 0:
             return None
-        while best.is_part:
+        while best.yields_to_parent():
             best = best.parent
         steps = []
         while best:
@@ -161,6 +186,8 @@ class PageLayout:
             self._blocks.append((" ".join(words), element.muted))
             if element.muted == element.container.muted:
                 element.container.score += unlinked
+                element.container.prose += 0 if element.tag in _HEADINGS else unlinked
+                element.container.has_title |= element.tag == "h1"
         self._parts, self._linked = [], 0
 
     def _begin(self, tag: str, attributes: str) -> None:
@@ -213,9 +240,19 @@ class PageLayout:
         while len(self._open) > depth:
             if self._open[-1].tag in _BLOCKS:
                 self._end_block()
-            container = self._open.pop().container
-            if container is not self._open[-1].container:
-                container.end_block = len(self._blocks)
-                self._containers.append(container)
-                if container.muted == container.parent.muted:
-                    container.parent.score += container.score * (1 if container.is_part else _DECAY)
+            element = self._open.pop()
+            if element.container is not self._open[-1].container:
+                self._end_container(element.container, element.tag)
+
+    def _end_container(self, container: _Container, tag: str) -> None:
+        container.end_block, parent = len(self._blocks), container.parent
+        self._containers.append(container)
+        if container.muted != parent.muted:
+            return
+        # Some pages write their paragraphs as divisions.
+        if tag == "div" and container.end_block == container.first_block + 1 and parent is not self._root:
+            container.is_part |= parent.has_title or not re.search("[.#]", container.step)
+        parent.score += container.score * (1 if container.is_part else _DECAY)
+        parent.prose += container.prose
+        is_article = tag == "article" and container.has_title and not parent.in_article
+        parent.holds_article |= container.holds_article or is_article

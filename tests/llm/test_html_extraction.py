@@ -39,6 +39,10 @@ def extracted(pages):
         f"<article>{ARTICLE}<div class=ad-slot>{OTHER}</div><form>{OTHER}</form><p hidden>no</p></article>",
         f"<div class='post'>{ARTICLE}<section id=comments><article>{OTHER * 9}</article></section></div>",
         f"<div class=cookie-notice>{OTHER}</div><form><div class='has-sidebar'><div id=content>{ARTICLE}",
+        "<div class=post>" + ARTICLE.replace("</h1>", "</h1><div class=entry-content>") + f"</div></div><div>{OTHER}",
+        f"<main><article>{ARTICLE}</article><section>{OTHER * 6}</section></main>",
+        f"<div class=content-sidebar-wrap><main>{ARTICLE}</main></div><div class=legal>{OTHER}</div>",
+        f"<div class=x><div>A title</div><div>{prose(1, 30)}</div><div>{MARKED_UP} {prose(2, 30)}</div></div>{OTHER}",
         "<article><header>" + ARTICLE.replace("</h1>", "</h1>by me</header><section>") + "</section></article>",
     ],
 )

@@ -23,6 +23,9 @@ _LONGEST_CENTRE = 0.5
 
 _PROBES = 2048
 
+# So many near copies among the probes make a crowd, of which there are thus 256 at most.
+_FEWEST_IN_CROWD = 8
+
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1 in double precision, without overflow. Zero rows stay zero."""
@@ -63,6 +66,16 @@ class HammingIndex:
         return (bits.reshape(len(units), self.tables, self.key_bits) @ 2 ** np.arange(self.key_bits)).astype(np.int32)
 
 
+def crowd_centres(units: np.ndarray, threshold: float) -> np.ndarray:
+    """The unit centres of the groups of near copies that are large enough to show in a sample."""
+    units = units[:_PROBES]
+    is_near, centres = units @ units.T >= threshold, []
+    while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= _FEWEST_IN_CROWD:
+        centres.append(units[crowd].sum(axis=0))
+        is_near[:, crowd] = False
+    return unit_rows(np.reshape(centres, (-1, units.shape[1])))
+
+
 def _probe_pairs(units: np.ndarray, threshold: float, random: np.random.Generator) -> list[tuple]:
     """Pairs that must be found: real links, and vectors turned just to the threshold towards others or noise."""
     cosines = units @ units.T

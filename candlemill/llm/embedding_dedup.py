@@ -7,70 +7,94 @@
 
 A pair counts in the first table in which its keys agree, so it is found once. Tiles give out link counts and a
 spanning forest, never the pairs themselves.
+
+Vectors within half the threshold's angle of one centre all link with each other. The members of such a crowd of
+near copies are therefore only counted, and compared with the vectors outside it alone.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.binary_codes import HammingIndex, fit_index, stacked, unit_rows
+from candlemill.llm.binary_codes import HammingIndex, crowd_centres, fit_index, stacked, unit_rows
 from candlemill.llm.sampling import bounded_sample
 from candlemill.llm.tasks import map_groups
 from candlemill.operators.components import smallest_connected, to_stars
 from candlemill.operators.keys import lookup
 from candlemill.workspace import staged
 
+_NO_CROWD = -1
+
 
 def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < float("inf"), F.lit(False)))
     return is_finite & F.exists(vector, lambda part: part != 0)
 
 
-def _fit(points: DataFrame, threshold: float, recall: float, sample_size: int) -> HammingIndex:
+def _fit(points: DataFrame, threshold: float, recall: float, sample_size: int) -> tuple[HammingIndex, np.ndarray]:
+    """The index and the centres of the crowds."""
     blocks = points.groupBy("block", F.size("vector").alias("dimension")).count()
     total, largest = blocks.agg(F.sum("count"), F.max(F.struct("count", "dimension"))).first()
-    if not total:
-        return HammingIndex(np.zeros(1), np.zeros((1, 0)), 0, 1)
-    sample = bounded_sample(points.select("id", "vector"), F.col("id"), sample_size, total).toArrow()["vector"]
-    vectors = list(sample.to_numpy()) or [np.ones(largest["dimension"])]
-    return fit_index(stacked(vectors, largest["dimension"]), threshold, recall, largest["count"])
+    block_size, dimension = largest or (1, 1)
+    sample = bounded_sample(points.select("id", "vector"), F.col("id"), sample_size, total or 0).toArrow()["vector"]
+    units = stacked(list(sample.to_numpy()) or [np.ones(dimension)], dimension)
+    return fit_index(units, threshold, recall, block_size), crowd_centres(units, threshold)
 
 
-def _coded(points: DataFrame, index: HammingIndex) -> DataFrame:
-    """One row per distinct vector: its smallest ``id``, the ``weight`` of all its ids and its ``code``."""
+def _coded(points: DataFrame, index: HammingIndex, centres: np.ndarray, threshold: float) -> DataFrame:
+    """One row per distinct vector: its smallest ``id``, the ``weight`` of all its ids, its ``code`` and ``crowd``."""
+    dimension, half_angle = centres.shape[1], math.sqrt((1 + threshold) / 2) + 1e-9
 
-    def encode(vectors):
-        keys = index.keys(stacked(list(vectors.to_numpy(zero_copy_only=False)), len(index.centre)))
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, index.tables, dtype=np.int32), keys.ravel())
+    def encode(column):
+        units = stacked(list(column.to_numpy(zero_copy_only=False)), dimension)
+        keys, is_whole = index.keys(units), column.value_lengths().to_numpy() == dimension
+        codes = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, index.tables, dtype=np.int32), keys.ravel())
+        nearness = np.c_[np.full(len(units), half_angle), units @ centres.T * is_whole[:, None]]
+        return pa.StructArray.from_arrays([codes, nearness.argmax(axis=1) + _NO_CROWD], ["code", "crowd"])
 
-    codes = points.select("id", "fingerprint", "block", F.arrow_udf(encode, "array<int>")("vector").alias("code"))
-    copies = codes.groupBy("fingerprint", "block", "code")
-    return copies.agg(F.min("id").alias("id"), F.count_distinct("id").alias("weight"))
+    placed = points.withColumn("place", F.arrow_udf(encode, "code array<int>, crowd long")("vector"))
+    totals = F.min("id").alias("id"), F.count_distinct("id").alias("weight"), F.min("place").alias("place")
+    return placed.groupBy("fingerprint", "block").agg(*totals).select("*", "place.*").drop("place")
 
 
 def _tiled(distinct: DataFrame, part_size: int) -> DataFrame:
-    """Each code in each table. A bucket is dealt into parts, and a tile holds two of them or one against itself."""
+    """Each code in each table. A bucket is dealt into parts, and a tile holds two of them or one against itself.
+
+    The bucket's largest crowd has ``inner`` parts of its own, which meet only the ``outer`` ones.
+    """
     entries = distinct.select("*", F.posexplode("code").alias("table", "key"))
     entries = entries.withColumn("bucket", F.xxhash64("block", "table", "key")).drop("block", "key")
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / part_size).alias("parts")).where(F.col("parts") > 1)
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
+    main = F.max(F.when(F.col("crowd") != _NO_CROWD, F.struct("count", "crowd")))
+    layouts = entries.groupBy("bucket", "crowd").count().groupBy("bucket")
+    layouts = layouts.agg(
+        main["crowd"].alias("main"),
+        F.ceil(F.zeroifnull(main["count"]) / part_size).alias("inner"),
+        F.ceil((F.sum("count") - F.zeroifnull(main["count"])) / part_size).alias("outer"),
+    )
+    inner, outer, is_inner = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1)), F.col("crowd") == F.col("main")
+    draw, other = F.xxhash64("fingerprint"), F.col("other")
+    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        lookup(entries, staged(crowded), ["bucket"], "left", ["id"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        lookup(entries, staged(layouts.where((inner > 0) | (outer > 1))), ["bucket"], "left", ["id"])
+        .where(partners > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("bucket", "parts", "other")
+        .drop("bucket", "main", "inner", "outer", "other")
     )
 
 
 def _candidates(tile: dict[str, np.ndarray], radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the tile's pairs that lie within the Hamming radius and met in no earlier table."""
-    codes, side = np.stack(tile["code"]), tile["side"]
+    """The positions of the tile's pairs within the Hamming radius that met in no earlier table or crowd."""
+    codes, side, crowd = np.stack(tile["code"]), tile["side"], tile["crowd"]
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     differing = np.bitwise_count(codes[left, None] ^ codes[None, right])
     is_near = (differing.sum(axis=2) <= radius) & differing[:, :, : tile["table"][0]].all(axis=2)
+    is_near &= (crowd[left, None] != crowd[right]) | (crowd[right] == _NO_CROWD)
     rows, columns = np.nonzero(is_near if side[0] else np.triu(is_near, 1))
     return left[rows], right[columns]
 
@@ -100,6 +124,16 @@ def _links(points: DataFrame, tiles: DataFrame, radius: int, threshold: float) -
     return staged(map_groups(opened, "tile", rerank, "fingerprint binary, id long, root long, n_links long"))
 
 
+def _totals(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Per distinct vector: all its ``n_links``, and as ``root`` the smallest id of its copies or of its crowd."""
+    crowds = distinct.where(F.col("crowd") != _NO_CROWD).groupBy("block", "crowd")
+    crowds = staged(crowds.agg(F.min("id").alias("first"), F.sum("weight").alias("members")))
+    found = links.groupBy("fingerprint").agg(F.sum("n_links").alias("found"))
+    joined = lookup(distinct, crowds, ["block", "crowd"], "left", ["id"]).join(found, "fingerprint", "left")
+    n_links = F.zeroifnull("found") + F.coalesce("members", "weight") - 1
+    return joined.select("fingerprint", F.coalesce("first", "id").alias("root"), n_links.alias("n_links"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -134,14 +168,11 @@ def near_duplicate_vectors(
     )
     points = rows.where(F.col("fingerprint").isNotNull())
 
-    index = _fit(points, threshold, recall, sample_size)
-    distinct = staged(_coded(points, index))
+    index, centres = _fit(points, threshold, recall, sample_size)
+    distinct = staged(_coded(points, index, centres, threshold))
     links = _links(points, _tiled(distinct, part_size), index.radius, threshold)
 
-    counted = distinct.join(links.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links")), "fingerprint", "left")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1
-    originals = counted.select("fingerprint", F.col("id").alias("root"), n_links.alias("n_links"))
-    every = staged(lookup(rows.select("id", "fingerprint"), originals, ["fingerprint"], "left", ["id"]))
+    every = staged(lookup(rows.select("id", "fingerprint"), _totals(distinct, links), ["fingerprint"], "left", ["id"]))
     edges = links.select("id", "root").union(every.select("id", "root")).where(F.col("id") != F.col("root"))
     return lookup(every, smallest_connected(edges).toDF("id", "parent"), ["id"], "left").select(
         F.col("id").alias(vec_id),

@@ -46,7 +46,9 @@ def test_recall_on_pairs_close_to_the_threshold(spark, dimension, offset):
     assert (n_links <= expected).all() and n_links.sum() >= 0.97 * expected.sum() >= 970
 
 
-def test_crowds_of_copies_are_counted_once_across_tiles_and_tables(spark, no_broadcasts):
+@pytest.mark.parametrize("fewest_in_crowd", [8, 10_000], ids=["as_a_crowd", "in_tiles"])
+def test_many_copies_are_counted_once_across_tiles_and_tables(spark, no_broadcasts, monkeypatch, fewest_in_crowd):
+    monkeypatch.setattr("candlemill.llm.binary_codes._FEWEST_IN_CROWD", fewest_in_crowd)
     random = np.random.default_rng(2)
     units = unit_rows(random.standard_normal((300, 64)))
     vectors = np.vstack([units, turned(units[[7] * 300], 0.995, random), units[[7] * 150 + [9] * 250]])
@@ -56,6 +58,16 @@ def test_crowds_of_copies_are_counted_once_across_tiles_and_tables(spark, no_bro
     np.testing.assert_array_equal(kept, ids == component)
 
 
+def test_a_crowd_is_compared_with_the_vectors_around_it(spark):
+    random = np.random.default_rng(4)
+    centre = unit_rows(random.standard_normal((1, 64)))
+    vectors = np.vstack([turned(centre[[0] * 150], cosine, random) for cosine in (0.999, 0.985, 0.97, 0.94)])
+    labels = np.zeros(len(vectors), int)
+    _, n_links, component, _ = found_for(spark, vectors, labels, part_size=64)
+    expected, _ = all_pairs(vectors, labels)
+    assert (n_links <= expected).all() and n_links.sum() >= 0.97 * expected.sum() and not component.any()
+
+
 def test_the_learnt_rotation_quantises_better_and_balances_the_bits():
     random = np.random.default_rng(3)
     units = unit_rows(random.standard_normal((2000, 16)) * np.geomspace(1, 0.1, 16) + 0.1)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.windows import before, so_far, trailing
+from candlemill.functions.windows import before, so_far
 from candlemill.session import shuffle_partitions
 from candlemill.workspace import checkpointed
 

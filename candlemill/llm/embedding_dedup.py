@@ -152,7 +152,7 @@ def near_duplicate_vectors(
     Returns one row per input row: the id, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id that links reach) and ``kept`` (whether that is its own). Vectors that are null, empty or zero, hold a null or
     non-finite number, or have a null label or id link with nothing and are kept. Repeated rows are one vector.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")

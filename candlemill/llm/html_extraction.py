@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame, url: str = "url", ht
     A page is read at the first of its host's winning paths that it has, and otherwise at its own best one. Menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments inside are left out. Character
     references are decoded, white space in a block becomes one space, and blocks are joined by line feeds. Pages are
-    read whole. Null and empty ones, and those without prose, give the empty text.
+    read whole. Null and empty ones, and those without prose, give the empty text. An empty table stays empty.
     """
     host, paths = unused_name("host", pages), unused_name("paths", pages)
     table = winners.select(F.col("host").alias(host), F.col("paths").alias(paths))

@@ -222,7 +222,8 @@ def similar_documents(
 
     A text's set holds the distinct shingles of its words, with A to Z in lower case. A text shorter than a shingle is
     one shingle. Null and empty texts have the empty set and link with nothing, nor do rows with a null id, whose
-    component is null. Rows that share an id are one document. Other columns are ignored.
+    component is null. Rows that share an id are one document. Texts count whole, and a pair exactly on the threshold
+    links. Other columns are ignored, and an empty table gives no rows.
 
     ``count_links`` adds ``n_links``, the number of documents linked directly. For that, all groups of a crowd of near
     copies have to be compared with each other.
@@ -235,7 +236,10 @@ def similar_documents(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep of each component one row of the smallest id, with all its columns. Rows that link with nothing stay."""
+    """Keep of each component one row of the smallest id, with all its columns. Rows that link with nothing stay.
+
+    Only the rows that may have to go are shuffled.
+    """
     found = similar_documents(docs, similarity, doc_id=doc_id, text=text).dropna(subset=doc_id)
     key, stays, place = (unused_name(name, docs) for name in ("id", "stays", "place"))
     ids = found.groupBy(F.col(doc_id).alias(key), (F.col(doc_id) == F.col("component_id")).alias(stays)).count()

@@ -122,7 +122,7 @@ def with_repeats(docs: DataFrame, plan: DataFrame, source: str = "source", doc_i
     """Add ``repeats``, how often the mix takes the row, and its source's ``source_size`` and ``target``.
 
     They replace any columns of those names. Rows of a source that share an id, null included, are taken equally
-    often. Sources that the plan lacks are not taken.
+    often. Sources that the plan lacks are not taken, nor are those of size 0. An empty table stays empty.
     """
     key, planned = unused_name("source", docs), unused_name("plan", docs)
     table = plan.select(null_safe_key("source").alias(key), F.struct("*").alias(planned))

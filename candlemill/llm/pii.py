@@ -137,7 +137,7 @@ def find_pii(
 
     Positions count code points from 0, the end is exclusive, and spans are ordered as in ``KINDS`` and then by start.
     Spans of different rules may overlap. A discovered value is reported wherever it stands. Whole texts are scanned;
-    null and empty ones have no spans. Every row is kept, and equal texts get equal spans.
+    null and empty ones have no spans. Every row is kept, and equal texts get equal spans. An empty table stays empty.
     """
     found = scan_mentions(docs, text)
     _, values = bootstrap(docs, found, settings, text)

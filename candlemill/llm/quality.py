@@ -209,6 +209,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     The base rules reject texts of fewer than ``MIN_WORDS`` words, empty and null ones among them, and texts with
     more than ``MAX_REPEATED_PERCENT`` of their words in repeated windows. ``rejected_by`` names the first rule that
     a text fails. A score equal to its cutoff passes, and so does every score in a stratum without cutoffs.
+    Repeated rows get equal verdicts, and an empty table stays empty.
     """
     key, limits = unused_name("stratum", measured), unused_name("cutoffs", measured)
     table = cutoffs.select(null_safe_key("stratum").alias(key), F.col("cutoffs").alias(limits))

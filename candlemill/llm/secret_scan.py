@@ -166,7 +166,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 8.0
     - ``hex``: 16 or more lower-case hexadecimal digits
     - ``random``: 16 or more key characters that score at least ``min_score`` and lie in no span of the other kinds
 
-    Every row is scanned whole and on its own, repeated ones too. Null and empty texts have no spans.
+    Every row is scanned whole and on its own, repeated ones too. Null and empty texts have no spans, and an
+    empty table stays empty.
     """
 
     def is_long(match: Column) -> Column:

@@ -47,6 +47,7 @@ def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", s
     """Add ``slot`` and ``shard``, in place of any columns of those names, without a shuffle.
 
     Placement depends on the key alone, read as text, so rows with equal keys stay together, as do all null keys.
+    Other columns, texts of any length among them, pass through unread. An empty table stays empty.
     """
     slot, shard = unused_name("slot", rows), unused_name("shard", rows)
     table = pa.table({slot: range(size), shard: pa.array(fill_table(shards, size), pa.int32())})

@@ -154,7 +154,8 @@ def count_tokens(
     """Add ``n_tokens`` of every whole text, in place of any column of that name. Null and empty texts have 0.
 
     ``tokenizer_path`` is a ``.model`` file for sentencepiece or a ``.json`` file for tokenizers. The count is what
-    that library gives without begin, end, truncation or padding. Every row is counted, repeated ones too.
+    that library gives without begin, end, truncation or padding. Every row is counted, repeated ones too, and an empty
+    table stays empty.
 
     The table holds up to ``table_entries`` pre-tokens from about ``sample_documents`` texts. It tells them apart by
     a 64-bit hash.

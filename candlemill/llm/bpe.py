@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.columns import text_or_empty
-from candlemill.llm.tasks import BoundedCache, chunks, large_row_udf, per_worker
+from candlemill.llm.tasks import BoundedCache, chunks, large_row_udf, limit_batches, per_worker
 from candlemill.llm.transducer import MergeTransducer, decode_stream, read_ranks
 from candlemill.schema import quoted
 
@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
-_PRE_TOKEN_CACHE_MB = 64
+_PRE_TOKEN_CACHE_MB = 40
 _DECODE_BLOCK = 512
 
 
@@ -77,6 +77,7 @@ def encode_texts(
     """
     if unknown := set(outputs) - OUTPUTS.keys():
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")
+    limit_batches(docs.sparkSession)
     codec = per_worker(docs.sparkSession, Codec, read_ranks(Path(ranks_path).read_bytes()), pattern)
     others = docs.drop(text, *outputs).columns
     numbered = (F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(others))

@@ -12,6 +12,18 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about two chunks at a time from now on, unless its owner has chosen a size.
+
+    Spark's default suits narrow rows. With texts it makes batches of tens of megabytes, whose buffers both the JVM and
+    the worker keep for reuse.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts of about ``CHUNK_BYTES``."""
@@ -22,6 +34,7 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 def chunk_udf(compute: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``compute`` its columns one chunk of the first, a text, at a time."""
+    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -39,6 +52,7 @@ def row_udf(compute: Callable, returns: str) -> Callable[..., Column]:
 
 def large_row_udf(compute: Callable, returns: str) -> Callable[..., Column]:
     """Like ``row_udf``, for columns of any type. Only one row at a time is turned into Python values."""
+    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

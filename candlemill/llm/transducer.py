@@ -30,7 +30,7 @@ class MergeTransducer:
     The whole machine would be huge, so an arc is compiled when it is first taken.
     """
 
-    def __init__(self, ranks: dict[bytes, int], cache_mb: float = 160):
+    def __init__(self, ranks: dict[bytes, int], cache_mb: float = 96):
         self._ranks = ranks
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
-_PRE_TOKEN_CACHE_MB = 40
+_PRE_TOKEN_CACHE_MB = 24
 _DECODE_BLOCK = 512
 
 

@@ -141,12 +141,13 @@ def overwrite_year_partitions(spark: SparkSession, data_dir: str, target: str |
     A new table starts as a copy of the stored one.
     """
     table = ParquetTable(spark, f"{target or new_folder(spark, 'bars-by-year')}/bars", partition_by="year")
+    stored = with_year(read_table(spark, data_dir, "stored_bars"))
     if not table.exists():
-        table.append(with_year(read_table(spark, data_dir, "stored_bars")))
+        table.append(stored)
     landed, listings = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "listings")
     years = refresh_touched_years(table, landed, listings)
     return (
-        by_calendar_day(table.read())
+        by_calendar_day(table.read(stored.schema))
         .groupBy("year", F.col("year").isin(years).alias("replaced"))
         .agg(
             F.count("*").alias("records"),

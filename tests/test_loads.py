@@ -248,6 +248,11 @@ def test_a_refresh_by_year_keeps_the_files_of_untouched_years(spark, odd_dir, tm
     assert {row.year for row in spark.read.parquet(f"{tmp_path}/bars").dropna(subset="row_id").collect()} == original
 
 
+def test_a_refresh_by_year_of_empty_tables_keeps_its_column_types(spark, empty_dir):
+    years = maintenance.overwrite_year_partitions(spark, empty_dir)
+    assert years.dtypes[0] == ("year", "int") and years.isEmpty()
+
+
 def test_compaction_accounts_for_every_row(spark, odd_dir, tmp_path):
     kept = maintenance.compact_stored_table(spark, odd_dir, str(tmp_path))
     reasons = dict(Snapshot(spark, tmp_path / "quarantine").read().groupBy("reason").count().collect())

@@ -10,12 +10,12 @@ such as user names or local telephone numbers, are so discovered, and they in tu
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,9 @@ _SEPARATORS_AS_SPACES = re.sub(CONTEXT_SEPARATORS.encode(), b" ", bytes(range(25
 # patterns than it can tell apart, more phrases are counted; no count changes.
 _FILTER_BITS = 2**26
 
+# A task adds up its counts, and passes them on when it holds this many.
+_COUNTS_AT_ONCE = 250_000
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -76,15 +79,24 @@ def _phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     bits[positions] = values.view(np.uint64)
     wanted = texts.sparkSession.sparkContext.broadcast(bits)
 
+    def report(counts: Counter) -> pa.RecordBatch:
+        columns = [np.fromiter(column, np.int64, len(counts)) for column in (counts, counts.values())]
+        return pa.record_batch(columns, names=["phrase", "occurrences"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for batch in batches:
             for rows in chunks(batch[0]):
                 spaced = [data.translate(_SEPARATORS_AS_SPACES) for data in batch[0][rows].cast("binary").to_pylist()]
                 single = Words.of(pa.array(spaced, pa.string()))
                 hashes = np.concatenate([single.hashes, single.ngrams(2, keep_short=False).hashes])
                 passes = (wanted.value[(hashes & (_FILTER_BITS - 1)) >> 6] >> (hashes & 63)) & 1
-                counts = pc.value_counts(pa.array(hashes[passes == 1].view(np.int64)))
-                yield pa.record_batch(counts.flatten(), names=["phrase", "occurrences"])
+                seen, times = np.unique(hashes[passes == 1].view(np.int64), return_counts=True)
+                counts.update(dict(zip(seen.tolist(), times.tolist())))
+            if len(counts) > _COUNTS_AT_ONCE:
+                yield report(counts)
+                counts.clear()
+        yield report(counts)
 
     counted = texts.mapInArrow(count, "phrase long, occurrences long")
     return counted.groupBy("phrase").agg(F.sum("occurrences").alias("occurrences"))

@@ -11,19 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.columns import text_or_empty
+from candlemill.llm.pre_tokens import SPLIT_PATTERN, Splitter, newer_characters
 from candlemill.llm.tasks import BoundedCache, chunks, large_row_udf, limit_batches, per_worker
 from candlemill.llm.transducer import MergeTransducer, decode_stream, read_ranks
 from candlemill.schema import quoted
 
-# The pre-tokens of GPT-2: contractions, and runs of letters, digits, other signs or white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 OUTPUTS = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 _PRE_TOKEN_CACHE_MB = 24
@@ -33,9 +30,9 @@ _DECODE_BLOCK = 512
 class Codec:
     """One worker's encoder and decoder."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: str = ""):
         transducer = MergeTransducer(ranks)
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern, unassigned)
         self._ids = BoundedCache(lambda pre_token: transducer.encode(pre_token.encode()), _PRE_TOKEN_CACHE_MB)
         self._tokens = defaultdict("\N{REPLACEMENT CHARACTER}".encode, {rank: token for token, rank in ranks.items()})
 
@@ -72,13 +69,14 @@ def encode_texts(
     - ``packed_ids``: the same as little-endian unsigned 32-bit integers, the layout of flat token files
     - ``decoded``: the ids decoded again by the same worker, to check the round trip
 
-    No special tokens are added or recognised. Null and empty texts have no ids. Every row gives one row. What is a
-    letter follows the Unicode version of the ``regex`` package, which may know newer characters than tiktoken does.
+    No special tokens are added or recognised. Null and empty texts have no ids. Every row gives one row, repeated
+    ones too, and an empty table stays empty. Letters and digits are those that the installed tiktoken knows.
     """
     if unknown := set(outputs) - OUTPUTS.keys():
         raise ValueError(f"unknown outputs {sorted(unknown)}; choose from {list(OUTPUTS)}")
     limit_batches(docs.sparkSession)
-    codec = per_worker(docs.sparkSession, Codec, read_ranks(Path(ranks_path).read_bytes()), pattern)
+    ranks = read_ranks(Path(ranks_path).read_bytes())
+    codec = per_worker(docs.sparkSession, Codec, ranks, pattern, newer_characters())
     others = docs.drop(text, *outputs).columns
     numbered = (F.col(quoted(name)).alias(f"_{at}") for at, name in enumerate(others))
     given = docs.select(*numbered, text_or_empty(text).alias("text"))

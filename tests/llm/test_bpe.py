@@ -2,15 +2,19 @@
 
 import hashlib
 import random
+import sys
+import unicodedata
 from collections import Counter
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 
-from candlemill.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
+from candlemill.llm.bpe import decode_ids, encode_texts
+from candlemill.llm.pre_tokens import SPLIT_PATTERN
 from candlemill.llm.queries import RANK_FILE, bpe_round_trip, tokenizer_file
 from candlemill.llm.transducer import MergeTransducer, decode_stream, read_ranks
 from tests.compare import plan_of
@@ -73,6 +77,14 @@ def test_odd_rows_survive_the_round_trip(spark):
     assert found == Counter((row[0], tuple(encode(row[1] or "")), row[1] or "", "extra") for row in rows)
 
 
+def test_recently_assigned_characters_are_split_like_tiktoken(spark):
+    unknown = (chr(point) for point in range(sys.maxunicode + 1) if unicodedata.category(chr(point)) == "Cn")
+    recent = regex.findall(r"\P{Cn}", "".join(unknown))
+    texts = [" ".join(f"{sign}'s a{sign}.1{sign}" for sign in part) for part in batched(recent, 500)]
+    encoded = encode_texts(documents(spark, texts), tokenizer_file(RANK_FILE)).select("doc_id", "token_ids")
+    assert dict(encoded.collect()) == dict(enumerate(map(library_encoder(ranks_of()), texts)))
+
+
 def test_ids_that_are_no_text_decode_to_replacement_characters(spark):
     ranks = ranks_of()
     rows = spark.createDataFrame([(None,), ([ranks[b"a"], None, -1, ranks[b"\xe6"]],)], "token_ids array<int>")

@@ -1,5 +1,6 @@
 """Running Python inside Spark tasks within bounded memory."""
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,32 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Workers live on from job to job, and their allocators would keep as much as the hungriest earlier task took.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
+def _batch_udf(compute: Callable[..., pa.Array], data_type: DataType) -> Callable[..., Column]:
+    """An Arrow UDF on batches of limited size. Each task gets its own copy, which first releases freed memory."""
+    limit_batches(SparkSession.active())
+    started = False
+
+    def on_batch(*columns):
+        nonlocal started
+        if not started:
+            release_memory()
+            started = True
+        return compute(*columns)
+
+    return F.arrow_udf(on_batch, data_type)
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a column into runs of whole texts of about ``CHUNK_BYTES``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -34,7 +61,6 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 def chunk_udf(compute: Callable[..., Sequence], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``compute`` its columns one chunk of the first, a text, at a time."""
-    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -42,7 +68,7 @@ def chunk_udf(compute: Callable[..., Sequence], returns: str) -> Callable[..., C
         parts = [pa.array(compute(*(column[rows] for column in columns)), arrow_type) for rows in chunks(columns[0])]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(in_chunks, data_type)
+    return _batch_udf(in_chunks, data_type)
 
 
 def row_udf(compute: Callable, returns: str) -> Callable[..., Column]:
@@ -52,14 +78,13 @@ def row_udf(compute: Callable, returns: str) -> Callable[..., Column]:
 
 def large_row_udf(compute: Callable, returns: str) -> Callable[..., Column]:
     """Like ``row_udf``, for columns of any type. Only one row at a time is turned into Python values."""
-    limit_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def row_by_row(*columns):
         return pa.array([compute(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
-    return F.arrow_udf(row_by_row, data_type)
+    return _batch_udf(row_by_row, data_type)
 
 
 def map_groups(
@@ -104,6 +129,7 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     def get() -> T:
         slot = shared.value
         if "built" not in slot:
+            release_memory()
             slot["built"] = build(*slot["arguments"])
         return slot["built"]
 

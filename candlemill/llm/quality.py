@@ -5,8 +5,8 @@ cutoff for each rule. The other part, the holdout, tests those cutoffs in every
 and loosens them where they cannot be shown to be safe. The tests of a stratum run in a fixed sequence from lenient
 to strict, and the strata share the error level by Bonferroni's correction.
 
-    measured = measure_texts(docs)
-    verdicts = apply_cutoffs(measured, calibrate(measured, labels))
+    cutoffs = calibrate(measure_texts(possibly_labelled(docs, labels)), labels)
+    verdicts = apply_cutoffs(measure_texts(docs), cutoffs)
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.binomial import binomial_cdf, upper_bound
 from candlemill.llm.columns import null_safe_key, text_or_empty
+from candlemill.llm.key_filter import split_by_keys
 from candlemill.llm.tasks import large_row_udf, row_udf
 from candlemill.operators.keys import lookup, unused_name
 from candlemill.workspace import staged
@@ -158,6 +159,15 @@ def _certify(histogram: list[dict], false_rejection: float, error: float) -> tup
     return holdout, *passed, upper_bound(passed[1], holdout, error)
 
 
+def possibly_labelled(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """Every row that has a label, and a few others, without a shuffle of the texts.
+
+    ``calibrate`` ignores rows without a label, so only these need to be measured for it.
+    """
+    ids = labels.select(F.col(doc_id).try_cast(docs.schema[doc_id].dataType).alias(doc_id))
+    return split_by_keys(docs, ids, doc_id)[0]
+
+
 def calibrate(
     measured: DataFrame,
     labels: DataFrame,

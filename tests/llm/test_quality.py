@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.llm.binomial import binomial_cdf, upper_bound
-from candlemill.llm.quality import Risk, apply_cutoffs, calibrate, measure_texts
+from candlemill.llm.quality import Risk, apply_cutoffs, calibrate, measure_texts, possibly_labelled
 from candlemill.llm.queries import quality_verdicts, read_corpus_table
 from candlemill.workspace import staged
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
@@ -58,6 +58,15 @@ def test_cutoffs_hold_on_documents_that_calibration_never_saw(spark, sample_dir)
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_leaving_out_unlabelled_documents_changes_no_cutoff(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    labels = read_corpus_table(spark, sample_dir, "labels").withColumn("doc_id", F.col("doc_id").cast("int"))
+    fewer = possibly_labelled(docs, labels)
+    assert labels.join(fewer, "doc_id", "left_anti").isEmpty() and fewer.count() < 1.1 * labels.count()
+    of_all, of_fewer = (sorted(calibrate(measure_texts(rows), labels).collect()) for rows in (docs, fewer))
+    assert of_all == of_fewer and any(row.cutoffs for row in of_all)
+
+
 def test_each_stratum_is_loosened_as_far_as_its_holdout_demands(spark):
     draw = random.Random(0)
     # Junk outnumbers the good texts with as many symbols so far that the proposed cutoff is too strict for "maths".

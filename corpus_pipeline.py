@@ -23,9 +23,9 @@ def _with_whole_row(docs: DataFrame, *names: str) -> DataFrame:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the cutoffs calibrated on ``labels`` reject, null and empty texts among it."""
-    measured = quality.measure_texts(_with_whole_row(docs, "doc_id", "lang", "text"))
-    cutoffs = quality.calibrate(measured, read_corpus_table(spark, sf_dir, "labels"))
-    return quality.apply_cutoffs(measured, cutoffs).where("kept").select("row.*")
+    texts, labels = _with_whole_row(docs, "doc_id", "lang", "text"), read_corpus_table(spark, sf_dir, "labels")
+    cutoffs = quality.calibrate(quality.measure_texts(quality.possibly_labelled(texts, labels)), labels)
+    return quality.apply_cutoffs(quality.measure_texts(texts), cutoffs).where("kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

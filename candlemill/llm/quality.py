@@ -114,6 +114,11 @@ def _score_at(step: Column) -> Column:
     return F.round(F.pow(2.0, step / _STEPS_PER_DOUBLING), 9)
 
 
+def _step_of(cutoff: Column) -> Column:
+    """The highest step whose score is within a cutoff. The margin makes up for the rounding in ``_score_at``."""
+    return F.floor(F.log2(cutoff) * _STEPS_PER_DOUBLING + 1e-4)
+
+
 def _excess(proposed: Mapping[str, int]) -> Column:
     """By how many steps all cutoffs have to be loosened to keep the document."""
     return F.array_max(F.array(F.lit(0), *(F.col(rule) - step for rule, step in proposed.items())))
@@ -222,9 +227,10 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     Repeated rows get equal verdicts, and an empty table stays empty.
     """
     key, limits = unused_name("stratum", measured), unused_name("cutoffs", measured)
-    table = cutoffs.select(null_safe_key("stratum").alias(key), F.col("cutoffs").alias(limits))
+    steps = F.transform_values("cutoffs", lambda _, cutoff: _step_of(cutoff))
+    table = cutoffs.select(null_safe_key("stratum").alias(key), steps.alias(limits))
     joined = lookup(measured.withColumn(key, null_safe_key(stratum)), table, [key], "left", [doc_id])
-    failures = (F.when(_score_at(_step(rule)) > F.col(limits)[rule], rule) for rule in RULES)
+    failures = (F.when(_step(rule) > F.col(limits)[rule], rule) for rule in RULES)
     reason = F.coalesce(_base_failure(), *failures)
     verdict = {"base_failed": _base_failure().isNotNull(), "rejected_by": reason, "kept": reason.isNull()}
     return joined.withColumns(verdict).drop(key, limits)

@@ -168,4 +168,5 @@ def find_pii(
 
 def mask_pii(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the spans in ``pii`` by marks such as ``[EMAIL]``. Other texts, null ones too, stay as they are."""
-    return docs.withColumn(text, row_udf(masked, "string")(F.make_valid_utf8(text), "pii"))
+    with_spans = F.when(F.size("pii") > 0, F.make_valid_utf8(text))
+    return docs.withColumn(text, F.coalesce(row_udf(masked, "string")(with_spans, "pii"), text))

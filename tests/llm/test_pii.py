@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from candlemill.llm.pii import Bootstrap, bootstrap, find_pii, mask_pii, scan_mentions
 from candlemill.llm.pii_mentions import RULE_KINDS, rule_spans
 from candlemill.llm.queries import pii_findings
@@ -82,5 +84,12 @@ def test_odd_rows(spark):
     assert Counter(found) == Counter((row[0], changed.get(row[1], row[1]), "extra") for row in rows)
 
 
+def test_a_text_without_spans_keeps_its_very_bytes(spark):
+    # The last byte is not UTF-8, on purpose.
+    rows = spark.createDataFrame([(b"caf\xe9", [])], "text binary, pii array<struct<kind string, start int, end int>>")
+    kept = mask_pii(rows.withColumn("text", F.col("text").cast("string")))
+    assert kept.select(F.col("text").cast("binary")).first()[0] == b"caf\xe9"
+
+
 def test_empty_table(spark):
     assert masked_texts(documents(spark, [])) == []

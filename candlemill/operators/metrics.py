@@ -130,8 +130,12 @@ def with_close_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = S
 
 def with_volume_metrics(bars: DataFrame, series: WindowSpec, windows: Windows = STANDARD_WINDOWS) -> DataFrame:
     """Add the mean volume and the ratio of the bar's volume to it."""
-    averaged = with_rounded_mean(bars, "avg_volume_7d", "volume", series, windows.volume)
-    return averaged.withColumn("volume_ratio", round_cents(F.try_divide("volume", "avg_volume_7d")))
+    return with_volume_ratio(with_rounded_mean(bars, "avg_volume_7d", "volume", series, windows.volume))
+
+
+def with_volume_ratio(bars: DataFrame) -> DataFrame:
+    """Add the ratio of the volume to the mean volume that the bars carry."""
+    return bars.withColumn("volume_ratio", round_cents(F.try_divide("volume", "avg_volume_7d")))
 
 
 def with_session_metrics(bars: DataFrame) -> DataFrame:

@@ -1,31 +1,52 @@
 """Updating a stored metric table with newly landed rows.
 
 A new, late or corrected bar changes the metrics of its company's next few bars, or of all of them if it is
-the company's first. Their returns in turn change the peer metrics of every company on those dates. Only these rows
-are recomputed, and only the months in which some come out differently are rewritten.
+the company's first. Their returns in turn change the peer metrics of every company on those dates. A company's series
+is recomputed from its earliest arrival on, and only the months in which some rows come out differently are rewritten.
+The other companies' rows of those months go from file to file, without a shuffle.
 """
 
+import math
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of
 from candlemill.functions.numbers import rounded_pct
-from candlemill.functions.windows import along_company, so_far
-from candlemill.operators.bars import company_bars, latest_fetch_day
-from candlemill.operators.metrics import STANDARD_WINDOWS, with_peer_metrics, with_previous_close, with_series_metrics
-from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE, SERIES_METRICS
+from candlemill.functions.windows import along_company, so_far, throughout
+from candlemill.operators.bars import company_bars, latest_fetch_day, usable_rows
+from candlemill.operators.keys import BROADCAST_ROWS
+from candlemill.operators.metrics import (
+    STANDARD_WINDOWS,
+    mean_returns_by_date,
+    with_date_means,
+    with_previous_close,
+    with_series_metrics,
+    with_session_metrics,
+    with_volume_ratio,
+)
+from candlemill.schema import BAR_FIELDS, BAR_KEY, LANDING_ORDER, METRIC_TABLE
 from candlemill.sinks.parquet import ParquetTable, Snapshot
 from candlemill.sources.ledger import InputLedger
 from candlemill.sources.tables import read_table
 from candlemill.workspace import new_folder, scratch_space, staged
 
 _LANDED_BAR = (*LANDING_ORDER, *BAR_FIELDS)
-_STORED_BAR = (*_LANDED_BAR, *SERIES_METRICS, "first_close")
+# The other metrics follow from a row alone or from its date's mean, so they are never shuffled.
+_WINDOW_METRICS = ("previous_close", "mov_avg_14d", "volatility_7d", "avg_volume_7d")
+_STORED_BAR = (*_LANDED_BAR, *_WINDOW_METRICS, "first_close")
+_RESTATED_BAR = (*BAR_KEY, *_STORED_BAR, "stored_mean", "action")
 _STORED_ROW = (*METRIC_TABLE, *LANDING_ORDER, "first_close", "month")
 
 # So many of each company's last dates are kept at hand: enough to place a refetch of three months.
 _RECENT_DATES = 80
 
+_ROWS_PER_TASK = 1_000_000
+_COMPRESSION = "zstd"
+
 
 class MetricTable:
     """The twelve metrics of every company and date, as a plain Parquet table in folders by month.
@@ -53,22 +74,17 @@ class MetricTable:
         if rows that were fetched earlier may follow without these: the fetch time of an unchanged bar is then updated
         too. Repeating a refresh that failed at any point completes it.
         """
-        arrivals = staged(company_bars(landed, listings, _LANDED_BAR))
-        dates = arrivals.select("company", "date")
-        if self.exists():
-            changes = self._with_peers(staged(_restate(_lay_over(arrivals, self.history_of(arrivals)), in_order)))
-            dates = dates.union(self.companies.read().select("company", F.explode("dates")))
-        else:
-            based = arrivals.withColumn("first_close", F.first("close_price").over(so_far(along_company())))
-            changes = with_peer_metrics(_measure(based)).withColumn("action", F.lit("new"))
-        changes = staged(changes.withColumn("month", _month("date")).select(*_STORED_ROW, "action"))
-        self.rows.merge(changes.drop("action"), BAR_KEY)
-
-        newest_first = F.sort_array(F.collect_set("date"), asc=False)
-        at_hand = F.array_union(F.slice(newest_first, 1, _RECENT_DATES), F.array(F.min("date")))
-        self.companies.replace(dates.groupBy("company").agg(at_hand.alias("dates")))
+        dates = _landed_dates(landed, listings)
+        rows = self._with_peers(self._restated(landed, listings, dates, in_order))
+        changes = staged(rows.dropna(subset="action"), compression=_COMPRESSION)
+        self._store(rows, dates)
         return changes
 
+    def update(self, landed: DataFrame, listings: DataFrame, in_order: bool = True) -> None:
+        """Like ``refresh``, but without keeping a copy of the rows written."""
+        dates = _landed_dates(landed, listings)
+        self._store(self._with_peers(self._restated(landed, listings, dates, in_order)), dates)
+
     def history_of(self, arrivals: DataFrame) -> DataFrame:
         """The stored rows of each company from one window before its earliest arrival on.
 
@@ -78,11 +94,11 @@ class MetricTable:
         lead_in = F.slice(F.filter("dates", lambda day: day < earliest), 1, reach)
         has_gap = (F.size("dates") > _RECENT_DATES) & (F.array_min(lead_in) == F.array_min("dates"))
         starts = staged(
-            arrivals.groupBy("company")
+            arrivals.groupBy(F.col("company").alias("of"))
             .agg(F.min("date").alias("earliest"))
-            .join(self.companies.read(), "company", "left")
+            .join(self.companies.read(), _same_company(), "left")
             .select(
-                F.col("company").alias("of"),
+                "of",
                 F.least(earliest, F.array_min(lead_in)).alias("since"),
                 F.when(has_gap, F.array_min("dates")).otherwise(earliest).alias("all_from"),
                 lead_in.alias("lead_in"),
@@ -91,23 +107,88 @@ class MetricTable:
         days = starts.select("all_from", F.explode_outer("lead_in").alias("day"))
         all_from, earlier = days.agg(F.min(_month("all_from")), F.collect_set(_month("day"))).first()
         months = self.rows.read().where((F.col("month") >= F.lit(all_from).cast("date")) | F.col("month").isin(earlier))
-        return months.join(starts, (F.col("company") == F.col("of")) & (F.col("date") >= F.col("since")), "left_semi")
+        is_needed = _same_company() & (F.col("date") >= F.col("since"))
+        return months.join(_broadcast_if_few(starts.select("of", "since")), is_needed, "left_semi")
+
+    def _restated(self, landed: DataFrame, listings: DataFrame, dates: DataFrame, in_order: bool) -> DataFrame:
+        """Each company's bars from its first to its last one with an ``action``, staged in folders by ``year``."""
+        arrivals = company_bars(landed, listings, _LANDED_BAR)
+        if self.exists():
+            bars = _restate(_lay_over(arrivals, self.history_of(dates)), in_order)
+        else:
+            based = arrivals.withColumn("first_close", F.first("close_price").over(so_far(along_company())))
+            bars = _measure(based).withColumns({"stored_mean": F.lit(None).cast("double"), "action": F.lit("new")})
+        return staged(bars.select(*_RESTATED_BAR, F.year("date").alias("year")), "year", _COMPRESSION)
+
+    def _kept(self, restated: DataFrame) -> DataFrame:
+        """The stored rows that lie outside their company's stretch of restated bars."""
+        ends = (F.min("date").alias("since"), F.max("date").alias("until"))
+        stretches = staged(restated.groupBy(F.col("company").alias("of")).agg(*ends))
+        is_restated = _same_company() & F.col("date").between(F.col("since"), F.col("until"))
+        kept = self.rows.read().join(_broadcast_if_few(stretches), is_restated, "left_anti")
+        return kept.withColumns({"stored_mean": F.col("sector_avg_return"), "action": F.lit(None).cast("string")})
 
     def _with_peers(self, restated: DataFrame) -> DataFrame:
-        """The restated rows and those others of their dates whose mean has moved, with their peer metrics."""
-        months = restated.agg(F.collect_set(_month("date"))).first()[0]
-        peers = (
-            self.rows.read()
-            .where(F.col("month").isin(months))
-            # One row per date.
-            .join(F.broadcast(restated.select("date").distinct()), "date", "left_semi")
-            .join(restated.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-            .select(*BAR_KEY, *_STORED_BAR, F.col("sector_avg_return").alias("stored_mean"))
-        )
-        rows = with_peer_metrics(restated.unionByName(peers, allowMissingColumns=True))
-        has_moved = ~F.col("sector_avg_return").eqNullSafe(F.col("stored_mean")) & ~F.col("action").eqNullSafe("new")
-        action = F.when(has_moved, "changed").otherwise(F.col("action"))
-        return rows.withColumn("action", action).dropna(subset="action")
+        """All rows of the months that change, with all their metrics. Those that stay as stored have no ``action``."""
+        # One row per date.
+        days = staged(restated.dropna(subset="action").select("date", F.lit(True).alias("is_touched")).distinct())
+        months = days.agg(F.collect_set(_month("date"))).first()[0]
+        kept = self._kept(restated) if months and self.exists() else None
+
+        def rows_of(some: Sequence[date]) -> DataFrame:
+            years = list({month.year for month in some})
+            rows = restated.where(F.col("year").isin(years) & _month("date").isin(some)).select(*_RESTATED_BAR)
+            return rows if kept is None else rows.union(kept.where(F.col("month").isin(some)).select(*_RESTATED_BAR))
+
+        means = mean_returns_by_date(_with_row_metrics(rows_of(months))).join(days, "date", "left")
+        rows = with_date_means(_with_row_metrics(_gathered(rows_of, months)), means)
+        has_moved = F.col("is_touched") & ~F.col("sector_avg_return").eqNullSafe(F.col("stored_mean"))
+        action = F.when(has_moved & ~F.col("action").eqNullSafe("new"), "changed").otherwise(F.col("action"))
+        return rows.withColumn("month", _month("date")).select(*_STORED_ROW, action.alias("action"))
+
+    def _store(self, rows: DataFrame, dates: DataFrame) -> None:
+        if self.exists():
+            dates = dates.union(self.companies.read().select("company", F.explode("dates")))
+        self.rows.replace_gathered(rows.drop("action"), _COMPRESSION)
+        self.companies.replace(_dates_at_hand(dates, "company"))
+
+
+def _gathered(rows_of: Callable[[Sequence[date]], DataFrame], months: Sequence[date]) -> DataFrame:
+    """The rows of ``months``, read so that a task holds part of one year, or of a few small ones.
+
+    A task writes one file for each of its months, so this keeps the files as few as a shuffle by year would.
+    """
+    everything = rows_of(months)
+    sizes = dict(everything.groupBy(F.year("date")).count().collect())
+    cores = everything.sparkSession.sparkContext.defaultParallelism
+    per_task, parts, years = min(sum(sizes.values()) / cores, _ROWS_PER_TASK), [], []
+    for year in sorted(sizes, reverse=True):
+        years.append(year)
+        tasks = math.ceil(sum(map(sizes.get, years)) / per_task)
+        if tasks > 1 or year == min(sizes):
+            parts.append(rows_of([month for month in months if month.year in years]).coalesce(tasks))
+            years = []
+    return reduce(DataFrame.union, parts) if parts else everything
+
+
+def _dates_at_hand(rows: DataFrame, series: str) -> DataFrame:
+    newest_first = F.sort_array(F.collect_set("date"), asc=False)
+    at_hand = F.array_union(F.slice(newest_first, 1, _RECENT_DATES), F.array(F.min("date")))
+    return rows.groupBy(series).agg(at_hand.alias("dates"))
+
+
+def _landed_dates(landed: DataFrame, listings: DataFrame) -> DataFrame:
+    """The first and the most recent dates of every listed symbol's usable rows, as ``company`` and ``date``."""
+    listed = _dates_at_hand(usable_rows(landed), "symbol").join(listings.select("symbol", "company"), "symbol")
+    return staged(listed.select("company", F.explode("dates").alias("date")))
+
+
+def _broadcast_if_few(companies: DataFrame) -> DataFrame:
+    return F.broadcast(companies) if companies.count() <= BROADCAST_ROWS else companies
+
+
+def _same_company() -> Column:
+    return F.col("company").eqNullSafe(F.col("of"))
 
 
 def _month(day: str) -> Column:
@@ -120,6 +201,15 @@ def _measure(bars: DataFrame) -> DataFrame:
     return measured.withColumn("cumulative_return", rounded_pct("close_price", "first_close"))
 
 
+def _with_row_metrics(bars: DataFrame) -> DataFrame:
+    """Add the series metrics that follow from a bar, its window metrics and its ``first_close``."""
+    returns = {
+        "daily_return_pct": rounded_pct("close_price", "previous_close"),
+        "cumulative_return": rounded_pct("close_price", "first_close"),
+    }
+    return with_session_metrics(with_volume_ratio(bars)).withColumns(returns)
+
+
 def _differs(*names: str) -> Column:
     return F.struct(*names) != F.struct(*(f"stored.{name}" for name in names))
 
@@ -139,23 +229,27 @@ def _lay_over(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _restate(bars: DataFrame, in_order: bool) -> DataFrame:
-    """The arrived bars and the bars that depend on one, if they or their series metrics are not as stored."""
-    series, reach = along_company(), STANDARD_WINDOWS.reach
+    """Each company's bars from the first to the last that is not as stored. ``action`` is null for those that are."""
+    series = along_company()
     # An arrival can only come first here if no stored bar precedes it.
     base = F.when(F.col("arrived"), F.col("close_price")).otherwise(F.col("stored.first_close"))
     flagged = bars.withColumns(
-        {
-            "first_close": F.first(base).over(so_far(series)),
-            "follows": F.max("arrived").over(series.rowsBetween(-reach, 0)),
-            "precedes": F.max("arrived").over(series.rowsBetween(1, reach)),
-        }
-    ).withColumn("affected", F.col("follows") | _differs("first_close"))
-    measured = _measure(flagged.where("affected OR precedes")).where("affected")
-    action = F.when(F.col("stored").isNull(), "new").when(_differs(*BAR_FIELDS, *SERIES_METRICS), "changed")
+        {"first_close": F.first(base).over(so_far(series)), "follows": F.max("arrived").over(so_far(series))}
+    )
+    is_rebased = ~F.col("cumulative_return").eqNullSafe(rounded_pct("stored.close_price", "stored.first_close"))
     unseen = ("first_close",) if in_order else ("first_close", *LANDING_ORDER)
-    action = action.when(_differs(*unseen), "same").alias("action")
-    stored_mean = F.col("stored.sector_avg_return").alias("stored_mean")
-    return measured.select(*BAR_KEY, *_STORED_BAR, stored_mean, action).dropna(subset="action")
+    action = (
+        F.when(F.col("stored").isNull(), "new")
+        .when(_differs(*BAR_FIELDS, *_WINDOW_METRICS) | is_rebased, "changed")
+        .when(_differs(*unseen), "same")
+    )
+    # The bars before the earliest arrival only fill its windows.
+    judged = _measure(flagged).withColumns(
+        {"stored_mean": F.col("stored.sector_avg_return"), "action": F.when(F.col("follows"), action)}
+    )
+    day = F.when(F.col("action").isNotNull(), F.col("date"))
+    within = F.col("date").between(F.min(day).over(throughout(series)), F.max(day).over(throughout(series)))
+    return judged.select(*_RESTATED_BAR, within.alias("within")).where("within").drop("within")
 
 
 def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -66,6 +66,14 @@ class ParquetTable:
             rows.limit(0).drop(self.partition_by).write.parquet(self._partition_path(value), "overwrite")
         self.create_if_absent(rows)
 
+    def replace_gathered(self, rows: DataFrame, compression: str | None = None) -> None:
+        """Like ``replace_partitions``, but without a shuffle. Each task of ``rows`` should hold few partitions."""
+        if self.exists():
+            self._matching(rows)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", self.partition_by, compression)
+        self.create_if_absent(rows)
+
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touch as what ``combine`` makes of their stored and new rows."""
         if not self.exists():

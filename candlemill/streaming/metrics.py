@@ -33,7 +33,7 @@ def full_metrics_job(landed: DataFrame, listings: DataFrame, table: MetricTable)
 
     def refresh(batch: DataFrame, _: int) -> None:
         with scratch_space(batch.sparkSession):
-            table.refresh(batch, listings, in_order=False)
+            table.update(batch, listings, in_order=False)
 
     return landed.writeStream.foreachBatch(refresh)
 

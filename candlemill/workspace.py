@@ -61,11 +61,11 @@ def _staging_path(spark: SparkSession) -> str:
     return f"{_scratch_folder.get() or shared_folder(spark)}/staged-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def staged(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers can skip columns and rows, and joins know its size."""
     spark = rows.sparkSession
     path = _staging_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

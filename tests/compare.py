@@ -2,11 +2,14 @@
 
 import io
 import math
+import re
 from collections import defaultdict
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from candlemill.sql import statement
 
@@ -71,3 +74,21 @@ def plan_of(result):
     with redirect_stdout(text):
         result.explain("formatted")
     return text.getvalue()
+
+
+def shuffles_of(result):
+    """The columns that each shuffle of a DataFrame's plan carries, as one text per shuffle."""
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan_of(result), re.MULTILINE)
+
+
+@contextmanager
+def watching_writes(describe):
+    """A list that gains ``describe(rows, path)`` before every Parquet write of the block."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *arguments, **options):
+        seen.append(describe(writer._df, path))
+        write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield seen

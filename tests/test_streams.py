@@ -1,12 +1,14 @@
 """The streaming jobs go on after a stop, also when Spark hands them their last batch again."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from candlemill.streaming import bars, metrics, monitors, runner
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.markets import read_rows, write_tables
+from tests import markets
+from tests.compare import assert_matches_sql, assert_same_rows, files_by_partition, shuffles_of, watching_writes
+from tests.markets import LISTINGS, listing_rows, read_rows, weekdays, write_tables
 from tests.test_sources import parse_messages_plainly
 
 
@@ -60,3 +62,21 @@ def test_a_killed_json_stream_takes_each_message_once(spark, sample_dir, tmp_pat
     forget_last_commit(target)
     write_tables(source, bar_messages=messages[400:])
     assert_same_rows(bars.stream_json_ingest(spark, source, target).collect(), parse_messages_plainly(messages))
+
+
+def test_corrections_far_apart_rewrite_their_own_months_and_shuffle_no_finished_rows(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days, target = weekdays(date(2024, 11, 1), 100), tmp_path / "out"
+    rows = [markets.landed(symbol, day, 10.0 + at % 7) for symbol in ("HOT", "TWIN") for at, day in enumerate(days)]
+    source = write_tables(tmp_path / "data", daily_bars=rows, listings=listing_rows(LISTINGS))
+    metrics.stream_full_metrics(spark, source, str(target))
+    files = files_by_partition(target / "metrics")
+
+    write_tables(source, daily_bars=[markets.landed("HOT", days[at], 50.0, datetime(2025, 6, 3)) for at in (2, 95)])
+    with watching_writes(lambda written, _: shuffles_of(written)) as writes:
+        table = metrics.stream_full_metrics(spark, source, str(target))
+    shuffled = " ".join(columns for shuffles in writes for columns in shuffles)
+    assert "company" in shuffled and "gap_pct" not in shuffled
+    rewritten = {month for month, names in files_by_partition(target / "metrics").items() if names != files[month]}
+    assert rewritten == {"2024-11-01", "2025-03-01"}
+    assert_matches_sql(table, source, "company_metrics")

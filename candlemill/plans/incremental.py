@@ -269,7 +269,7 @@ def incremental_metrics_refresh(spark: SparkSession, data_dir: str, target: str
     else:
         since = latest_fetch_day(landed)
         with scratch_space(spark):
-            table.refresh(landed.where(day < since), listings)
+            table.update(landed.where(day < since), listings)
     changes = table.refresh(landed.where(day >= since), listings)
     ledger.finish()
     return changes.where(F.col("action") != "same").select(*METRIC_TABLE, "action")

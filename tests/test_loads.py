@@ -16,7 +16,7 @@ from candlemill.sinks.jdbc import JdbcTable, embedded_database
 from candlemill.sinks.parquet import ParquetTable, Snapshot
 from candlemill.sources.tables import read_table
 from candlemill.sql import statement
-from tests.compare import assert_matches_sql, assert_same_rows, files_by_partition, plan_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, files_by_partition, plan_of, run_sql, watching_writes
 from tests.markets import LISTINGS, LONG_NAME, landed, listing_rows, read_rows, weekdays, write_tables
 
 DAYS = weekdays(date(2024, 12, 2), 40)
@@ -282,6 +282,17 @@ def test_a_refresh_writes_only_what_a_bar_changes(spark, small_dir, tmp_path, da
     assert_matches_sql(incremental.MetricTable(spark, tmp_path / "metrics").read(), small_dir, "company_metrics")
 
 
+def test_a_first_refresh_copies_only_the_changed_rows_beside_the_table(spark, small_dir, tmp_path):
+    def copied(rows, path):
+        return rows.count() if "gap_pct" in rows.columns and not path.endswith("/metrics") else 0
+
+    write_tables(small_dir, daily_bars=[landed("HOT", DAYS[20], 50.0, datetime(2025, 6, 3))])
+    with watching_writes(copied) as copies:
+        changes = incremental.incremental_metrics_refresh(spark, small_dir, str(tmp_path))
+    assert sum(copies) == changes.count()
+    assert_matches_sql(changes, small_dir, "incremental_metrics_refresh")
+
+
 def test_a_change_of_the_first_close_too_small_to_show_still_counts_for_later_bars(spark, small_dir, tmp_path):
     for fetch_day, (day, close) in enumerate([(DAYS[0], 10.00001), (DAYS[-1], 1e6)], 3):
         write_tables(small_dir, daily_bars=[landed("HOT", day, close, datetime(2025, 6, fetch_day))])

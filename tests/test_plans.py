@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from candlemill.analytics import correlations, market, scorecards, sectors, series, signals
+from candlemill.operators.bars import usable_rows
 from candlemill.plans import audit, daily_loads, steps, transform
-from candlemill.plans.etl import select_bars
+from candlemill.plans.etl import run_metrics, select_bars, watchlist_etl_runs
 from candlemill.sources.tables import read_table
-from tests.compare import plan_of
+from tests.compare import assert_matches_sql, plan_of, shuffles_of, watching_writes
 
 
 def operators_of(result):
@@ -73,3 +74,19 @@ def test_filters_reach_the_scan_when_the_listings_are_too_large_to_broadcast(spa
 
 def test_top_movers_are_cut_down_before_the_shuffle_by_date(spark, odd_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(market.top_movers(spark, odd_dir)))
+
+
+def test_runs_that_fit_a_task_are_shuffled_once(spark, odd_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with watching_writes(lambda rows, path: shuffles_of(rows) if path.endswith("/metrics") else []) as writes:
+        watchlist_etl_runs(spark, odd_dir)
+    of_bars = [columns for shuffles in writes for columns in shuffles if "date#" in columns]
+    assert len(of_bars) == 1 and "gap_pct" not in of_bars[0]
+
+
+def test_a_run_that_exceeds_a_task_is_spread_by_company(spark, odd_dir):
+    landed, runs, listings = (read_table(spark, odd_dir, name) for name in ("daily_bars", "fetch_runs", "listings"))
+    largest = max(size for _, size in usable_rows(landed, "run_id").groupBy("run_id").count().collect())
+    rows = run_metrics(landed, runs, listings, rows_per_task=largest - 1)
+    assert re.search(r"hashpartitioning\(run_id#\w+, company#", plan_of(rows))
+    assert_matches_sql(rows, odd_dir, "watchlist_etl_runs")
